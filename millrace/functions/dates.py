@@ -3,7 +3,7 @@
 import calendar
 import math
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +37,11 @@ def parse_dotted_date(text: Column | str) -> Column:
     return F.when(text.rlike(r"\A[0-9]{2}\.[0-9]{2}\.(?!0000)[0-9]{4}\z"), reordered.try_cast("date"))
 
 
+def zoneless(time: datetime) -> Column:
+    """A literal without a zone; ``lit`` would read the value in the machine's zone."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def day_start(time: Column | str) -> Column:
     return column(time).cast("date").cast("timestamp_ntz")
 

@@ -20,7 +20,7 @@ def require_key(rows: DataFrame, table: str, key: str, required: Sequence[str] =
         raise IntegrityError(f"{table}: {key} {offender[key]} {problem}")
 
 
-def require_references(rows: DataFrame, table: str, key: str, parents: DataFrame) -> None:
+def require_parents(rows: DataFrame, table: str, key: str, parents: DataFrame) -> None:
     """Fail if a value of ``key`` has no row among ``parents``."""
     orphan = rows.select(key).distinct().join(parents, key, "anti").first()
     if orphan is not None:

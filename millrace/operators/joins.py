@@ -47,7 +47,7 @@ def skew_join(
     return join(salted, copied, [*on, "_salt"]).drop("_salt")
 
 
-def split_by_reference(facts: DataFrame, parents: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_by_parent(facts: DataFrame, parents: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The facts whose key exists among ``parents``, and the orphans, which include null keys."""
     keys = parents.select(*on)
     kept, orphans = (skew_join(facts, keys, on, how).select(*facts.columns) for how in ("semi", "anti"))

@@ -9,42 +9,50 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class FileFormat:
-    """A Spark data source and the options for both reading and writing it."""
+    """A Spark data source and its options."""
 
     source: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    read_options: Mapping[str, str] = field(default_factory=dict)
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     def with_options(self, **options: str) -> "FileFormat":
-        return FileFormat(self.source, {**self.options, **options})
+        return FileFormat(self.source, {**self.read_options, **options}, {**self.write_options, **options})
 
     def read(self, spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
-        return spark.read.format(self.source).options(**self.options).schema(schema).load(paths)
+        return spark.read.format(self.source).options(**self.read_options).schema(schema).load(paths)
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         """Write a new folder; an existing one is an error, never overwritten."""
-        rows.write.format(self.source).options(**self.options).partitionBy(*partition_by).save(path)
+        rows.write.format(self.source).options(**self.write_options).partitionBy(*partition_by).save(path)
 
 
 PARQUET = FileFormat("parquet")
 
 # Keeps outer white space, quotes and line breaks, tells empty text ("") from null (nothing), and fails on
-# a value that doesn't fit its declared type or a header that doesn't match. A file with quoted line breaks
-# can't be split between tasks, hence the limit on records per file.
+# a value that doesn't fit its declared type or a header that doesn't match.
 CSV = FileFormat(
     "csv",
-    {
-        "header": "true",
+    read_options={
         "enforceSchema": "false",
         "mode": "FAILFAST",
         "multiLine": "true",
-        "escape": '"',
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "maxRecordsPerFile": "1000000",
+        # Spark reads quoted empty text as null unless some other text is named as the null mark.
+        "nullValue": "\uffffnull\uffff",
     },
+    # A file with quoted line breaks can't be split between tasks, so files must stay moderate in size.
+    write_options={"lineSep": "\n", "maxRecordsPerFile": "1000000"},
+).with_options(
+    header="true",
+    escape='"',
+    charToEscapeQuoteEscaping='"',
+    ignoreLeadingWhiteSpace="false",
+    ignoreTrailingWhiteSpace="false",
 )
 
+# Extracts from other systems, which make no difference between empty text and null.
+LANDED_CSV = CSV.with_options(nullValue="")
+
 # For tables without free text. One record per line lets several tasks share a large file.
-SINGLE_LINE_CSV = CSV.with_options(multiLine="false")
+SINGLE_LINE_CSV = LANDED_CSV.with_options(multiLine="false")
 
 HEADERLESS_TSV = CSV.with_options(header="false", sep="\t")

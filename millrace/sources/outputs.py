@@ -42,6 +42,9 @@ class Outputs:
         """Store a small JSON document, such as fitted weights. Earlier versions stay."""
         SharedPath(self.spark, f"{self.new_version(name)}.json").write_bytes(_to_json(content).encode())
 
+    def has(self, name: str) -> bool:
+        return bool(SharedPath(self.spark, self.path(name)).names())
+
     def load(self, name: str) -> Any:
         """The newest version of a saved document or report."""
         versions = SharedPath(self.spark, self.path(name)).names()

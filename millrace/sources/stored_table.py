@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.operators.joins import skew_join
 from millrace.sources.filesystem import SharedPath
 from millrace.sources.formats import PARQUET, FileFormat
 
@@ -65,11 +66,11 @@ class StoredTable:
             raise ValueError(f"{self.path} has no key to upsert on")
         self._write(rows, "upsert", batch_id)
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows.
+    def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows. Both restrictions apply before versions are resolved, which keeps lookups cheap.
 
-        ``where`` prunes files before versions are resolved, so it must hold for the newest version of a
-        row whenever it holds for an older one. Any condition on the key does.
+        ``where`` must hold for the newest version of a row whenever it holds for an older one, as any
+        condition on the key does. ``among`` keeps rows that match it in the key columns that it has.
         """
         live = self._live_commits()
         if not live:
@@ -83,10 +84,13 @@ class StoredTable:
         )
         if where is not None:
             rows = rows.where(where)
+        if among is not None:
+            shared = [name for name in self.key if name in among.columns]
+            rows = skew_join(rows, among.select(*shared).distinct(), shared, "semi")
         if any(commit.kind == "upsert" for commit in live[1:]):
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.drop("commit", "_age")
+        return rows.select(*schema.names)
 
     def compact(self) -> None:
         """Rewrite the current rows as one commit, which makes reads cheap again after many upserts."""
