@@ -36,10 +36,8 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan of few, small files, ahead of costly work per row."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    fills_all_cores = estimated_bytes(rows) > cores * _sql_settings(spark).filesMaxPartitionBytes()
-    return rows if fills_all_cores or len(rows.inputFiles()) >= cores else rows.repartition(cores)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if estimated_tasks(rows) >= cores or len(rows.inputFiles()) >= cores else rows.repartition(cores)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -47,6 +45,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def estimated_tasks(rows: DataFrame) -> int:
+    """How many full-sized tasks the rows would fill."""
+    return estimated_bytes(rows) // _sql_settings(rows.sparkSession).filesMaxPartitionBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
