@@ -31,15 +31,3 @@ def normal(seed: int, purpose: str, *key: Column | str) -> Column:
     """Standard normal, by the Box-Muller transform."""
     radius = F.sqrt(-2.0 * F.log(uniform(seed, f"{purpose} radius", *key)))
     return radius * F.cos(2 * math.pi * uniform(seed, f"{purpose} angle", *key))
-
-
-def bootstrap_draws(seed: int, purpose: str, *key: Column | str) -> Column:
-    """How often a row is drawn into a bootstrap sample: Poisson with mean 1, which needs no row count."""
-    draw = uniform(seed, purpose, *key)
-    cumulative = math.exp(-1)
-    count = F.when(draw < cumulative, 0)
-    # The chance of more than 17 draws is below the resolution of the uniform value.
-    for draws in range(1, 17):
-        cumulative += math.exp(-1) / math.factorial(draws)
-        count = count.when(draw < cumulative, draws)
-    return count.otherwise(17)

@@ -61,8 +61,12 @@ def has_unique_fit(moments: Moments) -> bool:
 
 
 def mean_squared_errors(moments: Moments, model: LinearModel) -> np.ndarray:
-    """Per target, the error of a model on the rows that ``moments`` describes."""
-    residual = np.vstack([model.weights, -np.eye(len(model.intercept))])
+    """The error of each of a model's outputs on the rows that ``moments`` describes.
+
+    The rows have either a target per output, or one target that all outputs predict.
+    """
+    targets = len(moments.mean) - len(model.weights)
+    residual = np.vstack([model.weights, -np.broadcast_to(np.eye(targets), (targets, len(model.intercept)))])
     variance = np.einsum("it,ij,jt->t", residual, moments.scatter, residual) / moments.count
     return np.maximum(variance, 0) + (moments.mean @ residual + model.intercept) ** 2
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import column, ratio_or_zero
-from millrace.operators.frames import collect_at_most
+from millrace.operators.batches import total
+from millrace.operators.frames import collect_at_most, small_frame
 from millrace.operators.ordering import in_order, key_sum, running_sum
 from millrace.workspace import materialize
 
@@ -130,3 +131,41 @@ def roc_auc(rows: DataFrame, score: Column | str, label: Column | str) -> float
     """The chance that a row of label 1 scores above one of label 0, ties counting half."""
     point = roc_pr_curve(rows, score, label).first()
     return point and point.roc_auc
+
+
+def threshold_sweep(rows: DataFrame, score: str, label: str, thresholds: np.ndarray) -> DataFrame:
+    """Precision and recall at each ascending threshold, which a score must exceed by more than rounding to predict 1.
+
+    Rows are counted by how many thresholds they pass, so the cost doesn't grow with the number of thresholds.
+    """
+
+    def summarise(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        passed = np.searchsorted(thresholds + 1e-12, scores)
+        return np.array([np.bincount(own, minlength=len(thresholds) + 1) for own in (passed, passed[labels == 1])])
+
+    counts = total(rows.select(score, label), summarise)
+    counts = summarise(np.empty(0), np.empty(0)) if counts is None else counts
+    predicted, hits = (counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1))[:, :-1]
+    precision, recall = hits / np.maximum(predicted, 1), hits / max(counts[1].sum(), 1)
+    return small_frame(
+        rows.sparkSession,
+        zip(range(len(thresholds)), thresholds, predicted, hits, precision, recall),
+        "step_nbr int, threshold double, predicted_count bigint, true_positives bigint, precision_value double, "
+        "recall double",
+    )
+
+
+def classification_report(rows: DataFrame, actual: str, predicted: str) -> DataFrame:
+    """A row per text label with its line of the confusion matrix and its scores, then macro and micro averages."""
+    labels, matrix = confusion(rows, actual, predicted)
+    scores = (matrix.precision, matrix.recall, matrix.f1)
+    lines = [("label", *line) for line in zip(labels, matrix.support, matrix.counts, *scores)]
+    if labels:
+        lines.append(("macro", None, matrix.support.sum(), None, *map(matrix.macro, scores)))
+        lines.append(("micro", None, matrix.support.sum(), None, *[matrix.accuracy] * len(scores)))
+    return small_frame(
+        rows.sparkSession,
+        lines,
+        "average_kind string, label string, support bigint, predicted_counts array<bigint>, "
+        "precision_value double, recall double, f1 double",
+    )

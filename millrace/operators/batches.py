@@ -1,7 +1,7 @@
 """Running numpy over Arrow batches, for the linear algebra that Spark SQL can't express.
 
 Spark partitions the rows and moves them; a task sees one batch at a time. A plain column arrives as a
-vector and a column of equally long arrays as a matrix.
+vector, a column of equally long arrays as a matrix, and other arrays as a vector of vectors.
 """
 
 import pickle
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.operators.frames import estimated_tasks, spread, struct_type
+from millrace.operators.frames import estimated_tasks, struct_type
 from millrace.workspace import checkpoint, ship_library
 
 Batches = Iterator[pa.RecordBatch]
@@ -27,7 +27,7 @@ _MAX_COLLECTED_SUMS = 32
 def to_numpy(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()
-    if pa.types.is_list(values.type):
+    if pa.types.is_list(values.type) and len(values.value_lengths().unique()) == 1:
         return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
     return values.to_numpy(zero_copy_only=False)
 
@@ -51,7 +51,6 @@ def with_arrays(
     inputs: Sequence[Column | str],
     outputs: str,
     keep: Sequence[str],
-    convert: Callable[[pa.Array], Any] = to_numpy,
 ) -> DataFrame:
     """The ``keep`` columns and the ``outputs`` that ``compute`` derives, row for row, from the ``inputs``."""
     selected = rows.select(*keep, *inputs)
@@ -62,7 +61,7 @@ def with_arrays(
 
     def transform(batches: Batches) -> Batches:
         for batch in batches:
-            results = compute(*map(convert, batch.columns[len(keep) :]))
+            results = compute(*map(to_numpy, batch.columns[len(keep) :]))
             yield pa.record_batch([*batch.columns[: len(keep)], *map(to_arrow, results, types)], names=names)
 
     return map_batches(selected, transform, schema)
@@ -80,14 +79,18 @@ class Blocks:
     """Rows packed into cached numpy blocks, for algorithms that pass over them many times.
 
     Blocks on a lost executor are rebuilt from their source or last checkpoint. Use as a context manager.
+    A small input is shared between cores only as far as each gets ``rows_per_task``, enough to be worth a task.
     """
 
-    def __init__(self, rows: DataFrame, prepare: Callable[..., tuple] = lambda *columns: columns):
+    def __init__(self, rows: DataFrame, prepare: Callable[..., tuple] = lambda *columns: columns, rows_per_task: int = 4000):
         def pack(batches: Batches) -> Batches:
             return (_pickled(prepare(*map(to_numpy, batch.columns))) for batch in batches)
 
         self._tasks = estimated_tasks(rows)
-        self._packed = map_batches(spread(rows), pack, "pickled binary").persist()
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        if self._tasks < cores:
+            rows = rows.repartition(min(cores, 1 + rows.count() // rows_per_task))
+        self._packed = map_batches(rows, pack, "pickled binary").persist()
 
     def total(self, summarise: Callable[..., Any]) -> Any:
         """Like the function ``total``, over the prepared blocks."""

@@ -85,3 +85,8 @@ def frequent_tokens(rows: DataFrame, tokens: Column, min_percent: int) -> list[s
 def multi_hot(tokens: Column | str, vocabulary: Sequence[str]) -> Column:
     """A 0/1 entry per word of the vocabulary that says whether the row has it."""
     return F.transform(array_literal(vocabulary, "string"), lambda word: flag(F.array_contains(tokens, word)))
+
+
+def nominal(name: str, values: int) -> Column:
+    """A column of codes with their number declared, so that MLlib neither scans for it nor misses an absent code."""
+    return F.col(name).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": values}})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from millrace.functions.numbers import flag
-from millrace.operators.encoding import min_max_scaled
+from millrace.operators.encoding import min_max_scaled, nominal
 from millrace.operators.joins import skew_join
 from millrace.operators.ordering import numbered
 from millrace.operators.profiling import column_ranges, columns_of_type, columns_outside
@@ -102,12 +102,9 @@ def _with_station_code(rows: DataFrame) -> DataFrame:
     """Add the station's number among all stations and its one-hot code, sparse because stations are many."""
     stations = materialize(rows.select("station_nbr").distinct())
     count = stations.count()
-    # Declaring the number of categories saves the encoder a pass over the rows.
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(count, 1)}}
-    indexed = skew_join(rows, numbered(stations, "position", ["station_nbr"]), ["station_nbr"]).select(
-        *rows.columns,
-        F.col("position").cast("int").alias("station_index", metadata=nominal),
-        F.lit(count).alias("station_count"),
+    numbers = numbered(stations, "position", ["station_nbr"]).withColumn("station_index", F.col("position").cast("int"))
+    indexed = skew_join(rows, numbers, ["station_nbr"]).select(
+        *rows.columns, nominal("station_index", max(count, 1)), F.lit(count).alias("station_count")
     )
     encoder = OneHotEncoder(inputCol="station_index", outputCol="station_one_hot", dropLast=False)
     encoded = encoder.fit(indexed).transform(indexed)

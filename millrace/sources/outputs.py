@@ -4,8 +4,9 @@ import json
 import logging
 import uuid
 from datetime import datetime, timezone
-from typing import Any
+from typing import Any, TypeVar
 
+from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.sources.filesystem import SharedPath
@@ -14,6 +15,8 @@ from millrace.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
+Model = TypeVar("Model", bound=MLReadable)
+
 
 class Outputs:
     """Named outputs under ``folder``. Without a folder they last only as long as the application."""
@@ -52,6 +55,15 @@ class Outputs:
             raise FileNotFoundError(f"nothing has been saved as {self.path(name)}")
         return json.loads(SharedPath(self.spark, self.path(f"{name}/{versions[-1]}")).read_bytes())
 
+    def save_model(self, name: str, model: MLWritable, **details: Any) -> None:
+        """Store an MLlib model. The document ``name`` points to it only once it is complete."""
+        location = self.new_version(f"models/{name}")
+        model.save(location)
+        self.save(name, {"model": location.removeprefix(self.path("")), **details})
+
+    def load_model(self, name: str, model_type: type[Model]) -> Model:
+        return model_type.load(self.path(self.load(name)["model"]))
+
     def report(self, name: str, content: Any) -> None:
         """Log figures that people should see, and keep them as a document."""
         log.info("%s: %s", name, _to_json(content))
