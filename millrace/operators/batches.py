@@ -40,9 +40,10 @@ def to_arrow(values: np.ndarray, data_type: pa.DataType) -> pa.Array:
 
 
 def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for functions that use this library; they never see an empty batch."""
+    """``mapInArrow`` for functions that use this library. They get columns by position, and no empty batch."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: transform(batch for batch in batches if batch.num_rows), schema)
+    positional = rows.toDF(*(f"_{index}" for index in range(len(rows.columns))))
+    return positional.mapInArrow(lambda batches: transform(batch for batch in batches if batch.num_rows), schema)
 
 
 def with_arrays(
@@ -54,7 +55,6 @@ def with_arrays(
 ) -> DataFrame:
     """The ``keep`` columns and the ``outputs`` that ``compute`` derives, row for row, from the ``inputs``."""
     selected = rows.select(*keep, *inputs)
-    selected = selected.toDF(*keep, *(f"_input_{index}" for index in range(len(inputs))))
     added = struct_type(outputs)
     schema = StructType([*selected.schema.fields[: len(keep)], *added.fields])
     names, types = schema.names, to_arrow_schema(added).types

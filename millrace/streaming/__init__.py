@@ -5,16 +5,35 @@ grows with the data lives in the jobs' own tables instead of Spark's state store
 the days and users it touches, and writes only the rows that change.
 
 Each function drains what has arrived and returns the table. To keep a job running, call ``start`` on its
-class.
+class in ``STREAMS``.
 """
 
-from millrace.streaming.action_log import ingest_action_log
-from millrace.streaming.answers import stream_question_answer_join
-from millrace.streaming.counts import bot_freshness_monitor, stream_hourly_stats, stream_sliding_activity
-from millrace.streaming.dedup import stream_action_dedup
-from millrace.streaming.mart import stream_analytics_mart
-from millrace.streaming.profiles import stream_user_profile_upsert
-from millrace.streaming.sessions import stream_user_sessions
+from millrace.streaming.action_log import ActionLog, ingest_action_log
+from millrace.streaming.answers import QuestionAnswers, stream_question_answer_join
+from millrace.streaming.counts import (
+    FreshnessMonitor,
+    HourlyStats,
+    SlidingActivity,
+    bot_freshness_monitor,
+    stream_hourly_stats,
+    stream_sliding_activity,
+)
+from millrace.streaming.dedup import UniqueActions, stream_action_dedup
+from millrace.streaming.mart import AnalyticsMart, stream_analytics_mart
+from millrace.streaming.profiles import UserProfiles, stream_user_profile_upsert
+from millrace.streaming.sessions import UserSessions, stream_user_sessions
+
+STREAMS = {
+    "bot_freshness_monitor": FreshnessMonitor,
+    "ingest_action_log": ActionLog,
+    "stream_action_dedup": UniqueActions,
+    "stream_analytics_mart": AnalyticsMart,
+    "stream_hourly_stats": HourlyStats,
+    "stream_question_answer_join": QuestionAnswers,
+    "stream_sliding_activity": SlidingActivity,
+    "stream_user_profile_upsert": UserProfiles,
+    "stream_user_sessions": UserSessions,
+}
 
 __all__ = [
     "bot_freshness_monitor",
