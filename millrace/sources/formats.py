@@ -55,4 +55,5 @@ LANDED_CSV = CSV.with_options(nullValue="")
 # For tables without free text. One record per line lets several tasks share a large file.
 SINGLE_LINE_CSV = LANDED_CSV.with_options(multiLine="false")
 
-HEADERLESS_TSV = CSV.with_options(header="false", sep="\t")
+# Without a header to go by, a carriage return in the first record's text would be taken for the line ending.
+HEADERLESS_TSV = CSV.with_options(header="false", sep="\t", lineSep="\n")

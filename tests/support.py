@@ -5,12 +5,13 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from millrace.operators.frames import struct_type
+from millrace.operators.frames import small_frame, struct_type
 from millrace.sources.tables import SCHEMAS
 
 
@@ -43,6 +44,17 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return [tuple(row) for row in rows.collect()]
 
 
+def evaluate(spark: SparkSession, expression: Column, schema: str, rows: Iterable[Sequence]) -> list:
+    """The value of an expression for each of a few rows, in their order."""
+    return [value for (value,) in small_frame(spark, rows, schema).select(expression).collect()]
+
+
+def pairwise_auc(scored: Iterable[tuple[float, int]]) -> float:
+    """The area under the ROC curve of (score, label) pairs, straight from its definition."""
+    scores, labels = np.array(list(scored)).T
+    return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-8) -> None:
     """Compare regardless of row order, and floats within a relative or absolute tolerance."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
