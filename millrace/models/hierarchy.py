@@ -1,0 +1,51 @@
+"""Ward's agglomerative clustering of points in a plane, starting from grid cells instead of single points.
+
+Ward's criterion depends on a cluster only through its size and mean. Spark reduces the points to those for a
+fixed number of cells, and the cells are merged exactly as their points would be.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.literals import array_literal
+from millrace.operators.profiling import column_ranges
+
+CELLS_PER_AXIS = 96
+
+
+def ward_clusters(rows: DataFrame, x: str, y: str, clusters: int) -> Column:
+    """Each row's cluster, numbered from 0 by the cluster's first cell in x and then y. Both columns must be finite."""
+    cell = F.lit(0)
+    for name, (smallest, largest) in column_ranges(rows, [x, y]).items():
+        share = (F.col(name) - smallest) / (largest - smallest) if smallest != largest else F.lit(0)
+        cell = cell * CELLS_PER_AXIS + F.least(F.floor(share * CELLS_PER_AXIS), F.lit(CELLS_PER_AXIS - 1)).cast("int")
+    cells = np.reshape(sorted(rows.groupBy(cell).agg(F.count("*"), F.avg(x), F.avg(y)).collect()), (-1, 4))
+    cluster_of_cell = np.zeros(CELLS_PER_AXIS**2, dtype=int)
+    cluster_of_cell[cells[:, 0].astype(int)] = merge_groups(cells[:, 1], cells[:, 2:], clusters)
+    return array_literal(cluster_of_cell.tolist(), "int")[cell]
+
+
+def merge_groups(sizes: np.ndarray, means: np.ndarray, clusters: int) -> np.ndarray:
+    """Each group's cluster once only that many are left, by following chains of nearest neighbours."""
+    sizes, means = sizes.astype(float), means.astype(float)
+    is_open, merges, chain = np.ones(len(sizes), dtype=bool), [], []
+    while len(merges) < len(sizes) - 1:
+        chain = chain or [int(is_open.argmax())]
+        last = chain[-1]
+        costs = sizes * sizes[last] / (sizes + sizes[last]) * ((means - means[last]) ** 2).sum(axis=1)
+        costs[~is_open], costs[last] = np.inf, np.inf
+        if len(chain) == 1 or costs[chain[-2]] > costs.min():
+            chain.append(int(costs.argmin()))
+            continue
+        kept, absorbed = sorted((chain.pop(), chain.pop()))
+        means[kept] = np.average(means[[kept, absorbed]], axis=0, weights=sizes[[kept, absorbed]])
+        sizes[kept] += sizes[absorbed]
+        is_open[absorbed] = False
+        merges.append((costs.min(), kept, absorbed))
+
+    # Chains find merges out of order; the cheapest ones are those that greedy merging would make first.
+    labels = np.arange(len(sizes))
+    for _, *pair in sorted(merges)[: max(len(sizes) - clusters, 0)]:
+        labels[labels == labels[pair].max()] = labels[pair].min()
+    return np.unique(labels, return_inverse=True)[1]

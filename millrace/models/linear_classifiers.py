@@ -3,16 +3,21 @@
 A search over settings and folds means dozens of fits. Here they all share each pass over the data, and
 second-order steps keep the passes few, so a whole search reads the data less often than one first-order fit.
 
-Blocks hold (features, label, fold). Weights have one row per feature and a last, unpenalised one for the intercept.
+Weights have one row per feature and a last, unpenalised one for the intercept.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from millrace.operators.batches import Blocks
 
+MAX_STEPS = 100
+
+Expansion = Callable[[np.ndarray], np.ndarray]
+
 # The summed loss, its gradient by each row's margins, and its curvature by the flattened weights.
 Derivatives = tuple[float, np.ndarray, np.ndarray]
 
@@ -54,7 +59,8 @@ class Softmax:
 class Hinge:
     """Hinge loss of label 1 against the rest, its corner rounded by ``smoothing``.
 
-    The curvature is that of a parabola lying above the loss, so every step descends (Groenen et al., 2008).
+    Steps follow a parabola that lies above the loss and go almost twice as far as its lowest point, which still
+    always descends (Groenen et al., 2008).
     """
 
     smoothing: float = 1e-3
@@ -65,7 +71,7 @@ class Hinge:
         signs = np.where(labels == 1, 1.0, -1.0)[:, None]
         shortfall = 1 - signs * margins
         size = np.hypot(shortfall, self.smoothing)
-        return (shortfall + size).sum() / 2, -signs * (1 + shortfall / size) / 2, _gram(design, 0.5 / size)
+        return (shortfall + size).sum() / 2, -signs * (1 + shortfall / size) / 2, _gram(design, 0.5 / 1.8 / size)
 
 
 @dataclass(frozen=True)
@@ -103,21 +109,30 @@ class _Search:
         return slope @ step > self.problem.loss.tolerance * max(objective, 1)
 
 
-def fit_paths(blocks: Blocks, features: int, problems: Iterable[Problem], max_steps: int) -> dict[Problem, list[np.ndarray]]:
-    """Each problem's weights from the start, all 0, through every accepted step."""
-    searches = [_Search(problem, np.zeros((features + 1, problem.loss.outputs))) for problem in dict.fromkeys(problems)]
+def fit_paths(
+    rows: DataFrame, width: int, problems: Iterable[Problem], max_steps: int, expand: Expansion = np.asarray
+) -> dict[Problem, list[np.ndarray]]:
+    """Each problem's weights from the start, all 0, through every accepted step.
+
+    Learns from ``features``, ``label`` and ``fold``. ``expand`` turns features into the models' ``width`` inputs.
+    """
+    searches = [_Search(problem, np.zeros((width + 1, problem.loss.outputs))) for problem in dict.fromkeys(problems)]
     active = searches
-    for _ in range(max_steps + 1):
-        trials = [(search.problem, search.trial) for search in active]
-        sums = blocks.total(lambda *block: _sums(trials, *block)) or {}
-        active = [search for index, search in enumerate(active) if index in sums and search.advance(*sums[index])]
-        if not active:
-            break
+    with Blocks(rows.select("features", "label", "fold"), lambda features, *rest: (expand(features), *rest)) as blocks:
+        for _ in range(max_steps + 1):
+            trials = [(search.problem, search.trial) for search in active]
+            sums = blocks.total(lambda *block: _sums(trials, *block)) or {}
+            active = [search for index, search in enumerate(active) if index in sums and search.advance(*sums[index])]
+            if not active:
+                break
     return {search.problem: search.path or [search.trial] for search in searches}
 
 
-def fit_all(blocks: Blocks, features: int, problems: Iterable[Problem], max_steps: int = 100) -> dict[Problem, np.ndarray]:
-    return {problem: path[-1] for problem, path in fit_paths(blocks, features, problems, max_steps).items()}
+def fit_all(
+    rows: DataFrame, width: int, problems: Iterable[Problem], expand: Expansion = np.asarray
+) -> dict[Problem, np.ndarray]:
+    """Each problem's final weights."""
+    return {problem: path[-1] for problem, path in fit_paths(rows, width, problems, MAX_STEPS, expand).items()}
 
 
 def margins(weights: np.ndarray, features: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -9,19 +10,15 @@ from pyspark.sql import functions as F
 
 from millrace.models.distributions import fit_gaussian, fit_laplace, gaussian_log_density, laplace_log_density
 from millrace.models.metrics import MAX_LABELS
+from millrace.operators.batches import total
 from millrace.operators.frames import collect_at_most
 from millrace.operators.quantiles import value_counts
 
+KERNEL_BANDWIDTH = 1.0
+MAX_KERNEL_VALUES = 4096
 
-@dataclass(frozen=True)
-class Family:
-    """How to find each group's ``location`` and ``scale`` from its value counts, and the log density they give."""
-
-    fit: Callable[[DataFrame, Sequence[str]], DataFrame]
-    log_density: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
-
-
-FAMILIES = {"gaussian": Family(fit_gaussian, gaussian_log_density), "laplace": Family(fit_laplace, laplace_log_density)}
+# From a matrix of features to each row's log likelihood under each label.
+LogLikelihood = Callable[[np.ndarray], np.ndarray]
 
 
 def feature_counts(rows: DataFrame, features: str) -> DataFrame:
@@ -31,29 +28,63 @@ def feature_counts(rows: DataFrame, features: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """Sorted labels with their log priors, and a location and scale per label and feature."""
-
-    family: Family
     labels: list[str]
     log_priors: np.ndarray
-    locations: np.ndarray
-    scales: np.ndarray
+    log_likelihood: LogLikelihood
 
     @classmethod
-    def fit(cls, counts: DataFrame, family: Family) -> "NaiveBayes | None":
-        """Learn from ``feature_counts``; None if there are none. A spread of 0 is taken as 1."""
+    def fit(cls, counts: DataFrame, family: str) -> "NaiveBayes | None":
+        """Learn one of the ``FAMILIES`` from ``feature_counts``; None if there are none."""
         per_label = counts.where(F.col("pos") == 0).groupBy("label").agg(F.sum("frequency"))
         sizes = dict(sorted(collect_at_most(per_label, MAX_LABELS, "labels")))
         if not sizes:
             return None
-        fitted = sorted(family.fit(counts, ["label", "pos"]).select("label", "pos", "location", "scale").collect())
-        locations, scales = np.transpose([row[2:] for row in fitted]).reshape(2, len(sizes), -1)
         log_priors = np.log(np.divide(list(sizes.values()), sum(sizes.values())))
-        return cls(family, list(sizes), log_priors, locations, np.where(scales > 0, scales, 1.0))
+        return cls(list(sizes), log_priors, FAMILIES[family](counts, list(sizes)))
 
     def classify(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each row's best label, the first on a tie, with its log score and its probability."""
-        densities = [self.family.log_density(features, *own).sum(axis=1) for own in zip(self.locations, self.scales)]
-        scores = np.column_stack(densities) + self.log_priors
+        scores = self.log_likelihood(features) + self.log_priors
         best = scores.max(axis=1)
-        return np.array(self.labels, dtype=object)[scores.argmax(axis=1)], best, 1 / np.exp(scores - best[:, None]).sum(axis=1)
+        labels = np.array(self.labels, dtype=object)[scores.argmax(axis=1)]
+        return labels, best, 1 / np.exp(scores - best[:, None]).sum(axis=1)
+
+
+def _fit_location_and_scale(
+    fit: Callable[[DataFrame, Sequence[str]], DataFrame], log_density: Callable, counts: DataFrame, labels: list[str]
+) -> LogLikelihood:
+    """A spread of 0 is taken as 1."""
+    fitted = sorted(fit(counts, ["label", "pos"]).select("label", "pos", "location", "scale").collect())
+    locations, scales = np.transpose([row[2:] for row in fitted]).reshape(2, len(labels), -1)
+    per_label = list(zip(locations, np.where(scales > 0, scales, 1.0)))
+    return lambda features: np.column_stack([log_density(features, *own).sum(axis=1) for own in per_label])
+
+
+def _fit_kernels(counts: DataFrame, labels: list[str]) -> LogLikelihood:
+    """Gaussian kernel densities, for features with few distinct values, such as grey levels."""
+    values = np.sort(np.ravel(collect_at_most(counts.select("value").distinct(), MAX_KERNEL_VALUES, "feature values")))
+    shape = (counts.agg(F.max("pos")).first()[0] + 1, len(values), len(labels))
+
+    def tabulate(label: np.ndarray, position: np.ndarray, value: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+        table = np.zeros(shape)
+        table[position, np.searchsorted(values, value), np.searchsorted(np.array(labels, dtype=object), label)] = frequency
+        return table
+
+    shares = total(counts.select("label", "pos", "value", "frequency"), tabulate)
+    shares /= shares.sum(axis=1, keepdims=True)
+
+    def log_likelihood(features: np.ndarray) -> np.ndarray:
+        seen, index = np.unique(features, return_inverse=True)
+        densities = np.exp(gaussian_log_density(seen[:, None], values, KERNEL_BANDWIDTH)) @ shares
+        # The floor keeps one value far from all training values from ruling out every label.
+        by_position = np.log(np.maximum(densities, np.finfo(float).tiny))
+        return sum(table[own] for table, own in zip(by_position, index.T))
+
+    return log_likelihood
+
+
+FAMILIES = {
+    "gaussian": partial(_fit_location_and_scale, fit_gaussian, gaussian_log_density),
+    "laplace": partial(_fit_location_and_scale, fit_laplace, laplace_log_density),
+    "kernel": _fit_kernels,
+}

@@ -4,6 +4,7 @@ Spark partitions the rows and moves them; a task sees one batch at a time. A pla
 vector, a column of equally long arrays as a matrix, and other arrays as a vector of vectors.
 """
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
@@ -84,6 +85,10 @@ class Blocks:
 
     def __init__(self, rows: DataFrame, prepare: Callable[..., tuple] = lambda *columns: columns, rows_per_task: int = 4000):
         def pack(batches: Batches) -> Batches:
+            # Workers run a full garbage collection after every task. Exempting the loaded modules from it takes
+            # a third off a short pass.
+            if not gc.get_freeze_count():
+                gc.freeze()
             return (_pickled(prepare(*map(to_numpy, batch.columns))) for batch in batches)
 
         self._tasks = estimated_tasks(rows)

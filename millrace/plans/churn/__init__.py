@@ -9,11 +9,15 @@ from millrace.plans.churn.exploration import (
     subscriber_category_profile,
 )
 from millrace.plans.churn.features import subscriber_feature_encoding, subscriber_stratified_split
-from millrace.plans.churn.linear import churn_linear_svm, churn_logistic_descent, churn_random_search
+from millrace.plans.churn.logistic import churn_logistic_descent, churn_random_search
+from millrace.plans.churn.neighbours import churn_knn_vote
+from millrace.plans.churn.support_vectors import churn_kernel_svm, churn_linear_svm
 
 __all__ = [
     "churn_best_split",
     "churn_boosting_search",
+    "churn_kernel_svm",
+    "churn_knn_vote",
     "churn_learning_curve",
     "churn_linear_svm",
     "churn_logistic_descent",

@@ -5,6 +5,7 @@ from fractions import Fraction
 from functools import reduce
 from operator import and_
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,26 +43,32 @@ def labelled_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class ModelInput:
-    """Every subscriber's id, ``label``, ``split_name``, ``fold`` and ``features``, of which there are ``width``."""
+    """Every subscriber's id, ``label``, ``split_name``, ``fold`` and ``features``: category codes, then z-scores."""
 
     rows: DataFrame
-    width: int
     categories: dict[str, list[str]]
 
     @classmethod
-    def of(cls, split: DataFrame, one_hot: bool, known: str = "split_name = 'train'") -> "ModelInput":
+    def of(cls, split: DataFrame, known: str = "split_name = 'train'") -> "ModelInput":
         """Encode split subscribers, learning categories and moments from the ``known`` rows alone.
 
-        No row is dropped: an unknown category gets a code of its own, or all zeros, and a missing number the mean.
+        No row is dropped: an unknown category gets the code -1, and a missing number the mean.
         """
         split = materialize(split.replace(UNKNOWN_MARK, None, list(SUBSCRIBER_CATEGORIES)))
         encoder = CategoryEncoder.fit(split.where(known), SUBSCRIBER_CATEGORIES, MAX_MODELLED_VALUES)
         scaler = Standardiser.fit(split.where(known), list(NUMBERS))
         numbers = F.array(*(F.coalesce(scaler.z_score(name), F.lit(0.0)) for name in NUMBERS))
-        features = F.concat((encoder.one_hot() if one_hot else encoder.codes()).cast("array<double>"), numbers)
-        width = sum(len(values) if one_hot else 1 for values in encoder.categories.values()) + len(NUMBERS)
+        features = F.concat(encoder.codes().cast("array<double>"), numbers)
         rows = split.select("subscriber_id", "label", "split_name", "fold", features.alias("features"))
-        return cls(materialize(rows), width, encoder.categories)
+        return cls(materialize(rows), encoder.categories)
+
+    @property
+    def width(self) -> int:
+        return len(self.categories) + len(NUMBERS)
+
+    @property
+    def one_hot(self) -> "OneHot":
+        return OneHot([len(values) for values in self.categories.values()])
 
     @property
     def train(self) -> DataFrame:
@@ -72,6 +79,21 @@ class ModelInput:
         return self.rows.where(F.col("split_name") == "test")
 
 
+@dataclass(frozen=True)
+class OneHot:
+    """Expands ``features`` for linear models inside tasks, so that the wide form is never stored or shuffled."""
+
+    sizes: list[int]
+
+    @property
+    def width(self) -> int:
+        return sum(self.sizes) + len(NUMBERS)
+
+    def __call__(self, features: np.ndarray) -> np.ndarray:
+        indicators = [codes[:, None] == np.arange(size) for codes, size in zip(features.T, self.sizes)]
+        return np.hstack([*indicators, features[:, len(self.sizes) :]], dtype=np.float32)
+
+
 def split_subscribers(spark: SparkSession, data_dir: str, test_share: Fraction, **options: object) -> DataFrame:
     return hold_out(labelled_subscribers(spark, data_dir), ["subscriber_id"], test_share, **options)
 

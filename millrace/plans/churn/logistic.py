@@ -1,4 +1,4 @@
-"""Linear churn classifiers."""
+"""Logistic churn classifiers."""
 
 import math
 import random
@@ -14,17 +14,14 @@ from millrace.functions.numbers import flag, log_loss, sigmoid
 from millrace.functions.randomness import DEFAULT_SEED
 from millrace.models.descent import logistic_descent
 from millrace.models.linear import LinearModel
-from millrace.models.linear_classifiers import Hinge, Logistic, Problem, classify, fit_all, fit_paths
-from millrace.models.moments import moments
+from millrace.models.linear_classifiers import Logistic, Problem, classify, fit_paths
 from millrace.models.validation import FOLDS, accuracy_spread, confusions, fold_confusions, other_folds
-from millrace.operators.batches import Blocks
 from millrace.operators.encoding import Standardiser
 from millrace.operators.frames import small_frame
 from millrace.plans.churn.features import ModelInput, labelled_subscribers, split_subscribers
 from millrace.sources.outputs import Outputs
 
 DESCENT_FEATURES = ("tenure", "monthly_charges")
-SVM_C_VALUES = tuple(map(Decimal, ("0.001", "0.01", "0.1", "1", "10", "100")))
 
 # The search space of the logistic model.
 PENALTIES = ("l2", "none")
@@ -48,7 +45,7 @@ def churn_logistic_descent(spark: SparkSession, data_dir: str, output_dir: str |
 
 def churn_random_search(spark: SparkSession, data_dir: str, trials: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
     """Tune a logistic churn model by a random search with five-fold validation, and test the winner."""
-    data = ModelInput.of(split_subscribers(spark, data_dir, Fraction(1, 5), seed=seed), one_hot=True)
+    data = ModelInput.of(split_subscribers(spark, data_dir, Fraction(1, 5), seed=seed))
     settings = random.Random(seed).sample(list(product(PENALTIES, C_VALUES, STEP_LIMITS)), trials)
 
     def problem(setting: tuple, fold: int | None) -> Problem:
@@ -56,17 +53,18 @@ def churn_random_search(spark: SparkSession, data_dir: str, trials: int = 20, se
         return Problem(Logistic(), float(c_value) if penalty == "l2" else math.inf, other_folds(fold))
 
     # The refits on all folds ride along in the same passes, so the winner needs none of its own.
-    fits = list(product(settings, (*FOLDS, None)))
-    with Blocks(data.train.select("features", "label", "fold")) as blocks:
-        paths = fit_paths(blocks, data.width, [problem(*fit) for fit in fits], max(STEP_LIMITS))
+    fits, one_hot = list(product(settings, (*FOLDS, None))), data.one_hot
+    paths = fit_paths(data.train, one_hot.width, [problem(*fit) for fit in fits], max(STEP_LIMITS), one_hot)
     weights = {(setting, fold): paths[problem(setting, fold)][: setting[-1] + 1][-1] for setting, fold in fits}
 
-    matrices = fold_confusions(
-        data.train, lambda features, fold: {setting: classify(weights[setting, fold], features) for setting in settings}, 2
-    )
+    def predict(features: np.ndarray, fold: int | None = None) -> dict[tuple, np.ndarray]:
+        inputs = one_hot(features)
+        return {setting: classify(weights[setting, fold], inputs) for setting in settings}
+
+    matrices = fold_confusions(data.train, predict, 2)
     scores = {setting: accuracy_spread(matrices.get(setting, [])) for setting in settings}
     best = max(settings, key=lambda setting: scores[setting]["mean"])
-    tested = confusions(data.test, lambda features: {best: classify(weights[best, None], features)}, 2)
+    tested = confusions(data.test, predict, 2)
     rows = (
         (nbr, *setting, *scores[setting].values(), setting == best, tested[best].accuracy if setting == best else None)
         for nbr, setting in enumerate(settings, start=1)
@@ -77,28 +75,3 @@ def churn_random_search(spark: SparkSession, data_dir: str, trials: int = 20, se
         "trial_nbr int, penalty string, c_value decimal(6,3), max_steps int, mean_accuracy double, "
         "std_accuracy double, is_best boolean, test_accuracy double",
     )
-
-
-def churn_linear_svm(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Sweep the penalty of a linear support vector classifier for churn, and pick the best by macro recall."""
-    schema = "c_value decimal(6,3), train_recall double, test_recall double, is_best boolean"
-    data = ModelInput.of(split_subscribers(spark, data_dir, Fraction(1, 5), stratify=["label"], seed=seed), one_hot=True)
-    overall = moments(data.train, "features")
-    if overall is None:
-        return small_frame(spark, [], schema)
-
-    def standardise(features: np.ndarray) -> np.ndarray:
-        return (features - overall.mean) * overall.inverse_deviation
-
-    problems = {c_value: Problem(Hinge(), float(c_value), FOLDS) for c_value in SVM_C_VALUES}
-    training = data.train.select("features", "label", "fold")
-    with Blocks(training, lambda features, *rest: (standardise(features), *rest)) as blocks:
-        weights = fit_all(blocks, data.width, problems.values())
-
-    def predict(features: np.ndarray) -> dict[Decimal, np.ndarray]:
-        return {c_value: classify(weights[problem], standardise(features)) for c_value, problem in problems.items()}
-
-    sides = [confusions(rows, predict, 2) for rows in (data.train, data.test)]
-    recalls = {c_value: [side[c_value].macro(side[c_value].recall) for side in sides] for c_value in SVM_C_VALUES}
-    best = max(SVM_C_VALUES, key=lambda c_value: recalls[c_value][1])
-    return small_frame(spark, ((c_value, *recalls[c_value], c_value == best) for c_value in SVM_C_VALUES), schema)

@@ -1,13 +1,14 @@
 """Auditing, preparing, searching and classifying a folder of labelled grey pictures."""
 
-from millrace.plans.images.classifiers import image_fire_detector, image_softmax_submission
+from millrace.plans.images.classifiers import image_dense_network, image_fire_detector, image_softmax_submission
 from millrace.plans.images.comparison import image_reduced_model_comparison
-from millrace.plans.images.folder import image_folder_audit, image_tensor_prepare
-from millrace.plans.images.naive_bayes import image_classification_report, image_naive_bayes
+from millrace.plans.images.folder import image_folder_audit, image_tensor_prepare, load_picture_folder
+from millrace.plans.images.naive_bayes import image_classification_report, image_kernel_naive_bayes, image_naive_bayes
 from millrace.plans.images.structure import (
     image_approx_neighbours,
     image_kmeans,
     image_knn_classify,
+    image_knn_cross_validation,
     image_principal_components,
 )
 from millrace.plans.images.transfer import image_augmented_transfer_training
@@ -16,13 +17,17 @@ __all__ = [
     "image_approx_neighbours",
     "image_augmented_transfer_training",
     "image_classification_report",
+    "image_dense_network",
     "image_fire_detector",
     "image_folder_audit",
+    "image_kernel_naive_bayes",
     "image_kmeans",
     "image_knn_classify",
+    "image_knn_cross_validation",
     "image_naive_bayes",
     "image_principal_components",
     "image_reduced_model_comparison",
     "image_softmax_submission",
     "image_tensor_prepare",
+    "load_picture_folder",
 ]

@@ -1,17 +1,22 @@
 """Picture classifiers that are trained, saved and then used on new files."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from collections.abc import Sequence
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions import vectors
 from millrace.functions.literals import array_literal
 from millrace.functions.numbers import flag
-from millrace.models.metrics import confusion
+from millrace.functions.randomness import DEFAULT_SEED
+from millrace.models.metrics import classification_report, confusion
 from millrace.operators.encoding import CategoryEncoder, nominal
 from millrace.operators.frames import small_frame
 from millrace.plans.images.folder import (
     TILE_SIDE,
+    WHITE,
     fire_target,
     is_in_inbox,
     is_labelled,
@@ -69,19 +74,16 @@ def image_softmax_submission(spark: SparkSession, data_dir: str, output_dir: str
     outputs.report("tiles_with_missing_pixels", incomplete.count())
 
     pictures = tiles(spark, data_dir).withColumn("features", array_to_vector(F.col("pixels")))
-    train = pictures.where(is_labelled("train"))
-    encoder = CategoryEncoder.fit(train, ["label"])
-    labels = encoder.categories["label"]
+    training, labels = _with_classes(pictures.where(is_labelled("train")))
     if not labels:
         return small_frame(spark, [], "file_path string, label string, predicted_label string, probabilities array<double>")
-    training = train.withColumn("class", encoder.code("label")).select("features", nominal("class", len(labels)))
     model = LogisticRegression(labelCol="class", family="multinomial", **_SOLVER_SETTINGS).fit(training)
     outputs.save_model("tile_classifier", model, labels=labels)
 
     predicted = model.transform(pictures.where(is_labelled("valid") | is_in_inbox())).select(
         "file_path",
         F.when(~is_in_inbox(), F.col("label")).alias("label"),
-        array_literal(labels, "string")[F.col("prediction").cast("int")].alias("predicted_label"),
+        _predicted_label(labels),
         vector_to_array(F.col("probability")).alias("probabilities"),
     )
     predicted = materialize(predicted)
@@ -92,7 +94,36 @@ def image_softmax_submission(spark: SparkSession, data_dir: str, output_dir: str
     return predicted
 
 
+def image_dense_network(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, hidden: Sequence[int] = (32,), seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Train and save a fully connected network on the tiles, and report its precision and recall on the test tiles."""
+    centred = vectors.scale("pixels", 1 / WHITE, -0.5)
+    pictures = tiles(spark, data_dir).withColumn("features", array_to_vector(centred))
+    training, labels = _with_classes(pictures.where(is_labelled("train")))
+    if not labels:
+        return classification_report(pictures.limit(0), "label", "label")
+    layers = [TILE_SIDE**2, *hidden, len(labels)]
+    model = MultilayerPerceptronClassifier(labelCol="class", layers=layers, maxIter=30, seed=seed).fit(training)
+    Outputs(spark, output_dir).save_model("tile_network", model, labels=labels)
+    predicted = model.transform(pictures.where(is_labelled("test"))).select("label", _predicted_label(labels))
+    return classification_report(predicted, "label", "predicted_label")
+
+
+def _with_classes(train: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The ``features`` with the label's number as ``class``, and the labels in the order of their numbers."""
+    encoder = CategoryEncoder.fit(train, ["label"])
+    labels = encoder.categories["label"]
+    return train.withColumn("class", encoder.code("label")).select("features", nominal("class", len(labels))), labels
+
+
+def _predicted_label(labels: list[str]) -> Column:
+    return array_literal(labels, "string")[F.col("prediction").cast("int")].alias("predicted_label")
+
+
 def _fire_features(files: DataFrame) -> DataFrame:
     """The one preparation that both training and scoring use."""
-    pictures = with_split_and_label(files).where(is_readable()).withColumn("target", fire_target())
-    return with_tensor(pictures, TILE_SIDE, ["file_path", "target"]).withColumn("features", array_to_vector(F.col("tensor")))
+    pictures = with_split_and_label(files).where(is_readable())
+    targeted = pictures.withColumn("target", F.when(~is_in_inbox(), fire_target()))
+    tensors = with_tensor(targeted, TILE_SIDE, ["file_path", "target"])
+    return tensors.withColumn("features", array_to_vector(F.col("tensor")))

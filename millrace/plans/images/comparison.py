@@ -14,7 +14,7 @@ from millrace.models.moments import moments
 from millrace.models.principal_components import PrincipalComponents
 from millrace.models.trees import Forest, grow_forest
 from millrace.models.validation import FOLDS, confusions, fit_concurrently, fold_confusions, other_folds
-from millrace.operators.batches import Blocks, with_arrays
+from millrace.operators.batches import with_arrays
 from millrace.operators.encoding import CategoryEncoder
 from millrace.operators.frames import small_frame, spread
 from millrace.plans.images.folder import is_labelled, tiles
@@ -100,8 +100,7 @@ def _fit_candidates(train: DataFrame, classes: int, seed: int) -> dict[int | Non
         (fold, name, c_value): [Problem(loss, c_value, other_folds(fold)) for loss in losses[name]]
         for fold, name, c_value in product(held_out, losses, C_VALUES)
     }
-    with Blocks(train.select("features", "label", "fold")) as blocks:
-        weights = fit_all(blocks, COMPONENTS, (problem for parts in problems.values() for problem in parts))
+    weights = fit_all(train, COMPONENTS, (problem for parts in problems.values() for problem in parts))
 
     def grow(model: tuple[str, int | None]) -> Forest:
         name, fold = model

@@ -9,6 +9,8 @@ from millrace.functions.numbers import flag
 from millrace.operators.batches import with_arrays
 from millrace.operators.frames import spread, stack_frames
 from millrace.plans.images.pixels import for_each_size, resized, sharpness
+from millrace.sources.outputs import Outputs
+from millrace.sources.pictures import read_pictures
 from millrace.sources.tables import read_table
 
 PICTURE = ("width", "height", "pixels")
@@ -66,6 +68,11 @@ def with_tensor(pictures: DataFrame, side: int, keep: Sequence[str]) -> DataFram
     return with_arrays(spread(pictures), prepare, PICTURE, "tensor array<float>", keep)
 
 
+def load_picture_folder(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Decode a folder of PNG, JPEG, GIF or BMP files into the table of grey pictures that the other jobs read."""
+    return Outputs(spark, output_dir).publish("image_files", read_pictures(spark, folder))
+
+
 def image_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the files per split, label and size, with the blurred ones; unreadable files have no size."""
     files = with_split_and_label(read_table(spark, data_dir, "image_files"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.models.metrics import classification_report
-from millrace.models.naive_bayes import FAMILIES, NaiveBayes, feature_counts
+from millrace.models.naive_bayes import NaiveBayes, feature_counts
 from millrace.operators.batches import with_arrays
 from millrace.operators.frames import small_frame, spread, stack_frames
 from millrace.plans.images.folder import is_labelled, tiles
@@ -20,7 +20,7 @@ def image_naive_bayes(spark: SparkSession, data_dir: str, families: Iterable[str
     counts = feature_counts(spread(pictures.where(is_labelled("train"))), "pixels")
 
     def classified(family: str) -> DataFrame:
-        model = NaiveBayes.fit(counts, FAMILIES[family])
+        model = NaiveBayes.fit(counts, family)
         if model is None:
             return small_frame(spark, [], f"file_path string, family string, label string, {_OUTCOME}")
         test = pictures.where(is_labelled("test")).withColumn("family", F.lit(family))
@@ -29,6 +29,11 @@ def image_naive_bayes(spark: SparkSession, data_dir: str, families: Iterable[str
     return stack_frames(map(classified, families))
 
 
+def image_kernel_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify the test tiles by naive Bayes with kernel densities, which assume no shape of a pixel's distribution."""
+    return image_naive_bayes(spark, data_dir, ["kernel"]).drop("family")
+
+
 def image_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate Gaussian naive Bayes with a confusion matrix and per-label, macro and micro precision, recall and F1."""
     return classification_report(image_naive_bayes(spark, data_dir, ["gaussian"]), "label", "predicted_label")

@@ -5,9 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.ordering import numbered
+from millrace.operators.ordering import in_order, key_sum, numbered
 from millrace.operators.profiling import position_slice, preview
-from millrace.plans.shop.inputs import dated_transactions, has_channel, is_approved, is_online
+from millrace.plans.shop.inputs import (
+    dated_transactions,
+    has_channel,
+    has_customer,
+    is_approved,
+    is_online,
+    transactions,
+)
 from millrace.sources.outputs import Outputs
 from millrace.workspace import materialize
 
@@ -20,6 +27,15 @@ def shop_approved_in_period(
     return dated_transactions(spark, data_dir).where(is_approved() & in_period)
 
 
+def shop_spending_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each transaction beside its customer's totals, with its share of them. Exact copies count once."""
+    sales = transactions(spark, data_dir).where(has_customer()).select("transaction_id", "customer_id", "list_price")
+    by_customer = in_order(materialize(sales.distinct()), ["transaction_id"], by=["customer_id"])
+    totals = by_customer.add(customer_total=key_sum("list_price"), customer_count=key_sum(F.lit(1))).rows
+    share = F.try_divide(F.col("list_price").cast("double"), F.col("customer_total").cast("double"))
+    return totals.withColumn("spending_share", share)
+
+
 def shop_ordered_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge online and offline transactions into one ledger, numbered from 0 by date and id."""
     entries = (

@@ -3,12 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.models.distributions import fit_gaussian
+from millrace.operators.frames import long_form
+from millrace.operators.joins import join_null_safe
 from millrace.operators.matrices import gram
 from millrace.operators.ordering import in_order, key_sum, row_number, running_sum
+from millrace.operators.quantiles import QUARTILES, quantiles, value_counts
 from millrace.plans.shop.inputs import (
     FINANCE,
     IT,
     customers,
+    has_channel,
     has_customer,
     is_approved,
     is_online,
@@ -19,6 +24,7 @@ from millrace.workspace import materialize
 
 COSTLY_ABOVE = 1500
 TOP_PRODUCTS = 10
+CODED_ATTRIBUTES = ("brand", "product_line", "product_class", "product_size")
 
 
 def shop_brand_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +39,57 @@ def shop_brand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shop_brand_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise each brand's prices: count, revenue, mean, deviation, exact quartiles and geometric mean.
+
+    The geometric mean stands in for the product, which overflows. It covers the positive prices only.
+    """
+    prices = value_counts(transactions(spark, data_dir).dropna(subset=["brand", "list_price"]), "list_price", ["brand"])
+    price, count = F.col("value"), F.sum("frequency")
+    positives = F.sum(F.when(price > 0, F.col("frequency")))
+    totals = prices.groupBy("brand").agg(
+        count.alias("transaction_count"),
+        F.sum(price * F.col("frequency")).cast("decimal(30,2)").alias("revenue"),
+        F.exp(F.sum(F.log(price) * F.col("frequency")) / positives).alias("geometric_mean"),
+    )
+    sample_correction = F.sqrt(F.try_divide("transaction_count", F.col("transaction_count") - 1))
+    described = totals.join(fit_gaussian(prices.withColumn("value", price.cast("double")), ["brand"]), "brand")
+    return described.join(quantiles(prices, QUARTILES, ["brand"]), "brand").select(
+        *totals.columns,
+        F.col("location").alias("mean_price"),
+        (F.col("scale") * sample_correction).alias("std_price"),
+        *QUARTILES,
+        (F.col("q3") - F.col("q1")).alias("iqr"),
+    )
+
+
+def shop_channel_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the mean online and offline price of each brand and product line sold in both channels.
+
+    An unknown brand or line is a value of its own and matches itself.
+    """
+    priced = transactions(spark, data_dir).where(has_channel() & F.col("list_price").isNotNull())
+    line = ["brand", "product_line"]
+    online, offline = (
+        priced.where(in_channel)
+        .groupBy(*line)
+        .agg(F.count("*").alias(f"{channel}_count"), F.avg(F.col("list_price").cast("double")).alias(f"{channel}_mean"))
+        for channel, in_channel in (("online", is_online()), ("offline", ~is_online()))
+    )
+    return join_null_safe(online, offline, line).withColumn("price_gap", F.col("online_mean") - F.col("offline_mean"))
+
+
+def shop_attribute_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number each product attribute's values from 0, alphabetically and by the transaction id of first appearance."""
+    attributes = {name: F.col(name) for name in CODED_ATTRIBUTES}
+    values = long_form(transactions(spark, data_dir), attributes, "attribute", "attribute_value", ["transaction_id"])
+    coded = values.dropna().groupBy("attribute", "attribute_value").agg(F.min("transaction_id").alias("first_id"))
+    for name, order in (("label_code", "attribute_value"), ("appearance_code", "first_id")):
+        ranked = in_order(materialize(coded), [order], by=["attribute"]).add(**{name: row_number()})
+        coded = ranked.rows.withColumn(name, F.col(name) - 1)
+    return coded.drop("first_id")
+
+
 def shop_product_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank products, each a pair of id and price, by revenue, with their cumulative share of all revenue."""
     product = ["product_id", "list_price"]

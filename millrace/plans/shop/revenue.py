@@ -1,6 +1,6 @@
 """Revenue and prices by time and by kind of customer."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import parse_iso_date
@@ -20,14 +20,17 @@ def shop_monthly_industry_revenue(spark: SparkSession, data_dir: str) -> DataFra
     return months.agg(F.sum("list_price").alias("total_transaction"))
 
 
+def shop_daily_state_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum gross income per state and day, the series that the weekly roll-up condenses."""
+    return _sales_by_state(spark, data_dir).groupBy("state_name", "transaction_date").agg(*_income())
+
+
 def shop_weekly_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll gross income up to state and ISO week, marking the best week and each week's lowest mean price."""
-    priced = dated_transactions(spark, data_dir).dropna(subset=["list_price", "standard_cost"])
-    sales = with_customer(priced, customers(spark, data_dir).dropna(subset=["state_name"]), "state_name")
+    sales = _sales_by_state(spark, data_dir)
     weeks = materialize(
         sales.groupBy("state_name", F.weekofyear("transaction_date").alias("iso_week")).agg(
-            F.count("*").alias("transaction_count"),
-            F.sum(F.col("list_price") - F.col("standard_cost")).alias("gross_income"),
+            *_income(),
             (F.sum("list_price").cast("double") / F.count("*")).alias("mean_price"),
             fraction_order(F.sum("list_price") * 100, F.count("*")).alias("exact_mean"),
         )
@@ -76,3 +79,13 @@ def shop_age_segment_pivot(spark: SparkSession, data_dir: str, year: int = 2017)
         *means,
         F.abs(F.col("basic") - F.col("premium_mean")).alias("segment_gap"),
     )
+
+
+def _sales_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    priced = dated_transactions(spark, data_dir).dropna(subset=["list_price", "standard_cost"])
+    return with_customer(priced, customers(spark, data_dir).dropna(subset=["state_name"]), "state_name")
+
+
+def _income() -> list[Column]:
+    margin = F.col("list_price") - F.col("standard_cost")
+    return [F.count("*").alias("transaction_count"), F.sum(margin).alias("gross_income")]

@@ -9,6 +9,7 @@ from millrace.plans.wells.exploration import (
     wells_numeric_profile,
     wells_outlier_cleaning,
     wells_productive_slice,
+    wells_ward_clusters,
 )
 from millrace.plans.wells.model_comparison import wells_model_comparison
 from millrace.plans.wells.nonlinear import wells_knn_regression, wells_tree_depth_sweep, wells_variance_split
@@ -32,4 +33,5 @@ __all__ = [
     "wells_productive_slice",
     "wells_tree_depth_sweep",
     "wells_variance_split",
+    "wells_ward_clusters",
 ]

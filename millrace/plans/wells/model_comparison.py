@@ -32,7 +32,7 @@ MONOMIALS = [
 SETTINGS = {
     "linear": [(None, None)],
     "cubic": [(None, None)],
-    "lasso": [(alpha, None) for alpha in np.logspace(-4, 1, 50)],
+    "lasso": [(alpha, 1.0) for alpha in np.logspace(-4, 1, 50)],
     "ridge": [(alpha, None) for alpha in np.logspace(-4, 4, 50)],
     "elastic_net": list(product(np.logspace(-4, 1, 10), np.arange(1, 10) / 10)),
 }
@@ -109,7 +109,7 @@ def _fit(name: str, moments: Moments, settings: list[tuple]) -> LinearModel:
     alphas = np.array([alpha for alpha, _ in settings])
     if name == "ridge":
         return ridge_path(moments, alphas)
-    return elastic_net_path(moments, alphas, np.array([l1_ratio or 1.0 for _, l1_ratio in settings]))
+    return elastic_net_path(moments, alphas, np.array([l1_ratio for _, l1_ratio in settings]))
 
 
 def _sum_per_fold(rows: DataFrame, summarise: Callable[[int, np.ndarray, np.ndarray], object]) -> dict:

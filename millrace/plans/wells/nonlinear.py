@@ -3,10 +3,11 @@
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.models.moments import moments
+from millrace.models.neighbour_votes import mean_by_k
 from millrace.models.thresholds import best_thresholds, remaining_variance
 from millrace.models.trees import grow_forest
 from millrace.operators.batches import total
@@ -62,12 +63,9 @@ def wells_knn_regression(spark: SparkSession, data_dir: str, max_neighbours: int
     train = wells.where(~is_test).select("well_id", vector, "prod").toDF("id", "vector", "prod")
     test = wells.where(is_test).select("well_id", vector, "prod").toDF("query_id", "vector", "actual")
 
-    nearest = NeighbourIndex(train, max_neighbours).search(test)
-    predicted = nearest.withColumn("mean", F.avg("prod").over(Window.partitionBy("query_id").orderBy("rank")))
-    by_rank = predicted.join(test.drop("vector"), "query_id").groupBy("rank")
-    scores = [row[1:] for row in sorted(by_rank.agg(F.count("*"), F.avg((F.col("mean") - F.col("actual")) ** 2)).collect())]
-    # With fewer training wells than k, all of them are used.
-    scores += scores[-1:] * (max_neighbours - len(scores))
-    best = min(range(len(scores)), key=lambda index: scores[index][1], default=None)
-    rows = ((index + 1, *score, index == best) for index, score in enumerate(scores))
+    predicted = mean_by_k(NeighbourIndex(train, max_neighbours).search(test), "prod", range(1, max_neighbours + 1))
+    mse = F.avg((F.col("prediction") - F.col("actual")) ** 2).alias("mse")
+    scores = sorted(predicted.join(test, "query_id").groupBy("k").agg(F.count("*"), mse).collect())
+    best = min(scores, key=lambda score: score.mse, default=None)
+    rows = ((*score, score == best) for score in scores)
     return small_frame(spark, rows, "k int, test_count bigint, mse double, is_best boolean")

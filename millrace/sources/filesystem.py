@@ -13,6 +13,10 @@ class SharedPath:
     def uri(self) -> str:
         return self._system.makeQualified(self._path).toString()
 
+    def path_part(self) -> str:
+        """The absolute path without scheme and host."""
+        return self._system.makeQualified(self._path).toUri().getPath()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

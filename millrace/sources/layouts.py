@@ -47,12 +47,13 @@ def read_two_line_records(spark: SparkSession, path: str, schema: str, banner_li
 def read_parallel_arrays(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """JSON documents of a ``data`` list of rows and an equally long ``target`` list for the last column.
 
-    Values are read as text first, so that long ids don't lose digits on the way through a double.
+    Values are read as variants, so that long ids don't lose digits on the way through a double.
     """
     reader = spark.read.options(multiLine="true", mode="FAILFAST")
-    documents = reader.schema("data array<array<string>>, target array<string>").json(path)
+    documents = reader.schema("data array<array<variant>>, target array<variant>").json(path)
     records = documents.select(F.inline(F.arrays_zip("data", "target")))
-    return _typed(records.select(F.concat("data", F.array("target")).alias("fields")), struct_type(schema))
+    fields = F.concat("data", F.array("target")).cast("array<string>")
+    return _typed(records.select(fields.alias("fields")), struct_type(schema))
 
 
 def read_sequence_records(spark: SparkSession, path: str, header_fields: Sequence[str]) -> DataFrame:

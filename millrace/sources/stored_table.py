@@ -7,7 +7,7 @@ therefore leaves the table as it was, readers never see half a change, and nothi
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -44,6 +44,12 @@ class StoredTable:
     partition_by: Sequence[str] = ()
     file_format: FileFormat = PARQUET
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "StoredTable":
+        """An existing table with the key, partitioning and format that it was last written with."""
+        stored = cls(spark, path)._description()
+        return cls(spark, path, stored["key"], stored["partition_by"], FileFormat(**stored["file_format"]))
+
     def exists(self) -> bool:
         return bool(self._commits())
 
@@ -72,11 +78,8 @@ class StoredTable:
         ``where`` must hold for the newest version of a row whenever it holds for an older one, as any
         condition on the key does. ``among`` keeps rows that match it in the key columns that it has.
         """
-        live = self._live_commits()
-        if not live:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        description = SharedPath(self.spark, f"{self._folder(live[-1])}/_schema.json").read_bytes()
-        schema = StructType.fromJson(json.loads(description))
+        live, stored = self._live_commits(), self._description()
+        schema, key = StructType.fromJson(stored["schema"]), stored["key"]
         rows = self.file_format.with_options(basePath=self.path).read(
             self.spark,
             [self._folder(commit) for commit in live],
@@ -85,10 +88,10 @@ class StoredTable:
         if where is not None:
             rows = rows.where(where)
         if among is not None:
-            shared = [name for name in self.key if name in among.columns]
+            shared = [name for name in key if name in among.columns]
             rows = skew_join(rows, among.select(*shared).distinct(), shared, "semi")
         if any(commit.kind == "upsert" for commit in live[1:]):
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
+            newest_first = Window.partitionBy(*key).orderBy(F.desc("commit"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.select(*schema.names)
 
@@ -110,9 +113,21 @@ class StoredTable:
             # Gives each partition value few files, while a large one is still split between tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         self.file_format.write(rows, self._folder(commit), self.partition_by)
-        SharedPath(self.spark, f"{self._folder(commit)}/_schema.json").write_bytes(rows.schema.json().encode())
+        description = {
+            "schema": rows.schema.jsonValue(),
+            "key": self.key,
+            "partition_by": self.partition_by,
+            "file_format": asdict(self.file_format),
+        }
+        SharedPath(self.spark, f"{self._folder(commit)}/_table.json").write_bytes(json.dumps(description).encode())
         SharedPath(self.spark, f"{self.path}/_commits/{commit.name}").write_bytes(b"")
 
+    def _description(self) -> dict:
+        commits = self._commits()
+        if not commits:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return json.loads(SharedPath(self.spark, f"{self._folder(commits[-1])}/_table.json").read_bytes())
+
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/commit={commit.name}"
 

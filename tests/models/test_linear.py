@@ -6,7 +6,6 @@ from millrace.models.descent import logistic_descent
 from millrace.models.linear import elastic_net_path, has_unique_fit, least_squares, ridge_path, variance_inflation
 from millrace.models.linear_classifiers import Hinge, Logistic, Problem, Softmax, fit_all, margins
 from millrace.models.moments import Moments, PairwiseMoments
-from millrace.operators.batches import Blocks
 from millrace.operators.frames import small_frame
 
 
@@ -84,8 +83,8 @@ def test_no_nearby_weights_beat_the_fitted_classifiers(spark):
         Hinge(): lambda scores: np.maximum(1 - signs * scores, 0).sum(),
         Softmax(3): lambda scores: (np.log(np.exp(scores).sum(axis=1)) - scores[np.arange(200), classes]).sum(),
     }
-    with Blocks(small_frame(spark, zip(features, labels, folds), "x array<double>, label bigint, fold bigint")) as blocks:
-        fitted = fit_all(blocks, 3, [Problem(loss, 0.5, (0, 1)) for loss in losses])
+    rows = small_frame(spark, zip(features, labels, folds), "features array<double>, label bigint, fold bigint")
+    fitted = fit_all(rows, 3, [Problem(loss, 0.5, (0, 1)) for loss in losses])
     for problem, weights in fitted.items():
         rivals = [weights + random.normal(0, 0.03, weights.shape) for _ in range(200)]
         own, *others = (0.5 * losses[problem.loss](margins(w, used)) + (w[:-1] ** 2).sum() / 2 for w in [weights, *rivals])
