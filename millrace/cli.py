@@ -1,4 +1,4 @@
-"""Run one job from the command line: ``python -m millrace JOB INPUT``."""
+"""The command line: list jobs, run one, keep a stream running, or compact a stored table."""
 
 import argparse
 import inspect
@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from millrace import plans, streaming
 from millrace.session import build_session
 from millrace.sources.outputs import Outputs
+from millrace.sources.stored_table import StoredTable
 
 
 def job_packages() -> list[ModuleType]:
-    return [*(import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)), streaming]
+    domains = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    return [*(import_module(domain.name) for domain in domains), streaming]
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -25,8 +27,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
-    arguments = parser.parse_args(argv)
+    arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
     arguments.command(arguments)
@@ -50,6 +51,10 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--output", required=True)
     follow.add_argument("--interval", default="5 minutes")
     follow.set_defaults(command=_follow)
+
+    compact = commands.add_parser("compact", help="rewrite a stored table as one commit while no job writes to it")
+    compact.add_argument("table")
+    compact.set_defaults(command=_compact)
     return parser
 
 
@@ -73,3 +78,9 @@ def _run(arguments: argparse.Namespace) -> None:
 def _follow(arguments: argparse.Namespace) -> None:
     stream = streaming.STREAMS[arguments.job](build_session(), arguments.input, arguments.output)
     stream.start(arguments.interval).awaitTermination()
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    table = StoredTable.open(build_session(), arguments.table)
+    table.compact()
+    print("No longer needed:", *table.superseded_folders(), sep="\n")

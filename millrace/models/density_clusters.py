@@ -36,12 +36,12 @@ def density_clusters(rows: DataFrame, radius: float, min_neighbours: int) -> Dat
     clusters = grid_components(cells.select(*_CELL, "label"), materialize(_links(cells, core, radius)))
 
     clustered = materialize(skew_join(core, clusters, _CELL).select("id", "x", "y", "label"))
-    beside = loose.select("x", "y", F.explode("neighbours").alias("id")).join(clustered.select("id", "label"), "id", "left")
-    attached = beside.groupBy("x", "y").agg(F.min("label").alias("label"))
-    outcome = clustered.select("x", "y", F.lit("core").alias("point_kind"), F.col("label").alias("cluster_id")).union(
-        attached.select("x", "y", F.when(F.isnull("label"), "noise").otherwise("border"), F.coalesce("label", F.lit(NOISE)))
+    beside = loose.select("x", "y", F.explode("neighbours").alias("id")).join(clustered.drop("x", "y"), "id", "left")
+    fringe = beside.groupBy("x", "y").agg(
+        F.when(F.count("label") > 0, "border").otherwise("noise").alias("point_kind"),
+        F.coalesce(F.min("label"), F.lit(NOISE)).alias("cluster_id"),
     )
-    return skew_join(rows, outcome, ["x", "y"])
+    return skew_join(rows, fringe.union(clustered.select("x", "y", F.lit("core"), "label")), ["x", "y"])
 
 
 def _non_core_points(points: DataFrame, radius: float, min_neighbours: int) -> DataFrame:
@@ -51,8 +51,8 @@ def _non_core_points(points: DataFrame, radius: float, min_neighbours: int) -> D
     """
     sparse_cells = points.groupBy(*_CELL).agg(F.sum("copies").alias("n")).where(F.col("n") < min_neighbours)
     in_doubt = skew_join(points, sparse_cells, _CELL, "semi").select(*_CELL, F.struct("id", "x", "y").alias("own"))
-    close = skew_join(points, _shifted(in_doubt, _NEARBY), _CELL).where(_within(F.col("own"), F.struct("x", "y"), radius))
-    pairs = materialize(close.select("own", "id", "copies"))
+    nearby = skew_join(points, _shifted(in_doubt, _NEARBY), _CELL)
+    pairs = materialize(nearby.where(_within(F.col("own"), F.struct("x", "y"), radius)).select("own", "id", "copies"))
     lonely = pairs.groupBy("own").agg(F.sum("copies").alias("n")).where(F.col("n") < min_neighbours)
     listed = skew_join(pairs, lonely, ["own"], "semi").groupBy("own").agg(F.collect_list("id").alias("neighbours"))
     return listed.select("own.*", "neighbours")
@@ -110,7 +110,8 @@ def _links(cells: DataFrame, core: DataFrame, radius: float) -> DataFrame:
 def _shifted(rows: DataFrame, offsets: list[tuple[int, int]]) -> DataFrame:
     """A copy of each row in the cell at each offset from its own."""
     copies = rows.withColumn("offset", F.explode(array_literal(offsets, "array<int>")))
-    return copies.withColumns({name: F.col(name) + F.col("offset")[axis] for axis, name in enumerate(_CELL)}).drop("offset")
+    moved = {name: F.col(name) + F.col("offset")[axis] for axis, name in enumerate(_CELL)}
+    return copies.withColumns(moved).drop("offset")
 
 
 def _box(left: Column, bottom: Column, right: Column, top: Column) -> Column:

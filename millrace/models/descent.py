@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -26,44 +27,41 @@ class Descent:
     losses: dict[int, float]
 
 
-def clipped_descent(
-    rows: DataFrame, steps: int, step_size: float, penalty_strength: float, max_gradient: float
-) -> dict[tuple[str, str], Descent]:
-    """Fit the last column on the others, all standardised, for each loss ('mse', 'mae') and each penalty.
-
-    Weights start at 1. Squared loss needs only the moments. Absolute loss needs every residual's sign, so it
-    takes a pass per step, which its penalties share. Empty without rows.
-    """
-    with Blocks(rows, lambda *columns: (np.column_stack(columns),)) as blocks:
-        moments = blocks.total(Moments.of)
-        if moments is None:
-            return {}
-        mean, scale, correlation = moments.mean, moments.inverse_deviation[:, None], moments.correlation
-
-        def squared(combination: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            return (combination * (correlation @ combination)).sum(axis=0), 2 * correlation @ combination
-
-        def absolute(combination: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            def summarise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-                centred = values - mean
-                errors = centred @ (scale * combination)
-                return np.abs(errors).sum(axis=0), scale * (centred.T @ np.sign(errors))
-
-            loss, gradient = blocks.total(summarise)
-            return loss / moments.count, gradient / moments.count
-
-        fits = {}
-        minus_target = -np.ones((1, len(PENALTY_GRADIENTS)))
-        for loss_name, evaluate in (("mse", squared), ("mae", absolute)):
-            weights = np.ones((len(mean) - 1, len(PENALTY_GRADIENTS)))
-            for _ in range(steps):
-                penalties = [slope(own) for slope, own in zip(PENALTY_GRADIENTS.values(), weights.T)]
-                gradient = evaluate(np.vstack([weights, minus_target]))[1][:-1] + penalty_strength * np.column_stack(penalties)
-                weights = weights - step_size * gradient / np.maximum(np.linalg.norm(gradient, axis=0) / max_gradient, 1)
-            losses = evaluate(np.vstack([weights, minus_target]))[0]
-            for penalty, own, loss in zip(PENALTY_GRADIENTS, weights.T, losses):
-                fits[loss_name, penalty] = Descent(own, {steps: max(loss, 0.0)})
-        return fits
+@dataclass(frozen=True)
+class ClippedDescent:
+    """Full-batch descent from weights of 1, with gradients shrunk to at most ``max_gradient`` in length."""
+
+    steps: int
+    step_size: float
+    penalty_strength: float
+    max_gradient: float
+
+    def fit(self, rows: DataFrame) -> dict[tuple[str, str], Descent]:
+        """Fit the last column on the others, all standardised, for each loss ('mse', 'mae') and each penalty.
+
+        Squared loss needs only the moments. Absolute loss needs every residual's sign, so it takes a pass per
+        step, which its penalties share. Empty without rows.
+        """
+        with Blocks(rows, lambda *columns: (np.column_stack(columns),)) as blocks:
+            moments = blocks.total(Moments.of)
+            if moments is None:
+                return {}
+            losses = {"mse": partial(_squared_loss, moments), "mae": partial(_absolute_loss, blocks, moments)}
+            fits = {name: self._descend(evaluate, len(rows.columns)) for name, evaluate in losses.items()}
+        return {(name, penalty): fit for name in fits for penalty, fit in fits[name].items()}
+
+    def _descend(self, evaluate: Callable[[np.ndarray], tuple], columns: int) -> dict[str, Descent]:
+        # One column per penalty. The target's fixed weight of -1 turns a weighted sum into the residual.
+        combination = np.ones((columns, len(PENALTY_GRADIENTS)))
+        combination[-1] = -1
+        weights = combination[:-1]
+        for _ in range(self.steps):
+            penalties = np.column_stack([slope(own) for slope, own in zip(PENALTY_GRADIENTS.values(), weights.T)])
+            gradient = evaluate(combination)[1][:-1] + self.penalty_strength * penalties
+            excess = np.maximum(np.linalg.norm(gradient, axis=0) / self.max_gradient, 1)
+            weights -= self.step_size * gradient / excess
+        outcomes = zip(PENALTY_GRADIENTS, weights.T, evaluate(combination)[0])
+        return {penalty: Descent(own, {self.steps: max(loss, 0.0)}) for penalty, own, loss in outcomes}
 
 
 def minibatch_descent(
@@ -138,6 +136,23 @@ def logistic_descent(
         return descend(blocks.total)[0]
 
 
+def _squared_loss(moments: Moments, combination: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean square, and its gradient, of each weighted sum of the standardised columns."""
+    half_gradient = moments.correlation @ combination
+    return (combination * half_gradient).sum(axis=0), 2 * half_gradient
+
+
+def _absolute_loss(blocks: Blocks, moments: Moments, combination: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean absolute value, and its gradient, of each weighted sum of the standardised columns."""
+
+    def summarise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        standardised = (values - moments.mean) * moments.inverse_deviation
+        errors = standardised @ combination
+        return np.abs(errors).sum(axis=0) / moments.count, standardised.T @ np.sign(errors) / moments.count
+
+    return blocks.total(summarise)
+
+
 def _log_loss_sums(weights: np.ndarray, points: np.ndarray, masses: np.ndarray) -> tuple[float, float, np.ndarray]:
     """The count, summed loss and summed gradient of points that carry (rows, positive rows) as their masses."""
     counts, positives = masses.T

@@ -19,16 +19,24 @@ RANK_TOLERANCE = 1e-10
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Predicts one target per entry of ``intercept`` and column of ``weights``."""
+    """Has one output per entry of ``intercept`` and column of ``weights``."""
 
     intercept: np.ndarray
     weights: np.ndarray
 
+    @property
+    def coefficients(self) -> np.ndarray:
+        """The first output's intercept, then its weights."""
+        return np.append(self.intercept[0], self.weights[:, 0])
+
+    def output(self, index: int) -> "LinearModel":
+        return LinearModel(self.intercept[[index]], self.weights[:, [index]])
+
     def predict(self, features: np.ndarray) -> np.ndarray:
         return features @ self.weights + self.intercept
 
     def prediction(self, *features: Column | str) -> Column:
-        """The first target as an expression."""
+        """The first output as an expression."""
         terms = (column(feature) * float(weight) for feature, weight in zip(features, self.weights[:, 0], strict=True))
         return sum(terms, F.lit(float(self.intercept[0])))
 
@@ -71,6 +79,12 @@ def mean_squared_errors(moments: Moments, model: LinearModel) -> np.ndarray:
     return np.maximum(variance, 0) + (moments.mean @ residual + model.intercept) ** 2
 
 
+def r_squared(moments: Moments, model: LinearModel) -> float | None:
+    """The share of the last column's variance that the model explains; None if it is constant."""
+    variance = moments.deviation[-1] ** 2
+    return 1 - mean_squared_errors(moments, model)[0] / variance if variance else None
+
+
 def variance_inflation(moments: Moments, feature: int) -> float | None:
     """1 / (1 - R2) of one column fitted on all the others; None if they determine it fully."""
     reordered = moments.select([*(index for index in range(len(moments.mean)) if index != feature), feature])

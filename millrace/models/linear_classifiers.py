@@ -6,8 +6,9 @@ second-order steps keep the passes few, so a whole search reads the data less of
 Weights have one row per feature and a last, unpenalised one for the intercept.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,18 +18,29 @@ from millrace.operators.batches import Blocks
 MAX_STEPS = 100
 
 Expansion = Callable[[np.ndarray], np.ndarray]
-
-# The summed loss, its gradient by each row's margins, and its curvature by the flattened weights.
 Derivatives = tuple[float, np.ndarray, np.ndarray]
 
 
+class Loss(ABC):
+    """A loss of ``outputs`` margins per row. Fitting stops when a step promises less than ``tolerance`` of it."""
+
+    outputs = 1
+    tolerance = 1e-9
+
+    @abstractmethod
+    def derivatives(self, design: np.ndarray, margins: np.ndarray, labels: np.ndarray) -> Derivatives:
+        """The summed loss, its gradient by each row's margins, and its curvature by the flattened weights."""
+
+    def at_step(self, step: int) -> "Loss":
+        """An easier loss to stand in for this one during the first steps."""
+        return self
+
+
 @dataclass(frozen=True)
-class Logistic:
+class Logistic(Loss):
     """Log loss of one label against the rest."""
 
     positive: int = 1
-    outputs = 1
-    tolerance = 1e-9
 
     def derivatives(self, design: np.ndarray, margins: np.ndarray, labels: np.ndarray) -> Derivatives:
         targets = (labels == self.positive)[:, None]
@@ -38,11 +50,10 @@ class Logistic:
 
 
 @dataclass(frozen=True)
-class Softmax:
+class Softmax(Loss):
     """Multinomial log loss of labels 0 to ``outputs - 1``."""
 
     outputs: int
-    tolerance = 1e-9
 
     def derivatives(self, design: np.ndarray, margins: np.ndarray, labels: np.ndarray) -> Derivatives:
         targets = labels[:, None] == np.arange(self.outputs)
@@ -56,29 +67,31 @@ class Softmax:
 
 
 @dataclass(frozen=True)
-class Hinge:
+class Hinge(Loss):
     """Hinge loss of label 1 against the rest, its corner rounded by ``smoothing``.
 
-    Steps follow a parabola that lies above the loss and go almost twice as far as its lowest point, which still
-    always descends (Groenen et al., 2008).
+    The corner starts wide and is halved with every step. The true curvature overshoots and that of a parabola
+    above the loss (Groenen et al., 2008) crawls, so steps use the geometric mean of the two.
     """
 
     smoothing: float = 1e-3
-    outputs = 1
-    tolerance = 1e-5
+    tolerance = 1e-6
+
+    def at_step(self, step: int) -> "Hinge":
+        return Hinge(max(0.5**step, self.smoothing))
 
     def derivatives(self, design: np.ndarray, margins: np.ndarray, labels: np.ndarray) -> Derivatives:
         signs = np.where(labels == 1, 1.0, -1.0)[:, None]
         shortfall = 1 - signs * margins
         size = np.hypot(shortfall, self.smoothing)
-        return (shortfall + size).sum() / 2, -signs * (1 + shortfall / size) / 2, _gram(design, 0.5 / 1.8 / size)
+        return (shortfall + size).sum() / 2, -signs * (1 + shortfall / size) / 2, _gram(design, self.smoothing / (2 * size**2))
 
 
 @dataclass(frozen=True)
 class Problem:
     """Minimise ``c_value`` times the loss summed over ``folds``, plus half the squared weights."""
 
-    loss: Logistic | Softmax | Hinge
+    loss: Loss
     c_value: float
     folds: tuple[int, ...]
 
@@ -92,6 +105,11 @@ class _Search:
     path: list[np.ndarray] = field(default_factory=list)
     objective: float = np.inf
 
+    @property
+    def eased(self) -> Problem:
+        """The problem to evaluate ``trial`` on."""
+        return replace(self.problem, loss=self.problem.loss.at_step(len(self.path)))
+
     def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> bool:
         """Take in the sums at ``trial`` and choose the next one; False once there is nothing left to gain."""
         penalty = np.full(self.trial.shape, 1 / self.problem.c_value)
@@ -100,13 +118,14 @@ class _Search:
         if objective > self.objective:
             self.trial = (self.trial + self.path[-1]) / 2
             return True
+        was_eased = self.eased != self.problem
         self.path.append(self.trial)
         self.objective = objective
         slope = (gradient + penalty * self.trial).ravel()
         # The small ridge settles directions that the loss ignores, such as those of redundant features.
         step = np.linalg.solve(curvature + np.diag(penalty.ravel() + 1e-10 * (1 + curvature.diagonal().max())), slope)
         self.trial = self.trial - step.reshape(self.trial.shape)
-        return slope @ step > self.problem.loss.tolerance * max(objective, 1)
+        return was_eased or slope @ step > self.problem.loss.tolerance * max(objective, 1)
 
 
 def fit_paths(
@@ -120,7 +139,7 @@ def fit_paths(
     active = searches
     with Blocks(rows.select("features", "label", "fold"), lambda features, *rest: (expand(features), *rest)) as blocks:
         for _ in range(max_steps + 1):
-            trials = [(search.problem, search.trial) for search in active]
+            trials = [(search.eased, search.trial) for search in active]
             sums = blocks.total(lambda *block: _sums(trials, *block)) or {}
             active = [search for index, search in enumerate(active) if index in sums and search.advance(*sums[index])]
             if not active:

@@ -105,7 +105,8 @@ def roc_pr_curve(rows: DataFrame, score: Column | str, label: Column | str) -> D
     Values that need an absent label are null.
     """
     label = column(label)
-    steps = rows.groupBy(column(score).alias("threshold")).agg(F.sum(label).alias("hits"), F.sum(1 - label).alias("misses"))
+    by_score = rows.groupBy(column(score).alias("threshold"))
+    steps = by_score.agg(F.sum(label).alias("hits"), F.sum(1 - label).alias("misses"))
     swept = in_order(materialize(steps), [-F.col("threshold")]).add(
         true_positives=running_sum("hits"),
         false_positives=running_sum("misses"),

@@ -66,8 +66,8 @@ def _fit_kernels(counts: DataFrame, labels: list[str]) -> LogLikelihood:
     shape = (counts.agg(F.max("pos")).first()[0] + 1, len(values), len(labels))
 
     def tabulate(label: np.ndarray, position: np.ndarray, value: np.ndarray, frequency: np.ndarray) -> np.ndarray:
-        table = np.zeros(shape)
-        table[position, np.searchsorted(values, value), np.searchsorted(np.array(labels, dtype=object), label)] = frequency
+        table, label_nbr = np.zeros(shape), np.searchsorted(np.array(labels, dtype=object), label)
+        table[position, np.searchsorted(values, value), label_nbr] = frequency
         return table
 
     shares = total(counts.select("label", "pos", "value", "frequency"), tabulate)

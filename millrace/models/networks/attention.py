@@ -28,7 +28,10 @@ def attention_network(weights: Weights, sequences: np.ndarray) -> tuple[np.ndarr
     tokens, owners = np.concatenate(list(sequences))[layout], owners[layout]
     widths = np.bincount(times)
     starts = np.cumsum(widths) - widths
-    steps = [(slice(now, now + width), slice(before, before + width)) for now, before, width in zip(starts[1:], starts, widths[1:])]
+    steps = [
+        (slice(now, now + width), slice(before, before + width))
+        for now, before, width in zip(starts[1:], starts, widths[1:])
+    ]
 
     token_drive = weights["embedding"] @ weights["input"] + weights["input_bias"]
     drive = token_drive[tokens]

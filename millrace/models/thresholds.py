@@ -32,31 +32,24 @@ def remaining_variance(overall: float) -> Impurity:
 
 
 def best_thresholds(
-    rows: DataFrame, features: Sequence[str], target: Column, criteria: Mapping[str, Impurity], relative_ties: bool = False
+    rows: DataFrame,
+    features: Sequence[str],
+    target: Column,
+    criteria: Mapping[str, Impurity],
+    relative_ties: bool = False,
 ) -> list[Row]:
     """Per ``criterion`` and ``feature``, the ``threshold`` whose two sides have the least weighted ``impurity``.
 
     Rows at or below a threshold go left. Of thresholds within ``TIE`` of the best, the smallest wins. ``is_best``
     marks each criterion's best feature, the earlier one on a tie.
     """
-    values = long_form(rows.withColumn("target", target), {name: F.col(name).cast("double") for name in features}, "feature", "threshold", ["target"])
-    steps = values.groupBy("feature", "threshold").agg(F.count("*").alias("n"), F.sum("target").alias("total"))
-    sides = in_order(materialize(steps), ["threshold"], by=["feature"]).add(
-        left_count=running_sum("n"), left_total=running_sum("total"), all_count=key_sum("n"), all_total=key_sum("total")
-    )
-    left_count, left_total, count, total = map(F.col, ("left_count", "left_total", "all_count", "all_total"))
 
-    def outcome(impurity: Impurity) -> Column:
-        left = left_count * impurity(left_total / left_count)
-        right = (count - left_count) * impurity(ratio_or_zero(total - left_total, count - left_count))
-        weighted = F.greatest((left + right) / count, F.lit(0.0))
-        return F.struct(weighted.alias("impurity"), impurity(total / count).alias("parent_impurity"))
-
-    def tied_up_to(least):
+    def tied_up_to(least: Column | float) -> Column | float:
         return least * (1 + TIE) if relative_ties else least + TIE
 
-    outcomes = {name: outcome(impurity) for name, impurity in criteria.items()}
-    candidates = long_form(materialize(sides.rows), outcomes, "criterion", "outcome", ["feature", "threshold", "left_count"])
+    outcomes = {name: _outcome(impurity) for name, impurity in criteria.items()}
+    sides = _left_and_overall_sums(rows.withColumn("target", target), features)
+    candidates = long_form(sides, outcomes, "criterion", "outcome", ["feature", "threshold", "left_count"])
     group = ["criterion", "feature"]
     least = candidates.groupBy(*group).agg(F.min("outcome.impurity").alias("least"))
     tied = candidates.join(F.broadcast(least), group).where(F.col("outcome.impurity") <= tied_up_to(F.col("least")))
@@ -68,3 +61,23 @@ def best_thresholds(
         return next(row for row in rivals if row.impurity <= tied_up_to(min(rival.impurity for rival in rivals)))
 
     return [Row(**row.asDict(), is_best=row == best_of(row.criterion)) for row in found]
+
+
+def _left_and_overall_sums(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """For every distinct value of every feature, the rows and their summed target up to it and in all."""
+    values = {name: F.col(name).cast("double") for name in features}
+    by_value = long_form(rows, values, "feature", "threshold", ["target"]).groupBy("feature", "threshold")
+    steps = materialize(by_value.agg(F.count("*").alias("n"), F.sum("target").alias("total")))
+    summed = in_order(steps, ["threshold"], by=["feature"]).add(
+        left_count=running_sum("n"), left_total=running_sum("total"), all_count=key_sum("n"), all_total=key_sum("total")
+    )
+    return materialize(summed.rows)
+
+
+def _outcome(impurity: Impurity) -> Column:
+    left_count, left_total, count, total = map(F.col, ("left_count", "left_total", "all_count", "all_total"))
+    left = left_count * impurity(left_total / left_count)
+    right = (count - left_count) * impurity(ratio_or_zero(total - left_total, count - left_count))
+    after, before = F.greatest((left + right) / count, F.lit(0.0)), impurity(total / count)
+    gain = F.greatest(before - after, F.lit(0.0))
+    return F.struct(after.alias("impurity"), before.alias("parent_impurity"), gain.alias("gain"))

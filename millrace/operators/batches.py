@@ -49,7 +49,7 @@ def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema
 
 def with_arrays(
     rows: DataFrame,
-    compute: Callable[..., Sequence[np.ndarray]],
+    compute: Callable[..., np.ndarray | Sequence[np.ndarray]],
     inputs: Sequence[Column | str],
     outputs: str,
     keep: Sequence[str],
@@ -63,6 +63,7 @@ def with_arrays(
     def transform(batches: Batches) -> Batches:
         for batch in batches:
             results = compute(*map(to_numpy, batch.columns[len(keep) :]))
+            results = [results] if len(types) == 1 else results
             yield pa.record_batch([*batch.columns[: len(keep)], *map(to_arrow, results, types)], names=names)
 
     return map_batches(selected, transform, schema)
@@ -83,7 +84,9 @@ class Blocks:
     A small input is shared between cores only as far as each gets ``rows_per_task``, enough to be worth a task.
     """
 
-    def __init__(self, rows: DataFrame, prepare: Callable[..., tuple] = lambda *columns: columns, rows_per_task: int = 4000):
+    def __init__(
+        self, rows: DataFrame, prepare: Callable[..., tuple] = lambda *columns: columns, rows_per_task: int = 4000
+    ):
         def pack(batches: Batches) -> Batches:
             # Workers run a full garbage collection after every task. Exempting the loaded modules from it takes
             # a third off a short pass.

@@ -10,7 +10,8 @@ def mark_outliers(rows: DataFrame, value: str, measured: Column, sigmas: float =
     A row is an outlier if ``measured`` lies more than ``sigmas`` sample deviations from its mean. Rows where it is
     null are no outliers and have no say. Of equally common values the smallest is taken.
     """
-    mean, deviation = rows.agg(F.avg(measured), F.when(F.min(measured) < F.max(measured), F.stddev_samp(measured))).first()
+    varies = F.min(measured) < F.max(measured)
+    mean, deviation = rows.agg(F.avg(measured), F.when(varies, F.stddev_samp(measured))).first()
     is_outlier = F.coalesce(F.abs(measured - mean) > sigmas * deviation, F.lit(False)) if deviation else F.lit(False)
     usual = rows.where(measured.isNotNull() & ~is_outlier).groupBy(value).count()
     mode = usual.agg(F.min_by(value, F.struct(-F.col("count"), value))).scalar()

@@ -65,7 +65,8 @@ def action_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
         measures[f"{kind}_count"] = running_sum(flag(is_kind))
         measures[f"{kind}_debut"] = running_min(F.when(is_kind, F.struct("ts", "action_id")))
         earlier = F.col(f"{kind}_count") - flag(is_kind)
-        standing = F.struct((-earlier).alias("rarity"), F.col(f"{kind}_debut").alias("debut"), F.lit(kind).alias("type"))
+        debut = F.col(f"{kind}_debut")
+        standing = F.struct((-earlier).alias("rarity"), debut.alias("debut"), F.lit(kind).alias("type"))
         standings.append(F.when(earlier > 0, standing))
     history = _histories(spark, data_dir).add(**measures).rows
     usual_type = F.least(*standings)["type"]

@@ -62,7 +62,8 @@ def changed_rows(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """The fresh mart rows that differ from the stored ones, with ``is_new`` for those not stored at all."""
     values = F.struct(*(name for name in fresh.columns if name not in MART_KEY))
     compared = fresh.join(stored.select(*MART_KEY, values.alias("stored")), list(MART_KEY), "left")
-    return compared.where(~values.eqNullSafe(F.col("stored"))).select(*fresh.columns, F.isnull("stored").alias("is_new"))
+    different = compared.where(~values.eqNullSafe(F.col("stored")))
+    return different.select(*fresh.columns, F.isnull("stored").alias("is_new"))
 
 
 def refresh_mart(mart: StoredTable, actions: DataFrame, profiles: DataFrame, as_of: datetime) -> dict[str, int]:

@@ -34,18 +34,18 @@ def churn_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_best_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every numeric feature the threshold with the highest entropy and Gini gain for churn."""
     complete = labelled_subscribers(spark, data_dir).dropna(subset=list(NUMBERS))
-    rows = (
-        (row.criterion, row.feature, row.threshold, max(row.parent_impurity - row.impurity, 0.0), row.parent_impurity, row.is_best)
-        for row in best_thresholds(complete, list(NUMBERS), F.col("label"), {"entropy": entropy, "gini": gini})
-    )
+    found = best_thresholds(complete, list(NUMBERS), F.col("label"), {"entropy": entropy, "gini": gini})
     return small_frame(
-        spark, rows, "criterion string, feature string, threshold double, gain double, parent_impurity double, is_best boolean"
+        spark,
+        ((row.criterion, row.feature, row.threshold, row.gain, row.parent_impurity, row.is_best) for row in found),
+        "criterion string, feature string, threshold double, gain double, parent_impurity double, is_best boolean",
     )
 
 
 def churn_roc_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the monthly charge as a churn score, with exact ROC and precision-recall curves and their areas."""
-    return roc_pr_curve(labelled_subscribers(spark, data_dir).dropna(subset="monthly_charges"), "monthly_charges", "label")
+    scored = labelled_subscribers(spark, data_dir).dropna(subset="monthly_charges")
+    return roc_pr_curve(scored, "monthly_charges", "label")
 
 
 def churn_threshold_sweep(spark: SparkSession, data_dir: str, steps: int = 1000) -> DataFrame:

@@ -25,9 +25,9 @@ def churn_knn_vote(spark: SparkSession, data_dir: str, k: int = 10, seed: int =
     train, test = (split.where(F.col("split_name") == name) for name in ("train", "test"))
     vector = F.array(*map(Standardiser.fit(train, list(NUMBERS)).z_score, NUMBERS))
     queries = test.select("subscriber_id", vector, "label").toDF("query_id", "vector", "label")
-    nearest = NeighbourIndex(train.select("subscriber_id", vector, "label").toDF("id", "vector", "vote"), k).search(queries)
+    index = NeighbourIndex(train.select("subscriber_id", vector, "label").toDF("id", "vector", "vote"), k)
     return (
-        mean_by_k(nearest, "vote", [k])
+        mean_by_k(index.search(queries), "vote", [k])
         .join(queries, "query_id")
         .select("query_id", "label", "prediction", flag(F.col("prediction") > 0.5))
         .toDF("subscriber_id", "label", "churned_share", "prediction")

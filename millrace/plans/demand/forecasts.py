@@ -37,6 +37,10 @@ from millrace.sources.tables import read_table
 # The ridge penalty weighs as much as this many windows: it steadies a small fit and vanishes in a large one.
 PRIOR_WINDOWS = 100
 
+# The models for when there is nothing to learn from; both forecast the mean of the history.
+_NO_CHANGE = LinearModel(np.zeros(1), np.zeros((WEEKLY_HISTORY, 1)))
+_HISTORY_MEAN = LinearModel(np.zeros(LONGEST_HORIZON), np.full((HORIZON_HISTORY, LONGEST_HORIZON), 1 / HORIZON_HISTORY))
+
 
 def demand_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score two naive seven-day forecasts, last week's total and the training mean, as the bar for models."""
@@ -65,7 +69,7 @@ def demand_weekly_forecast(spark: SparkSession, data_dir: str, output_dir: str |
         return Moments.of(np.column_stack([deviations, target - level]))
 
     learned = total(windows.where(is_train).select("history", "target_min", "target_range", "y_scaled"), summarise)
-    model = _fit(learned, 1) if learned else LinearModel(np.zeros(1), np.zeros((WEEKLY_HISTORY, 1)))
+    model = _fit(learned, 1) if learned else _NO_CHANGE
 
     outputs = Outputs(spark, output_dir)
     outputs.save("weekly_model", asdict(model))
@@ -92,31 +96,31 @@ def demand_multi_horizon_forecast(spark: SparkSession, data_dir: str, output_dir
     Each future day has its own least-squares weights, which minimises all three horizons' errors at once.
     """
     series = numbered(horizon_series(read_table(spark, data_dir, "store_units")), "series_nbr", SERIES)
-    windows = horizon_windows(spread(series.withColumn("held_out", F.col("series_nbr") % VALIDATION_SHARE.denominator == 0)))
+    is_held_out = F.col("series_nbr") % VALIDATION_SHARE.denominator == 0
+    windows = horizon_windows(spread(series.withColumn("held_out", is_held_out)))
 
     def summarise(history: np.ndarray, future: np.ndarray, held_out: np.ndarray) -> dict[str, Moments]:
-        values = np.hstack([history, future])
-        return {"train": Moments.of(values[~held_out]), "validation": Moments.of(values[held_out])}
+        values, sides = np.hstack([history, future]), {"train": ~held_out, "validation": held_out}
+        return {name: Moments.of(values[rows]) for name, rows in sides.items() if rows.any()}
 
     splits = total(windows.select("history", "y_season", "held_out"), summarise) or {}
-    splits = {name: moments for name, moments in splits.items() if moments.count}
-    history_mean = LinearModel(np.zeros(LONGEST_HORIZON), np.full((HORIZON_HISTORY, LONGEST_HORIZON), 1 / HORIZON_HISTORY))
-    model = _fit(splits["train"], LONGEST_HORIZON) if "train" in splits else history_mean
-
+    model = _fit(splits["train"], LONGEST_HORIZON) if "train" in splits else _HISTORY_MEAN
     outputs = Outputs(spark, output_dir)
     outputs.save("multi_horizon_model", asdict(model))
-    daily_errors = {name: mean_squared_errors(moments, model) for name, moments in splits.items()}
-    outputs.report(
-        "multi_horizon_mse",
-        {split: {name: errors[:days].mean() for name, days in HORIZONS.items()} for split, errors in daily_errors.items()},
-    )
+    outputs.report("multi_horizon_mse", {name: _mse_by_horizon(moments, model) for name, moments in splits.items()})
 
     def forecast(history: np.ndarray) -> list[np.ndarray]:
         daily = model.predict(history)
         return [daily[:, :days] for days in HORIZONS.values()]
 
     forecasts = ", ".join(f"pred_{name} array<double>" for name in HORIZONS)
-    return with_arrays(windows.where("held_out"), forecast, ["history"], forecasts, ["unique_id", "end_date", "y_season"])
+    keep = ["unique_id", "end_date", "y_season"]
+    return with_arrays(windows.where("held_out"), forecast, ["history"], forecasts, keep)
+
+
+def _mse_by_horizon(moments: Moments, model: LinearModel) -> dict[str, float]:
+    daily = mean_squared_errors(moments, model)
+    return {name: daily[:days].mean() for name, days in HORIZONS.items()}
 
 
 def _fit(moments: Moments, targets: int) -> LinearModel:
@@ -134,8 +138,8 @@ def _level_and_deviations(history: np.ndarray, low: np.ndarray, width: np.ndarra
 
 
 def _with_weekly_forecast(windows: DataFrame, model: LinearModel, keep: list[str]) -> DataFrame:
-    def forecast(history: np.ndarray, low: np.ndarray, width: np.ndarray) -> list[np.ndarray]:
+    def forecast(history: np.ndarray, low: np.ndarray, width: np.ndarray) -> np.ndarray:
         level, deviations = _level_and_deviations(history, low, width)
-        return [(level + model.predict(deviations)[:, 0]) * width + low]
+        return (level + model.predict(deviations)[:, 0]) * width + low
 
     return with_arrays(windows, forecast, ["history", "target_min", "target_range"], "y_pred double", keep)

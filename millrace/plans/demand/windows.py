@@ -115,8 +115,9 @@ def demand_weekly_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_multi_horizon_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build 30-step histories with week, month and season targets, holding out a fifth of the series."""
-    series = hold_out(horizon_series(read_table(spark, data_dir, "store_units")), SERIES, VALIDATION_SHARE, round_up=True)
-    windows = horizon_windows(spread(series.replace("test", "val", "split_name")))
+    series = horizon_series(read_table(spark, data_dir, "store_units"))
+    split = hold_out(series, SERIES, VALIDATION_SHARE, round_up=True).replace("test", "val", "split_name")
+    windows = horizon_windows(spread(split))
     return windows.select("unique_id", "end_date", "history", *(f"y_{name}" for name in HORIZONS), "split_name")
 
 

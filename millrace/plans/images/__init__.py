@@ -1,7 +1,8 @@
 """Auditing, preparing, searching and classifying a folder of labelled grey pictures."""
 
-from millrace.plans.images.classifiers import image_dense_network, image_fire_detector, image_softmax_submission
+from millrace.plans.images.classifiers import image_dense_network, image_softmax_submission
 from millrace.plans.images.comparison import image_reduced_model_comparison
+from millrace.plans.images.fire import image_fire_detector
 from millrace.plans.images.folder import image_folder_audit, image_tensor_prepare, load_picture_folder
 from millrace.plans.images.naive_bayes import image_classification_report, image_kernel_naive_bayes, image_naive_bayes
 from millrace.plans.images.structure import (

@@ -1,71 +1,24 @@
-"""Picture classifiers that are trained, saved and then used on new files."""
+"""Classifiers that give a tile one of all the labels, trained by MLlib."""
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, MultilayerPerceptronClassifier
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import vectors
 from millrace.functions.literals import array_literal
-from millrace.functions.numbers import flag
 from millrace.functions.randomness import DEFAULT_SEED
 from millrace.models.metrics import classification_report, confusion
 from millrace.operators.encoding import CategoryEncoder, nominal
 from millrace.operators.frames import small_frame
-from millrace.plans.images.folder import (
-    TILE_SIDE,
-    WHITE,
-    fire_target,
-    is_in_inbox,
-    is_labelled,
-    is_readable,
-    is_tile_sized,
-    readable_pictures,
-    tiles,
-    with_split_and_label,
-    with_tensor,
-)
+from millrace.plans.images.folder import TILE_SIDE, WHITE, is_in_inbox, is_labelled, is_readable, is_tile_sized, tiles
 from millrace.sources.formats import CSV
 from millrace.sources.outputs import Outputs
 from millrace.sources.tables import read_table
 from millrace.workspace import materialize
 
-# Below one half, because a missed fire costs more than a false alarm.
-FIRE_ABOVE = 0.45
-
-# MLlib standardises each pixel on the training rows; the penalty applies on that scale.
-_SOLVER_SETTINGS = {"regParam": 0.01, "tol": 1e-5, "maxIter": 100}
-
-
-def train_fire_detector(files: DataFrame, model_dir: str) -> None:
-    """Fit a logistic model to the resized pictures of labelled files, and save it in ``model_dir``."""
-    training = materialize(_fire_features(files).select("features", nominal("target", 2)))
-    model = LogisticRegression(labelCol="target", family="binomial", **_SOLVER_SETTINGS).fit(training)
-    Outputs(files.sparkSession, model_dir).save_model("fire_detector", model)
-
-
-def detect_fire(files: DataFrame, model_dir: str) -> DataFrame:
-    """Score the readable ones among ``image_files`` rows with the detector saved in ``model_dir``."""
-    model = Outputs(files.sparkSession, model_dir).load_model("fire_detector", LogisticRegressionModel)
-    chance = vector_to_array(F.col("probability"))[1]
-    scored = model.transform(_fire_features(files))
-    return scored.select("file_path", "target", chance.alias("probability"), flag(chance > FIRE_ABOVE).alias("prediction"))
-
-
-def image_fire_detector(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and save a wildfire detector, then load it to evaluate it on the test files and to score the inbox."""
-    pictures = readable_pictures(spark, data_dir)
-    if pictures.where(is_labelled("train")).isEmpty():
-        return small_frame(spark, [], "file_path string, target int, probability double, prediction int")
-    outputs = Outputs(spark, output_dir)
-    train_fire_detector(pictures.where(is_labelled("train")), outputs.folder)
-    scored = outputs.publish("fire_scores", detect_fire(pictures.where(is_labelled("test") | is_in_inbox()), outputs.folder))
-    _, tested = confusion(scored.dropna(subset="target"), "target", "prediction", [0, 1])
-    outputs.report("test_metrics", tested.binary_summary())
-    return scored
-
 
 def image_softmax_submission(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and validate a multinomial classifier of tiles, and write its labels for the inbox as a CSV submission."""
@@ -76,8 +29,10 @@ def image_softmax_submission(spark: SparkSession, data_dir: str, output_dir: str
     pictures = tiles(spark, data_dir).withColumn("features", array_to_vector(F.col("pixels")))
     training, labels = _with_classes(pictures.where(is_labelled("train")))
     if not labels:
-        return small_frame(spark, [], "file_path string, label string, predicted_label string, probabilities array<double>")
-    model = LogisticRegression(labelCol="class", family="multinomial", **_SOLVER_SETTINGS).fit(training)
+        schema = "file_path string, label string, predicted_label string, probabilities array<double>"
+        return small_frame(spark, [], schema)
+    # MLlib standardises each pixel on the training rows; the penalty applies on that scale.
+    model = LogisticRegression(labelCol="class", family="multinomial", regParam=0.01, tol=1e-5).fit(training)
     outputs.save_model("tile_classifier", model, labels=labels)
 
     predicted = model.transform(pictures.where(is_labelled("valid") | is_in_inbox())).select(
@@ -95,7 +50,11 @@ def image_softmax_submission(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def image_dense_network(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, hidden: Sequence[int] = (32,), seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    hidden: Sequence[int] = (32,),
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train and save a fully connected network on the tiles, and report its precision and recall on the test tiles."""
     centred = vectors.scale("pixels", 1 / WHITE, -0.5)
@@ -119,11 +78,3 @@ def _with_classes(train: DataFrame) -> tuple[DataFrame, list[str]]:
 
 def _predicted_label(labels: list[str]) -> Column:
     return array_literal(labels, "string")[F.col("prediction").cast("int")].alias("predicted_label")
-
-
-def _fire_features(files: DataFrame) -> DataFrame:
-    """The one preparation that both training and scoring use."""
-    pictures = with_split_and_label(files).where(is_readable())
-    targeted = pictures.withColumn("target", F.when(~is_in_inbox(), fire_target()))
-    tensors = with_tensor(targeted, TILE_SIDE, ["file_path", "target"])
-    return tensors.withColumn("features", array_to_vector(F.col("tensor")))

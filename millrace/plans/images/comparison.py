@@ -1,6 +1,5 @@
 """Tuning and comparing five classifiers on tiles reduced to a few principal components."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 
@@ -55,7 +54,7 @@ def image_reduced_model_comparison(
     pixel_moments = moments(pictures.where(is_labelled("train")), "pixels")
     if pixel_moments is None:
         return small_frame(spark, [], schema)
-    reduced, classes = _reduce(pictures, PrincipalComponents.of(pixel_moments, COMPONENTS, standardise=True).project, seed)
+    reduced, classes = _reduce(pictures, PrincipalComponents.of(pixel_moments, COMPONENTS, standardise=True), seed)
     train, test = (reduced.where(F.col("split_name") == split) for split in ("train", "test"))
 
     candidates = _fit_candidates(train, classes, seed)
@@ -70,7 +69,7 @@ def image_reduced_model_comparison(
 
     def predict(features: np.ndarray) -> dict[tuple[str, float], np.ndarray]:
         by_size = bagged.by_size(features, BAGGED_SIZES)
-        return final.predict(features) | {("bagged_trees", size): shares.argmax(axis=1) for size, shares in by_size.items()}
+        return final.predict(features) | {("bagged_trees", size): by_size[size].argmax(axis=1) for size in by_size}
 
     tested = confusions(spread(test), predict, classes)
 
@@ -84,11 +83,12 @@ def image_reduced_model_comparison(
     return small_frame(spark, ((name, *sizes, *scores(name, chosen[name]).values()) for name in MODELS), schema)
 
 
-def _reduce(pictures: DataFrame, project: Callable[[np.ndarray], np.ndarray], seed: int) -> tuple[DataFrame, int]:
+def _reduce(pictures: DataFrame, components: PrincipalComponents, seed: int) -> tuple[DataFrame, int]:
     """Rows of ``split_name``, numbered ``label``, ``fold`` and projected ``features``, and the number of labels."""
     encoder = CategoryEncoder.fit(pictures, ["label"])
-    numbered = pictures.withColumns({"label": encoder.code("label"), "fold": choice(len(FOLDS), seed, "fold", "file_path")})
-    reduced = with_arrays(numbered, lambda pixels: [project(pixels)], ["pixels"], "features array<double>", ["split_name", "label", "fold"])
+    numbers = {"label": encoder.code("label"), "fold": choice(len(FOLDS), seed, "fold", "file_path")}
+    keep = ["split_name", *numbers]
+    reduced = with_arrays(pictures.withColumns(numbers), components.project, ["pixels"], "features array<double>", keep)
     return materialize(reduced), len(encoder.categories["label"])
 
 

@@ -1,6 +1,7 @@
 """The picture folder: ``split/label/name`` for labelled files and ``inbox/name`` for new ones."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,10 +62,7 @@ def tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_tensor(pictures: DataFrame, side: int, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns of readable pictures, and as ``tensor`` their pixels resized and scaled to [0, 1]."""
-
-    def prepare(*picture):
-        return [for_each_size(lambda stack: resized(stack, side).reshape(len(stack), -1) / WHITE, *picture)]
-
+    prepare = partial(for_each_size, lambda stack: resized(stack, side).reshape(len(stack), -1) / WHITE)
     return with_arrays(spread(pictures), prepare, PICTURE, "tensor array<float>", keep)
 
 
@@ -77,9 +75,8 @@ def image_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the files per split, label and size, with the blurred ones; unreadable files have no size."""
     files = with_split_and_label(read_table(spark, data_dir, "image_files"))
     group = ["split_name", "label", "width", "height"]
-    measured = with_arrays(
-        spread(files.where(is_readable())), lambda *picture: [for_each_size(sharpness, *picture)], PICTURE, "sharpness double", group
-    )
+    readable = spread(files.where(is_readable()))
+    measured = with_arrays(readable, partial(for_each_size, sharpness), PICTURE, "sharpness double", group)
     return (
         stack_frames([measured, files.where(~is_readable()).select("split_name", "label")])
         .groupBy(*group)

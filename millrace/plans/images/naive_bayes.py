@@ -14,7 +14,9 @@ from millrace.plans.images.folder import is_labelled, tiles
 _OUTCOME = "predicted_label string, log_score double, probability double"
 
 
-def image_naive_bayes(spark: SparkSession, data_dir: str, families: Iterable[str] = ("gaussian", "laplace")) -> DataFrame:
+def image_naive_bayes(
+    spark: SparkSession, data_dir: str, families: Iterable[str] = ("gaussian", "laplace")
+) -> DataFrame:
     """Classify the test tiles by naive Bayes, once for each family of pixel distributions."""
     pictures = tiles(spark, data_dir)
     counts = feature_counts(spread(pictures.where(is_labelled("train"))), "pixels")

@@ -54,7 +54,8 @@ def augmented(pictures: np.ndarray, random: np.random.Generator) -> np.ndarray:
     positions = (np.arange(side)[:, None] - middle) + 1j * (np.arange(side) - middle)
     sources = positions * (1 + up_to(MAX_ZOOM)) * np.exp(1j * np.radians(up_to(MAX_ROTATION_DEGREES)))
     rows, columns = (
-        np.rint(axis + middle + side * up_to(MAX_SHIFT)).clip(0, side - 1).astype(int) for axis in (sources.real, sources.imag)
+        np.rint(axis + middle + side * up_to(MAX_SHIFT)).clip(0, side - 1).astype(int)
+        for axis in (sources.real, sources.imag)
     )
     moved = pictures[np.arange(count)[:, None, None], rows, columns]
     lit = (moved + 1) * random.uniform(*BRIGHTNESS_RANGE, (count, 1, 1)) - 1

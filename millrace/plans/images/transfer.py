@@ -82,14 +82,16 @@ def _network_input(tensors: np.ndarray) -> np.ndarray:
 
 
 def _blocks(pictures: DataFrame, label: Column) -> Blocks:
-    return Blocks(pictures.select("tensor", label), lambda tensors, labels: (_network_input(tensors), labels), rows_per_task=1000)
+    examples = pictures.select("tensor", label)
+    return Blocks(examples, lambda tensors, labels: (_network_input(tensors), labels), rows_per_task=1000)
 
 
 def _test_scores(test: DataFrame, weights: Weights) -> tuple:
-    def chance_of_fire(tensors: np.ndarray) -> list[np.ndarray]:
-        return [chances(convolution_network, weights, _network_input(tensors))[:, 1]]
+    def chance_of_fire(tensors: np.ndarray) -> np.ndarray:
+        return chances(convolution_network, weights, _network_input(tensors))[:, 1]
 
     scored = materialize(with_arrays(test, chance_of_fire, ["tensor"], "probability double", ["target"]))
-    _, matrix = confusion(scored.withColumn("prediction", flag(F.col("probability") > 0.5)), "target", "prediction", [0, 1])
+    predicted = scored.withColumn("prediction", flag(F.col("probability") > 0.5))
+    _, matrix = confusion(predicted, "target", "prediction", [0, 1])
     summary = matrix.binary_summary()
     return matrix.support.sum(), roc_auc(scored, "probability", "target"), *(summary[name] for name in _SCORES)

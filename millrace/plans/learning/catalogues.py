@@ -20,7 +20,8 @@ def with_catalogues(log: DataFrame, questions_csv: str, lectures_csv: str) -> Da
         by_content_id = catalogue.withColumnRenamed(catalogue.columns[0], "content_id")
         return skew_join(log.where(F.col("content_type_id") == content_type), by_content_id, ["content_id"], "left")
 
-    return stack_frames([enriched(QUESTION, questions_csv, QUESTIONS_SCHEMA), enriched(LECTURE, lectures_csv, LECTURES_SCHEMA)])
+    questions = enriched(QUESTION, questions_csv, QUESTIONS_SCHEMA)
+    return stack_frames([questions, enriched(LECTURE, lectures_csv, LECTURES_SCHEMA)])
 
 
 def section_summary(log: DataFrame, questions_csv: str, lectures_csv: str) -> DataFrame:

@@ -17,8 +17,8 @@ def text_structure_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     Keyboard mashing packs well, and cut-off pasted code leaves brackets open.
     """
     questions = read_table(spark, data_dir, "user_actions").where(is_question())
-    packed = spread(questions.select("action_id", question_text().alias("text"))).withColumn("packed", text.pack_runs("text"))
-    return packed.select(
+    texts = spread(questions.select("action_id", question_text().alias("text")))
+    return texts.withColumn("packed", text.pack_runs("text")).select(
         "action_id",
         F.size(text.words("text")).alias("word_count"),
         "packed",

@@ -28,8 +28,8 @@ def interpolate_zeros(reports: DataFrame, *columns: str) -> DataFrame:
 
 
 def clean_reports(reports: DataFrame) -> DataFrame:
-    numbers = reports.select(*REPORT_KEY, *(F.coalesce(reading(name), F.lit(0.0)).alias(name) for name in NUMERIC_READINGS))
-    return interpolate_zeros(numbers, *TEMPERATURES)
+    numbers = (F.coalesce(reading(name), F.lit(0.0)).alias(name) for name in NUMERIC_READINGS)
+    return interpolate_zeros(reports.select(*REPORT_KEY, *numbers), *TEMPERATURES)
 
 
 def weather_clean(spark: SparkSession, data_dir: str) -> DataFrame:

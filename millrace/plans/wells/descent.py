@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import standardised
 from millrace.functions.randomness import DEFAULT_SEED, choice
-from millrace.models.descent import clipped_descent, minibatch_descent
+from millrace.models.descent import ClippedDescent, minibatch_descent
 from millrace.models.linear import coordinate_descent
 from millrace.models.moments import moments
 from millrace.operators.frames import small_frame
@@ -20,17 +20,22 @@ MAX_BATCHES = 1024
 def wells_gradient_descent(spark: SparkSession, data_dir: str, steps: int = 100) -> DataFrame:
     """Fit standardised production by clipped full-batch descent: squared and absolute loss; no, L1 or L2 penalty."""
     wells = complete_wells(spark, data_dir).select(*REDUCED_FEATURES, "prod")
-    fits = clipped_descent(wells, steps, step_size=0.05, penalty_strength=0.05, max_gradient=5)
+    fits = ClippedDescent(steps, step_size=0.05, penalty_strength=0.05, max_gradient=5).fit(wells)
     rows = (
         (loss_name, penalty, feature, weight, fit.losses[steps])
         for (loss_name, penalty), fit in fits.items()
         for feature, weight in zip(REDUCED_FEATURES, fit.weights)
     )
-    return small_frame(spark, rows, "loss_name string, penalty string, feature string, weight double, final_loss double")
+    schema = "loss_name string, penalty string, feature string, weight double, final_loss double"
+    return small_frame(spark, rows, schema)
 
 
 def wells_minibatch_descent(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, step_size: float = 0.001, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    step_size: float = 0.001,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit production by stochastic gradient descent on random batches, and compare it with predicting the mean."""
     schema, terms = "term string, weight double, mse double, naive_mse double", ("intercept", *REDUCED_FEATURES)

@@ -1,5 +1,7 @@
 """Getting to know the wells before modelling: distributions, outliers and zones."""
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +48,9 @@ def wells_outlier_cleaning(spark: SparkSession, data_dir: str, output_dir: str |
     return marked.select("well_id", "scale_name", "perm", "is_outlier", F.col("replaced").alias("perm_replaced"))
 
 
-def wells_productive_slice(spark: SparkSession, data_dir: str, por_above: float = 15, prod_above: float = 5000) -> DataFrame:
+def wells_productive_slice(
+    spark: SparkSession, data_dir: str, por_above: float = 15, prod_above: float = 5000
+) -> DataFrame:
     """Select the porous, high-yield wells and number them from 0 by id."""
     is_productive = all_finite(["por", "prod"]) & (F.col("por") > por_above) & (F.col("prod") > prod_above)
     selected = read_table(spark, data_dir, "wells").where(is_productive)
@@ -63,12 +67,14 @@ def wells_convex_hull(spark: SparkSession, data_dir: str) -> DataFrame:
     # Rounding keeps the order, so only the extremes at each porosity need the slow conversion to decimals.
     extremes = wells.groupBy("por").agg(F.explode(F.array(F.min("prod"), F.max("prod"))).alias("prod"))
     corners = convex_hull(extremes, hundredths("por"), hundredths("prod"))
-    extents = [max(axis) - min(axis) for axis in zip(*corners)]
-    rows = ((nbr, x / 100, y / 100, len(corners), extents[0] * extents[1] / 100**2) for nbr, (x, y) in enumerate(corners))
+    box_area = math.prod(max(axis) - min(axis) for axis in zip(*corners)) / 100**2
+    rows = ((nbr, x / 100, y / 100, len(corners), box_area) for nbr, (x, y) in enumerate(corners))
     return small_frame(spark, rows, "vertex_nbr int, por double, prod double, vertex_count int, box_area double")
 
 
-def wells_density_estimates(spark: SparkSession, data_dir: str, bandwidth: float = 0.28, points: int = 1000) -> DataFrame:
+def wells_density_estimates(
+    spark: SparkSession, data_dir: str, bandwidth: float = 0.28, points: int = 1000
+) -> DataFrame:
     """Estimate the distribution of porosity on a grid, by a Gaussian kernel and by a fitted Laplace distribution."""
     schema = (
         "grid_nbr int, x double, kernel_density double, laplace_location double, laplace_scale double, "
@@ -87,7 +93,9 @@ def wells_density_estimates(spark: SparkSession, data_dir: str, bandwidth: float
     return small_frame(spark, rows, schema)
 
 
-def wells_density_clusters(spark: SparkSession, data_dir: str, radius: float = 0.3, min_neighbours: int = 5) -> DataFrame:
+def wells_density_clusters(
+    spark: SparkSession, data_dir: str, radius: float = 0.3, min_neighbours: int = 5
+) -> DataFrame:
     """Cluster wells by density in porosity and brittleness; wells outside every cluster are noise, with id -1."""
     wells = read_table(spark, data_dir, "wells").where(all_finite(["por", "brittle"]))
     points = wells.select("well_id", "por", "brittle").toDF("id", "x", "y")
@@ -99,7 +107,8 @@ def wells_ward_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -
     """Merge the wells bottom-up into a given number of compact zones in standardised porosity and brittleness."""
     measures = ["por", "brittle"]
     wells = read_table(spark, data_dir, "wells").where(all_finite(measures))
-    points = wells.select("well_id", *map(Standardiser.fit(wells, measures).z_score, measures)).toDF("well_id", "x", "y")
+    scaler = Standardiser.fit(wells, measures)
+    points = wells.select("well_id", *map(scaler.z_score, measures)).toDF("well_id", "x", "y")
     return points.select("well_id", ward_clusters(points, "x", "y", clusters).alias("cluster_nbr"))
 
 

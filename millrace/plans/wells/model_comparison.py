@@ -4,7 +4,7 @@ Nearly a thousand fits cost four passes: one to standardise, one for each fold's
 candidates on their validation folds and one for the winners' training errors.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations_with_replacement, product
@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.models.linear import LinearModel, elastic_net_path, least_squares, mean_squared_errors, ridge_path
+from millrace.models.linear import LinearModel, elastic_net_path, least_squares, r_squared, ridge_path
 from millrace.models.moments import Moments
 from millrace.models.validation import FOLDS
 from millrace.operators.batches import total
@@ -36,6 +36,7 @@ SETTINGS = {
     "ridge": [(alpha, None) for alpha in np.logspace(-4, 4, 50)],
     "elastic_net": list(product(np.logspace(-4, 1, 10), np.arange(1, 10) / 10)),
 }
+TUNED_BY = dict.fromkeys(SETTINGS, "mae") | {"elastic_net": "mape"}
 
 _SCHEMA = (
     "model_name string, alpha double, l1_ratio double, train_mae double, validation_mae double, "
@@ -45,12 +46,17 @@ _SCHEMA = (
 
 @dataclass(frozen=True)
 class _Fold:
-    """The moments on both sides of one fold, and each model with one target column per setting."""
+    """The moments on both sides of one fold, and each model with one output per setting."""
 
     train: Moments
     validation: Moments
     models: dict[str, LinearModel]
 
+    @classmethod
+    def holding_out(cls, fold: int, parts: dict[int, Moments]) -> "_Fold":
+        train = reduce(add, (part for other, part in parts.items() if other != fold))
+        return cls(train, parts[fold], {name: _fit(name, train, settings) for name, settings in SETTINGS.items()})
+
 
 def wells_model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare linear, cubic, lasso, ridge and elastic-net models by five-fold validation, tuning the penalties.
@@ -60,56 +66,38 @@ def wells_model_comparison(spark: SparkSession, data_dir: str, output_dir: str |
     """
     wells = complete_wells(spark, data_dir)
     features = F.array(*map(Standardiser.fit(wells, REDUCED_FEATURES).z_score, REDUCED_FEATURES))
-    rows = spread(wells.select(features.alias("features"), "prod", F.pmod("well_id", F.lit(len(FOLDS))).alias("fold")))
+    rows = spread(wells.select(features.alias("features"), "prod", F.pmod("well_id", len(FOLDS)).alias("fold")))
     parts = _sum_per_fold(rows, lambda fold, terms, target: Moments.of(np.column_stack([terms, target])))
     if len(parts) < 2:
         return small_frame(spark, ((name, *[None] * 6) for name in SETTINGS), _SCHEMA)
-    folds = {}
-    for fold, validation in parts.items():
-        train = reduce(add, (part for other, part in parts.items() if other != fold))
-        folds[fold] = _Fold(train, validation, {name: _fit(name, train, settings) for name, settings in SETTINGS.items()})
-
+    folds = {fold: _Fold.holding_out(fold, parts) for fold in parts}
     scores = _validation_errors(rows, folds)
-    winners = {name: int(errors["mape" if name == "elastic_net" else "mae"].argmin()) for name, errors in scores.items()}
-    train_mae = _training_errors(rows, folds, winners)
+    winners = {name: int(scores[name][error].argmin()) for name, error in TUNED_BY.items()}
 
     outputs = Outputs(spark, output_dir)
-    outputs.save("candidate_scores", {name: {"settings": SETTINGS[name], **errors} for name, errors in scores.items()})
+    outputs.save("candidate_scores", {name: {"settings": SETTINGS[name], **scores[name]} for name in SETTINGS})
     final = _fit("elastic_net", reduce(add, parts.values()), [SETTINGS["elastic_net"][winners["elastic_net"]]])
-    terms = ("*".join(REDUCED_FEATURES[factor] for factor in factors) for factors in MONOMIALS)
-    kept = {term: weight for term, weight in zip(terms, final.weights[:, 0]) if weight}
-    outputs.report("elastic_net_coefficients", {"intercept": final.intercept[0], **kept})
-
-    def mean_r2(name: str, sides: list[Moments]) -> float | None:
-        if not all(side.deviation[-1] for side in sides):
-            return None
-        errors = (mean_squared_errors(side, fold.models[name])[winners[name]] for side, fold in zip(sides, folds.values()))
-        return np.mean([1 - error / side.deviation[-1] ** 2 for error, side in zip(errors, sides)])
-
-    results = (
-        (
-            name,
-            *SETTINGS[name][winner],
-            train_mae[name],
-            scores[name]["mae"][winner],
-            mean_r2(name, [fold.train for fold in folds.values()]),
-            mean_r2(name, [fold.validation for fold in folds.values()]),
-        )
-        for name, winner in winners.items()
-    )
+    outputs.report("elastic_net_coefficients", _non_zero_coefficients(final))
+
+    train_mae, results = _training_errors(rows, folds, winners), []
+    for name, winner in winners.items():
+        fitted = [(fold, fold.models[name].output(winner)) for fold in folds.values()]
+        train_r2 = _mean([r_squared(fold.train, model) for fold, model in fitted])
+        validation_r2 = _mean([r_squared(fold.validation, model) for fold, model in fitted])
+        errors = (train_mae[name], scores[name]["mae"][winner], train_r2, validation_r2)
+        results.append((name, *SETTINGS[name][winner], *errors))
     return small_frame(spark, results, _SCHEMA)
 
 
 def _fit(name: str, moments: Moments, settings: list[tuple]) -> LinearModel:
     if name == "linear":
         plain = least_squares(moments.select([*range(len(REDUCED_FEATURES)), len(MONOMIALS)]))
-        return LinearModel(plain.intercept, np.pad(plain.weights, ((0, len(MONOMIALS) - len(REDUCED_FEATURES)), (0, 0))))
+        unused = np.zeros((len(MONOMIALS) - len(REDUCED_FEATURES), 1))
+        return LinearModel(plain.intercept, np.vstack([plain.weights, unused]))
     if name == "cubic":
         return least_squares(moments)
-    alphas = np.array([alpha for alpha, _ in settings])
-    if name == "ridge":
-        return ridge_path(moments, alphas)
-    return elastic_net_path(moments, alphas, np.array([l1_ratio for _, l1_ratio in settings]))
+    alphas, l1_ratios = map(np.array, zip(*settings))
+    return ridge_path(moments, alphas) if name == "ridge" else elastic_net_path(moments, alphas, l1_ratios)
 
 
 def _sum_per_fold(rows: DataFrame, summarise: Callable[[int, np.ndarray, np.ndarray], object]) -> dict:
@@ -117,7 +105,8 @@ def _sum_per_fold(rows: DataFrame, summarise: Callable[[int, np.ndarray, np.ndar
 
     def per_fold(features: np.ndarray, target: np.ndarray, folds: np.ndarray) -> dict:
         terms = np.column_stack([features[:, factors].prod(axis=1) for factors in MONOMIALS])
-        return {fold: summarise(fold, terms[folds == fold], target[folds == fold]) for fold in np.unique(folds).tolist()}
+        members = {fold: folds == fold for fold in np.unique(folds).tolist()}
+        return {fold: summarise(fold, terms[own], target[own]) for fold, own in members.items()}
 
     return total(rows, per_fold) or {}
 
@@ -125,10 +114,11 @@ def _sum_per_fold(rows: DataFrame, summarise: Callable[[int, np.ndarray, np.ndar
 def _validation_errors(rows: DataFrame, folds: dict[int, _Fold]) -> dict[str, dict[str, np.ndarray]]:
     """Per model, every setting's mean absolute and mean absolute percentage error, averaged over the folds."""
 
-    def summarise(fold: int, terms: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
+    def summarise(number: int, terms: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
+        fold = folds[number]
         weights = np.array([np.ones(len(target)), 100 / np.maximum(np.abs(target), np.finfo(float).eps)])
-        weights /= folds[fold].validation.count * len(folds)
-        return {name: weights @ np.abs(model.predict(terms) - target[:, None]) for name, model in folds[fold].models.items()}
+        weights /= fold.validation.count * len(folds)
+        return {name: weights @ np.abs(model.predict(terms) - target[:, None]) for name, model in fold.models.items()}
 
     sums = _sum_per_fold(rows, summarise).values()
     return {name: dict(zip(("mae", "mape"), sum(part[name] for part in sums))) for name in SETTINGS}
@@ -138,13 +128,19 @@ def _training_errors(rows: DataFrame, folds: dict[int, _Fold], winners: dict[str
     """Each winner's mean absolute error on the wells it learned from, averaged over the folds."""
 
     def summarise(own: int, terms: np.ndarray, target: np.ndarray) -> np.ndarray:
-        def error(model: LinearModel, setting: int) -> float:
-            return np.abs(terms @ model.weights[:, setting] + model.intercept[setting] - target).sum()
+        def errors(fold: _Fold) -> np.ndarray:
+            predicted = [fold.models[name].output(winner).predict(terms)[:, 0] for name, winner in winners.items()]
+            return np.abs(predicted - target).sum(axis=1) / fold.train.count
 
-        return sum(
-            np.array([error(fold.models[name], winner) for name, winner in winners.items()]) / fold.train.count
-            for number, fold in folds.items()
-            if number != own
-        )
+        return sum(errors(fold) for number, fold in folds.items() if number != own)
 
     return dict(zip(winners, sum(_sum_per_fold(rows, summarise).values()) / len(folds)))
+
+
+def _non_zero_coefficients(model: LinearModel) -> dict[str, float]:
+    terms = ["intercept", *("*".join(REDUCED_FEATURES[factor] for factor in factors) for factors in MONOMIALS)]
+    return {term: value for term, value in zip(terms, model.coefficients) if value}
+
+
+def _mean(values: Sequence[float | None]) -> float | None:
+    return None if None in values else sum(values) / len(values)

@@ -30,7 +30,8 @@ def wells_variance_split(spark: SparkSession, data_dir: str) -> DataFrame:
         centred = F.col("prod") - float(production.mean[0])
         found = best_thresholds(wells, WELL_FEATURES, centred, criteria, relative_ties=True)
     rows = ((row.feature, row.threshold, row.impurity, row.left_count, row.is_best) for row in found)
-    return small_frame(spark, rows, "feature string, threshold double, split_error double, left_count bigint, is_best boolean")
+    schema = "feature string, threshold double, split_error double, left_count bigint, is_best boolean"
+    return small_frame(spark, rows, schema)
 
 
 def wells_tree_depth_sweep(spark: SparkSession, data_dir: str, max_depth: int = 25) -> DataFrame:

@@ -9,14 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import flag
 from millrace.functions.randomness import DEFAULT_SEED, uniform
-from millrace.models.linear import (
-    LinearModel,
-    has_unique_fit,
-    least_squares,
-    mean_squared_errors,
-    rank,
-    variance_inflation,
-)
+from millrace.models.linear import LinearModel, has_unique_fit, least_squares, r_squared, rank, variance_inflation
 from millrace.models.moments import Moments, moments
 from millrace.operators.batches import total
 from millrace.operators.frames import small_frame
@@ -45,8 +38,7 @@ def wells_least_squares(spark: SparkSession, data_dir: str, output_dir: str | No
         own = overall and overall.select([WELL_MEASURES.index(measure) for measure in (*features, "prod")])
         if own and has_unique_fit(own):
             models[name] = least_squares(own)
-            variance = own.deviation[-1] ** 2
-            r2[name] = 1 - mean_squared_errors(own, models[name])[0] / variance if variance else None
+            r2[name] = r_squared(own, models[name])
             outputs.save(f"{name}_production_model", asdict(models[name]))
     errors = (F.abs(model.prediction(*FEATURE_SETS[name]) - F.col("prod")) for name, model in models.items())
     mae = dict(zip(models, wells.agg(*map(F.avg, errors)).first())) if models else {}
@@ -54,7 +46,7 @@ def wells_least_squares(spark: SparkSession, data_dir: str, output_dir: str | No
     rows = []
     for name, features in FEATURE_SETS.items():
         terms = ("intercept", *features)
-        coefficients = np.append(models[name].intercept, models[name].weights) if name in models else [None] * len(terms)
+        coefficients = models[name].coefficients if name in models else [None] * len(terms)
         rows += [(name, term, value, mae.get(name), r2.get(name)) for term, value in zip(terms, coefficients)]
     return small_frame(spark, rows, "model_name string, term string, coefficient double, mae double, r2 double")
 
@@ -109,4 +101,5 @@ def wells_bagging_oob(spark: SparkSession, data_dir: str, bags: int = 10, seed:
         sum(missed).alias("oob_bags"),
         F.try_divide(sum(out * value for out, value in zip(missed, predictions)), sum(missed)).alias("oob_prediction"),
     )
-    return predicted.withColumn("oob_mse", predicted.agg(F.avg((F.col("oob_prediction") - F.col("prod")) ** 2)).scalar())
+    oob_mse = predicted.agg(F.avg((F.col("oob_prediction") - F.col("prod")) ** 2))
+    return predicted.withColumn("oob_mse", oob_mse.scalar())

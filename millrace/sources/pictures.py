@@ -20,7 +20,8 @@ def read_pictures(spark: SparkSession, folder: str) -> DataFrame:
     # The origin is a URL in which, unlike in a form, a plus sign stands for itself.
     path = F.url_decode(F.replace(F.parse_url("origin", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
     sizes = (F.nullif(F.col(name), F.lit(-1)) for name in ("width", "height", "nChannels"))
-    return map_batches(decoded.select(F.substr(path, F.lit(len(root) + 2)), *sizes, "data"), _to_grey, SCHEMAS["image_files"])
+    relative_path = F.substr(path, F.lit(len(root) + 2))
+    return map_batches(decoded.select(relative_path, *sizes, "data"), _to_grey, SCHEMAS["image_files"])
 
 
 def _to_grey(batches: Batches) -> Batches:

@@ -14,11 +14,11 @@ ODD_TEXTS = (
     'say "hi"; ok, bye',
     "back\\slash\\",
     "two\nlines\r\nthree\rfour\n\n",
-    "Привет 😀😀😀 é é ￿",
+    "Привет 😀😀😀 é e\u0301 \uffff",
     "a - b - c: d",
     "Dr. Who ((([]{})))",
     "([)] 12Mr.X zzzzzzzzzzzz",
-    "nul\0 \"inside\"   #",
+    "nul\0 \"inside\" \u2028 #",
     "one two one three_3 two",
 )
 NOT_FINITE = (None, math.nan, math.inf, -math.inf)
@@ -28,7 +28,9 @@ START = datetime(2025, 3, 8, 22, 0)
 def user_actions() -> list[tuple]:
     """User 1 has a third of the rows. Times repeat, lie exactly on limits, and span a daylight saving change."""
     draw = random.Random(1)
-    texts = ["answer"] * 14 + ["start", "help", "answer ", "Question: no", "error: oops\nline", "error:", "", "question:"]
+    texts = ["answer"] * 14 + [
+        "start", "help", "answer ", "Question: no", "error: oops\nline", "error:", "", "question:"
+    ]
     texts += [f"question: {text}" for text in ODD_TEXTS]
     rows = []
     for action_id in draw.sample(range(-50, 5000), 700):
@@ -55,7 +57,13 @@ def qa_pairs() -> list[tuple]:
     draw = random.Random(3)
     answers = [*ODD_TEXTS, "Long line of verse,\n" * 40]
     return [
-        (qa_id, draw.choice([1, 1, 3, 4, 20, 777]), draw.choice(ODD_TEXTS), answers[qa_id % 13], draw.choice([None, START]))
+        (
+            qa_id,
+            draw.choice([1, 1, 3, 4, 20, 777]),
+            draw.choice(ODD_TEXTS),
+            answers[qa_id % 13],
+            draw.choice([None, START]),
+        )
         for qa_id in range(-25, 35)
     ]
 
@@ -82,8 +90,12 @@ def shop_customers() -> list[dict]:
 
 def shop_transactions() -> list[tuple]:
     draw = random.Random(5)
-    days = ["01.04.2017", "09.04.2017", "10.04.2017", "07.07.2017", "17.07.2017", "01.01.2017", "29.02.2016", "05.04.2018"]
-    bad_days = ["29.02.2017", "1.04.2017", "01.04.17", " 01.04.2017", "01.04.2017\n", "2017-04-01", "01.01.0000", "", None]
+    days = [
+        "01.04.2017", "09.04.2017", "10.04.2017", "07.07.2017", "17.07.2017", "01.01.2017", "29.02.2016", "05.04.2018"
+    ]
+    bad_days = [
+        "29.02.2017", "1.04.2017", "01.04.17", " 01.04.2017", "01.04.2017\n", "2017-04-01", "01.01.0000", "", None
+    ]
     amounts = [None, *map(Decimal, ("0.00", "-5.10", "10.00", "20.00", "120.50", "1500.00", "1500.01", "99999999.99"))]
     rows = [
         (
@@ -93,7 +105,7 @@ def shop_transactions() -> list[tuple]:
             draw.choice(days * 4 + bad_days),
             draw.choice(["True", "False"] * 4 + ["true", "", None]),
             draw.choice(["Approved"] * 4 + ["approved", "Cancelled", None]),
-            draw.choice(["Korvane Cycles", "Brisko Wheels", "Émile, \"Jr\"", "zeta", "😀", "￿", "", None]),
+            draw.choice(["Korvane Cycles", "Brisko Wheels", "Émile, \"Jr\"", "zeta", "😀", "\uffff", "", None]),
             draw.choice(ODD_TEXTS),
             draw.choice(["entry", None]),
             draw.choice(["S", "L"]),
@@ -112,7 +124,10 @@ def station_weather() -> list[dict]:
     rows = []
     for station, days in ((1, 200), (2, 150), (3, 2), (4, 40)):
         for offset in draw.sample(range(210), days):
-            report = {name: draw.choice(marks) if draw.random() < 0.3 else str(draw.randint(-9, 90)) for name in WEATHER_READINGS}
+            report = {
+                name: draw.choice(marks) if draw.random() < 0.3 else str(draw.randint(-9, 90))
+                for name in WEATHER_READINGS
+            }
             report.update(sealevel=draw.choice(["29.91", "M"]), cool="M", wetbulb=report["dewpoint"])
             report["codesum"] = draw.choice([None, " ", "RA", "FG FG+  FG", "fg RA", "FG- `a.b`"] * 30 + ["RARE"])
             if station == 2:
@@ -206,7 +221,9 @@ def image_files() -> list[tuple]:
         label, level = draw.choice([("wildfire", 130), ("forest", 110), ("Water", 100), ("ё", 104)])
         folder = draw.choice([f"train/{label}"] * 5 + [f"test/{label}"] * 2 + [f"valid/{label}", "inbox"])
         rows.append((f"{folder}/tile {number},a.png", 12, 12, picture(144, level)))
-    rows += [(f"{('train/forest', 'train/Water', 'test/forest')[copy % 3]}/copy{copy}", *rows[0][1:]) for copy in range(70)]
+    rows += [
+        (f"{('train/forest', 'train/Water', 'test/forest')[copy % 3]}/copy{copy}", *rows[0][1:]) for copy in range(70)
+    ]
     return [
         *rows,
         ("test/unseen/a.png", 12, 12, picture(144, 10)),

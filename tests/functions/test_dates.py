@@ -7,7 +7,9 @@ from tests.support import evaluate
 
 
 def test_only_exact_real_dates_are_parsed(spark):
-    texts = ["29.02.2016", "29.02.2017", "29.02.1500", "1.02.2017", "01.02.2017\n", "01-02-2017", "01.01.0000", "", None]
+    texts = [
+        "29.02.2016", "29.02.2017", "29.02.1500", "1.02.2017", "01.02.2017\n", "01-02-2017", "01.01.0000", "", None
+    ]
     assert evaluate(spark, parse_dotted_date("text"), "text string", zip(texts)) == [date(2016, 2, 29), *[None] * 8]
 
 
@@ -19,7 +21,9 @@ def test_seasons_start_in_december(spark):
 def test_zoneless_times_ignore_a_daylight_saving_gap(spark, configure):
     configure("spark.sql.session.timeZone", "America/New_York")
     times = [(datetime(2025, 3, 9, 1, 59, 59, 500000), datetime(2025, 3, 9, 2, 30))]
-    found = evaluate(spark, F.struct(hour_start("b"), seconds_between("a", "b")), "a timestamp_ntz, b timestamp_ntz", times)
+    found = evaluate(
+        spark, F.struct(hour_start("b"), seconds_between("a", "b")), "a timestamp_ntz, b timestamp_ntz", times
+    )
     assert tuple(found[0]) == (datetime(2025, 3, 9, 2), 1800.5)
 
 

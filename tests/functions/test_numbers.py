@@ -17,7 +17,9 @@ def test_only_plain_decimals_are_parsed(spark):
 
 def test_fractions_sort_exactly_where_doubles_tie(spark):
     big = 10**17
-    fractions = [(1, 3), (2, 6), (big, 3 * big + 1), (big + 1, 3 * big + 4), (-1, 3), (-big, 3 * big + 1), (-4, 3), (0, 5)]
+    fractions = [
+        (1, 3), (2, 6), (big, 3 * big + 1), (big + 1, 3 * big + 4), (-1, 3), (-big, 3 * big + 1), (-4, 3), (0, 5)
+    ]
     keys = evaluate(spark, fraction_order(F.col("a"), F.col("b")), "a bigint, b bigint", fractions)
     exact = [Fraction(*pair) for pair in fractions]
     assert [[a < b for b in keys] for a in keys] == [[a < b for b in exact] for a in exact]
@@ -39,4 +41,5 @@ def test_vector_arithmetic_matches_numpy(spark):
 
 def test_unfit_vectors_have_no_cosine_distance(spark):
     rows = [([1.0, 0.0], [0.0, 2.0]), ([1.0], [1.0, 2.0]), ([], []), ([0.0], [1.0]), (None, [1.0])]
-    assert evaluate(spark, vectors.cosine_distance("a", "b"), "a array<double>, b array<double>", rows) == [1.0, *[None] * 4]
+    distances = evaluate(spark, vectors.cosine_distance("a", "b"), "a array<double>, b array<double>", rows)
+    assert distances == [1.0, *[None] * 4]

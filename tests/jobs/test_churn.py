@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.plans import churn
-from millrace.plans.churn.features import encode_new_subscribers
+from millrace.plans.churn.features import NUMBERS, encode_new_subscribers, labelled_subscribers
 from millrace.sources.outputs import Outputs
 from millrace.sources.tables import read_table
 from tests.support import pairwise_auc
@@ -34,7 +34,8 @@ def test_new_subscribers_get_the_saved_encoding_and_zeros_for_an_unseen_category
 def test_logistic_descent_follows_the_plain_iteration(spark, medium_dir):
     table = pd.read_parquet(f"{medium_dir}/subscribers.parquet").dropna(subset=["tenure", "monthly_charges"])
     numbers, labels = table[["tenure", "monthly_charges"]].to_numpy(), (table.churn == "Yes").to_numpy()
-    design, weights = np.column_stack([np.ones(len(table)), (numbers - numbers.mean(axis=0)) / numbers.std(axis=0)]), np.zeros(3)
+    design = np.column_stack([np.ones(len(table)), (numbers - numbers.mean(axis=0)) / numbers.std(axis=0)])
+    weights = np.zeros(3)
     for _ in range(1000):
         weights -= 0.1 * (1 / (1 + np.exp(-design @ weights)) - labels) @ design / len(table)
     chances = 1 / (1 + np.exp(-design @ weights))
@@ -61,7 +62,8 @@ def test_the_forest_predicts_churn_better_than_its_first_tree(spark, medium_dir,
 def test_the_random_search_tests_only_its_first_best_trial(spark, medium_dir):
     trials = churn.churn_random_search(spark, medium_dir).toPandas()
     assert len(trials.drop_duplicates(["penalty", "c_value", "max_steps"])) == 20
-    assert list(np.flatnonzero(trials.is_best)) == list(np.flatnonzero(trials.test_accuracy.notna())) == [trials.mean_accuracy.argmax()]
+    assert list(np.flatnonzero(trials.is_best)) == [trials.mean_accuracy.argmax()]
+    assert (trials.test_accuracy.notna() == trials.is_best).all()
     assert trials.test_accuracy.max() >= 0.79
 
 
@@ -75,3 +77,21 @@ def test_every_learning_curve_grows_by_tenths_and_ends_well(spark, medium_dir):
     curves = churn.churn_learning_curve(spark, medium_dir).toPandas()
     assert len(curves) == 30 and (curves.train_rows == 195 * curves.slice_count).all()
     assert (curves[curves.slice_count == 10].macro_f1 >= 0.62).all()
+
+
+def test_linear_and_radial_kernels_both_recall_both_labels(spark, medium_dir):
+    recalls = dict(churn.churn_kernel_svm(spark, medium_dir).select("kernel", "test_recall").collect())
+    assert set(recalls) == {"linear", "rbf", "poly"} and min(recalls["linear"], recalls["rbf"]) >= 0.65
+
+
+def test_the_neighbour_vote_equals_comparing_all_pairs(spark, small_dir):
+    found = churn.churn_knn_vote(spark, small_dir).toPandas().set_index("subscriber_id")
+    table = labelled_subscribers(spark, small_dir).toPandas().set_index("subscriber_id")[[*NUMBERS, "label"]].dropna()
+    train = table.drop(found.index).sort_index()
+    vectors = (table / train.std(ddof=0))[list(NUMBERS)]
+    distances = np.linalg.norm(
+        vectors.loc[found.index].to_numpy()[:, None] - vectors.loc[train.index].to_numpy(), axis=2
+    )
+    shares = train.label.to_numpy()[np.argsort(distances, kind="stable")[:, :10]].mean(axis=1)
+    assert abs(len(found) - len(table) / 5) <= 1
+    assert np.allclose(found.churned_share, shares) and (found.prediction == shares.round()).all()

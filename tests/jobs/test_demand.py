@@ -14,7 +14,9 @@ def test_merging_csv_extracts_keeps_every_value_but_empty_text(spark, awkward_di
     sources = read_sources(spark, awkward_dir)
     for rows, (name, file_format) in zip(sources, SOURCE_FORMATS.items()):
         file_format.write(rows, str(tmp_path / f"{name}.csv"))
-    assert_same_rows(tuples(demand.merge_csv_sources(spark, str(tmp_path))), tuples(merge_sources(*sources).replace("", None)))
+    assert_same_rows(
+        tuples(demand.merge_csv_sources(spark, str(tmp_path))), tuples(merge_sources(*sources).replace("", None))
+    )
 
 
 def test_the_stored_tables_carry_code_indicators_and_one_hot_stations(spark, awkward_dir, tmp_path):
@@ -51,7 +53,10 @@ def test_the_weekly_model_beats_seven_times_the_last_day_and_can_be_reloaded(spa
 def test_every_horizon_beats_repeating_the_last_value_on_unseen_series(spark, medium_dir, tmp_path):
     forecasts = demand.demand_multi_horizon_forecast(spark, medium_dir, str(tmp_path))
     windows = demand.demand_multi_horizon_windows(spark, medium_dir)
-    series = sorted((row.unique_id for row in windows.select("unique_id").distinct().collect()), key=lambda name: list(map(int, name.split("_"))))
+    series = sorted(
+        (row.unique_id for row in windows.select("unique_id").distinct().collect()),
+        key=lambda name: list(map(int, name.split("_"))),
+    )
     rows = forecasts.join(windows.select("unique_id", "end_date", "history"), ["unique_id", "end_date"]).toPandas()
     assert set(rows.unique_id) == set(series[::5])
 

@@ -1,18 +1,23 @@
+import struct
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from millrace.functions.randomness import DEFAULT_SEED, choice
 from millrace.plans import images
-from millrace.plans.images.classifiers import detect_fire
+from millrace.plans.images.fire import detect_fire
 from millrace.plans.images.pixels import augmented
+from millrace.plans.images.structure import NEIGHBOUR_COUNTS
 from millrace.sources.outputs import Outputs
 from millrace.sources.tables import read_table
 from tests import awkward
-from tests.support import assert_same_rows, pairwise_auc, run_sql, tuples
+from tests.support import assert_same_rows, evaluate, pairwise_auc, run_sql, tuples
 
 
 def tile_pixels(data_dir):
-    sql = "SELECT file_path, pixels FROM image_files WHERE width = 12 AND height = 12 AND list_count(pixels) = 144 ORDER BY 1"
+    is_tile = "width = 12 AND height = 12 AND list_count(pixels) = 144"
+    sql = f"SELECT file_path, pixels FROM image_files WHERE {is_tile} ORDER BY file_path"
     paths, pixels = zip(*run_sql(data_dir, sql)[1])
     return list(paths), np.array(pixels, dtype=float)
 
@@ -60,8 +65,8 @@ def test_principal_components_are_orthonormal_and_carry_their_variance(spark, sm
 def test_approximate_neighbours_are_mostly_the_true_ones(spark, request, tables):
     paths, pixels = tile_pixels(request.getfixturevalue(tables))
     distances = pd.DataFrame([np.linalg.norm(pixels - tile, axis=1) for tile in pixels], paths, paths)
-    hits = 0
-    for path, rows in images.image_approx_neighbours(spark, request.getfixturevalue(tables)).toPandas().groupby("file_path"):
+    found, hits = images.image_approx_neighbours(spark, request.getfixturevalue(tables)).toPandas(), 0
+    for path, rows in found.groupby("file_path"):
         true = distances[path].drop(path)
         assert list(rows.sort_values(["distance", "neighbour_path"]).neighbour_rank) == [1, 2, 3, 4, 5]
         assert np.allclose(rows.distance, true[rows.neighbour_path]) and (true.min() > 0 or rows.distance.min() == 0)
@@ -82,7 +87,8 @@ def test_the_softmax_model_validates_and_writes_a_submission(spark, medium_dir,
     valid, inbox = rows[rows.label.notna()], rows[rows.label.isna()]
     assert (valid.label == valid.predicted_label).mean() >= 0.75
     shares = np.stack(rows.probabilities)
-    assert np.allclose(shares.sum(axis=1), 1) and (np.unique(valid.label)[shares.argmax(axis=1)] == rows.predicted_label).all()
+    assert np.allclose(shares.sum(axis=1), 1)
+    assert (np.unique(valid.label)[shares.argmax(axis=1)] == rows.predicted_label).all()
     submission = pd.concat(pd.read_csv(file) for file in tmp_path.glob("submission/*/*.csv"))
     assert dict(zip(submission.id, submission.label)) == dict(zip(inbox.file_path, inbox.predicted_label))
 
@@ -103,3 +109,54 @@ def test_augmentation_varies_a_picture_but_keeps_it_recognisable():
     copies = augmented(gradient.repeat(50, axis=0), np.random.default_rng(0)).reshape(50, -1)
     assert np.abs(copies).max() <= 1 and len(np.unique(copies, axis=0)) == 50
     assert np.corrcoef(gradient.ravel(), copies)[0].min() > 0.9
+
+
+def labelled_tiles(data_dir, split):
+    paths, pixels = tile_pixels(data_dir)
+    chosen = [index for index, path in enumerate(paths) if path.startswith(f"{split}/") and path.count("/") == 2]
+    return np.array(paths)[chosen], np.array([paths[index].split("/")[1] for index in chosen]), pixels[chosen]
+
+
+def test_kernel_naive_bayes_equals_summing_every_kernel(spark, awkward_dir):
+    _, labels, train = labelled_tiles(awkward_dir, "train")
+    paths, true_labels, test = labelled_tiles(awkward_dir, "test")
+    names, expected = np.unique(labels), []
+    for path, label, tile in zip(paths.tolist(), true_labels.tolist(), test):
+        kernels = np.exp(-0.5 * (train - tile) ** 2) / np.sqrt(2 * np.pi)
+        densities = np.maximum([kernels[labels == name].mean(axis=0) for name in names], np.finfo(float).tiny)
+        scores = np.log(densities).sum(axis=1) + np.log([(labels == name).mean() for name in names])
+        expected.append((path, label, str(names[scores.argmax()]), float(scores.max())))
+    assert_same_rows(tuples(images.image_kernel_naive_bayes(spark, awkward_dir).drop("probability")), expected)
+
+
+def test_neighbour_cross_validation_equals_comparing_all_pairs(spark, awkward_dir):
+    paths, labels, pixels = labelled_tiles(awkward_dir, "train")
+    folds = np.array(evaluate(spark, choice(5, DEFAULT_SEED, "fold", "path"), "path string", zip(paths.tolist())))
+    accuracies = []
+    for fold in range(5):
+        distances = np.linalg.norm(pixels[folds == fold, None] - pixels[folds != fold], axis=2)
+        votes = pd.DataFrame(labels[folds != fold][np.argsort(distances, kind="stable")])
+        accuracies.append(
+            [(votes.iloc[:, :k].mode(axis=1)[0] == labels[folds == fold]).mean() for k in NEIGHBOUR_COUNTS]
+        )
+    found = images.image_knn_cross_validation(spark, awkward_dir).toPandas()
+    assert np.allclose(found.mean_accuracy, np.mean(accuracies, axis=0))
+    assert np.allclose(found.std_accuracy, np.std(accuracies, axis=0))
+
+
+def test_the_dense_network_classifies_test_tiles(spark, medium_dir):
+    assert images.image_dense_network(spark, medium_dir).where("average_kind = 'micro'").first().f1 >= 0.8
+
+
+def test_a_picture_folder_is_decoded_to_grey(spark, tmp_path):
+    # A 2 by 2 bitmap, stored bottom row first in blue, green, red order: blue and white below, red and green above.
+    colours = bytes([255, 0, 0, 255, 255, 255, 0, 0, 0, 0, 255, 0, 255, 0, 0, 0])
+    bitmap = struct.pack("<2sIIIIiiHH24x", b"BM", 70, 0, 54, 40, 2, 2, 1, 24) + colours
+    folder = tmp_path / "my pictures" / "train" / "forest"
+    folder.mkdir(parents=True)
+    (folder / "a+b 100%,c.bmp").write_bytes(bitmap)
+    (folder / "notes.txt").write_text("not a picture")
+    assert_same_rows(
+        tuples(images.load_picture_folder(spark, str(tmp_path / "my pictures"))),
+        [("train/forest/a+b 100%,c.bmp", 2, 2, [76, 150, 29, 255]), ("train/forest/notes.txt", None, None, None)],
+    )

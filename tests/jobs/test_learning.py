@@ -17,7 +17,9 @@ HEADER = (
 
 
 def test_the_load_audits_nulls_duplicates_and_unknown_answers(spark, tmp_path):
-    (tmp_path / "log.csv").write_text(HEADER + "1,0,7,3,0,0,1,1,,\n2,0,7,3,0,0,1,1,,\n3,9,7,3,1,1,-1,-1,NaN,True\n4,9,8,3,0,1,2,0,5.5,false\n")
+    (tmp_path / "log.csv").write_text(
+        HEADER + "1,0,7,3,0,0,1,1,,\n2,0,7,3,0,0,1,1,,\n3,9,7,3,1,1,-1,-1,NaN,True\n4,9,8,3,0,1,2,0,5.5,false\n"
+    )
     checks = learning.load_learning_log(spark, str(tmp_path / "log.csv")).collect()
     assert len(checks) == 13
     assert {row.check_name: row.row_percent for row in checks if row.row_count} == {
@@ -44,7 +46,9 @@ def test_each_row_meets_the_catalogue_of_its_own_type(spark, tmp_path):
         "user_id bigint, content_id bigint, content_type_id int, answered_correctly int",
     )
     summary = section_summary(log, str(tmp_path / "questions.csv"), str(tmp_path / "lectures.csv"))
-    assert_same_rows(tuples(summary), [(0, 1, None, 3, 2, 0.5), (0, None, None, 1, 1, 1.0), (1, 2, "concept", 1, 1, None)])
+    assert_same_rows(
+        tuples(summary), [(0, 1, None, 3, 2, 0.5), (0, None, None, 1, 1, 1.0), (1, 2, "concept", 1, 1, None)]
+    )
 
 
 def test_the_approximate_profile_stays_within_its_error_bounds(spark, medium_dir):

@@ -41,7 +41,10 @@ def test_normalising_again_replaces_the_three_tables(spark, small_dir, awkward_d
 
 
 def test_the_ledger_can_be_previewed_and_sliced(spark, small_dir, tmp_path):
-    ids = [row.transaction_id for row in shop.shop_ordered_ledger(spark, small_dir, str(tmp_path)).orderBy("row_position").collect()]
+    ids = [
+        row.transaction_id
+        for row in shop.shop_ordered_ledger(spark, small_dir, str(tmp_path)).orderBy("row_position").collect()
+    ]
     preview = Outputs(spark, str(tmp_path)).load("ledger_preview")
     assert preview["row_count"] == len(ids) and preview["column_types"]["transaction_date"] == "date"
     assert [row["transaction_id"] for row in preview["first"] + preview["last"]] == ids[:5] + ids[-5:]

@@ -49,7 +49,9 @@ def test_late_rows_merge_sessions(spark, tmp_path):
 
 def test_each_key_is_delivered_once_from_one_of_its_rows(spark, tmp_path):
     data_dir, unique = after_restarts(spark, tmp_path, "stream_action_dedup")
-    _, actions = run_sql(data_dir, f"SELECT {', '.join(unique.columns)} FROM ({equivalent_sql(streaming, 'timed_actions')})")
+    _, actions = run_sql(
+        data_dir, f"SELECT {', '.join(unique.columns)} FROM ({equivalent_sql(streaming, 'timed_actions')})"
+    )
     delivered = tuples(unique)
     assert set(delivered) <= set(actions)
     assert sorted(row[:3] for row in delivered) == sorted({row[:3] for row in actions})

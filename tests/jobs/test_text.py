@@ -21,8 +21,12 @@ def test_masking_removes_just_enough_whole_words(spark, awkward_dir):
     answers = {qa_id: answer for qa_id, _, _, answer, _ in awkward.qa_pairs()}
     for row in text.text_word_masking(spark, awkward_dir).collect():
         pieces = re.split(r"(\w+)", answers.pop(row.qa_id))
-        pattern = "".join(f"(?:{piece}|(\\.\\.\\.))" if index % 2 else re.escape(piece) for index, piece in enumerate(pieces))
-        removed = [len(word) for word, mask in zip(pieces[1::2], re.fullmatch(pattern, row.masked_text).groups()) if mask]
+        pattern = "".join(
+            f"(?:{piece}|(\\.\\.\\.))" if index % 2 else re.escape(piece) for index, piece in enumerate(pieces)
+        )
+        removed = [
+            len(word) for word, mask in zip(pieces[1::2], re.fullmatch(pattern, row.masked_text).groups()) if mask
+        ]
         assert (row.target_chars, row.removed_chars) == (3 * len("".join(pieces)) // 10, sum(removed))
         assert sum(removed) >= row.target_chars or len(removed) == len(pieces[1::2])
         assert not removed or sum(removed) - max(removed) < row.target_chars
@@ -36,7 +40,8 @@ def messages(spark, tmp_path):
     rows = [(0, 0, ""), (1, 1, "a b c")]
     for doc_id in range(2, 201):
         label = int(draw.random() < 0.3)
-        rows.append((doc_id, label, " ".join(draw.choices(words + ["PRIZE", "prize"] * (1 + 12 * label), k=draw.randint(5, 60)))))
+        chosen = draw.choices(words + ["PRIZE", "prize"] * (1 + 12 * label), k=draw.randint(5, 60))
+        rows.append((doc_id, label, " ".join(chosen)))
     unusable = [(900, None, "no label"), (901, 1, None)]
     HEADERLESS_TSV.write(small_frame(spark, rows + unusable, classifiers.MESSAGES_SCHEMA), str(tmp_path / "messages"))
     return str(tmp_path / "messages"), [message for _, _, message in rows]

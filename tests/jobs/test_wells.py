@@ -46,7 +46,9 @@ def test_the_collinearity_report_equals_numpy(spark, awkward_dir):
     report = wells.wells_collinearity_report(spark, awkward_dir).toPandas()
     assert report.correlation.to_numpy() == pytest.approx(matrix[:6, 6])
     assert report.vif.to_numpy() == pytest.approx(np.diag(np.linalg.inv(matrix[:6, :6])))
-    assert report[["intercept", "slope"]].to_numpy() == pytest.approx(np.array([fitted(table[name], table["prod"])[0] for name in WELL_FEATURES]))
+    assert report[["intercept", "slope"]].to_numpy() == pytest.approx(
+        np.array([fitted(table[name], table["prod"])[0] for name in WELL_FEATURES])
+    )
     assert set(np.flatnonzero(report.is_strongest)) == set(np.argsort(-np.abs(matrix[:6, 6]))[:2])
     assert (report.matrix_rank[0], report.matrix_determinant[0]) == (7, pytest.approx(np.linalg.det(matrix)))
 
@@ -55,10 +57,13 @@ def test_a_feature_that_repeats_another_leaves_no_unique_fit(spark, tmp_path):
     values = np.random.default_rng(0).normal(size=(30, 7))
     values[:, 1] = 2 * values[:, 0] + 1
     data_dir = write_tables(tmp_path, wells=[(well_id, *row) for well_id, row in enumerate(values)])
-    solved = {(row.model_name, row.coefficient is not None) for row in wells.wells_least_squares(spark, data_dir).collect()}
+    solved = {
+        (row.model_name, row.coefficient is not None) for row in wells.wells_least_squares(spark, data_dir).collect()
+    }
     assert solved == {("full", False), ("reduced", True)}
     report = wells.wells_collinearity_report(spark, data_dir).collect()
-    assert [(row.vif is None, row.high_vif, row.matrix_rank) for row in report] == [(True, True, 6)] * 2 + [(False, False, 6)] * 4
+    findings = [(row.vif is None, row.high_vif, row.matrix_rank) for row in report]
+    assert findings == [(True, True, 6)] * 2 + [(False, False, 6)] * 4
 
 
 def test_gradient_descent_follows_the_plain_iteration(spark, awkward_dir):
@@ -70,7 +75,9 @@ def test_gradient_descent_follows_the_plain_iteration(spark, awkward_dir):
             for _ in range(40):
                 gradient = slope(x @ w - y) @ x / len(y) + l1 * np.sign(w) + l2 * w
                 w = w - 0.05 * gradient * min(1, 5 / np.linalg.norm(gradient))
-            expected += [(loss, penalty, *pair, float(size(x @ w - y).mean())) for pair in zip(REDUCED_FEATURES, w.tolist())]
+            expected += [
+                (loss, penalty, *pair, float(size(x @ w - y).mean())) for pair in zip(REDUCED_FEATURES, w.tolist())
+            ]
     assert_same_rows(tuples(wells.wells_gradient_descent(spark, awkward_dir, steps=40)), expected)
 
 
@@ -115,15 +122,20 @@ def test_model_comparison_equals_refitting_each_fold(spark, small_dir, tmp_path)
         for fold in range(5):
             train = table.index % 5 != fold
             centred = columns - columns[train].mean(axis=0)
-            weights = np.linalg.solve(centred[train].T @ centred[train] + alpha * np.eye(columns.shape[1]), centred[train].T @ target[train])
+            weights = np.linalg.solve(
+                centred[train].T @ centred[train] + alpha * np.eye(columns.shape[1]), centred[train].T @ target[train]
+            )
             errors = centred @ weights + target[train].mean() - target
             sides = (train, ~train)
-            scores.append([np.abs(errors[s]).mean() for s in sides] + [1 - (errors[s] ** 2).mean() / target[s].var() for s in sides])
+            r2 = [1 - (errors[side] ** 2).mean() / target[side].var() for side in sides]
+            scores.append([np.abs(errors[side]).mean() for side in sides] + r2)
         return np.mean(scores, axis=0)
 
     found = {row.model_name: row for row in wells.wells_model_comparison(spark, small_dir, str(tmp_path)).collect()}
     ridge = min((cross_validated(terms, alpha) for alpha in np.logspace(-4, 4, 50)), key=lambda scores: scores[1])
-    for name, scores in (("linear", cross_validated(features, 0)), ("cubic", cross_validated(terms, 0)), ("ridge", ridge)):
+    for name, scores in (
+        ("linear", cross_validated(features, 0)), ("cubic", cross_validated(terms, 0)), ("ridge", ridge)
+    ):
         assert found[name][3:] == pytest.approx(tuple(scores))
     assert found["lasso"].validation_mae <= found["cubic"].validation_mae * 1.001
     assert "por" in Outputs(spark, str(tmp_path)).load("elastic_net_coefficients")
@@ -165,11 +177,15 @@ def test_density_clusters_equal_the_all_pairs_definition(spark, awkward_dir, tmp
     random = np.random.default_rng(0)
     # Dense discs almost a radius apart, so that only a few points on their rims decide whether they link.
     rim = 0.05 * np.exp(2j * np.pi * np.arange(40) / 40)
-    centres = [place + gap * np.exp(0.4j) for place, apart in ((3.1 + 3.1j, 0.398), (5.2 + 3.1j, 0.402)) for gap in (0, apart)]
+    centres = [
+        place + gap * np.exp(0.4j) for place, apart in ((3.1 + 3.1j, 0.398), (5.2 + 3.1j, 0.402)) for gap in (0, apart)
+    ]
     discs = np.add.outer(centres, rim).ravel()
     exactly_apart = [(30 + 0.3 * step, 1.0) for step in range(6)] * 2
     scattered = random.uniform(-2.5, 2.5, size=(420, 2)).round(2)
-    points = np.vstack([usable(awkward_dir, ["por", "brittle"]), np.column_stack([discs.real, discs.imag]), exactly_apart, scattered])
+    points = np.vstack(
+        [usable(awkward_dir, ["por", "brittle"]), np.column_stack([discs.real, discs.imag]), exactly_apart, scattered]
+    )
     ids = random.permutation(len(points))
     data_dir = write_tables(tmp_path, wells=[{"well_id": i, "por": x, "brittle": y} for i, (x, y) in zip(ids, points)])
     assert_same_rows(tuples(wells.wells_density_clusters(spark, data_dir)), plain_density_clusters(ids, points))
@@ -178,13 +194,31 @@ def test_density_clusters_equal_the_all_pairs_definition(spark, awkward_dir, tmp
 def test_the_table_without_outliers_is_delivered(spark, awkward_dir, tmp_path):
     marked = wells.wells_outlier_cleaning(spark, awkward_dir, str(tmp_path))
     kept = Outputs(spark, str(tmp_path)).table("wells_without_outliers").read()
-    assert_same_rows(tuples(kept.select("scale_name", "well_id")), tuples(marked.where("NOT is_outlier").select("scale_name", "well_id")))
+    assert_same_rows(
+        tuples(kept.select("scale_name", "well_id")),
+        tuples(marked.where("NOT is_outlier").select("scale_name", "well_id")),
+    )
 
 
 def test_synthetic_draws_are_standard_normal_and_independent(spark, medium_dir):
     rows = wells.synthetic_training_points(spark, medium_dir).toPandas()
-    draws = np.array([(rows.x - 5) / 2, rows.y - 2 * rows.x, rows.blob_x - 10 * (rows.blob_nbr % 2), rows.blob_y - 10 * (rows.blob_nbr // 2)])
+    draws = np.array(
+        [
+            (rows.x - 5) / 2,
+            rows.y - 2 * rows.x,
+            rows.blob_x - 10 * (rows.blob_nbr % 2),
+            rows.blob_y - 10 * (rows.blob_nbr // 2),
+        ]
+    )
     limit = 4 / np.sqrt(len(rows))
     assert draws.mean(axis=1) == pytest.approx(0, abs=limit) and draws.std(axis=1) == pytest.approx(1, abs=limit)
     assert np.corrcoef([*draws, rows.blob_nbr]) == pytest.approx(np.eye(5), abs=limit)
     assert np.bincount(rows.blob_nbr) / len(rows) == pytest.approx(0.25, abs=limit / 2)
+
+
+def test_ward_clustering_recovers_separate_zones(spark, tmp_path):
+    zones = np.arange(600) % 3
+    points = np.array([[5, 20], [12, 70], [20, 30]])[zones] + np.random.default_rng(0).normal(0, 0.7, (600, 2))
+    rows = [{"well_id": well_id, "por": x, "brittle": y} for well_id, (x, y) in enumerate(points)]
+    found = wells.wells_ward_clusters(spark, write_tables(tmp_path, wells=[*rows, {"well_id": -1}]), clusters=3)
+    assert_same_rows(tuples(found), enumerate(zones.tolist()))

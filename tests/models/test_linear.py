@@ -32,7 +32,8 @@ def test_pairwise_moments_use_the_rows_where_both_are_known(values):
     values[::3, 0], values[:150, 1] = np.nan, np.nan
     merged = PairwiseMoments.of(values[:100]) + PairwiseMoments.of(values[100:250]) + PairwiseMoments.of(values[250:])
     both = values[~np.isnan(values).any(axis=1), :2].T
-    assert (merged.covariance(0, 1), merged.correlation(0, 1)) == pytest.approx((np.cov(both)[0, 1], np.corrcoef(both)[0, 1]))
+    assert merged.covariance(0, 1) == pytest.approx(np.cov(both)[0, 1])
+    assert merged.correlation(0, 1) == pytest.approx(np.corrcoef(both)[0, 1])
 
 
 def test_a_repeated_feature_has_no_unique_fit_but_still_predicts(values):
@@ -87,5 +88,7 @@ def test_no_nearby_weights_beat_the_fitted_classifiers(spark):
     fitted = fit_all(rows, 3, [Problem(loss, 0.5, (0, 1)) for loss in losses])
     for problem, weights in fitted.items():
         rivals = [weights + random.normal(0, 0.03, weights.shape) for _ in range(200)]
-        own, *others = (0.5 * losses[problem.loss](margins(w, used)) + (w[:-1] ** 2).sum() / 2 for w in [weights, *rivals])
+        own, *others = (
+            0.5 * losses[problem.loss](margins(w, used)) + (w[:-1] ** 2).sum() / 2 for w in [weights, *rivals]
+        )
         assert own <= min(others) * (1 + 1e-4)

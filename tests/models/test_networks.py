@@ -22,7 +22,9 @@ def test_gradients_match_finite_differences(network, weights, inputs):
     for name, values in weights.items():
         nudge = RANDOM.normal(0, 1e-7, values.shape)
         above, below = (network({**weights, name: values + sign * nudge}, inputs)[0] for sign in (1, -1))
-        assert (gradients[name] * nudge).sum() == pytest.approx(((above - below) * by_scores).sum() / 2, rel=1e-4, abs=0), name
+        assert (gradients[name] * nudge).sum() == pytest.approx(
+            ((above - below) * by_scores).sum() / 2, rel=1e-4, abs=0
+        ), name
 
 
 def test_a_sequence_scores_the_same_alone_as_in_a_batch():

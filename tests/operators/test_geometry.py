@@ -18,7 +18,9 @@ def vector_frame(spark, vectors, name):
 def brute_force(queries, points, k):
     distances = np.sqrt(((queries[:, None] - points) ** 2).sum(axis=2))
     nearest = np.argsort(distances, axis=1, kind="stable")[:, :k].tolist()
-    return [(q, rank, p, float(distances[q, p])) for q, row in enumerate(nearest) for rank, p in enumerate(row, start=1)]
+    return [
+        (q, rank, p, float(distances[q, p])) for q, row in enumerate(nearest) for rank, p in enumerate(row, start=1)
+    ]
 
 
 @pytest.mark.parametrize(("dimensions", "points_per_cell"), [(2, 4), (3, 64), (20, 64)])
@@ -28,7 +30,8 @@ def test_search_is_exact_with_ties_copies_and_outliers(spark, monkeypatch, dimen
     points, queries = (random.integers(12, size=(count, dimensions)).astype(float) for count in (600, 150))
     points[::3], queries[::3] = points[0], points[0]
     points[5], queries[5] = 1e9, -1e7
-    found = NeighbourIndex(vector_frame(spark, points, "id"), 7, points_per_cell).search(vector_frame(spark, queries, "query_id"))
+    index = NeighbourIndex(vector_frame(spark, points, "id"), 7, points_per_cell)
+    found = index.search(vector_frame(spark, queries, "query_id"))
     assert_same_rows(tuples(found.select("query_id", "rank", "id", "distance")), brute_force(queries, points, 7))
 
 

@@ -24,7 +24,12 @@ def rows(spark):
     draw = random.Random(0)
     keys = ["hot"] * 40 + [None] * 30 + [f"k{number}" for number in range(30)]
     records = [
-        (row_id, draw.choice(keys), draw.choice([None, -0.0, 0.0, float("nan"), *range(9)]), draw.choice([None, *range(-5, 400)]))
+        (
+            row_id,
+            draw.choice(keys),
+            draw.choice([None, -0.0, 0.0, float("nan"), *range(9)]),
+            draw.choice([None, *range(-5, 400)]),
+        )
         for row_id in range(3000)
     ]
     return small_frame(spark, records, "id bigint, key string, time double, value int").repartition(5)

@@ -15,8 +15,12 @@ from tests.support import assert_same_rows, tuples
 
 def test_quantiles_equal_numpy(spark):
     random = np.random.default_rng(0)
-    groups = {"large": random.normal(size=5001), "tied": random.integers(4, size=800) * 1.0, "one": [2.5], "two": [1.0, 4.0]}
-    rows = small_frame(spark, [("one", None), *((name, v) for name, values in groups.items() for v in values)], "g string, v double")
+    groups = {
+        "large": random.normal(size=5001), "tied": random.integers(4, size=800) * 1.0, "one": [2.5], "two": [1.0, 4.0]
+    }
+    rows = small_frame(
+        spark, [("one", None), *((name, v) for name, values in groups.items() for v in values)], "g string, v double"
+    )
     shares = {"low": 0.0, "odd": 0.137, "middle": 0.5, "top": 1.0}
     expected = [(name, *np.quantile(values, list(shares.values())).tolist()) for name, values in groups.items()]
     assert_same_rows(tuples(quantiles(value_counts(rows, "v", ["g"]), shares, ["g"])), expected)

@@ -56,3 +56,10 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
 def test_an_existing_folder_can_never_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnedFolder(spark, str(tmp_path))
+
+
+def test_a_table_can_be_opened_by_its_path_alone(spark, table):
+    table.upsert(frame(spark, (1, "z", 0)))
+    opened = StoredTable.open(spark, table.path)
+    assert (opened.key, opened.partition_by) == (["id"], ["part"])
+    assert_same_rows(tuples(opened.read()), [(1, "z", 0), (2, "b", 1)])
