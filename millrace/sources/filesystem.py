@@ -2,12 +2,15 @@
 
 from pyspark.sql import SparkSession
 
+_UNFINISHED = ".unfinished"
+
 
 class SharedPath:
     """A path resolved through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -21,10 +24,11 @@ class SharedPath:
         return self._system.exists(self._path)
 
     def names(self) -> list[str]:
-        """Names of the direct children in sorted order; none if the folder is absent."""
+        """Names of the finished direct children in sorted order; none if the folder is absent."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
+        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
+        return sorted(name for name in names if not name.endswith(_UNFINISHED))
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
@@ -37,12 +41,17 @@ class SharedPath:
             stream.close()
 
     def write_bytes(self, content: bytes) -> None:
-        """Create the file; fails if it exists."""
-        stream = self._system.create(self._path, False)
+        """Create the file, which appears under its name only once it is complete."""
+        if self.exists():
+            raise FileExistsError(self.uri())
+        draft = self._path.suffix(_UNFINISHED)
+        stream = self._system.create(draft, False)
         try:
             stream.write(content)
         finally:
             stream.close()
+        if not self._system.rename(draft, self._path):
+            raise OSError(f"could not finish writing {self.uri()}")
 
 
 class OwnedFolder(SharedPath):
