@@ -5,6 +5,7 @@ vector, a column of equally long arrays as a matrix, and other arrays as a vecto
 """
 
 import gc
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
@@ -16,13 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.operators.frames import estimated_tasks, struct_type
+from millrace.operators.frames import estimated_tasks, shuffle_width, struct_type
 from millrace.workspace import checkpoint, ship_library
 
 Batches = Iterator[pa.RecordBatch]
 
-# With more tasks than this, their sums are merged on the executors before they are collected.
-_MAX_COLLECTED_SUMS = 32
+# The tasks' sums are merged on the executors, this many at a time, until no more than this are left to collect.
+_SUMS_PER_MERGE = 32
+
+_PICKLED = "content binary, size bigint"
 
 
 def to_numpy(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -98,7 +101,7 @@ class Blocks:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         if self._tasks < cores:
             rows = rows.repartition(min(cores, 1 + rows.count() // rows_per_task))
-        self._packed = map_batches(rows, pack, "pickled binary").persist()
+        self._packed = map_batches(rows, pack, _PICKLED).persist()
 
     def total(self, summarise: Callable[..., Any]) -> Any:
         """Like the function ``total``, over the prepared blocks."""
@@ -110,7 +113,7 @@ class Blocks:
         def repack(batches: Batches) -> Batches:
             return (_pickled(change(*block)) for batch in batches for block in _unpickled(batch))
 
-        stale, self._packed = self._packed, checkpoint(map_batches(self._packed, repack, "pickled binary")).persist()
+        stale, self._packed = self._packed, checkpoint(map_batches(self._packed, repack, _PICKLED)).persist()
         stale.unpersist()
 
     def __enter__(self) -> "Blocks":
@@ -125,11 +128,14 @@ def _sum_over(rows: DataFrame, summaries: Callable[[pa.RecordBatch], Iterable],
         def transform(batches: Batches) -> Batches:
             yield _pickled(reduce(_add, (part for batch in batches for part in parts(batch)), None))
 
-        return map_batches(frame, transform, "pickled binary")
+        return map_batches(frame, transform, _PICKLED)
 
-    sums = sum_per_task(rows, summaries)
-    if max(tasks, rows.sparkSession.sparkContext.defaultParallelism) > _MAX_COLLECTED_SUMS:
-        sums = sum_per_task(sums.repartition(_MAX_COLLECTED_SUMS), _unpickled)
+    spark, sums = rows.sparkSession, sum_per_task(rows, summaries)
+    # The planner can overestimate wildly, so the first merge is never wider than a shuffle.
+    tasks = min(max(tasks, spark.sparkContext.defaultParallelism), _SUMS_PER_MERGE * shuffle_width(spark))
+    while tasks > _SUMS_PER_MERGE:
+        tasks = math.ceil(tasks / _SUMS_PER_MERGE)
+        sums = sum_per_task(sums.repartition(tasks), _unpickled)
     return reduce(_add, _unpickled(sums.toArrow()), None)
 
 
@@ -144,8 +150,11 @@ def _add(a: Any, b: Any) -> Any:
 
 
 def _pickled(value: Any) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([pickle.dumps(value, pickle.HIGHEST_PROTOCOL)])], names=["pickled"])
+    """Compressing costs far less than moving the bytes between Python and the JVM."""
+    content = pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
+    return pa.record_batch({"content": [pa.compress(content, "lz4", asbytes=True)], "size": [len(content)]})
 
 
 def _unpickled(batch: pa.RecordBatch | pa.Table) -> Iterator:
-    return (pickle.loads(cell.as_buffer()) for cell in batch.column(0))
+    for content, size in zip(*batch.columns):
+        yield pickle.loads(pa.decompress(content.as_buffer(), size.as_py(), "lz4"))

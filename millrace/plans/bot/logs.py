@@ -16,9 +16,10 @@ FALLBACK_REPLY = "No reply."
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Split each line in ``value`` into typed fields; ``log_time`` is null where a line is no log record."""
-    fields = F.split("value", _FIELD_SEPARATOR, 4)
-    time, logger, level, message = (F.get(fields, index) for index in range(4))
-    is_record = time.rlike(_LOG_TIME) & message.isNotNull()
+    time, up_to_logger, up_to_level = (F.substring_index("value", _FIELD_SEPARATOR, fields) for fields in (1, 2, 3))
+    logger, level = (F.substring_index(start, _FIELD_SEPARATOR, -1) for start in (up_to_logger, up_to_level))
+    message = F.substr("value", F.length(up_to_level) + len(_FIELD_SEPARATOR) + 1)
+    is_record = time.rlike(_LOG_TIME) & (up_to_level != F.col("value"))
     user_id = F.regexp_extract(message, _ACTION_MESSAGE, 1).try_cast("bigint")
     return lines.select(
         "value",

@@ -15,7 +15,7 @@ from millrace.models.linear import LinearModel, least_squares, mean_squared_erro
 from millrace.models.metrics import regression_metrics
 from millrace.models.moments import Moments
 from millrace.operators.batches import total, with_arrays
-from millrace.operators.frames import long_form, spread
+from millrace.operators.frames import long_form
 from millrace.operators.ordering import numbered
 from millrace.plans.demand.features import SERIES
 from millrace.plans.demand.windows import (
@@ -97,7 +97,7 @@ def demand_multi_horizon_forecast(spark: SparkSession, data_dir: str, output_dir
     """
     series = numbered(horizon_series(read_table(spark, data_dir, "store_units")), "series_nbr", SERIES)
     is_held_out = F.col("series_nbr") % VALIDATION_SHARE.denominator == 0
-    windows = horizon_windows(spread(series.withColumn("held_out", is_held_out)))
+    windows = horizon_windows(series.withColumn("held_out", is_held_out))
 
     def summarise(history: np.ndarray, future: np.ndarray, held_out: np.ndarray) -> dict[str, Moments]:
         values, sides = np.hstack([history, future]), {"train": ~held_out, "validation": held_out}

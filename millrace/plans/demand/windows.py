@@ -7,7 +7,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.frames import spread
+from millrace.operators.frames import shuffle_width
 from millrace.operators.series import as_arrays, fill_calendar
 from millrace.operators.splits import hold_out
 from millrace.plans.demand.features import SERIES, series_id
@@ -42,7 +42,7 @@ def weekly_series(units: DataFrame) -> DataFrame:
     first_end = F.element_at("days", WEEKLY_HISTORY)
     ends = F.sequence(F.lit(WEEKLY_HISTORY), F.size("values") - (WEEK - 1))
     windows_before_test = F.datediff(test_start, first_end)
-    series = spread(series).select(
+    series = _share_out(series).select(
         series_id(),
         "values",
         first_end.alias("first_end"),
@@ -89,7 +89,7 @@ def horizon_windows(series: DataFrame) -> DataFrame:
     """Every window of each of the ``horizon_series``, beside the series' own columns."""
     end = F.col("end")
     ends = F.sequence(F.lit(HORIZON_HISTORY), F.size("values") - LONGEST_HORIZON)
-    return series.select("*", series_id(), F.explode(ends).alias("end")).withColumns(
+    return _share_out(series).select("*", series_id(), F.explode(ends).alias("end")).withColumns(
         {
             "end_date": F.element_at("days", end),
             "history": F.slice("values", end - (HORIZON_HISTORY - 1), HORIZON_HISTORY),
@@ -117,10 +117,15 @@ def demand_multi_horizon_windows(spark: SparkSession, data_dir: str) -> DataFram
     """Build 30-step histories with week, month and season targets, holding out a fifth of the series."""
     series = horizon_series(read_table(spark, data_dir, "store_units"))
     split = hold_out(series, SERIES, VALIDATION_SHARE, round_up=True).replace("test", "val", "split_name")
-    windows = horizon_windows(spread(split))
+    windows = horizon_windows(split)
     return windows.select("unique_id", "end_date", "history", *(f"y_{name}" for name in HORIZONS), "split_name")
 
 
 def _selling_series(daily: DataFrame, min_days: int) -> DataFrame:
     series = as_arrays(daily, SERIES, "sale_date", "units")
     return materialize(series.where((F.col("total") != 0) & (F.size("values") >= min_days)).drop("total"))
+
+
+def _share_out(series: DataFrame) -> DataFrame:
+    """Windows are a hundred times the size of their series, so tasks sized by the series' bytes would be too few."""
+    return series.repartition(shuffle_width(series.sparkSession), *SERIES)

@@ -1,6 +1,5 @@
 """Intermediate data in the cluster's shared folder, so that losing an executor never loses a job's state."""
 
-import io
 import tempfile
 import threading
 import uuid
@@ -10,9 +9,10 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.sources.filesystem import OwnedFolder, SharedPath
+from millrace.sources.filesystem import OwnedFolder
 
 _scoped_folders: ContextVar[list[OwnedFolder] | None] = ContextVar("scoped_folders", default=None)
 _applications_with_library: set[str] = set()
@@ -81,16 +81,11 @@ def ship_library(spark: SparkSession) -> None:
         # A package that is not a plain folder came from an archive that spark-submit has shipped already.
         if application in _applications_with_library or not package.is_dir():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        # The archive lies among the application's own files, from where Spark serves it to any executor that joins.
+        archive = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex, "millrace-library.zip")
+        archive.parent.mkdir()
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as content:
             for module in sorted(package.rglob("*.py")):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        # Executors that join later fetch the archive too, so it must outlive any scratch scope.
-        token = _scoped_folders.set(None)
-        try:
-            target = SharedPath(spark, f"{scratch_folder(spark, 'library')}/millrace-{uuid.uuid4().hex}.zip")
-        finally:
-            _scoped_folders.reset(token)
-        target.write_bytes(content.getvalue())
-        spark.sparkContext.addPyFile(target.uri())
+                content.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        spark.sparkContext.addPyFile(archive.as_uri())
         _applications_with_library.add(application)

@@ -60,6 +60,6 @@ def test_collecting_too_much_fails_instead_of_truncating(spark):
 
 
 def test_sums_merged_on_the_executors_are_the_same(spark, monkeypatch):
-    monkeypatch.setattr(batches, "_MAX_COLLECTED_SUMS", 1)
+    monkeypatch.setattr(batches, "_SUMS_PER_MERGE", 2)
     summed = batches.total(spark.range(0, 100, 1, 9), lambda ids: (len(ids), {bool(ids[0]): int(ids.sum())}))
     assert summed == (100, {False: 55, True: 4895})

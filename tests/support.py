@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -44,6 +46,12 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return [tuple(row) for row in rows.collect()]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def evaluate(spark: SparkSession, expression: Column, schema: str, rows: Iterable[Sequence]) -> list:
     """The value of an expression for each of a few rows, in their order."""
     return [value for (value,) in small_frame(spark, rows, schema).select(expression).collect()]
