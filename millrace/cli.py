@@ -6,6 +6,8 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from contextlib import suppress
+from datetime import date, datetime
 from importlib import import_module
 from types import ModuleType
 
@@ -42,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(jobs()), metavar="JOB")
     run.add_argument("input", help="the folder of Parquet tables, or the files that a loading job reads")
     run.add_argument("--output", help="where to keep the result and the job's tables, models and reports")
-    run.add_argument("--set", action="append", default=[], metavar="NAME=JSON", help="a parameter of the job")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     run.set_defaults(command=_run)
 
     follow = commands.add_parser("follow", help="keep a streaming job running")
@@ -65,7 +67,8 @@ def _list(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.job]
-    settings = {name: json.loads(value) for name, _, value in (setting.partition("=") for setting in arguments.set)}
+    assignments = (setting.partition("=") for setting in arguments.set)
+    settings = {name: _parse_value(value) for name, _, value in assignments}
     if "output_dir" in inspect.signature(job).parameters:
         settings["output_dir"] = arguments.output
     spark = build_session()
@@ -75,6 +78,14 @@ def _run(arguments: argparse.Namespace) -> None:
     result.show(truncate=40)
 
 
+def _parse_value(text: str) -> object:
+    """A JSON value, an ISO date or time, a comma-separated list of those, or else the text itself."""
+    for parse in (json.loads, date.fromisoformat, datetime.fromisoformat):
+        with suppress(ValueError):
+            return parse(text)
+    return [_parse_value(part) for part in text.split(",") if part] if "," in text else text
+
+
 def _follow(arguments: argparse.Namespace) -> None:
     stream = streaming.STREAMS[arguments.job](build_session(), arguments.input, arguments.output)
     stream.start(arguments.interval).awaitTermination()

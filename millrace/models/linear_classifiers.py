@@ -84,7 +84,8 @@ class Hinge(Loss):
         signs = np.where(labels == 1, 1.0, -1.0)[:, None]
         shortfall = 1 - signs * margins
         size = np.hypot(shortfall, self.smoothing)
-        return (shortfall + size).sum() / 2, -signs * (1 + shortfall / size) / 2, _gram(design, self.smoothing / (2 * size**2))
+        slopes, curvature = -signs * (1 + shortfall / size) / 2, _gram(design, self.smoothing / (2 * size**2))
+        return (shortfall + size).sum() / 2, slopes, curvature
 
 
 @dataclass(frozen=True)

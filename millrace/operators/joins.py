@@ -55,7 +55,7 @@ def split_by_parent(facts: DataFrame, parents: DataFrame, on: Sequence[str]) ->
 
 
 def _tasks_per_hot_key(facts: DataFrame, key_hash: Column) -> dict[int, int]:
-    """Keys with more rows than one task's fair share, judged from a sample, and the tasks each deserves."""
+    """Keys with more rows than one task's fair share, estimated from a sample, and the tasks each deserves."""
     width = shuffle_width(facts.sparkSession)
     counts = facts.select(key_hash.alias("key")).sample(_SAMPLE_FRACTION, seed=0).rollup("key").count()
     largest = dict(counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect())

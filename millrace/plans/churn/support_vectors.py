@@ -1,4 +1,4 @@
-"""Support vector classifiers for churn, on standardised one-hot features and judged by macro recall."""
+"""Support vector classifiers for churn, on standardised one-hot features and compared by macro recall."""
 
 from collections.abc import Sequence
 from decimal import Decimal

@@ -41,7 +41,7 @@ def calendar_features(first_day: Column) -> dict[str, Column]:
 def with_sales_features(rows: DataFrame) -> DataFrame:
     """Drop series that never sold, count null units as 0, and add the series' mean and the sales ranks.
 
-    The mean and the ranks cover all dates, later ones too, so they must not be used to judge a forecast.
+    The mean and the ranks cover all dates, later ones too, so they must not be used to evaluate a forecast.
     """
     rows = rows.fillna(0, "units")
     totals = rows.groupBy(*SERIES).agg(F.sum("units").alias("total"), F.avg("units").alias("avg_daily_sales_item"))

@@ -18,7 +18,9 @@ from millrace.operators.joins import skew_join
 from millrace.sources.filesystem import SharedPath
 from millrace.sources.formats import PARQUET, FileFormat
 
-_NO_BATCH = "none"
+# This many commits of one level are merged into one of the next. However long a stream runs, a read then opens
+# few commits and a row is rewritten only a few times.
+COMMITS_PER_MERGE = 16
 
 
 class _Commit(NamedTuple):
@@ -27,6 +29,8 @@ class _Commit(NamedTuple):
     number: str
     kind: str
     batch: str
+    level: str
+    supersedes: str
     attempt: str
 
     @property
@@ -47,7 +51,8 @@ class StoredTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
         """An existing table with the key, partitioning and format that it was last written with."""
-        stored = cls(spark, path)._description()
+        table = cls(spark, path)
+        stored = table._description(table._commits())
         return cls(spark, path, stored["key"], stored["partition_by"], FileFormat(**stored["file_format"]))
 
     def exists(self) -> bool:
@@ -58,10 +63,10 @@ class StoredTable:
         return any(commit.batch == str(batch_id) for commit in self._commits())
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, "replace")
+        self._write(rows, "replace", supersedes=len(self._live_commits()))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self._write(rows, "append", batch_id)
+        self._add(rows, "append", batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert new keys and update existing ones. ``rows`` must hold each key at most once.
@@ -70,7 +75,7 @@ class StoredTable:
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert on")
-        self._write(rows, "upsert", batch_id)
+        self._add(rows, "upsert", batch_id)
 
     def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows. Both restrictions apply before versions are resolved, which keeps lookups cheap.
@@ -78,37 +83,46 @@ class StoredTable:
         ``where`` must hold for the newest version of a row whenever it holds for an older one, as any
         condition on the key does. ``among`` keeps rows that match it in the key columns that it has.
         """
-        live, stored = self._live_commits(), self._description()
+        return self._read(self._live_commits(), where, among)
+
+    def compact(self) -> None:
+        """Rewrite the current rows as one commit, so that readers have no versions to resolve."""
+        self.replace(self.read())
+
+    def superseded_folders(self) -> list[str]:
+        """Committed folders that no new reader needs; the storage's retention policy may expire them."""
+        live = set(self._live_commits())
+        return [self._folder(commit) for commit in self._commits() if commit not in live]
+
+    def _read(self, commits: list[_Commit], where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
+        stored = self._description(commits)
         schema, key = StructType.fromJson(stored["schema"]), stored["key"]
-        rows = self.file_format.with_options(basePath=self.path).read(
-            self.spark,
-            [self._folder(commit) for commit in live],
-            StructType([*schema.fields]).add("commit", "string"),
-        )
+        file_format = FileFormat(**stored["file_format"]).with_options(basePath=self.path)
+        versioned = StructType([*schema.fields]).add("commit", "string")
+        rows = file_format.read(self.spark, [self._folder(commit) for commit in commits], versioned)
         if where is not None:
             rows = rows.where(where)
         if among is not None:
             shared = [name for name in key if name in among.columns]
             rows = skew_join(rows, among.select(*shared).distinct(), shared, "semi")
-        if any(commit.kind == "upsert" for commit in live[1:]):
+        if any(commit.kind == "upsert" for commit in commits[1:]):
             newest_first = Window.partitionBy(*key).orderBy(F.desc("commit"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.select(*schema.names)
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one commit, which makes reads cheap again after many upserts."""
-        self.replace(self.read())
+    def _add(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
+        if batch_id is None or not self.has_batch(batch_id):
+            self._write(rows, kind, batch_id)
+        while self._are_due_to_merge(newest := self._live_commits()[-COMMITS_PER_MERGE:]):
+            self._write(self._read(newest), kind, level=int(newest[0].level) + 1, supersedes=len(newest))
 
-    def superseded_folders(self) -> list[str]:
-        """Committed folders that no new reader needs; the storage's retention policy may expire them."""
-        live = set(self._live_commits())
-        return [self._folder(commit) for commit in self._commits() if commit not in live]
+    @staticmethod
+    def _are_due_to_merge(commits: list[_Commit]) -> bool:
+        return len(commits) == COMMITS_PER_MERGE and len({(commit.kind, commit.level) for commit in commits}) == 1
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int | None = None) -> None:
-        if batch_id is not None and self.has_batch(batch_id):
-            return
-        batch = _NO_BATCH if batch_id is None else str(batch_id)
-        commit = _Commit(f"{len(self._commits()):010d}", kind, batch, uuid.uuid4().hex[:8])
+    def _write(self, rows: DataFrame, kind: str, batch: int | None = None, level: int = 0, supersedes: int = 0) -> None:
+        number = f"{len(self._commits()):010d}"
+        commit = _Commit(number, kind, str(batch), str(level), str(supersedes), uuid.uuid4().hex[:8])
         if self.partition_by:
             # Gives each partition value few files, while a large one is still split between tasks.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -122,8 +136,7 @@ class StoredTable:
         SharedPath(self.spark, f"{self._folder(commit)}/_table.json").write_bytes(json.dumps(description).encode())
         SharedPath(self.spark, f"{self.path}/_commits/{commit.name}").write_bytes(b"")
 
-    def _description(self) -> dict:
-        commits = self._commits()
+    def _description(self, commits: list[_Commit]) -> dict:
         if not commits:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return json.loads(SharedPath(self.spark, f"{self._folder(commits[-1])}/_table.json").read_bytes())
@@ -135,6 +148,7 @@ class StoredTable:
         return [_Commit(*name.split("_")) for name in SharedPath(self.spark, f"{self.path}/_commits").names()]
 
     def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        replacements = [index for index, commit in enumerate(commits) if commit.kind == "replace"]
-        return commits[max(replacements, default=0) :]
+        live: list[_Commit] = []
+        for commit in self._commits():
+            live[len(live) - int(commit.supersedes) :] = [commit]
+        return live

@@ -25,7 +25,7 @@ class HourlyStats(TableStream):
 
     def merge(self, fresh: DataFrame, batch_id: int | None) -> None:
         if self.table.exists():
-            earlier = self.table.read(on_days(fresh, "day")).join(fresh, list(self.key), "semi")
+            earlier = self.table.read(on_days(fresh, "day"), among=fresh)
             totals = [F.sum(name).alias(name) for name in HOURLY_COUNTS]
             fresh = fresh.unionByName(earlier).groupBy(*self.key, "day").agg(*totals, F.max("last_ts").alias("last_ts"))
         self.table.upsert(fresh, batch_id)

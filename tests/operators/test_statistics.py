@@ -63,3 +63,12 @@ def test_sums_merged_on_the_executors_are_the_same(spark, monkeypatch):
     monkeypatch.setattr(batches, "_SUMS_PER_MERGE", 2)
     summed = batches.total(spark.range(0, 100, 1, 9), lambda ids: (len(ids), {bool(ids[0]): int(ids.sum())}))
     assert summed == (100, {False: 55, True: 4895})
+
+
+def test_lost_blocks_are_rebuilt_from_their_source_and_their_checkpoint(spark):
+    with batches.Blocks(spark.range(100)) as blocks:
+        assert blocks.total(np.sum) == 4950
+        spark.catalog.clearCache()
+        blocks.update(lambda ids: (ids + 1,))
+        spark.catalog.clearCache()
+        assert blocks.total(np.sum) == 5050

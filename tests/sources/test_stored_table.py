@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from millrace.operators.frames import small_frame
+from millrace.sources import stored_table
 from millrace.sources.filesystem import OwnedFolder, SharedPath
 from millrace.sources.stored_table import StoredTable
 from millrace.workspace import scratch_folder, scratch_scope, shared_folder
@@ -46,6 +47,15 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(spark, table):
     assert table.has_batch(4)
 
 
+def test_commits_merge_by_themselves_without_losing_versions_or_batches(spark, table, monkeypatch):
+    monkeypatch.setattr(stored_table, "COMMITS_PER_MERGE", 2)
+    for batch_id in range(5):
+        table.upsert(frame(spark, (2 + batch_id % 2, f"v{batch_id}", 1)), batch_id)
+    table.upsert(frame(spark, (2, "replayed", 1)), batch_id=1)
+    assert_same_rows(tuples(table.read()), [(1, "a", 0), (2, "v4", 1), (3, "v3", 1)])
+    assert len({Path(file).parents[1] for file in table.read().inputFiles()}) == 3
+
+
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     with scratch_scope():
         folder = scratch_folder(spark, "test")

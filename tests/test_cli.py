@@ -18,3 +18,10 @@ def test_a_run_takes_parameters_and_stores_its_result(spark, small_dir, tmp_path
     cli.main(["compact", result])
     assert StoredTable.open(spark, result).read().count() == 4
     assert "No longer needed" in capsys.readouterr().out
+
+
+def test_dates_can_be_given_as_parameters(spark, small_dir, tmp_path):
+    period = ["--set", "first_day=2017-06-01", "--set", "last_day=2017-06-30"]
+    cli.main(["run", "shop_approved_in_period", small_dir, "--output", str(tmp_path), *period])
+    rows = StoredTable.open(spark, str(tmp_path / "results" / "shop_approved_in_period")).read().collect()
+    assert {row.transaction_date.month for row in rows} == {6}
