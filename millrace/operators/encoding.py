@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.functions.literals import array_literal
 from millrace.functions.numbers import column, flag, standardised
@@ -87,6 +89,12 @@ def multi_hot(tokens: Column | str, vocabulary: Sequence[str]) -> Column:
     return F.transform(array_literal(vocabulary, "string"), lambda word: flag(F.array_contains(tokens, word)))
 
 
+def sparse_one_hot(index: Column | str, width: int) -> Column:
+    """An MLlib vector with a single 1. Unlike ``OneHotEncoder`` it keeps nothing per category, so any width will do."""
+    text = F.format_string('{"vector": {"type": 0, "size": %d, "indices": [%d], "values": [1]}}', F.lit(width), index)
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+
+
 def nominal(name: str, values: int) -> Column:
     """A column of codes with their number declared, so that MLlib neither scans for it nor misses an absent code."""
     return F.col(name).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": values}})

@@ -3,6 +3,7 @@
 Rows are ranked by a hash of their key, so the outcome depends neither on input order nor on partitioning.
 """
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import whole_quotient
-from millrace.functions.randomness import DEFAULT_SEED, random_order
+from millrace.functions.randomness import DEFAULT_SEED, random_order, uniform
 from millrace.operators.ordering import in_order, key_sum, row_number
 
 
@@ -42,11 +43,19 @@ def hold_out(
     ).drop("_rank", "_size")
 
 
+def fixed_sample(rows: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``size`` equally likely rows, or all if there are fewer: those with the lowest draws."""
+    # Without this filter every task would send its lowest draws to one task. Its margin of ten deviations
+    # makes the chance of passing too few rows less than 1e-20.
+    share = (size + 10 * math.sqrt(size) + 100) / max(rows.count(), 1)
+    return rows.where(_draw(key, seed)["draw"] < share).orderBy(_draw(key, seed)).limit(size)
+
+
 def in_fixed_sample(rows: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> Column:
-    """True for ``size`` equally likely rows of ``rows``, or for all if there are fewer.
+    """Whether a row is in the ``fixed_sample``. Only the last chosen draw is looked up, so no row is shuffled."""
+    last_chosen = fixed_sample(rows.select(key), key, size, seed).agg(F.max(_draw(key, seed)))
+    return F.coalesce(_draw(key, seed) <= last_chosen.scalar(), F.lit(False))
 
-    Only the last chosen draw is looked up, so the rows themselves are never shuffled.
-    """
-    draw = F.struct(random_order(seed, "fixed sample", key).alias("draw"), F.col(key))
-    chosen = rows.select(draw.alias("draw")).orderBy("draw").limit(size)
-    return F.coalesce(draw <= chosen.agg(F.max("draw")).scalar(), F.lit(False))
+
+def _draw(key: str, seed: int) -> Column:
+    return F.struct(uniform(seed, "fixed sample", key).alias("draw"), F.col(key))

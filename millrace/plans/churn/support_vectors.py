@@ -7,13 +7,14 @@ from fractions import Fraction
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.functions.randomness import DEFAULT_SEED, random_order
+from millrace.functions.randomness import DEFAULT_SEED
 from millrace.models.kernels import LandmarkFeatures, cubic_kernel, radial_kernel
 from millrace.models.linear_classifiers import Expansion, Hinge, Problem, classify, fit_all
 from millrace.models.moments import Moments
 from millrace.models.validation import FOLDS, confusions, fit_concurrently
 from millrace.operators.batches import total
 from millrace.operators.frames import small_frame
+from millrace.operators.splits import fixed_sample
 from millrace.plans.churn.features import ModelInput, split_subscribers
 
 C_VALUES = tuple(map(Decimal, ("0.001", "0.01", "0.1", "1", "10", "100")))
@@ -34,7 +35,7 @@ def churn_kernel_svm(spark: SparkSession, data_dir: str, landmarks: int = 128, s
     data, standardise = _prepare(spark, data_dir, seed)
     if standardise is None:
         return small_frame(spark, [], schema)
-    chosen = data.train.orderBy(random_order(seed, "landmark", "subscriber_id")).limit(landmarks).collect()
+    chosen = fixed_sample(data.train, "subscriber_id", landmarks, seed).collect()
     points = standardise(np.array([row.features for row in chosen]))
 
     def recalls(name: str) -> tuple[float, float]:

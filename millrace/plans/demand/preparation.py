@@ -2,13 +2,12 @@
 
 import re
 
-from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from millrace.functions.numbers import flag
-from millrace.operators.encoding import min_max_scaled, nominal
+from millrace.operators.encoding import min_max_scaled, sparse_one_hot
 from millrace.operators.joins import skew_join
 from millrace.operators.ordering import numbered
 from millrace.operators.profiling import column_ranges, columns_of_type, columns_outside
@@ -102,10 +101,10 @@ def _with_station_code(rows: DataFrame) -> DataFrame:
     """Add the station's number among all stations and its one-hot code, sparse because stations are many."""
     stations = materialize(rows.select("station_nbr").distinct())
     count = stations.count()
-    numbers = numbered(stations, "position", ["station_nbr"]).withColumn("station_index", F.col("position").cast("int"))
-    indexed = skew_join(rows, numbers, ["station_nbr"]).select(
-        *rows.columns, nominal("station_index", max(count, 1)), F.lit(count).alias("station_count")
+    coded = numbered(stations, "position", ["station_nbr"]).select(
+        "station_nbr",
+        F.col("position").cast("int").alias("station_index"),
+        F.lit(count).alias("station_count"),
+        sparse_one_hot("position", count).alias("station_one_hot"),
     )
-    encoder = OneHotEncoder(inputCol="station_index", outputCol="station_one_hot", dropLast=False)
-    encoded = encoder.fit(indexed).transform(indexed)
-    return encoded.withMetadata("station_index", {}).withMetadata("station_one_hot", {})
+    return skew_join(rows, materialize(coded), ["station_nbr"])

@@ -12,10 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a skewed partition is worth an extra shuffle after the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles a method beyond this size, which makes fused code for wide rows four times slower.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site per expression triples the time it takes to build wide plans.
+    # Recording a Python call site for every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

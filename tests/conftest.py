@@ -1,4 +1,5 @@
 import os
+import sys
 from collections.abc import Iterator
 
 import pytest
@@ -9,14 +10,22 @@ from millrace.sources.tables import SCHEMAS
 from tests import awkward
 from tests.support import write_tables
 
+# Tuned for thousands of tiny jobs, which end long before the optimising compiler would pay off.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    *(["-Djdk.lang.Process.launchMechanism=vfork"] if sys.platform == "linux" else []),
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # The tests' jobs end long before the JVM's optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("local[*]", settings)
