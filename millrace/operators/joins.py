@@ -20,12 +20,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 
 def skew_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``facts``, whose keys may be very uneven, with ``lookup``.
 
     A lookup within the session's broadcast threshold is broadcast. Beyond it both sides are shuffled, but
     the facts of each hot key are dealt out to several tasks that each get a copy of that key's lookup rows.
+    Hot keys show in a sample of the facts, or of ``sample_from`` if that has the same keys and is cheaper to read.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"copies of unmatched lookup rows would show in a {how} join")
@@ -36,7 +42,7 @@ def skew_join(
     if fits_broadcast(lookup):
         return join(facts, lookup, list(on))
     key_hash = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in on))
-    hot = _tasks_per_hot_key(facts, key_hash)
+    hot = _tasks_per_hot_key(facts if sample_from is None else sample_from, key_hash)
     if not hot:
         return join(facts, lookup, list(on))
     tasks_by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))

@@ -104,15 +104,16 @@ def bot_actions_stored_questions(spark: SparkSession, data_dir: str) -> DataFram
         F.col("ts").alias("stored_time"),
     )
     actions = read_table(spark, data_dir, "user_actions")
-    profiled = with_profile(actions, read_table(spark, data_dir, "user_info"), "language_code")
     # The matched question is cut from the join key, which saves shuffling each text twice.
     stored_question = F.when(F.col("qa_id").isNotNull(), F.substr(question_text(), F.lit(2)))
-    return skew_join(profiled, stored, ["user_id", "action_text"], "left").select(
+    linked = skew_join(actions, stored, ["user_id", "action_text"], "left").withColumn("question_text", stored_question)
+    languages = read_table(spark, data_dir, "user_info").select("user_id", "language_code")
+    return skew_join(linked, languages, ["user_id"], "left", sample_from=actions).select(
         "action_id",
         "qa_id",
         "user_id",
         F.col("ts").alias("action_time"),
         "language_code",
-        stored_question.alias("question_text"),
+        "question_text",
         seconds_between("ts", "stored_time").alias("response_time_seconds"),
     )
