@@ -26,12 +26,17 @@ def skew_join(
     how: str = "inner",
     null_safe: bool = False,
     sample_from: DataFrame | None = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``facts``, whose keys may be very uneven, with ``lookup``.
 
     A lookup within the session's broadcast threshold is broadcast. Beyond it both sides are shuffled, but
     the facts of each hot key are dealt out to several tasks that each get a copy of that key's lookup rows.
     Hot keys show in a sample of the facts, or of ``sample_from`` if that has the same keys and is cheaper to read.
+
+    A hash of the ``spread_by`` columns, by default all, picks a fact's task, so retries agree and filters still
+    reach the scan. Name the facts' id to spare reading the rest. Exact copies of a row stay together; only
+    Spark's adaptive skew join can part those.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"copies of unmatched lookup rows would show in a {how} join")
@@ -47,12 +52,23 @@ def skew_join(
         return join(facts, lookup, list(on))
     tasks_by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
     tasks = F.coalesce(tasks_by_hash[key_hash], F.lit(1))
-    # Salting by input partition also parts exact copies of a row, which a hash of the row would not.
-    salted = facts.withColumn("_salt", F.spark_partition_id() % tasks)
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*(spread_by or facts.columns)), tasks).cast("int"))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
     return join(salted, copied, [*on, "_salt"]).drop("_salt")
 
 
+def with_group_values(rows: DataFrame, key: str, spread_by: str, **aggregates: Column) -> DataFrame:
+    """Each row beside aggregates over all rows of its non-null ``key``.
+
+    A window would put a whole key in one task. Here the aggregates are reduced before the shuffle, and then
+    copied to each of the tasks between which ``spread_by`` deals the key's rows.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows.sparkSession))))
+    values = (value.alias(name) for name, value in aggregates.items())
+    groups = salted.groupBy(key).agg(F.collect_set("_salt").alias("_salt"), *values)
+    return salted.join(groups.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")
+
+
 def split_by_parent(facts: DataFrame, parents: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The facts whose key exists among ``parents``, and the orphans, which include null keys."""
     keys = parents.select(*on)
@@ -66,4 +82,5 @@ def _tasks_per_hot_key(facts: DataFrame, key_hash: Column) -> dict[int, int]:
     counts = facts.select(key_hash.alias("key")).sample(_SAMPLE_FRACTION, seed=0).rollup("key").count()
     largest = dict(counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect())
     sampled = largest.pop(None, 0)
-    return {key: math.ceil(4 * width * count / sampled) for key, count in largest.items() if count * width > sampled}
+    fair_share = max(sampled / width, 1)
+    return {key: math.ceil(4 * count / fair_share) for key, count in largest.items() if count > fair_share}

@@ -1,6 +1,5 @@
 """Intermediate data in the cluster's shared folder, so that losing an executor never loses a job's state."""
 
-import tempfile
 import threading
 import uuid
 import zipfile
@@ -18,27 +17,22 @@ _scoped_folders: ContextVar[list[OwnedFolder] | None] = ContextVar("scoped_folde
 _applications_with_library: set[str] = set()
 _shipping = threading.Lock()
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
-    return context.getCheckpointDir()
+    """The folder named by ``spark.checkpoint.dir``, or else the warehouse, which all executors reach as well."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return configured or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder that lasts as long as the application, or the enclosing ``scratch_scope``."""
-    location = f"{shared_folder(spark).rstrip('/')}/millrace-{purpose}-{uuid.uuid4().hex}"
-    folder = OwnedFolder(spark, location)
+    folder = _new_folder(spark, purpose)
     scope = _scoped_folders.get()
     if scope is not None:
         scope.append(folder)
-    return location
+    return folder.uri()
 
 
 @contextmanager
@@ -54,6 +48,19 @@ def scratch_scope() -> Iterator[None]:
             folder.release()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each query in the block as it ends, not at some later garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read it back.
 
@@ -61,7 +68,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     location = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(location)
+    with releasing_shuffles(spark):
+        rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
@@ -69,7 +77,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` in the shared folder and keep their partitions as they are."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+        context.setCheckpointDir(_new_folder(rows.sparkSession, "checkpoints").uri())
     return rows.checkpoint()
 
 
@@ -89,3 +97,7 @@ def ship_library(spark: SparkSession) -> None:
                 content.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
         spark.sparkContext.addPyFile(archive.as_uri())
         _applications_with_library.add(application)
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
+    return OwnedFolder(spark, f"{shared_folder(spark).rstrip('/')}/millrace-{purpose}-{uuid.uuid4().hex}")

@@ -2,15 +2,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators.frames import small_frame
-from millrace.operators.joins import join_null_safe, skew_join, split_by_parent
-from tests.support import assert_same_rows, tuples
+from millrace.operators.joins import join_null_safe, skew_join, split_by_parent, with_group_values
+from millrace.workspace import materialize
+from tests.support import assert_same_rows, physical_plan, tuples
 
 
 @pytest.fixture
 def facts(spark):
-    """Key 7 has a third of the rows, all of them exact copies, and a sixth have no key."""
+    """Key 7 has a third of the rows and a sixth have no key. All lie in one partition."""
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 6 != 1, F.col("id") % 500)
-    return spark.range(0, 60_000, 1, 16).select(key.alias("key"))
+    return spark.range(0, 60_000, 1, 1).select(key.alias("key"), "id")
 
 
 @pytest.fixture
@@ -21,7 +22,7 @@ def lookup(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_plain_join(no_broadcast, facts, lookup, how):
-    salted, plain = skew_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how)
+    salted, plain = skew_join(facts, lookup, ["key"], how).drop("id"), facts.join(lookup, "key", how).drop("id")
     assert_same_rows(tuples(salted.groupBy(*salted.columns).count()), tuples(plain.groupBy(*plain.columns).count()))
 
 
@@ -31,6 +32,20 @@ def test_a_hot_key_is_shared_between_tasks(no_broadcast, configure, facts, looku
     assert placed.where("key = 7").select("task").distinct().count() >= 4
 
 
+def test_a_filter_on_a_salted_join_reaches_the_scan(no_broadcast, facts, lookup):
+    plan = physical_plan(skew_join(materialize(facts), lookup, ["key"], spread_by=["id"]).where("id = 5"))
+    assert "_salt" in plan and "EqualTo(id,5)" in plan
+
+
+def test_group_values_equal_a_window_but_share_a_hot_key(no_broadcast, configure, facts):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    keyed = facts.dropna()
+    beside = with_group_values(keyed, "key", "id", lowest=F.min("id"))
+    assert beside.exceptAll(keyed.selectExpr("*", "min(id) OVER (PARTITION BY key)")).isEmpty()
+    assert beside.count() == keyed.count()
+    assert beside.withColumn("task", F.spark_partition_id()).where("key = 7").select("task").distinct().count() >= 4
+
+
 def test_null_matches_null_on_request(no_broadcast, facts, lookup):
     assert join_null_safe(facts, lookup, ["key"]).where("name = 'nobody'").count() == 10_000
     assert skew_join(facts, lookup, ["key"], null_safe=True).where("name = 'nobody'").count() == 10_000
