@@ -17,6 +17,7 @@ from millrace import plans, streaming
 from millrace.session import build_session
 from millrace.sources.outputs import Outputs
 from millrace.sources.stored_table import StoredTable
+from millrace.workspace import scratch_scope
 
 
 def job_packages() -> list[ModuleType]:
@@ -54,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--interval", default="5 minutes")
     follow.set_defaults(command=_follow)
 
-    compact = commands.add_parser("compact", help="rewrite a stored table as one commit while no job writes to it")
+    compact = commands.add_parser("compact", help="rewrite a stored table as one folder while no job writes to it")
     compact.add_argument("table")
     compact.set_defaults(command=_compact)
     return parser
@@ -72,10 +73,11 @@ def _run(arguments: argparse.Namespace) -> None:
     if "output_dir" in inspect.signature(job).parameters:
         settings["output_dir"] = arguments.output
     spark = build_session()
-    result = job(spark, arguments.input, **settings)
-    if arguments.output:
-        result = Outputs(spark, arguments.output).publish(f"results/{arguments.job}", result)
-    result.show(truncate=40)
+    with scratch_scope():
+        result = job(spark, arguments.input, **settings)
+        if arguments.output:
+            result = Outputs(spark, arguments.output).publish(f"results/{arguments.job}", result)
+        result.show(truncate=40)
 
 
 def _parse_value(text: str) -> object:

@@ -31,7 +31,7 @@ REFRESH_WINDOW = timedelta(hours=24)
 
 
 def mart_table(outputs: Outputs) -> StoredTable:
-    return outputs.table("analytics_mart", key=MART_KEY, partition_by=["day"])
+    return outputs.table("analytics_mart", key=MART_KEY, partition_by="day")
 
 
 def mart_entries(actions: DataFrame) -> DataFrame:
@@ -69,8 +69,9 @@ def changed_rows(fresh: DataFrame, stored: DataFrame) -> DataFrame:
 def refresh_mart(mart: StoredTable, actions: DataFrame, profiles: DataFrame, as_of: datetime) -> dict[str, int]:
     """Upsert the window that ends at ``as_of`` and count the rows affected. A failed refresh changes nothing."""
     fresh = recent_mart_rows(actions, profiles, as_of)
-    in_window = F.col("day").between((as_of - REFRESH_WINDOW).date(), as_of.date()) & _in_window(as_of)
-    changes = materialize(changed_rows(fresh, mart.read(in_window) if mart.exists() else fresh.limit(0)))
+    days = [(as_of - REFRESH_WINDOW).date(), as_of.date()]
+    stored = mart.read(days).where(_in_window(as_of)) if mart.exists() else fresh.limit(0)
+    changes = materialize(changed_rows(fresh, stored))
     mart.upsert(changes.drop("is_new"))
     affected = changes.agg(F.count_if("is_new").alias("inserted"), F.count_if(~F.col("is_new")).alias("updated"))
     return affected.first().asDict()

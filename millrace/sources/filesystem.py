@@ -1,5 +1,9 @@
 """Small files and listings on whatever file system Spark can reach (local, HDFS, object stores)."""
 
+import uuid
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 _UNFINISHED = ".unfinished"
@@ -9,6 +13,7 @@ class SharedPath:
     """A path resolved through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -43,14 +48,25 @@ class SharedPath:
         """Create the file, which appears under its name only once it is complete."""
         if self.exists():
             raise FileExistsError(self.uri())
-        draft = self._path.suffix(_UNFINISHED)
+        if not self._system.rename(self._draft(content), self._path):
+            raise OSError(f"could not finish writing {self.uri()}")
+
+    def update_bytes(self, content: bytes) -> None:
+        """Create or change the file in one step, so that a reader finds either the old or the new content."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        context.rename(self._draft(content), self._path, options)
+
+    def _draft(self, content: bytes) -> object:
+        draft = self._path.suffix(f".{uuid.uuid4().hex}{_UNFINISHED}")
         stream = self._system.create(draft, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path):
-            raise OSError(f"could not finish writing {self.uri()}")
+        return draft
 
 
 class OwnedFolder(SharedPath):
@@ -67,3 +83,8 @@ class OwnedFolder(SharedPath):
         """Remove the folder now instead of when the application ends."""
         self._system.cancelDeleteOnExit(self._path)
         self._system.delete(self._path, True)
+
+
+def on_executor(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a Python worker, which has no JVM at hand, reaches a ``SharedPath.uri``."""
+    return FileSystem.from_uri(quote(uri, safe=":/@"))

@@ -1,154 +1,162 @@
 """Output tables that change all at once or not at all.
 
-Every write goes to a new ``commit=...`` folder and counts only once its marker exists. A failed write
-therefore leaves the table as it was, readers never see half a change, and nothing is ever deleted.
+Every write goes to a new folder, and counts only once the table's one manifest names that folder. A failed write
+therefore leaves the table as it was, readers never see half a change, and no data is ever deleted.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.operators.joins import skew_join
 from millrace.sources.filesystem import SharedPath
 from millrace.sources.formats import PARQUET, FileFormat
+from millrace.workspace import materialize
 
-# This many commits of one level are merged into one of the next. However long a stream runs, a read then opens
-# few commits and a row is rewritten only a few times.
-COMMITS_PER_MERGE = 16
+_VERSION = "version_"
+_PARTITION = "table_partition"
 
 
-class _Commit(NamedTuple):
-    """The parts of a commit's name. Names sort in the order of writing."""
+class Batch(NamedTuple):
+    """A stream's batch. Numbers restart with a new checkpoint, which also gives the stream a new id."""
 
-    number: str
-    kind: str
-    batch: str
-    level: str
-    supersedes: str
-    attempt: str
+    stream_id: str
+    number: int
 
-    @property
-    def name(self) -> str:
-        return "_".join(self)
+
+class ForeignStreamError(RuntimeError):
+    """A table was fed from another checkpoint, so there is no telling which input it holds already."""
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table under ``path`` with one writer at a time. ``key`` is needed for upserts only."""
+    """A table under ``path`` with one writer at a time.
+
+    ``key`` is needed for upserts only. Partitions are known by their value of ``partition_by`` as text.
+    """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
+    partition_by: str | None = None
     file_format: FileFormat = PARQUET
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
         """An existing table with the key, partitioning and format that it was last written with."""
-        table = cls(spark, path)
-        stored = table._description(table._commits())
+        stored = cls(spark, path)._manifest(required=True)
         return cls(spark, path, stored["key"], stored["partition_by"], FileFormat(**stored["file_format"]))
 
     def exists(self) -> bool:
-        return bool(self._commits())
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream has written this batch already, as it has when a batch is replayed."""
-        return any(commit.batch == str(batch_id) for commit in self._commits())
+        return self._manifest_file().exists()
+
+    def partitions(self) -> list[str]:
+        return sorted(self._manifest().get("folders", ()))
+
+    def has_batch(self, batch: Batch | None) -> bool:
+        """Whether this batch has been written already, as it has when it is replayed."""
+        if batch is None or not (last := self._manifest().get("last_batch")):
+            return False
+        if Batch(*last).stream_id != batch.stream_id:
+            raise ForeignStreamError(f"{self.path} was written by another stream; restore its checkpoint")
+        return batch.number <= Batch(*last).number
+
+    def read(self, partitions: Iterable[object] | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The rows of all or some partitions. ``among`` keeps those that match it in the key columns that it has."""
+        stored = self._manifest(required=True)
+        wanted = stored["folders"] if partitions is None else sorted(set(map(str, partitions)))
+        folders = [f"{self.path}/{folder}" for name in wanted for folder in stored["folders"].get(name, ())]
+        rows = FileFormat(**stored["file_format"]).read(self.spark, folders, StructType.fromJson(stored["schema"]))
+        if among is None:
+            return rows
+        shared = [name for name in stored["key"] if name in among.columns]
+        return skew_join(rows, among.select(*shared).distinct(), shared, "semi").select(*rows.columns)
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, "replace", supersedes=len(self._live_commits()))
+        self._write(rows, instead_of=self.partitions())
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self._add(rows, "append", batch_id)
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without rewriting any. Each append adds a folder, until the table is compacted."""
+        self._write(rows, instead_of=())
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert new keys and update existing ones. ``rows`` must hold each key at most once.
+    def upsert(self, rows: DataFrame, batch: Batch | None = None, removed: DataFrame | None = None) -> None:
+        """Insert new keys, update existing ones and delete ``removed`` rows, by rewriting the partitions they lie in.
 
-        The cost is that of the changed rows alone; ``read`` picks the newest version of each key.
+        ``rows`` must hold each key at most once. A row that moves to another partition must also be ``removed``.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert on")
-        self._add(rows, "upsert", batch_id)
-
-    def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows. Both restrictions apply before versions are resolved, which keeps lookups cheap.
-
-        ``where`` must hold for the newest version of a row whenever it holds for an older one, as any
-        condition on the key does. ``among`` keeps rows that match it in the key columns that it has.
-        """
-        return self._read(self._live_commits(), where, among)
+        if self.has_batch(batch):
+            return
+        touched = []
+        if self.exists():
+            rows = materialize(rows)
+            outdated = rows if removed is None else rows.unionByName(removed)
+            touched = [name for (name,) in outdated.select(self._partition()).distinct().collect()]
+            rows = rows.unionByName(self.read(touched).join(outdated, list(self.key), "anti"))
+        self._write(rows, touched, batch)
 
     def compact(self) -> None:
-        """Rewrite the current rows as one commit, so that readers have no versions to resolve."""
+        """Rewrite the rows as one folder."""
         self.replace(self.read())
 
     def superseded_folders(self) -> list[str]:
-        """Committed folders that no new reader needs; the storage's retention policy may expire them."""
-        live = set(self._live_commits())
-        return [self._folder(commit) for commit in self._commits() if commit not in live]
-
-    def _read(self, commits: list[_Commit], where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
-        stored = self._description(commits)
-        schema, key = StructType.fromJson(stored["schema"]), stored["key"]
-        file_format = FileFormat(**stored["file_format"]).with_options(basePath=self.path)
-        versioned = StructType([*schema.fields]).add("commit", "string")
-        rows = file_format.read(self.spark, [self._folder(commit) for commit in commits], versioned)
-        if where is not None:
-            rows = rows.where(where)
-        if among is not None:
-            shared = [name for name in key if name in among.columns]
-            rows = skew_join(rows, among.select(*shared).distinct(), shared, "semi")
-        if any(commit.kind == "upsert" for commit in commits[1:]):
-            newest_first = Window.partitionBy(*key).orderBy(F.desc("commit"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.select(*schema.names)
-
-    def _add(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
-        if batch_id is None or not self.has_batch(batch_id):
-            self._write(rows, kind, batch_id)
-        while self._are_due_to_merge(newest := self._live_commits()[-COMMITS_PER_MERGE:]):
-            self._write(self._read(newest), kind, level=int(newest[0].level) + 1, supersedes=len(newest))
-
-    @staticmethod
-    def _are_due_to_merge(commits: list[_Commit]) -> bool:
-        return len(commits) == COMMITS_PER_MERGE and len({(commit.kind, commit.level) for commit in commits}) == 1
-
-    def _write(self, rows: DataFrame, kind: str, batch: int | None = None, level: int = 0, supersedes: int = 0) -> None:
-        number = f"{len(self._commits()):010d}"
-        commit = _Commit(number, kind, str(batch), str(level), str(supersedes), uuid.uuid4().hex[:8])
+        """While no job writes, the folders that no new reader needs; a retention policy may expire them."""
+        live = {folder for folders in self._manifest(required=True)["folders"].values() for folder in folders}
+        in_use, unused = {folder.partition("/")[0] for folder in live}, []
+        for version in SharedPath(self.spark, self.path).names():
+            if version in in_use:
+                unused += sorted(set(self._partition_folders(version).values()) - live)
+            elif version.startswith(_VERSION):
+                unused.append(version)
+        return [f"{self.path}/{folder}" for folder in unused]
+
+    def _write(self, rows: DataFrame, instead_of: Collection[str], batch: Batch | None = None) -> None:
+        version = f"{_VERSION}{uuid.uuid4().hex}"
         if self.partition_by:
-            # Gives each partition value few files, while a large one is still split between tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        self.file_format.write(rows, self._folder(commit), self.partition_by)
-        description = {
+            # Rebalancing gives each partition few files, while a large one is still split between tasks.
+            placed = rows.withColumn(_PARTITION, self._partition()).hint("rebalance", _PARTITION)
+            clustered = placed.sortWithinPartitions(_PARTITION, *self.key)
+            self.file_format.write(clustered, f"{self.path}/{version}", [_PARTITION])
+        else:
+            self.file_format.write(rows, f"{self.path}/{version}")
+
+        before = self._manifest()
+        folders = {name: own for name, own in before.get("folders", {}).items() if name not in instead_of}
+        for name, folder in self._partition_folders(version).items():
+            folders.setdefault(name, []).append(folder)
+        manifest = {
             "schema": rows.schema.jsonValue(),
             "key": self.key,
             "partition_by": self.partition_by,
             "file_format": asdict(self.file_format),
+            "folders": folders,
+            "last_batch": batch or before.get("last_batch"),
         }
-        SharedPath(self.spark, f"{self._folder(commit)}/_table.json").write_bytes(json.dumps(description).encode())
-        SharedPath(self.spark, f"{self.path}/_commits/{commit.name}").write_bytes(b"")
+        self._manifest_file().update_bytes(json.dumps(manifest).encode())
 
-    def _description(self, commits: list[_Commit]) -> dict:
-        if not commits:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        return json.loads(SharedPath(self.spark, f"{self._folder(commits[-1])}/_table.json").read_bytes())
+    def _partition(self) -> Column:
+        return F.coalesce(F.col(self.partition_by).cast("string"), F.lit("None")) if self.partition_by else F.lit("")
 
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/commit={commit.name}"
+    def _partition_folders(self, version: str) -> dict[str, str]:
+        if not self.partition_by:
+            return {"": version}
+        prefix, names = f"{_PARTITION}=", SharedPath(self.spark, f"{self.path}/{version}").names()
+        return {unquote(name.removeprefix(prefix)): f"{version}/{name}" for name in names if name.startswith(prefix)}
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("_")) for name in SharedPath(self.spark, f"{self.path}/_commits").names()]
+    def _manifest_file(self) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/_manifest.json")
 
-    def _live_commits(self) -> list[_Commit]:
-        live: list[_Commit] = []
-        for commit in self._commits():
-            live[len(live) - int(commit.supersedes) :] = [commit]
-        return live
+    def _manifest(self, required: bool = False) -> dict:
+        if self.exists():
+            return json.loads(self._manifest_file().read_bytes())
+        if required:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return {}

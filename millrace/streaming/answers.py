@@ -9,7 +9,8 @@ from millrace.functions.dates import seconds_between
 from millrace.operators.frames import stack_frames
 from millrace.operators.ordering import in_order, remaining_min
 from millrace.plans.bot.actions import is_answer, is_question, timed
-from millrace.streaming.base import TableStream, day_of, on_days
+from millrace.sources.stored_table import Batch
+from millrace.streaming.base import TableStream, day_of, values_in
 from millrace.workspace import materialize
 
 LONGEST_WAIT = timedelta(hours=1)
@@ -25,16 +26,16 @@ class QuestionAnswers(TableStream):
         events = timed(batch).where(is_question() | is_answer())
         return events.select("user_id", "action_id", "ts", is_question().alias("is_question"), day_of("ts"))
 
-    def merge(self, fresh: DataFrame, batch_id: int | None) -> None:
+    def merge(self, fresh: DataFrame, batch: Batch | None) -> None:
         answers = self.outputs.table("answers", key=self.key, partition_by=self.partition_by)
         no_answer = F.lit(None).cast("struct<ts: timestamp_ntz, action_id: bigint>")
         events = fresh.withColumns({"answer": no_answer, "is_fresh": F.lit(True)})
         if self.table.exists():
             users = fresh.select("user_id")
-            nearby = on_days(fresh, day_of(F.col("ts") - LONGEST_WAIT), day_of(F.col("ts") + LONGEST_WAIT))
+            nearby = values_in(fresh, day_of(F.col("ts") - LONGEST_WAIT), day_of(F.col("ts") + LONGEST_WAIT))
             events = materialize(stack_frames([events, self.table.read(nearby, users), answers.read(nearby, users)]))
-        answers.append(fresh.where(~F.col("is_question")), batch_id)
-        self.table.upsert(_improved_matches(events), batch_id)
+        answers.upsert(fresh.where(~F.col("is_question")), batch)
+        self.table.upsert(_improved_matches(events), batch)
 
     def result(self) -> DataFrame:
         return self.stored().select(

@@ -1,5 +1,6 @@
 """What all jobs on the action stream share: the source, the trigger, checkpoints and retries."""
 
+import json
 import logging
 import time
 from abc import ABC, abstractmethod
@@ -11,13 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.operators.frames import small_frame
+from millrace.sources.filesystem import SharedPath
 from millrace.sources.outputs import Outputs
-from millrace.sources.stored_table import StoredTable
+from millrace.sources.stored_table import Batch, StoredTable
 from millrace.sources.tables import SCHEMAS, stream_table
 from millrace.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
+# Tables with rows per user rather than per day have this many partitions. It can't change for an existing table.
+USER_BUCKETS = 16
+
 
 @dataclass
 class ActionStream(ABC):
@@ -52,19 +57,23 @@ class ActionStream(ABC):
 
     def _checkpointed_writer(self) -> DataStreamWriter:
         actions = stream_table(self.spark, self.data_dir, "user_actions", self.files_per_batch)
-        return self.writer(actions).option("checkpointLocation", self.outputs.path(f"checkpoints/{self.name}"))
+        return self.writer(actions).option("checkpointLocation", self._checkpoint)
+
+    @property
+    def _checkpoint(self) -> str:
+        return self.outputs.path(f"checkpoints/{self.name}")
 
 
 @dataclass
 class TableStream(ActionStream):
     """A job that merges each batch into ``table``.
 
-    Spark may deliver a batch again after a failure. Every write carries the batch's id, which makes the
-    table ignore the repeat, so each batch takes effect exactly once.
+    Spark may deliver a batch again after a failure. Every write names its stream and batch, which makes the
+    table ignore the repeat, so each batch takes effect exactly once. After a lost checkpoint the job refuses to run.
     """
 
     key: ClassVar[tuple[str, ...]]
-    partition_by: ClassVar[tuple[str, ...]] = ("day",)
+    partition_by: ClassVar[str] = "day"
 
     attempts: int = 3
     retry_seconds: float = 60
@@ -82,22 +91,25 @@ class TableStream(ActionStream):
         """Reduce a prepared batch to what ``merge`` needs."""
 
     @abstractmethod
-    def merge(self, fresh: DataFrame, batch_id: int | None) -> None:
+    def merge(self, fresh: DataFrame, batch: Batch | None) -> None:
         """Fold a condensed, materialized batch into the table."""
 
     def writer(self, actions: DataFrame) -> DataStreamWriter:
         return self.prepare(actions).writeStream.outputMode("update").foreachBatch(self.apply)
 
-    def apply(self, batch: DataFrame, batch_id: int | None) -> None:
+    def apply(self, rows: DataFrame, number: int | None) -> None:
+        batch = None if number is None else Batch(self._stream_id(), number)
+        if self.table.has_batch(batch):
+            log.info("%s: batch %s is a replay", self.name, number)
         with scratch_scope():
-            fresh = materialize(self.condense(batch))
+            fresh = materialize(self.condense(rows))
             for attempt in range(1, self.attempts):
                 try:
-                    return self.merge(fresh, batch_id)
+                    return self.merge(fresh, batch)
                 except Exception:
-                    log.exception("%s: attempt %d at batch %s failed", self.name, attempt, batch_id)
+                    log.exception("%s: attempt %d at batch %s failed", self.name, attempt, number)
                     time.sleep(self.retry_seconds)
-            return self.merge(fresh, batch_id)
+            return self.merge(fresh, batch)
 
     def stored(self) -> DataFrame:
         """The whole table, which is empty before the first file has arrived."""
@@ -105,12 +117,18 @@ class TableStream(ActionStream):
             self.apply(self.prepare(small_frame(self.spark, [], SCHEMAS["user_actions"])), None)
         return self.table.read()
 
+    def _stream_id(self) -> str:
+        return json.loads(SharedPath(self.spark, f"{self._checkpoint}/metadata").read_bytes())["id"]
+
 
 def day_of(time_value: Column | str) -> Column:
     return F.to_date(time_value).alias("day")
 
 
-def on_days(rows: DataFrame, *days: Column | str) -> Column:
-    """A partition filter for the days that the given date columns take in ``rows``."""
-    found = rows.select(F.explode(F.array(*days))).distinct().collect()
-    return F.col("day").isin([day for (day,) in found])
+def user_bucket() -> Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).alias("bucket")
+
+
+def values_in(rows: DataFrame, *columns: Column | str) -> list:
+    """The distinct days, or buckets, that some columns take in ``rows``."""
+    return [value for (value,) in rows.select(F.explode(F.array(*columns))).distinct().collect()]

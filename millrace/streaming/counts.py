@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from millrace.functions.dates import hour_start, seconds_between, zoneless
 from millrace.plans.bot.actions import timed
 from millrace.plans.bot.views import HOURLY_COUNTS, hourly_stats
-from millrace.streaming.base import TableStream, day_of, on_days
+from millrace.sources.stored_table import Batch
+from millrace.streaming.base import TableStream, day_of, values_in
 
 MONITORED_SPAN = timedelta(days=1)
 MONITORED_ROWS = 5
@@ -23,12 +24,12 @@ class HourlyStats(TableStream):
     def condense(self, batch: DataFrame) -> DataFrame:
         return hourly_stats(timed(batch), F.max("ts").alias("last_ts")).select("*", day_of("hour_start"))
 
-    def merge(self, fresh: DataFrame, batch_id: int | None) -> None:
+    def merge(self, fresh: DataFrame, batch: Batch | None) -> None:
         if self.table.exists():
-            earlier = self.table.read(on_days(fresh, "day"), among=fresh)
+            earlier = self.table.read(values_in(fresh, "day"), among=fresh)
             totals = [F.sum(name).alias(name) for name in HOURLY_COUNTS]
             fresh = fresh.unionByName(earlier).groupBy(*self.key, "day").agg(*totals, F.max("last_ts").alias("last_ts"))
-        self.table.upsert(fresh, batch_id)
+        self.table.upsert(fresh, batch)
 
     def result(self) -> DataFrame:
         return self.stored().select(*self.key, *HOURLY_COUNTS)
@@ -39,8 +40,8 @@ class FreshnessMonitor(HourlyStats):
 
     name = "monitored_hourly_stats"
 
-    def merge(self, fresh: DataFrame, batch_id: int | None) -> None:
-        super().merge(fresh, batch_id)
+    def merge(self, fresh: DataFrame, batch: Batch | None) -> None:
+        super().merge(fresh, batch)
         reported = self.outputs.load("freshness")["now"] if self.outputs.has("freshness") else None
         times = [reported and datetime.fromisoformat(reported), fresh.agg(F.max("last_ts")).first()[0]]
         now = max(filter(None, times), default=None)
@@ -60,7 +61,7 @@ class FreshnessMonitor(HourlyStats):
 
     def _newest_rows(self, now: datetime) -> DataFrame:
         since = now - MONITORED_SPAN
-        recent = self.table.read((F.col("day") >= since.date()) & (F.col("hour_start") >= zoneless(since)))
+        recent = self.table.read([since.date(), now.date()]).where(F.col("hour_start") >= zoneless(since))
         last_update = hour_start(zoneless(now))
         return (
             recent.orderBy(F.desc("hour_start"), "user_id")
@@ -79,7 +80,6 @@ class SlidingActivity(TableStream):
 
     name = "sliding_activity"
     key = ("window_start", "action_type")
-    partition_by = ()
 
     def prepare(self, actions: DataFrame) -> DataFrame:
         windows = timed(actions).groupBy(F.window("ts", "1 hour", "15 minutes"), "action_type")
@@ -87,13 +87,13 @@ class SlidingActivity(TableStream):
 
     def condense(self, batch: DataFrame) -> DataFrame:
         bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
-        return batch.select(*bounds, "action_type", "action_count", "last_ts")
+        return batch.select(*bounds, "action_type", "action_count", "last_ts", day_of("window.start"))
 
-    def merge(self, fresh: DataFrame, batch_id: int | None) -> None:
-        self.table.upsert(fresh, batch_id)
+    def merge(self, fresh: DataFrame, batch: Batch | None) -> None:
+        self.table.upsert(fresh, batch)
 
     def result(self) -> DataFrame:
-        return self.stored()
+        return self.stored().drop("day")
 
 
 def stream_hourly_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.frames import first_per_key
 from millrace.plans.bot.actions import timed
-from millrace.streaming.base import TableStream, day_of, on_days
+from millrace.sources.stored_table import Batch
+from millrace.streaming.base import TableStream, day_of, values_in
 
 
 class UniqueActions(TableStream):
-    """Appends the actions whose key isn't stored yet. The table itself is the memory of what was seen."""
+    """Adds the actions whose key isn't stored yet. The table itself is the memory of what was seen."""
 
     name = "unique_actions"
     key = ("user_id", "ts", "action_type")
@@ -17,10 +18,10 @@ class UniqueActions(TableStream):
         actions = timed(batch).select(*self.key, "action_id", "action_text")
         return first_per_key(actions, self.key, ["action_id"]).select("*", day_of("ts"))
 
-    def merge(self, fresh: DataFrame, batch_id: int | None) -> None:
+    def merge(self, fresh: DataFrame, batch: Batch | None) -> None:
         if self.table.exists():
-            fresh = fresh.join(self.table.read(on_days(fresh, "day")), list(self.key), "anti")
-        self.table.append(fresh, batch_id)
+            fresh = fresh.join(self.table.read(values_in(fresh, "day")), list(self.key), "anti")
+        self.table.upsert(fresh, batch)
 
     def result(self) -> DataFrame:
         return self.stored().drop("day")

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from millrace.operators.joins import skew_join
 from millrace.plans.bot.mart import ENTRY_COLUMNS, MART_COLUMNS, MART_KEY, changed_rows, mart_entries, mart_rows
+from millrace.sources.stored_table import Batch
 from millrace.sources.tables import read_table
-from millrace.streaming.base import TableStream, day_of, on_days
+from millrace.streaming.base import TableStream, day_of, user_bucket, values_in
 from millrace.workspace import materialize
 
 _USER_DAY = ("user_id", "day")
@@ -26,19 +27,22 @@ class AnalyticsMart(TableStream):
     def condense(self, batch: DataFrame) -> DataFrame:
         return mart_entries(batch)
 
-    def merge(self, fresh: DataFrame, batch_id: int | None) -> None:
+    def merge(self, fresh: DataFrame, batch: Batch | None) -> None:
         profiles = read_table(self.spark, self.data_dir, "user_info")
-        active_days = self.outputs.table("active_days", key=_USER_DAY)
-        touched = fresh.select("user_id", day_of("ts")).distinct()
-        active_days.upsert(touched, batch_id)
+        active_days = self.outputs.table("active_days", key=_USER_DAY, partition_by="bucket")
+        touched = fresh.select("user_id", day_of("ts"), user_bucket()).distinct()
         if not self.table.exists():
-            self.table.upsert(mart_rows(fresh, profiles), batch_id)
+            active_days.upsert(touched, batch)
+            self.table.upsert(mart_rows(fresh, profiles), batch)
             return
-        scope = materialize(_neighbouring_days(touched, active_days.read(among=touched.select("user_id"))))
-        stored = materialize(self.table.read(on_days(scope, "day"), scope))
+        known = materialize(active_days.read(values_in(touched, "bucket"), among=touched.select("user_id")))
+        unknown = touched.join(known, list(_USER_DAY), "anti")
+        active_days.upsert(unknown, batch)
+        scope = materialize(_neighbouring_days(touched, known.unionByName(unknown)))
+        stored = materialize(self.table.read(values_in(scope, "day"), scope))
         recomputed = mart_rows(fresh.unionByName(stored.select(*ENTRY_COLUMNS)), profiles)
         complete = skew_join(recomputed, scope.where("can_change").select(*_USER_DAY), _USER_DAY, "semi")
-        self.table.upsert(changed_rows(complete, stored).drop("is_new"), batch_id)
+        self.table.upsert(changed_rows(complete, stored).drop("is_new"), batch)
 
     def result(self) -> DataFrame:
         return self.stored().select(*MART_COLUMNS)

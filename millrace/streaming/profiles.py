@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.sources.stored_table import Batch
 from millrace.sources.tables import read_table
-from millrace.streaming.base import TableStream
+from millrace.streaming.base import TableStream, user_bucket, values_in
 
 
 class UserProfiles(TableStream):
@@ -12,30 +13,35 @@ class UserProfiles(TableStream):
 
     name = "user_profiles"
     key = ("user_id",)
-    partition_by = ()
+    partition_by = "bucket"
 
     def condense(self, batch: DataFrame) -> DataFrame:
         named_country = F.when(F.col("country") != "", F.struct("ts", "action_id", "country"))
         return batch.groupBy("user_id").agg(F.min("ts").alias("earliest"), F.max(named_country).alias("named"))
 
-    def merge(self, fresh: DataFrame, batch_id: int | None) -> None:
+    def merge(self, fresh: DataFrame, batch: Batch | None) -> None:
         if not self.table.exists():
             unchanged = {"is_new": F.lit(False), "last_named": F.lit(None).cast(fresh.schema["named"].dataType)}
-            self.table.replace(read_table(self.spark, self.data_dir, "user_info").withColumns(unchanged))
+            known = read_table(self.spark, self.data_dir, "user_info")
+            self.table.replace(known.withColumns({**unchanged, "bucket": user_bucket()}))
         is_new = F.coalesce("is_new", F.lit(True))
         last_named = F.greatest("last_named", "named")
-        profiles = fresh.join(self.table.read(among=fresh), "user_id", "left").select(
+        first_seen = F.when(is_new, F.least("first_seen", "earliest")).otherwise(F.col("first_seen"))
+        is_same = last_named.eqNullSafe(F.col("last_named")) & first_seen.eqNullSafe(F.col("first_seen"))
+        compared = fresh.join(self.table.read(values_in(fresh, user_bucket()), among=fresh), "user_id", "left")
+        profiles = compared.where(F.col("is_new").isNull() | ~is_same).select(
             "user_id",
             F.coalesce(last_named["country"], "country").alias("country"),
             "language_code",
-            F.when(is_new, F.least("first_seen", "earliest")).otherwise(F.col("first_seen")).alias("first_seen"),
+            first_seen.alias("first_seen"),
             is_new.alias("is_new"),
             last_named.alias("last_named"),
+            user_bucket(),
         )
-        self.table.upsert(profiles, batch_id)
+        self.table.upsert(profiles, batch)
 
     def result(self) -> DataFrame:
-        return self.stored().drop("last_named")
+        return self.stored().drop("last_named", "bucket")
 
 
 def stream_user_profile_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

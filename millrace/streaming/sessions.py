@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from millrace.functions.dates import hour_start
 from millrace.functions.numbers import flag
 from millrace.plans.bot.actions import is_question, timed
+from millrace.sources.stored_table import Batch
 from millrace.streaming.base import TableStream, day_of
+from millrace.workspace import materialize
 
 IDLE_MINUTES = 30
 IDLE_LIMIT = timedelta(minutes=IDLE_MINUTES)
@@ -34,17 +36,17 @@ class UserSessions(TableStream):
             F.count_if(is_question()).alias("questions_count"),
         ).select(*SESSION_COLUMNS)
 
-    def merge(self, fresh: DataFrame, batch_id: int | None) -> None:
-        spans = fresh.withColumn("is_fresh", F.lit(True))
+    def merge(self, fresh: DataFrame, batch: Batch | None) -> None:
+        reachable = None
         if self.table.exists():
             first_day = fresh.agg(day_of(F.min("session_start") - IDLE_LIMIT)).first()[0]
-            reachable = self.table.read(F.col("day") >= F.lit(first_day), fresh.select("user_id"))
-            current = reachable.where(~F.col("is_absorbed"))
-            spans = spans.unionByName(current.select(*SESSION_COLUMNS, F.lit(False).alias("is_fresh")))
-        self.table.upsert(_merge_spans(spans).select("*", day_of("session_end")), batch_id)
+            days = [day for day in self.table.partitions() if first_day and day >= first_day.isoformat()]
+            reachable = materialize(self.table.read(days, among=fresh.select("user_id")))
+            fresh = fresh.unionByName(reachable.select(*SESSION_COLUMNS))
+        self.table.upsert(_merge_spans(fresh).select("*", day_of("session_end")), batch, removed=reachable)
 
     def result(self) -> DataFrame:
-        return self.stored().where(~F.col("is_absorbed")).select(*SESSION_COLUMNS, _session_id().alias("session_id"))
+        return self.stored().select(*SESSION_COLUMNS, _session_id().alias("session_id"))
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,22 +55,16 @@ def stream_user_sessions(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
-    """The sessions that hold a fresh span, and the stored sessions that have become part of an earlier one."""
-    by_start = Window.partitionBy("user_id").orderBy("session_start", "is_fresh")
+    by_start = Window.partitionBy("user_id").orderBy("session_start")
     busy_until = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     placed = spans.withColumn("opens", flag(F.col("session_start") > busy_until + IDLE_LIMIT))
-    placed = placed.withColumn("session_nbr", F.sum("opens").over(by_start))
-    merged = placed.groupBy("user_id", "session_nbr").agg(
+    sessions = placed.withColumn("session_nbr", F.sum("opens").over(by_start)).groupBy("user_id", "session_nbr")
+    return sessions.agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.sum("action_count").alias("action_count"),
         F.sum("questions_count").alias("questions_count"),
-        F.bool_or("is_fresh").alias("is_fresh"),
-    )
-    merged_start = F.min("session_start").over(Window.partitionBy("user_id", "session_nbr"))
-    absorbed = placed.withColumn("is_absorbed", ~F.col("is_fresh") & (F.col("session_start") > merged_start))
-    changed = merged.where("is_fresh").select(*SESSION_COLUMNS, F.lit(False).alias("is_absorbed"))
-    return changed.unionByName(absorbed.where("is_absorbed").select(*changed.columns))
+    ).select(*SESSION_COLUMNS)
 
 
 def _session_id() -> Column:

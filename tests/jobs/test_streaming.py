@@ -1,6 +1,7 @@
 """However actions are ordered, cut into batches and interrupted, a stream ends with the batch result."""
 
 import random
+import shutil
 import uuid
 from pathlib import Path
 
@@ -62,8 +63,8 @@ class CrashingStats(HourlyStats):
 
     has_crashed = False
 
-    def merge(self, fresh, batch_id):
-        super().merge(fresh, batch_id)
+    def merge(self, fresh, batch):
+        super().merge(fresh, batch)
         if not self.has_crashed:
             self.has_crashed = True
             raise OSError("lost the connection")
@@ -81,6 +82,13 @@ def test_a_batch_replayed_after_a_crash_counts_once(spark, awkward_dir, tmp_path
     assert_matches_sql(result, awkward_dir, equivalent_sql(streaming, "stream_hourly_stats"))
 
 
+def test_a_lost_checkpoint_stops_the_job_instead_of_dropping_rows(spark, awkward_dir, tmp_path):
+    streaming.stream_hourly_stats(spark, awkward_dir, str(tmp_path / "before"))
+    shutil.copytree(tmp_path / "before" / "hourly_stats", tmp_path / "after" / "hourly_stats")
+    with pytest.raises(StreamingQueryException, match="another stream"):
+        streaming.stream_hourly_stats(spark, awkward_dir, str(tmp_path / "after"))
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     data_dir, actions = write_tables(tmp_path / "data"), awkward.user_actions()
     deliver(data_dir, 0, actions[:300])

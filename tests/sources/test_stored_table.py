@@ -5,16 +5,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from millrace.operators.frames import small_frame
-from millrace.sources import stored_table
 from millrace.sources.filesystem import OwnedFolder, SharedPath
-from millrace.sources.stored_table import StoredTable
+from millrace.sources.stored_table import Batch, ForeignStreamError, StoredTable
 from millrace.workspace import scratch_folder, scratch_scope, shared_folder
 from tests.support import assert_same_rows, tuples
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path / "my table"), key=["id"], partition_by=["part"])
+    stored = StoredTable(spark, str(tmp_path / "my table"), key=["id"], partition_by="part")
     stored.replace(frame(spark, (1, "a", 0), (2, "b", 1)))
     return stored
 
@@ -24,42 +23,56 @@ def frame(spark, *rows):
 
 
 def test_upserts_insert_and_update_and_a_replayed_batch_is_ignored(spark, table):
-    table.upsert(frame(spark, (2, None, 1), (3, "c", 1)), batch_id=0)
-    table.upsert(frame(spark), batch_id=1)
-    table.upsert(frame(spark, (1, "replayed", 0)), batch_id=0)
+    table.upsert(frame(spark, (2, None, 1), (3, "c", 1)), Batch("stream", 0))
+    table.upsert(frame(spark), Batch("stream", 1))
+    table.upsert(frame(spark, (1, "replayed", 0)), Batch("stream", 0))
     assert_same_rows(tuples(table.read()), [(1, "a", 0), (2, None, 1), (3, "c", 1)])
-    assert tuples(table.read(F.col("part") == 1, among=frame(spark, (1, "", 9), (2, "", 9)))) == [(2, None, 1)]
+    assert tuples(table.read([1], among=frame(spark, (1, "", 9), (2, "", 9)))) == [(2, None, 1)]
 
 
 def test_a_failed_write_changes_nothing_and_can_be_retried(spark, table):
     with pytest.raises(PySparkException):
-        table.upsert(table.read().withColumn("value", F.raise_error("lost").cast("string")), batch_id=0)
+        table.upsert(table.read().withColumn("value", F.raise_error("lost").cast("string")), Batch("stream", 0))
     assert_same_rows(tuples(table.read()), [(1, "a", 0), (2, "b", 1)])
-    table.upsert(frame(spark, (1, "z", 0)), batch_id=0)
+    table.upsert(frame(spark, (1, "z", 0)), Batch("stream", 0))
     assert_same_rows(tuples(table.read()), [(1, "z", 0), (2, "b", 1)])
 
 
 def test_compaction_keeps_the_rows_and_deletes_nothing(spark, table):
-    table.upsert(frame(spark, (1, "z", 0)), batch_id=4)
+    table.upsert(frame(spark, (1, "z", 0)), Batch("stream", 4))
+    table.append(frame(spark, (3, "c", None)))
     table.compact()
-    assert_same_rows(tuples(table.read()), [(1, "z", 0), (2, "b", 1)])
-    assert [Path(folder).exists() for folder in table.superseded_folders()] == [True, True]
-    assert table.has_batch(4)
+    assert_same_rows(tuples(table.read()), [(1, "z", 0), (2, "b", 1), (3, "c", None)])
+    assert [Path(folder).exists() for folder in table.superseded_folders()] == [True] * 3
+    assert table.has_batch(Batch("stream", 4))
+
+
+def test_upserts_rewrite_only_their_partitions_and_leave_no_more_files_to_read(spark, table):
+    untouched = table.read([0]).inputFiles()
+    for number in range(4):
+        table.upsert(frame(spark, (2 + number % 2, f"v{number}", 1)), Batch("stream", number))
+    table.upsert(frame(spark, (2, "replayed", 1)), Batch("stream", 1))
+    assert_same_rows(tuples(table.read()), [(1, "a", 0), (2, "v2", 1), (3, "v3", 1)])
+    assert table.read([0]).inputFiles() == untouched and len(table.read().inputFiles()) == 2
+    assert len(table.superseded_folders()) == 4
+
+
+def test_a_row_can_move_to_another_partition(spark, table):
+    table.upsert(frame(spark, (1, "moved", 5)), removed=table.read([0]))
+    assert_same_rows(tuples(table.read()), [(1, "moved", 5), (2, "b", 1)])
+    assert table.partitions() == ["1", "5"] and table.read([0]).isEmpty()
 
 
-def test_commits_merge_by_themselves_without_losing_versions_or_batches(spark, table, monkeypatch):
-    monkeypatch.setattr(stored_table, "COMMITS_PER_MERGE", 2)
-    for batch_id in range(5):
-        table.upsert(frame(spark, (2 + batch_id % 2, f"v{batch_id}", 1)), batch_id)
-    table.upsert(frame(spark, (2, "replayed", 1)), batch_id=1)
-    assert_same_rows(tuples(table.read()), [(1, "a", 0), (2, "v4", 1), (3, "v3", 1)])
-    assert len({Path(file).parents[1] for file in table.read().inputFiles()}) == 3
+def test_batches_of_another_stream_are_refused(spark, table):
+    table.upsert(frame(spark, (1, "z", 0)), Batch("stream", 3))
+    with pytest.raises(ForeignStreamError):
+        table.upsert(frame(spark, (1, "new", 0)), Batch("restarted", 0))
 
 
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     with scratch_scope():
         folder = scratch_folder(spark, "test")
-        assert folder.startswith(shared_folder(spark)) and SharedPath(spark, folder).exists()
+        assert folder.startswith(SharedPath(spark, shared_folder(spark)).uri()) and SharedPath(spark, folder).exists()
     assert not SharedPath(spark, folder).exists()
 
 
@@ -71,5 +84,5 @@ def test_an_existing_folder_can_never_be_claimed_for_removal(spark, tmp_path):
 def test_a_table_can_be_opened_by_its_path_alone(spark, table):
     table.upsert(frame(spark, (1, "z", 0)))
     opened = StoredTable.open(spark, table.path)
-    assert (opened.key, opened.partition_by) == (["id"], ["part"])
+    assert (opened.key, opened.partition_by) == (["id"], "part")
     assert_same_rows(tuples(opened.read()), [(1, "z", 0), (2, "b", 1)])
