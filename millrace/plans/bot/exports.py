@@ -44,9 +44,10 @@ def bot_stats_export(spark: SparkSession, data_dir: str, output_dir: str | None
     profiles = read_table(spark, data_dir, "user_info")
     actions = read_table(spark, data_dir, "user_actions").withColumnRenamed("action_id", "source_id")
     pairs = read_table(spark, data_dir, "qa_pairs").withColumnRenamed("qa_id", "source_id")
+    origin = ("language_code", "country")
     extracts = {
-        "user_actions": with_profile(actions.drop("country"), profiles, "language_code", "country", "first_seen"),
-        "qa_pairs": with_profile(pairs, profiles, "language_code", "country"),
+        "user_actions": with_profile(actions.drop("country"), profiles, *origin, "first_seen", row_id="source_id"),
+        "qa_pairs": with_profile(pairs, profiles, *origin, row_id="source_id"),
     }
     outputs = Outputs(spark, output_dir)
     run_time = _unused_run_time(outputs)

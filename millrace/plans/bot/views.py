@@ -17,6 +17,7 @@ from millrace.plans.bot.actions import (
     with_answer_time,
 )
 from millrace.sources.tables import read_table
+from millrace.workspace import materialize
 
 HOURLY_COUNTS = ("action_count", "questions_count", "answers_count", "errors_count")
 
@@ -32,20 +33,32 @@ def hourly_stats(actions: DataFrame, *further: Column) -> DataFrame:
     )
 
 
-def question_latency(actions: DataFrame) -> DataFrame:
-    """Every question with every answer that stands at its user's next later time."""
-    actions = timed(actions)
+def action_events(actions: DataFrame) -> DataFrame:
+    """The timed actions without their texts."""
+    return timed(actions).select("action_id", "user_id", "ts", "action_type")
+
+
+def question_latency(actions: DataFrame, events: DataFrame | None = None) -> DataFrame:
+    """Every question with every answer that stands at its user's next later time.
+
+    Given stored ``action_events``, the ordering and the search for hot keys read those instead of the log.
+    """
+    events = action_events(actions) if events is None else events
     exchanges = (
-        with_answer_time(actions)
+        with_answer_time(events)
         .where(F.col("answer_time").isNotNull())
         .select("user_id", F.col("ts").alias("question_time"), "answer_time")
     )
-    answers = actions.where(is_answer()).select(
+    answers = events.where(F.col("action_type") == "answer").select(
         F.col("action_id").alias("answer_id"), "user_id", F.col("ts").alias("answer_time")
     )
-    questions = actions.where(is_question()).withColumnRenamed("ts", "question_time")
     answered = skew_join(answers, exchanges, ["user_id", "answer_time"])
-    return skew_join(questions, answered, ["user_id", "question_time"]).select(
+    questions, asked = (
+        rows.withColumnRenamed("ts", "question_time")
+        for rows in (actions.where(is_question()), events.where(F.col("action_type") == "question"))
+    )
+    matched = skew_join(questions, answered, ["user_id", "question_time"], sample_from=asked, spread_by=["action_id"])
+    return matched.select(
         F.col("action_id").alias("question_id"),
         "answer_id",
         "user_id",
@@ -59,9 +72,9 @@ def question_latency(actions: DataFrame) -> DataFrame:
     )
 
 
-def with_profile(rows: DataFrame, profiles: DataFrame, *columns: str) -> DataFrame:
+def with_profile(rows: DataFrame, profiles: DataFrame, *columns: str, row_id: str = "action_id") -> DataFrame:
     """Add profile columns, null for unknown users."""
-    return skew_join(rows, profiles.select("user_id", *columns), ["user_id"], "left")
+    return skew_join(rows, profiles.select("user_id", *columns), ["user_id"], "left", spread_by=[row_id])
 
 
 def actions_detailed(actions: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -87,7 +100,8 @@ def bot_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bot_question_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long each question waited for the answer that directly follows it."""
-    return question_latency(read_table(spark, data_dir, "user_actions"))
+    actions = read_table(spark, data_dir, "user_actions")
+    return question_latency(actions, materialize(action_events(actions)))
 
 
 def bot_actions_detailed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +120,10 @@ def bot_actions_stored_questions(spark: SparkSession, data_dir: str) -> DataFram
     actions = read_table(spark, data_dir, "user_actions")
     # The matched question is cut from the join key, which saves shuffling each text twice.
     stored_question = F.when(F.col("qa_id").isNotNull(), F.substr(question_text(), F.lit(2)))
-    linked = skew_join(actions, stored, ["user_id", "action_text"], "left").withColumn("question_text", stored_question)
+    linked = skew_join(actions, stored, ["user_id", "action_text"], "left", spread_by=["action_id"])
+    linked = linked.withColumn("question_text", stored_question)
     languages = read_table(spark, data_dir, "user_info").select("user_id", "language_code")
-    return skew_join(linked, languages, ["user_id"], "left", sample_from=actions).select(
+    return skew_join(linked, languages, ["user_id"], "left", sample_from=actions, spread_by=["action_id"]).select(
         "action_id",
         "qa_id",
         "user_id",

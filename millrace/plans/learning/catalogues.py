@@ -18,7 +18,8 @@ def with_catalogues(log: DataFrame, questions_csv: str, lectures_csv: str) -> Da
     def enriched(content_type: int, path: str, schema: str) -> DataFrame:
         catalogue = LANDED_CSV.read(log.sparkSession, path, schema)
         by_content_id = catalogue.withColumnRenamed(catalogue.columns[0], "content_id")
-        return skew_join(log.where(F.col("content_type_id") == content_type), by_content_id, ["content_id"], "left")
+        events = log.where(F.col("content_type_id") == content_type)
+        return skew_join(events, by_content_id, ["content_id"], "left", spread_by=["row_id"])
 
     questions = enriched(QUESTION, questions_csv, QUESTIONS_SCHEMA)
     return stack_frames([questions, enriched(LECTURE, lectures_csv, LECTURES_SCHEMA)])

@@ -27,7 +27,7 @@ def dated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_customer(rows: DataFrame, buyers: DataFrame, *columns: Column | str, how: str = "inner") -> DataFrame:
-    return skew_join(rows, buyers.select("customer_id", *columns), ["customer_id"], how)
+    return skew_join(rows, buyers.select("customer_id", *columns), ["customer_id"], how, spread_by=["transaction_id"])
 
 
 def is_approved() -> Column:

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.ordering import in_order, key_sum, numbered
+from millrace.operators.joins import with_group_values
+from millrace.operators.ordering import numbered
 from millrace.operators.profiling import position_slice, preview
 from millrace.plans.shop.inputs import (
     dated_transactions,
@@ -28,10 +29,10 @@ def shop_approved_in_period(
 
 
 def shop_spending_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each transaction beside its customer's totals, with its share of them. Exact copies count once."""
+    """Show each transaction beside its customer's total and count, as in the customer totals, with its share."""
     sales = transactions(spark, data_dir).where(has_customer()).select("transaction_id", "customer_id", "list_price")
-    by_customer = in_order(materialize(sales.distinct()), ["transaction_id"], by=["customer_id"])
-    totals = by_customer.add(customer_total=key_sum("list_price"), customer_count=key_sum(F.lit(1))).rows
+    sums = {"customer_total": F.sum("list_price"), "customer_count": F.count("*")}
+    totals = with_group_values(sales, "customer_id", "transaction_id", **sums).select(*sales.columns, *sums)
     share = F.try_divide(F.col("list_price").cast("double"), F.col("customer_total").cast("double"))
     return totals.withColumn("spending_share", share)
 

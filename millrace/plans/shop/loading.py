@@ -44,14 +44,13 @@ def load_transactions(spark: SparkSession, csv_path: str, output_dir: str | None
 def shop_normalize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the wide shop data into customer, product and transaction tables in third normal form.
 
-    Rows that would break a constraint are quarantined with the reason. The result shows every transaction's
-    load status and, for the loaded ones, the stored row joined with its stored product.
+    Rows that would break a constraint are quarantined with the reason, and nothing is published before the
+    constraints are verified. The result shows every transaction's load status and, for the loaded ones, the stored
+    row joined with its stored product.
     """
-    outputs = Outputs(spark, output_dir)
-    accepted = _publish_customers(customers(spark, data_dir), outputs)
+    accepted, nameless = _split_customers(customers(spark, data_dir))
     checked = materialize(_with_load_status(transactions(spark, data_dir), accepted))
     is_loaded = F.col("load_status") == "loaded"
-    rejected = outputs.publish("quarantine/transactions", checked.where(~is_loaded))
 
     # A product id alone doesn't determine a product's attributes, so the price is part of the key.
     product_key = F.concat(F.lit("id_"), "product_id", F.lit("_list_price_"), "list_price")
@@ -60,8 +59,8 @@ def shop_normalize(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     described = loaded.select(PRODUCT_KEY, "product_id", *PRODUCT_ATTRIBUTES, "transaction_id")
     first_descriptions = first_per_key(described, [PRODUCT_KEY], ["transaction_id"])
-    products = outputs.publish("products", first_descriptions.drop("transaction_id"))
-    sales = outputs.publish("transactions", loaded.select("transaction_id", PRODUCT_KEY, *SALE_ATTRIBUTES))
+    products = materialize(first_descriptions.drop("transaction_id"))
+    sales = loaded.select("transaction_id", PRODUCT_KEY, *SALE_ATTRIBUTES)
 
     require_key(accepted, "customers", "customer_id")
     require_key(products, "products", PRODUCT_KEY)
@@ -69,6 +68,11 @@ def shop_normalize(spark: SparkSession, data_dir: str, output_dir: str | None =
     require_parents(sales, "transactions", "customer_id", accepted)
     require_parents(sales, "transactions", PRODUCT_KEY, products)
 
+    outputs = Outputs(spark, output_dir)
+    outputs.publish("quarantine/customers", nameless)
+    rejected = outputs.publish("quarantine/transactions", checked.where(~is_loaded))
+    outputs.publish("customers", accepted)
+    products, sales = outputs.publish("products", products), outputs.publish("transactions", sales)
     rejoined = skew_join(sales, products, [PRODUCT_KEY]).select(
         "transaction_id",
         F.lit("loaded").alias("load_status"),
@@ -80,11 +84,11 @@ def shop_normalize(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stack_frames([rejoined, rejected.select("transaction_id", "load_status")])
 
 
-def _publish_customers(raw: DataFrame, outputs: Outputs) -> DataFrame:
+def _split_customers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The typed customers who have both names, and the others."""
     is_named = F.col("first_name").isNotNull() & F.col("last_name").isNotNull()
-    outputs.publish("quarantine/customers", raw.where(~is_named).withColumn("load_status", F.lit("no_name")))
     typed = {"dob": parse_iso_date("dob"), "postcode": F.col("postcode").try_cast("int")}
-    return outputs.publish("customers", raw.where(is_named).withColumns(typed))
+    return raw.where(is_named).withColumns(typed), raw.where(~is_named).withColumn("load_status", F.lit("no_name"))
 
 
 def _with_load_status(raw: DataFrame, accepted: DataFrame) -> DataFrame:

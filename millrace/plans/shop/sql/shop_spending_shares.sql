@@ -1,8 +1,7 @@
-WITH sales AS (SELECT DISTINCT transaction_id, customer_id, list_price FROM shop_transactions)
-SELECT sales.*, customer_total, customer_count, list_price / nullif(customer_total, 0) AS spending_share
-FROM sales
-JOIN (
-    SELECT customer_id, coalesce(sum(list_price), 0) AS customer_total, count(*) AS customer_count
-    FROM sales
-    GROUP BY customer_id
-) USING (customer_id)
+SELECT transaction_id, customer_id, list_price,
+       sum(list_price) OVER customer AS customer_total,
+       count(*) OVER customer AS customer_count,
+       list_price / nullif(customer_total, 0) AS spending_share
+FROM shop_transactions
+WHERE customer_id IS NOT NULL
+WINDOW customer AS (PARTITION BY customer_id)

@@ -1,20 +1,69 @@
 """Decoding a folder of picture files into rows of grey pixels."""
 
+import shutil
+
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.batches import Batches, map_batches
-from millrace.sources.filesystem import SharedPath
+from millrace.operators.frames import small_frame, spread, stack_frames
+from millrace.sources.filesystem import SharedPath, on_executor
 from millrace.sources.tables import SCHEMAS
+from millrace.workspace import materialize, scratch_folder
 
 # The share of blue, green and red in perceived brightness (ITU-R BT.601), in the order Spark decodes them.
 LUMA = (0.114, 0.587, 0.299)
 
 
 def read_pictures(spark: SparkSession, folder: str) -> DataFrame:
-    """An ``image_files`` row for every file below ``folder``; one that can't be decoded has no size or pixels."""
+    """An ``image_files`` row for every file below ``folder``; one that can't be decoded has no size or pixels.
+
+    Spark's decoder passes over empty files and names that start with a dot or an underscore, as a camera's
+    ``_DSC0001.png`` does. So the executors list the folder themselves, and copy those files to plain names.
+    """
+    uri = SharedPath(spark, folder).uri()
+    seen = materialize(_decode(spark, uri))
+    passed_over = list_files(spark, uri).join(seen, "file_path", "anti").withColumn("copy", F.sha2("file_path", 256))
+    copies = scratch_folder(spark, "pictures")
+
+    def copy(batches: Batches) -> Batches:
+        (source, source_root), (target, target_root) = on_executor(uri), on_executor(copies)
+        for batch in batches:
+            for path, name in zip(*batch.to_pydict().values()):
+                with (
+                    source.open_input_stream(f"{source_root}/{path}", compression=None) as original,
+                    target.open_output_stream(f"{target_root}/{name}") as duplicate,
+                ):
+                    shutil.copyfileobj(original, duplicate)
+            yield batch
+
+    copied = materialize(map_batches(passed_over, copy, passed_over.schema))
+    recovered = copied.join(_decode(spark, copies).withColumnRenamed("file_path", "copy"), "copy", "left")
+    return seen.unionByName(recovered.drop("copy"))
+
+
+def list_files(spark: SparkSession, uri: str) -> DataFrame:
+    """The relative ``file_path`` of every file below a folder. The executors list one level of folders at a time."""
+
+    def children(batches: Batches) -> Batches:
+        system, root = on_executor(uri)
+        for batch in batches:
+            for parent in batch[0].to_pylist():
+                entries = system.get_file_info(FileSelector(f"{root}/{parent}"))
+                paths = (f"{parent}{entry.base_name}{'/' * (entry.type == FileType.Directory)}" for entry in entries)
+                yield pa.record_batch({"file_path": pa.array(paths, pa.string())})
+
+    folders, levels, is_folder = small_frame(spark, [("",)], "file_path string"), [], F.col("file_path").endswith("/")
+    while not folders.isEmpty():
+        levels.append(materialize(map_batches(spread(folders), children, "file_path string")))
+        folders = levels[-1].where(is_folder)
+    return stack_frames(levels).where(~is_folder)
+
+
+def _decode(spark: SparkSession, folder: str) -> DataFrame:
     root = SharedPath(spark, folder).path_part()
     decoded = spark.read.format("image").option("recursiveFileLookup", "true").load(folder).select("image.*")
     # The origin is a URL in which, unlike in a form, a plus sign stands for itself.
