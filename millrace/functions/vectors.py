@@ -15,10 +15,6 @@ def is_usable(vector: Vector) -> Column:
     return F.coalesce((F.size(vector) > 0) & F.forall(vector, is_finite), F.lit(False))
 
 
-def add(left: Vector, right: Vector) -> Column:
-    return _elementwise(left, right, lambda a, b: a + b)
-
-
 def subtract(left: Vector, right: Vector) -> Column:
     return _elementwise(left, right, lambda a, b: a - b)
 

@@ -1 +1,5 @@
 """Model fitting and scoring: Spark sums statistics over all rows, small solvers turn them into weights."""
+
+
+class NotConverged(ArithmeticError):
+    """A solver ran out of steps before it met its tolerance."""

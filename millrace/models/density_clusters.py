@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from millrace.functions.literals import array_literal
 from millrace.operators.components import grid_components
-from millrace.operators.joins import skew_join
+from millrace.operators.joins import skew_join, tiled_join
 from millrace.workspace import materialize
 
 NOISE = -1
 _CELL = ("cx", "cy")
+_POINTS_PER_BLOCK = 1024
 _NEARBY = list(product(range(-2, 3), repeat=2))
 _DIRECTIONS = [direction for direction in product((-1, 0, 1), repeat=2) if direction != (0, 0)]
 
@@ -75,7 +76,7 @@ def _links(cells: DataFrame, core: DataFrame, radius: float) -> DataFrame:
     """The pairs of cells in which some core points are neighbours.
 
     Outermost points prove nearly all links and bounding boxes rule out most of the rest. For the few pairs
-    left open, the points of each cell that are near the other's box are compared.
+    left open, the points of each cell that are near the other's box are compared, in blocks of bounded size.
     """
     one, other = F.col("one"), F.col("other")
     forward = _shifted(cells.select(*_CELL, F.struct("*").alias("one")), [step for step in _NEARBY if step > (0, 0)])
@@ -99,9 +100,10 @@ def _links(cells: DataFrame, core: DataFrame, radius: float) -> DataFrame:
     def facing(own: str, far: str) -> DataFrame:
         wanted = undecided.select("a", "b", f"{far}_box", F.col(f"{own}x").alias("cx"), F.col(f"{own}y").alias("cy"))
         is_near = _boxes_within(_box(F.col("x"), F.col("y"), F.col("x"), F.col("y")), F.col(f"{far}_box"), radius)
-        return skew_join(core, wanted, _CELL).where(is_near).select("a", "b", F.struct("x", "y").alias(f"{own}_point"))
+        near = skew_join(core, wanted, _CELL).where(is_near)
+        return materialize(near.select("a", "b", F.struct("x", "y").alias(f"{own}_point")))
 
-    compared = facing("a", "b").join(facing("b", "a"), ["a", "b"])
+    compared = tiled_join(facing("a", "b"), facing("b", "a"), ["a", "b"], _POINTS_PER_BLOCK)
     confirmed = compared.where(_within(F.col("a_point"), F.col("b_point"), radius)).select("a", "b").distinct()
     edges = pairs.where("proven").unionByName(undecided.join(confirmed, ["a", "b"]))
     return edges.select("a", "ax", "ay", "b", "bx", "by")

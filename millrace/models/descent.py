@@ -1,9 +1,10 @@
 """Gradient descent with a fixed step size, arranged to pass over the data as rarely as possible."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations_with_replacement
+from typing import Literal
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from millrace.models.moments import Moments
 from millrace.models.quadrature import quadrature
-from millrace.operators.batches import Blocks
+from millrace.operators.batches import Blocks, total
+from millrace.operators.ordering import numbered
 
 PENALTY_GRADIENTS = {"none": np.zeros_like, "l1": np.sign, "l2": lambda weights: 2 * weights}
 
@@ -104,13 +106,62 @@ def minibatch_descent(
     return Descent(combination[:-1], losses)
 
 
+def squared_error_path(moments: Moments, step_size: float, steps: int) -> Iterator[tuple[np.ndarray, float]]:
+    """The weights and the mean squared error after each step of plain descent from 0, without a pass over the rows.
+
+    The last column is fitted on a constant, whose weight comes first, and the other columns, standardised.
+    """
+    correlation = moments.correlation[:-1, :-1]
+    covariances = moments.inverse_deviation[:-1] * moments.scatter[:-1, -1] / moments.count
+    intercept, slopes = 0.0, np.zeros(len(covariances))
+    for _ in range(steps):
+        intercept -= 2 * step_size * (intercept - moments.mean[-1])
+        slopes = slopes - 2 * step_size * (correlation @ slopes - covariances)
+        variance = moments.deviation[-1] ** 2 + slopes @ (correlation @ slopes - 2 * covariances)
+        yield np.append(intercept, slopes), (intercept - moments.mean[-1]) ** 2 + max(variance, 0.0)
+
+
+def stochastic_logistic_descent(
+    rows: DataFrame, key: str, *, step_size: float, tolerance: float, max_steps: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Descend by one row of ``point`` and ``label`` per step, drawn with replacement from rows with a unique ``key``.
+
+    Returns the weights, intercept first, at the start and after each step, and their mean log loss over all rows.
+    The draws don't depend on the weights, so one pass fetches the drawn rows and one more scores the whole path.
+    """
+    placed = numbered(rows, "place", [key])
+    draws = np.random.default_rng(seed).integers(rows.count(), size=max_steps).tolist()
+    drawn = placed.where(F.col("place").isin(draws)).select("place", "point", "label").collect()
+    examples = {place: (np.append(1.0, point), label) for place, point, label in drawn}
+    path = [np.zeros(len(drawn[0].point) + 1)]
+    for point, label in map(examples.get, draws):
+        move = step_size * (_chances(point @ path[-1]) - label) * point
+        path.append(path[-1] - move)
+        if np.linalg.norm(move) < tolerance:
+            break
+
+    def summarise(points: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, int]:
+        signed = np.column_stack([np.ones(len(points)), points]) * np.where(labels, 1, -1)[:, None]
+        losses = [-np.log(_chances(signed @ weights).clip(1e-15, 1 - 1e-15)).sum() for weights in path]
+        return np.array(losses), len(labels)
+
+    return np.array(path), np.divide(*total(rows.select("point", "label"), summarise))
+
+
 def logistic_descent(
-    rows: DataFrame, features: Sequence[Column], label: Column, *, step_size: float, tolerance: float, max_steps: int
+    rows: DataFrame,
+    features: Sequence[Column],
+    label: Column,
+    *,
+    method: Literal["quadrature", "passes"],
+    step_size: float,
+    tolerance: float,
+    max_steps: int,
 ) -> Descent:
     """Full-batch descent on the mean log loss of non-empty rows, from 0. The first weight is the intercept.
 
-    With up to two features of moderate range, the rows are condensed once into a quadrature. Otherwise every
-    step is a pass over the data.
+    With 'passes', every step is a pass over the data. 'quadrature' is for one or two standardised features: it
+    condenses the rows once, and gives the same weights to about ten digits.
     """
     data = rows.select(F.array(*features).alias("point"), F.array(F.lit(1.0), label.cast("double")).alias("masses"))
 
@@ -126,14 +177,20 @@ def logistic_descent(
             steepest = max(steepest, np.abs(weights[1:]).sum())
         return Descent(weights, losses), steepest
 
+    if method == "passes":
+        with Blocks(data) as blocks:
+            return descend(blocks.total)[0]
     cell_width = 1.0
-    while (condensed := quadrature(data, len(features), cell_width)) is not None:
+    while True:
+        condensed = quadrature(data, len(features), cell_width)
         descent, steepest = descend(lambda summarise: summarise(*condensed))
         if steepest * cell_width <= _MAX_MARGIN_PER_CELL:
             return descent
         cell_width = 0.9 * _MAX_MARGIN_PER_CELL / steepest
-    with Blocks(data) as blocks:
-        return descend(blocks.total)[0]
+
+
+def _chances(margins: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margins))
 
 
 def _squared_loss(moments: Moments, combination: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

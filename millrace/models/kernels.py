@@ -20,7 +20,7 @@ def radial_kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def cubic_kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For standardised features."""
-    return (a @ b.T / a.shape[1]) ** 3
+    return (1 + a @ b.T / a.shape[1]) ** 3
 
 
 @dataclass(frozen=True)

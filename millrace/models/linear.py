@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import column
+from millrace.models import NotConverged
 from millrace.models.moments import Moments
 
 # Eigenvalues of a correlation matrix up to this size count as 0.
@@ -100,7 +101,7 @@ def ridge_path(moments: Moments, alphas: np.ndarray) -> LinearModel:
 
 
 def elastic_net_path(
-    moments: Moments, alphas: np.ndarray, l1_ratios: np.ndarray, tolerance: float = 1e-10, max_steps: int = 20_000
+    moments: Moments, alphas: np.ndarray, l1_ratios: np.ndarray, tolerance: float = 1e-10, max_steps: int = 10**6
 ) -> LinearModel:
     """For each pair, minimise half the mean squared error plus alpha * (r * sum|w| + (1 - r) * sum(w^2) / 2).
 
@@ -123,8 +124,8 @@ def elastic_net_path(
         streak = np.where(((ahead - updated) * (updated - weights)).sum(axis=0) > 0, 0, streak + 1)
         weights, ahead = updated, updated + streak / (streak + 3) * (updated - weights)
         if converged:
-            break
-    return _with_intercepts(moments, scale * weights)
+            return _with_intercepts(moments, scale * weights)
+    raise NotConverged(f"the elastic net still moved after {max_steps} steps")
 
 
 def coordinate_descent(moments: Moments, sweeps: int) -> tuple[np.ndarray, float]:

@@ -13,9 +13,10 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 from pyspark.sql import DataFrame
 
+from millrace.models import NotConverged
 from millrace.operators.batches import Blocks
 
-MAX_STEPS = 100
+MAX_STEPS = 1000
 
 Expansion = Callable[[np.ndarray], np.ndarray]
 Derivatives = tuple[float, np.ndarray, np.ndarray]
@@ -132,10 +133,28 @@ class _Search:
 def fit_paths(
     rows: DataFrame, width: int, problems: Iterable[Problem], max_steps: int, expand: Expansion = np.asarray
 ) -> dict[Problem, list[np.ndarray]]:
-    """Each problem's weights from the start, all 0, through every accepted step.
+    """Each problem's weights from the start, all 0, through every accepted step of at most ``max_steps``.
 
     Learns from ``features``, ``label`` and ``fold``. ``expand`` turns features into the models' ``width`` inputs.
     """
+    searches, _ = _run_searches(rows, width, problems, max_steps, expand)
+    return {search.problem: search.path or [search.trial] for search in searches}
+
+
+def fit_all(
+    rows: DataFrame, width: int, problems: Iterable[Problem], expand: Expansion = np.asarray
+) -> dict[Problem, np.ndarray]:
+    """Each problem's optimal weights."""
+    searches, unfinished = _run_searches(rows, width, problems, MAX_STEPS, expand)
+    if unfinished:
+        raise NotConverged(f"{unfinished[0].problem} is unsolved after {MAX_STEPS} steps")
+    return {search.problem: (search.path or [search.trial])[-1] for search in searches}
+
+
+def _run_searches(
+    rows: DataFrame, width: int, problems: Iterable[Problem], max_steps: int, expand: Expansion
+) -> tuple[list[_Search], list[_Search]]:
+    """All searches, and those that the limit cut short."""
     searches = [_Search(problem, np.zeros((width + 1, problem.loss.outputs))) for problem in dict.fromkeys(problems)]
     active = searches
     with Blocks(rows.select("features", "label", "fold"), lambda features, *rest: (expand(features), *rest)) as blocks:
@@ -145,14 +164,7 @@ def fit_paths(
             active = [search for index, search in enumerate(active) if index in sums and search.advance(*sums[index])]
             if not active:
                 break
-    return {search.problem: search.path or [search.trial] for search in searches}
-
-
-def fit_all(
-    rows: DataFrame, width: int, problems: Iterable[Problem], expand: Expansion = np.asarray
-) -> dict[Problem, np.ndarray]:
-    """Each problem's final weights."""
-    return {problem: path[-1] for problem, path in fit_paths(rows, width, problems, MAX_STEPS, expand).items()}
+    return searches, active
 
 
 def margins(weights: np.ndarray, features: np.ndarray) -> np.ndarray:

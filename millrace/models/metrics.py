@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import column, ratio_or_zero
-from millrace.operators.batches import total
 from millrace.operators.frames import collect_at_most, small_frame
 from millrace.operators.ordering import in_order, key_sum, running_sum
 from millrace.workspace import materialize
@@ -134,18 +133,16 @@ def roc_auc(rows: DataFrame, score: Column | str, label: Column | str) -> float
     return point and point.roc_auc
 
 
-def threshold_sweep(rows: DataFrame, score: str, label: str, thresholds: np.ndarray) -> DataFrame:
-    """Precision and recall at each ascending threshold, which a score must exceed by more than rounding to predict 1.
+def threshold_sweep(rows: DataFrame, score: str, label: str, highest: float, steps: int) -> DataFrame:
+    """Precision and recall at evenly spaced thresholds from 0, which a score must exceed by more than rounding.
 
     Rows are counted by how many thresholds they pass, so the cost doesn't grow with the number of thresholds.
     """
-
-    def summarise(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        passed = np.searchsorted(thresholds + 1e-12, scores)
-        return np.array([np.bincount(own, minlength=len(thresholds) + 1) for own in (passed, passed[labels == 1])])
-
-    counts = total(rows.select(score, label), summarise)
-    counts = summarise(np.empty(0), np.empty(0)) if counts is None else counts
+    thresholds = highest * np.arange(steps) / (steps - 1)
+    passed = F.least(F.greatest(F.ceil((F.col(score) - 1e-12) / highest * (steps - 1)), F.lit(0)), F.lit(steps))
+    counts = np.zeros((2, steps + 1), dtype=np.int64)
+    for bucket, *tally in rows.groupBy(passed).agg(F.count("*"), F.count_if(F.col(label) == 1)).collect():
+        counts[:, bucket] = tally
     predicted, hits = (counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1))[:, :-1]
     precision, recall = hits / np.maximum(predicted, 1), hits / max(counts[1].sum(), 1)
     return small_frame(

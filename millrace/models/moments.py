@@ -71,61 +71,3 @@ class Moments:
 def moments(rows: DataFrame, *columns: Column | str) -> Moments | None:
     """The moments of numeric and array columns, side by side, in one pass; None if there are no rows."""
     return total(rows.select(*columns), lambda *values: Moments.of(np.column_stack(values)))
-
-
-@dataclass(frozen=True)
-class PairwiseMoments:
-    """Moments of columns with gaps. Entry (i, j) of each matrix describes column i where j is known too."""
-
-    count: np.ndarray
-    mean: np.ndarray
-    squares: np.ndarray
-    scatter: np.ndarray
-    smallest: np.ndarray
-    largest: np.ndarray
-
-    @classmethod
-    def of(cls, values: np.ndarray) -> "PairwiseMoments":
-        known = np.isfinite(values)
-        mask = known.astype(float)
-        origin = np.where(known, values, 0).sum(axis=0) / np.maximum(mask.sum(axis=0), 1)
-        shifted = np.where(known, values - origin, 0)
-        count, sums = mask.T @ mask, shifted.T @ mask
-        offset = sums / np.maximum(count, 1)
-        lows, highs = np.where(known, values, np.inf), np.where(known, values, -np.inf)
-        return cls(
-            count,
-            origin[:, None] + offset,
-            (shifted**2).T @ mask - sums * offset,
-            shifted.T @ shifted - sums * offset.T,
-            np.column_stack([lows[rows].min(axis=0, initial=np.inf) for rows in known.T]),
-            np.column_stack([highs[rows].max(axis=0, initial=-np.inf) for rows in known.T]),
-        )
-
-    def __add__(self, other: "PairwiseMoments") -> "PairwiseMoments":
-        count = self.count + other.count
-        shift, share = other.mean - self.mean, other.count / np.maximum(count, 1)
-        return PairwiseMoments(
-            count,
-            self.mean + shift * share,
-            self.squares + other.squares + shift**2 * self.count * share,
-            self.scatter + other.scatter + shift * shift.T * self.count * share,
-            np.minimum(self.smallest, other.smallest),
-            np.maximum(self.largest, other.largest),
-        )
-
-    def covariance(self, i: int, j: int) -> float | None:
-        """The sample covariance; None with fewer than two rows."""
-        return self.scatter[i, j] / (self.count[i, j] - 1) if self.count[i, j] > 1 else None
-
-    def correlation(self, i: int, j: int) -> float | None:
-        """Pearson's coefficient; None unless both columns vary."""
-        if self.smallest[i, j] >= self.largest[i, j] or self.smallest[j, i] >= self.largest[j, i]:
-            return None
-        return float(np.clip(self.scatter[i, j] / np.sqrt(self.squares[i, j] * self.squares[j, i]), -1, 1))
-
-
-def pairwise_moments(rows: DataFrame, columns: Sequence[Column | str]) -> PairwiseMoments:
-    """The moments of every pair of double columns over the rows where both are finite, in one pass."""
-    found = total(rows.select(*columns), lambda *values: PairwiseMoments.of(np.column_stack(values)))
-    return found or PairwiseMoments.of(np.empty((0, len(columns))))

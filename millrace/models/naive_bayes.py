@@ -1,4 +1,4 @@
-"""Naive Bayes with a choice of distribution for the features."""
+"""Naive Bayes with a choice of distribution for each feature."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.literals import array_literal
 from millrace.models.distributions import fit_gaussian, fit_laplace, gaussian_log_density, laplace_log_density
 from millrace.models.metrics import MAX_LABELS
 from millrace.operators.batches import total
@@ -28,19 +29,41 @@ def feature_counts(rows: DataFrame, features: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    labels: list[str]
+    labels: list
     log_priors: np.ndarray
     log_likelihood: LogLikelihood
 
     @classmethod
-    def fit(cls, counts: DataFrame, family: str) -> "NaiveBayes | None":
-        """Learn one of the ``FAMILIES`` from ``feature_counts``; None if there are none."""
+    def fit(cls, counts: DataFrame, families: str | Sequence[str] = "gaussian") -> "NaiveBayes | None":
+        """Learn from ``feature_counts``, with one of the ``FAMILIES`` for all features or one for each.
+
+        None if there are no counts.
+        """
+        if unknown := ({families} if isinstance(families, str) else set(families)) - set(FAMILIES):
+            raise ValueError(f"unknown distributions {sorted(unknown)}; choose from {sorted(FAMILIES)}")
         per_label = counts.where(F.col("pos") == 0).groupBy("label").agg(F.sum("frequency"))
         sizes = dict(sorted(collect_at_most(per_label, MAX_LABELS, "labels")))
         if not sizes:
             return None
+        width = counts.agg(F.max("pos")).first()[0] + 1
+        families = [families] * width if isinstance(families, str) else families
+        if len(families) != width:
+            raise ValueError(f"{len(families)} distributions don't match {width} features")
+
+        def fit_family(family: str) -> tuple[list[int], LogLikelihood]:
+            positions = [position for position, own in enumerate(families) if own == family]
+            renumbered = counts.withColumn("pos", F.array_position(array_literal(positions, "int"), F.col("pos")) - 1)
+            return positions, FAMILIES[family](renumbered.where(F.col("pos") >= 0), list(sizes))
+
+        parts = list(map(fit_family, sorted(set(families))))
         log_priors = np.log(np.divide(list(sizes.values()), sum(sizes.values())))
-        return cls(list(sizes), log_priors, FAMILIES[family](counts, list(sizes)))
+        return cls(list(sizes), log_priors, lambda features: sum(part(features[:, own]) for own, part in parts))
+
+    def chances(self, features: np.ndarray) -> np.ndarray:
+        """Each row's probability of each label."""
+        scores = self.log_likelihood(features) + self.log_priors
+        weights = np.exp(scores - scores.max(axis=1, keepdims=True))
+        return weights / weights.sum(axis=1, keepdims=True)
 
     def classify(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each row's best label, the first on a tie, with its log score and its probability."""

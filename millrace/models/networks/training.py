@@ -1,11 +1,13 @@
 """Data-parallel training by local steps and averaging (McMahan et al., 2017).
 
-In an epoch every block of rows starts from the shared weights and takes Adam steps on its own mini-batches.
-Spark then averages the results, weighted by rows. An epoch is one pass, and only weights cross the network.
+In an epoch every block of rows starts from the shared weights and Adam averages, and takes steps on its own
+mini-batches. Spark then averages both, weighted by rows. An epoch is one pass, and no rows cross the network. With
+blocks made by key, the model depends on the data and the seed alone.
 """
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
@@ -38,12 +40,16 @@ class Trainer:
     def fit(self, weights: Weights, train: Blocks, validation: Blocks | None = None) -> tuple[Weights, list[dict]]:
         """The weights and each epoch's losses. With validation rows, the weights are those of the best epoch."""
         history, best, best_loss, best_epoch = [], weights, np.inf, 0
+        # For each weight that learns: its value, and the running means of its gradient and of that squared.
+        state = {name: np.multiply.outer([1, 0, 0], own) for name, own in weights.items() if name not in self.frozen}
+        steps = 0.0
         for epoch in range(1, self.epochs + 1):
-            sums = train.total(lambda inputs, labels: self._local_epoch(weights, inputs, labels, epoch))
+            sums = train.total(partial(self._local_epoch, weights, state, steps, epoch))
             if sums is None:
                 break
-            count, train_loss, summed = sums
-            weights = {**weights, **{name: values / count for name, values in summed.items()}}
+            count, train_loss, summed_steps, summed_state = sums
+            state, steps = {name: own / count for name, own in summed_state.items()}, summed_steps / count
+            weights = {**weights, **{name: own[0] for name, own in state.items()}}
             checked = validation and validation.total(lambda inputs, labels: self._loss(weights, inputs, labels))
             loss = checked[1] / checked[0] if checked else None
             history.append({"epoch": epoch, "train_loss": train_loss / count, "validation_loss": loss})
@@ -56,22 +62,24 @@ class Trainer:
     def _loss(self, weights: Weights, inputs: np.ndarray, labels: np.ndarray) -> tuple[int, float]:
         return len(labels), _cross_entropy(chances(self.network, weights, inputs), labels)
 
-    def _local_epoch(self, weights: Weights, inputs: np.ndarray, labels: np.ndarray, epoch: int) -> tuple:
+    def _local_epoch(
+        self, weights: Weights, state: Weights, steps: float, epoch: int, inputs: np.ndarray, labels: np.ndarray
+    ) -> tuple:
         random = np.random.default_rng([self.seed, epoch, len(labels), int(labels.sum())])
-        weights, loss = dict(weights), 0.0
-        averages = {name: np.zeros((2, *values.shape)) for name, values in weights.items() if name not in self.frozen}
-        for step, start in enumerate(random.permutation(range(0, len(labels), self.batch_size)), start=1):
+        state, loss = {name: own.copy() for name, own in state.items()}, 0.0
+        weights = {**weights, **{name: own[0] for name, own in state.items()}}
+        for start in random.permutation(range(0, len(labels), self.batch_size)):
             batch, targets = inputs[start : start + self.batch_size], labels[start : start + self.batch_size]
             scores, backward = self.network(weights, self.augment(batch, random) if self.augment else batch)
             predicted = _softmax(scores)
-            loss += _cross_entropy(predicted, targets)
+            loss, steps = loss + _cross_entropy(predicted, targets), steps + 1
             gradients = backward((predicted - np.eye(scores.shape[1])[targets]) / len(targets))
-            for name, (mean, mean_square) in averages.items():
+            for name, (values, mean, mean_square) in state.items():
                 mean += 0.1 * (gradients[name] - mean)
                 mean_square += 0.001 * (gradients[name] ** 2 - mean_square)
-                direction = mean / (1 - 0.9**step) / (np.sqrt(mean_square / (1 - 0.999**step)) + 1e-8)
-                weights[name] = weights[name] - self.learning_rate * direction
-        return len(labels), loss, {name: weights[name] * len(labels) for name in averages}
+                direction = mean / (1 - 0.9**steps) / (np.sqrt(mean_square / (1 - 0.999**steps)) + 1e-8)
+                values -= self.learning_rate * direction
+        return len(labels), loss, steps * len(labels), {name: own * len(labels) for name, own in state.items()}
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

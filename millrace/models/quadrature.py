@@ -10,23 +10,19 @@ from itertools import product
 import numpy as np
 from numpy.polynomial import chebyshev
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from millrace.operators.batches import total
 
 NODES_PER_AXIS = 16
-MAX_NODES = 500_000
 
 
-def quadrature(rows: DataFrame, dimensions: int, cell_width: float) -> tuple[np.ndarray, np.ndarray] | None:
+def quadrature(rows: DataFrame, dimensions: int, cell_width: float) -> tuple[np.ndarray, np.ndarray]:
     """Nodes and their masses for non-empty rows of two arrays, ``point`` and ``masses``.
 
-    None if the points are so scattered, or have so many dimensions, that the nodes would be too many.
+    Only occupied cells get nodes. Standardised points occupy few, as hardly any of them can lie far out.
     """
-    max_cells = MAX_NODES // NODES_PER_AXIS**dimensions
-    cell = F.transform("point", lambda value: F.floor(value / cell_width))
-    if dimensions > 2 or rows.select(cell).distinct().limit(max_cells + 1).count() > max_cells:
-        return None
+    if dimensions > 2:
+        raise ValueError("a quadrature is for one or two dimensions")
     unit_nodes = chebyshev.chebpts1(NODES_PER_AXIS)
     to_node_shares = np.linalg.inv(chebyshev.chebvander(unit_nodes, NODES_PER_AXIS - 1))
 

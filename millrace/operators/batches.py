@@ -4,16 +4,17 @@ Spark partitions the rows and moves them; a task sees one batch at a time. A pla
 vector, a column of equally long arrays as a matrix, and other arrays as a vector of vectors.
 """
 
-import gc
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,10 +23,9 @@ from millrace.workspace import checkpoint, ship_library
 
 Batches = Iterator[pa.RecordBatch]
 
-# The tasks' sums are merged on the executors, this many at a time, until no more than this are left to collect.
+# About how many of the tasks' sums meet at each level of Spark's reduction tree.
 _SUMS_PER_MERGE = 32
-
-_PICKLED = "content binary, size bigint"
+_UPDATES_PER_CHECKPOINT = 16
 
 
 def to_numpy(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -77,66 +77,82 @@ def total(rows: DataFrame, summarise: Callable[..., Any]) -> Any:
 
     A summary is anything with ``+``, or a tuple or dict of summaries. Its size must not depend on the data.
     """
-    return _sum_over(rows, lambda batch: [summarise(*map(to_numpy, batch.columns))], estimated_tasks(rows))
+
+    def per_task(batches: Batches) -> Batches:
+        yield _boxed(reduce(_add, (summarise(*map(to_numpy, batch.columns)) for batch in batches), None))
+
+    return _sum(_unboxed(map_batches(rows, per_task, "content binary")))
 
 
 class Blocks:
-    """Rows packed into cached numpy blocks, for algorithms that pass over them many times.
+    """Rows as cached tuples of numpy arrays, for algorithms that pass over them many times. A context manager.
 
-    Blocks on a lost executor are rebuilt from their source or last checkpoint. Use as a context manager.
     A small input is shared between cores only as far as each gets ``rows_per_task``, enough to be worth a task.
+    With a ``key`` column, which ``prepare`` doesn't get, blocks have about that many rows at any size, and a hash
+    of the key alone decides each row's block and place. Blocks on a lost executor are rebuilt.
     """
 
     def __init__(
-        self, rows: DataFrame, prepare: Callable[..., tuple] = lambda *columns: columns, rows_per_task: int = 4000
+        self,
+        rows: DataFrame,
+        prepare: Callable[..., tuple] = lambda *columns: columns,
+        rows_per_task: int = 4000,
+        key: str | None = None,
     ):
-        def pack(batches: Batches) -> Batches:
-            # Workers run a full garbage collection after every task. Exempting the loaded modules from it takes
-            # a third off a short pass.
-            if not gc.get_freeze_count():
-                gc.freeze()
-            return (_pickled(prepare(*map(to_numpy, batch.columns))) for batch in batches)
-
-        self._tasks = estimated_tasks(rows)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        if self._tasks < cores:
-            rows = rows.repartition(min(cores, 1 + rows.count() // rows_per_task))
-        self._packed = map_batches(rows, pack, _PICKLED).persist()
+        packed = _by_batch(rows, prepare, rows_per_task) if key is None else _by_key(rows, prepare, rows_per_task, key)
+        self._cached = [_unboxed(packed).persist(StorageLevel.MEMORY_AND_DISK)]
+        self._updates = 0
 
     def total(self, summarise: Callable[..., Any]) -> Any:
         """Like the function ``total``, over the prepared blocks."""
-        return _sum_over(self._packed, lambda batch: (summarise(*block) for block in _unpickled(batch)), self._tasks)
+        result = _sum(self._cached[-1].map(lambda block: summarise(*block)))
+        self._release(keep=1)
+        return result
 
     def update(self, change: Callable[..., tuple]) -> None:
-        """Replace every block, and cut the lineage so that it doesn't grow with each update."""
-
-        def repack(batches: Batches) -> Batches:
-            return (_pickled(change(*block)) for batch in batches for block in _unpickled(batch))
-
-        stale, self._packed = self._packed, checkpoint(map_batches(self._packed, repack, _PICKLED)).persist()
-        stale.unpersist()
+        """Replace every block during the next pass. Now and then a checkpoint cuts the growing lineage."""
+        self._cached.append(self._cached[-1].map(lambda block: change(*block)).persist(StorageLevel.MEMORY_AND_DISK))
+        self._updates += 1
+        if self._updates % _UPDATES_PER_CHECKPOINT == 0:
+            checkpoint(self._cached[-1])
 
     def __enter__(self) -> "Blocks":
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._packed.unpersist()
+        self._release(keep=0)
+
+    def _release(self, keep: int) -> None:
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()
+
+
+def _by_batch(rows: DataFrame, prepare: Callable[..., tuple], rows_per_task: int) -> DataFrame:
+    def pack(batches: Batches) -> Batches:
+        return (_boxed(prepare(*map(to_numpy, batch.columns))) for batch in batches)
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if estimated_tasks(rows) < cores:
+        rows = rows.repartition(min(cores, 1 + rows.count() // rows_per_task))
+    return map_batches(rows, pack, "content binary")
+
+
+def _by_key(rows: DataFrame, prepare: Callable[..., tuple], rows_per_block: int, key: str) -> DataFrame:
+    ship_library(rows.sparkSession)
+    blocks, names = 1 + rows.count() // rows_per_block, [name for name in rows.columns if name != key]
 
+    def pack(block: pa.Table) -> pa.Table:
+        return pa.table(_boxed(prepare(*map(to_numpy, block.sort_by("_draw").select(names).columns))))
 
-def _sum_over(rows: DataFrame, summaries: Callable[[pa.RecordBatch], Iterable], tasks: int) -> Any:
-    def sum_per_task(frame: DataFrame, parts: Callable[[pa.RecordBatch], Iterable]) -> DataFrame:
-        def transform(batches: Batches) -> Batches:
-            yield _pickled(reduce(_add, (part for batch in batches for part in parts(batch)), None))
+    dealt = rows.select(*names, F.xxhash64(key).alias("_draw")).withColumn("_block", F.pmod("_draw", F.lit(blocks)))
+    tasks = min(blocks, shuffle_width(rows.sparkSession))
+    return dealt.repartitionByRange(tasks, "_block").groupBy("_block").applyInArrow(pack, "content binary")
 
-        return map_batches(frame, transform, _PICKLED)
 
-    spark, sums = rows.sparkSession, sum_per_task(rows, summaries)
-    # The planner can overestimate wildly, so the first merge is never wider than a shuffle.
-    tasks = min(max(tasks, spark.sparkContext.defaultParallelism), _SUMS_PER_MERGE * shuffle_width(spark))
-    while tasks > _SUMS_PER_MERGE:
-        tasks = math.ceil(tasks / _SUMS_PER_MERGE)
-        sums = sum_per_task(sums.repartition(tasks), _unpickled)
-    return reduce(_add, _unpickled(sums.toArrow()), None)
+def _sum(summaries: RDD) -> Any:
+    if not (tasks := summaries.getNumPartitions()):
+        return None
+    return summaries.treeAggregate(None, _add, _add, depth=max(math.ceil(math.log(tasks, _SUMS_PER_MERGE)), 1))
 
 
 def _add(a: Any, b: Any) -> Any:
@@ -149,12 +165,9 @@ def _add(a: Any, b: Any) -> Any:
     return a + b
 
 
-def _pickled(value: Any) -> pa.RecordBatch:
-    """Compressing costs far less than moving the bytes between Python and the JVM."""
-    content = pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
-    return pa.record_batch({"content": [pa.compress(content, "lz4", asbytes=True)], "size": [len(content)]})
+def _boxed(value: Any) -> pa.RecordBatch:
+    return pa.record_batch({"content": [pickle.dumps(value)]})
 
 
-def _unpickled(batch: pa.RecordBatch | pa.Table) -> Iterator:
-    for content, size in zip(*batch.columns):
-        yield pickle.loads(pa.decompress(content.as_buffer(), size.as_py(), "lz4"))
+def _unboxed(rows: DataFrame) -> RDD:
+    return rows.rdd.map(lambda row: pickle.loads(row.content))

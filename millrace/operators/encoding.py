@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,14 +41,9 @@ class CategoryEncoder:
     categories: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str], most_frequent: int | None = None) -> "CategoryEncoder":
-        """With ``most_frequent``, a column's rarer values are left to be treated as unseen."""
-        values = long_form(rows, {name: F.col(name) for name in columns}, "name", "value").dropna()
-        counts = values.groupBy("name", "value").count()
-        if most_frequent is not None:
-            rank = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("count"), "value"))
-            counts = counts.withColumn("rank", rank).where(F.col("rank") <= most_frequent)
-        found = collect_at_most(counts, MAX_CATEGORIES, "categories")
+    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "CategoryEncoder":
+        values = long_form(rows, {name: F.col(name) for name in columns}, "name", "value").dropna().distinct()
+        found = collect_at_most(values, MAX_CATEGORIES, "categories")
         return cls({name: sorted(row.value for row in found if row.name == name) for name in columns})
 
     def code(self, name: str) -> Column:

@@ -69,6 +69,22 @@ def with_group_values(rows: DataFrame, key: str, spread_by: str, **aggregates: C
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_block: int) -> DataFrame:
+    """An inner join for keys with many rows on both sides. It reads its inputs more than once.
+
+    Each side's rows of a key are dealt into blocks, and every pair of blocks is a join key of its own.
+    """
+    sides = {"_left": left, "_right": right}
+    blocks = (rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_block).alias(name)) for name, rows in sides.items())
+    grid = next(blocks).join(next(blocks), list(on))
+
+    def dealt(own: str, other: str) -> DataFrame:
+        placed = skew_join(sides[own], grid, on).withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), own))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    return dealt("_left", "_right").join(dealt("_right", "_left"), [*on, *sides]).drop(*sides)
+
+
 def split_by_parent(facts: DataFrame, parents: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The facts whose key exists among ``parents``, and the orphans, which include null keys."""
     keys = parents.select(*on)
@@ -84,3 +100,6 @@ def _tasks_per_hot_key(facts: DataFrame, key_hash: Column) -> dict[int, int]:
     sampled = largest.pop(None, 0)
     fair_share = max(sampled / width, 1)
     return {key: math.ceil(4 * count / fair_share) for key, count in largest.items() if count > fair_share}
+
+
+

@@ -6,26 +6,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import skew_join
 from millrace.workspace import materialize
 
 COLUMNS_PER_BLOCK = 512
 
 
-def transpose(cells: DataFrame) -> DataFrame:
-    return cells.select(F.col("column").alias("row"), F.col("row").alias("column"), "value")
-
-
-def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The matrix product. A crowded column of ``left`` is shared between tasks."""
-    terms = skew_join(
-        left.select("row", F.col("column").alias("inner"), F.col("value").alias("a")),
-        right.select(F.col("row").alias("inner"), "column", F.col("value").alias("b")),
-        ["inner"],
-    )
-    return terms.groupBy("row", "column").agg(F.sum(F.col("a") * F.col("b")).alias("value"))
-
-
 def gram(
     cells: DataFrame,
     term: Callable[[Column, Column], Column] = lambda a, b: a * b,

@@ -61,3 +61,15 @@ def as_arrays(rows: DataFrame, by: Sequence[str], day: str, value: str) -> DataF
     points = F.sort_array(F.collect_list(F.struct(day, value)))
     series = rows.groupBy(*by).agg(points.alias("points"), F.sum(value).alias("total"))
     return series.select(*by, F.col("points")[day].alias("days"), F.col("points")[value].alias("values"), "total")
+
+
+def without_gaps(series: DataFrame) -> DataFrame:
+    """Give each row of ``as_arrays`` every day from its first to its last, with the value 0 on the added ones."""
+    days = F.col("days")
+
+    def after_gap(value: Column, place: Column) -> Column:
+        gap = F.coalesce(F.datediff(days[place], F.get(days, place - 1)) - 1, F.lit(0))
+        return F.array_append(F.array_repeat(value * 0, gap), value)
+
+    every_day = F.sequence(F.element_at(days, 1), F.element_at(days, -1))
+    return series.withColumn("values", F.flatten(F.transform("values", after_gap))).withColumn("days", every_day)

@@ -1,6 +1,11 @@
 """Profiling telecom subscribers and predicting which of them leave."""
 
-from millrace.plans.churn.ensembles import churn_boosting_search, churn_learning_curve, churn_random_forest
+from millrace.plans.churn.ensembles import (
+    churn_boosting_search,
+    churn_learning_curve,
+    churn_random_forest,
+    churn_tree_depth_sweep,
+)
 from millrace.plans.churn.exploration import (
     churn_best_split,
     churn_rate_by_category,
@@ -9,8 +14,10 @@ from millrace.plans.churn.exploration import (
     subscriber_category_profile,
 )
 from millrace.plans.churn.features import subscriber_feature_encoding, subscriber_stratified_split
-from millrace.plans.churn.logistic import churn_logistic_descent, churn_random_search
+from millrace.plans.churn.logistic import churn_logistic_descent, churn_random_search, churn_stochastic_descent
+from millrace.plans.churn.naive_bayes import churn_mixed_naive_bayes
 from millrace.plans.churn.neighbours import churn_knn_vote
+from millrace.plans.churn.saved_models import churn_saved_model_scoring
 from millrace.plans.churn.support_vectors import churn_kernel_svm, churn_linear_svm
 
 __all__ = [
@@ -21,11 +28,15 @@ __all__ = [
     "churn_learning_curve",
     "churn_linear_svm",
     "churn_logistic_descent",
+    "churn_mixed_naive_bayes",
     "churn_random_forest",
     "churn_random_search",
     "churn_rate_by_category",
     "churn_roc_pr_curve",
+    "churn_saved_model_scoring",
+    "churn_stochastic_descent",
     "churn_threshold_sweep",
+    "churn_tree_depth_sweep",
     "subscriber_category_profile",
     "subscriber_feature_encoding",
     "subscriber_stratified_split",

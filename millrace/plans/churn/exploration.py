@@ -1,6 +1,5 @@
 """What single columns say about churn."""
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -52,4 +51,4 @@ def churn_threshold_sweep(spark: SparkSession, data_dir: str, steps: int = 1000)
     """Tabulate precision and recall at thresholds from 0 to 0.99 on the monthly charge relative to the largest."""
     paying = labelled_subscribers(spark, data_dir).where(F.col("monthly_charges") > 0)
     scored = paying.withColumn("score", F.col("monthly_charges") / paying.agg(F.max("monthly_charges")).scalar())
-    return threshold_sweep(scored, "score", "label", 0.99 * np.arange(steps) / (steps - 1))
+    return threshold_sweep(scored, "score", "label", 0.99, steps)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import finite_or_null, flag, parse_decimal
 from millrace.functions.randomness import DEFAULT_SEED
+from millrace.models.trees import Forest, grow_forest
 from millrace.operators.encoding import CategoryEncoder, Standardiser
 from millrace.operators.splits import hold_out
 from millrace.sources.outputs import Outputs
@@ -21,9 +22,6 @@ NUMBERS = {"tenure": "tenure_z", "monthly_charges": "monthly_z", "total_charges"
 UNKNOWN_MARK = "?"
 CATEGORICAL_BELOW = 5
 
-# Models keep this many of a column's most frequent values, so that stray text can't blow up their size.
-MAX_MODELLED_VALUES = 16
-
 
 def typed(subscribers: DataFrame) -> DataFrame:
     """Make the three numbers doubles that are null where missing or unreadable."""
@@ -36,9 +34,13 @@ def typed(subscribers: DataFrame) -> DataFrame:
     )
 
 
+def with_label(subscribers: DataFrame) -> DataFrame:
+    """Add ``label``, which is 1 for those who left."""
+    return subscribers.withColumn("label", flag(F.col("churn") == "Yes"))
+
+
 def labelled_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``typed`` subscribers with ``label`` 1 for those who left."""
-    return typed(read_table(spark, data_dir, "subscribers")).withColumn("label", flag(F.col("churn") == "Yes"))
+    return with_label(typed(read_table(spark, data_dir, "subscribers")))
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,7 @@ class ModelInput:
 
     rows: DataFrame
     categories: dict[str, list[str]]
+    moments: dict[str, tuple[float, float]]
 
     @classmethod
     def of(cls, split: DataFrame, known: str = "split_name = 'train'") -> "ModelInput":
@@ -55,20 +58,24 @@ class ModelInput:
         No row is dropped: an unknown category gets the code -1, and a missing number the mean.
         """
         split = materialize(split.replace(UNKNOWN_MARK, None, list(SUBSCRIBER_CATEGORIES)))
-        encoder = CategoryEncoder.fit(split.where(known), SUBSCRIBER_CATEGORIES, MAX_MODELLED_VALUES)
+        encoder = CategoryEncoder.fit(split.where(known), SUBSCRIBER_CATEGORIES)
         scaler = Standardiser.fit(split.where(known), list(NUMBERS))
         numbers = F.array(*(F.coalesce(scaler.z_score(name), F.lit(0.0)) for name in NUMBERS))
         features = F.concat(encoder.codes().cast("array<double>"), numbers)
         rows = split.select("subscriber_id", "label", "split_name", "fold", features.alias("features"))
-        return cls(materialize(rows), encoder.categories)
+        return cls(materialize(rows), encoder.categories, scaler.moments)
 
     @property
     def width(self) -> int:
         return len(self.categories) + len(NUMBERS)
 
+    @property
+    def category_counts(self) -> list[int]:
+        return [len(values) for values in self.categories.values()]
+
     @property
     def one_hot(self) -> "OneHot":
-        return OneHot([len(values) for values in self.categories.values()])
+        return OneHot(self.category_counts)
 
     @property
     def train(self) -> DataFrame:
@@ -78,6 +85,17 @@ class ModelInput:
     def test(self) -> DataFrame:
         return self.rows.where(F.col("split_name") == "test")
 
+    def original_value(self, name: str, feature: float) -> str | float | None:
+        """The number behind a z-score, or the last category whose code doesn't exceed the feature."""
+        if name in self.categories:
+            return self.categories[name][int(feature)] if feature >= 0 else None
+        mean, deviation = self.moments[name]
+        return mean + deviation * feature
+
+    def grow_forest(self, rows: DataFrame, **settings: object) -> Forest:
+        """A tree or forest that learns churn from some of the rows."""
+        return grow_forest(rows, classes=2, categories=self.category_counts, **settings)
+
 
 @dataclass(frozen=True)
 class OneHot:

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import flag, log_loss, sigmoid
 from millrace.functions.randomness import DEFAULT_SEED
-from millrace.models.descent import logistic_descent
+from millrace.models.descent import logistic_descent, stochastic_logistic_descent
 from millrace.models.linear import LinearModel
 from millrace.models.linear_classifiers import Logistic, Problem, classify, fit_paths
 from millrace.models.validation import FOLDS, accuracy_spread, confusions, fold_confusions, other_folds
 from millrace.operators.encoding import Standardiser
 from millrace.operators.frames import small_frame
-from millrace.plans.churn.features import ModelInput, labelled_subscribers, split_subscribers
+from millrace.plans.churn.features import ModelInput, labelled_subscribers, split_subscribers, typed
 from millrace.sources.outputs import Outputs
 
 DESCENT_FEATURES = ("tenure", "monthly_charges")
@@ -36,13 +36,38 @@ def churn_logistic_descent(spark: SparkSession, data_dir: str, output_dir: str |
     if rows.isEmpty():
         return small_frame(spark, ((term, 0.0, None, None) for term in terms), schema)
     features = list(map(Standardiser.fit(rows, DESCENT_FEATURES).z_score, DESCENT_FEATURES))
-    fit = logistic_descent(rows, features, label, step_size=0.1, tolerance=1e-6, max_steps=1000)
+    fit = logistic_descent(rows, features, label, method="quadrature", step_size=0.1, tolerance=1e-6, max_steps=1000)
     Outputs(spark, output_dir).save("loss_by_step", fit.losses)
     chance = sigmoid(LinearModel(fit.weights[:1], fit.weights[1:, None]).prediction(*features))
     scores = rows.agg(F.avg(log_loss(label, chance)), F.avg(flag(flag(chance >= 0.5) == label))).first()
     return small_frame(spark, ((term, weight, *scores) for term, weight in zip(terms, fit.weights)), schema)
 
 
+def churn_stochastic_descent(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Fit a logistic churn model by one random subscriber per step, tracing its weights and its overall log loss."""
+    schema = "step_nbr int, weights array<double>, log_loss double"
+    rows = labelled_subscribers(spark, data_dir).dropna(subset=list(DESCENT_FEATURES))
+    if rows.isEmpty():
+        return small_frame(spark, [], schema)
+    scaler = Standardiser.fit(rows, DESCENT_FEATURES)
+    points = rows.select("subscriber_id", F.array(*map(scaler.z_score, DESCENT_FEATURES)).alias("point"), "label")
+    path, losses = stochastic_logistic_descent(
+        points, "subscriber_id", step_size=0.01, tolerance=1e-6, max_steps=1000, seed=seed
+    )
+    Outputs(spark, output_dir).save("stochastic_model", {"moments": scaler.moments, "weights": path[-1]})
+    return small_frame(spark, zip(range(len(path)), path, losses), schema)
+
+
+def predict_churn(subscribers: DataFrame, model_dir: str) -> DataFrame:
+    """Add ``probability`` and ``prediction`` by what ``churn_stochastic_descent`` saved; null without both numbers."""
+    saved = Outputs(subscribers.sparkSession, model_dir).load("stochastic_model")
+    weights, features = np.array(saved["weights"]), map(Standardiser(saved["moments"]).z_score, DESCENT_FEATURES)
+    chance = sigmoid(LinearModel(weights[:1], weights[1:, None]).prediction(*features))
+    return typed(subscribers).withColumns({"probability": chance, "prediction": (chance >= 0.5).cast("int")})
+
+
 def churn_random_search(spark: SparkSession, data_dir: str, trials: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
     """Tune a logistic churn model by a random search with five-fold validation, and test the winner."""
     data = ModelInput.of(split_subscribers(spark, data_dir, Fraction(1, 5), seed=seed))

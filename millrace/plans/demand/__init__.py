@@ -4,6 +4,7 @@ from millrace.plans.demand.features import demand_calendar_features, demand_sale
 from millrace.plans.demand.forecasts import (
     demand_baseline_metrics,
     demand_multi_horizon_forecast,
+    demand_next_week_forecast,
     demand_weekly_forecast,
 )
 from millrace.plans.demand.preparation import demand_cleaned_table, demand_modelling_table
@@ -19,6 +20,7 @@ __all__ = [
     "demand_modelling_table",
     "demand_multi_horizon_forecast",
     "demand_multi_horizon_windows",
+    "demand_next_week_forecast",
     "demand_sales_features",
     "demand_weekly_forecast",
     "demand_weekly_sequences",

@@ -15,9 +15,10 @@ from millrace.models.linear import LinearModel, least_squares, mean_squared_erro
 from millrace.models.metrics import regression_metrics
 from millrace.models.moments import Moments
 from millrace.operators.batches import total, with_arrays
-from millrace.operators.frames import long_form
+from millrace.operators.frames import long_form, stack_frames
 from millrace.operators.ordering import numbered
-from millrace.plans.demand.features import SERIES
+from millrace.operators.series import without_gaps
+from millrace.plans.demand.features import SERIES, series_id
 from millrace.plans.demand.windows import (
     HORIZON_HISTORY,
     HORIZONS,
@@ -27,12 +28,16 @@ from millrace.plans.demand.windows import (
     WEEKLY_HISTORY,
     horizon_series,
     horizon_windows,
+    selling_series,
     week_total,
     weekly_series,
     weekly_windows,
 )
 from millrace.sources.outputs import Outputs
 from millrace.sources.tables import read_table
+from millrace.workspace import materialize
+
+RECENT_WEEKS = 4
 
 # The ridge penalty weighs as much as this many windows: it steadies a small fit and vanishes in a large one.
 PRIOR_WINDOWS = 100
@@ -90,6 +95,30 @@ def forecast_week(histories: DataFrame, model_dir: str) -> DataFrame:
     return _with_weekly_forecast(scaled.fillna({"target_min": 0, "target_range": 1}), model, histories.columns)
 
 
+def demand_next_week_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train and save the weekly model, then reload it to forecast the week that begins on each series' last day."""
+    outputs = Outputs(spark, output_dir)
+    demand_weekly_forecast(spark, data_dir, outputs.folder)
+    forecasts = forecast_next_week(read_table(spark, data_dir, "store_units"), outputs.folder)
+    return outputs.publish("next_week_forecasts", forecasts)
+
+
+def forecast_next_week(units: DataFrame, model_dir: str) -> DataFrame:
+    """Each selling series' coming week by the saved model, beside its mean recent week; null if it is too short."""
+    series = without_gaps(selling_series(units))
+    length = F.size("values")
+    ends = series.select(
+        series_id(),
+        F.element_at("days", -1).alias("end_date"),
+        length.cast("bigint").alias("day_count"),
+        F.when(length >= WEEKLY_HISTORY, F.slice("values", -WEEKLY_HISTORY, WEEKLY_HISTORY)).alias("history"),
+    )
+    recent = sum(week_total("history", F.lit(-WEEK * weeks)) for weeks in range(1, RECENT_WEEKS + 1))
+    ends = materialize(ends).withColumn("recent_week", recent / RECENT_WEEKS)
+    is_short = F.col("history").isNull()
+    return stack_frames([forecast_week(ends.where(~is_short), model_dir), ends.where(is_short)]).drop("history")
+
+
 def demand_multi_horizon_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train one model for the next 7, 30 and 90 days, and evaluate it on every fifth series, which it never saw.
 

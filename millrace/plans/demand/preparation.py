@@ -13,8 +13,7 @@ from millrace.operators.ordering import numbered
 from millrace.operators.profiling import column_ranges, columns_of_type, columns_outside
 from millrace.plans.demand.features import calendar_features, series_id, with_sales_features
 from millrace.plans.demand.sources import merge_sources, read_sources, with_weather
-from millrace.plans.weather.cleaning import clean_reports
-from millrace.plans.weather.features import codes_among, common_codes, with_derived_features
+from millrace.plans.weather.features import codes_among, common_codes, featured_reports
 from millrace.sources.outputs import Outputs
 from millrace.workspace import materialize
 
@@ -87,7 +86,7 @@ def _publish_cleaned(data_dir: str, outputs: Outputs) -> DataFrame:
     codes = common_codes(sales)
     first_day = merged.agg(F.min("sale_date")).scalar()
     # Weather features are worked out once per station and day, not once per sale.
-    featured = with_weather(sales, with_derived_features(clean_reports(reports)))
+    featured = with_weather(sales, featured_reports(reports))
     featured = featured.withColumns({**calendar_features(first_day), "codes": codes_among(codes)})
     # The number keeps apart codes that differ only in case or punctuation, such as FG+ and FG-.
     indicators = [

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.frames import shuffle_width
-from millrace.operators.series import as_arrays, fill_calendar
+from millrace.operators.series import as_arrays, fill_calendar, without_gaps
 from millrace.operators.splits import hold_out
 from millrace.plans.demand.features import SERIES, series_id
 from millrace.sources.tables import read_table
@@ -29,14 +29,18 @@ def daily_units(units: DataFrame) -> DataFrame:
     return units.groupBy(*SERIES, "sale_date").agg(F.sum(F.coalesce("units", F.lit(0))).alias("units"))
 
 
+def selling_series(units: DataFrame) -> DataFrame:
+    """One row per series whose units don't sum to 0, with its recorded ``days`` and their ``values``."""
+    return as_arrays(daily_units(units), SERIES, "sale_date", "units").where(F.col("total") != 0).drop("total")
+
+
 def weekly_series(units: DataFrame) -> DataFrame:
     """One row per selling series long enough for a window, with its gapless ``values`` and ``targets``.
 
     ``train_targets`` are those before the validation period. ``target_min`` and ``target_range`` scale them
     to [0, 1], and are 0 and 1 for a series that has none.
     """
-    dense = fill_calendar(daily_units(units), SERIES, "sale_date", "units")
-    series = _selling_series(dense, WEEKLY_HISTORY + WEEK - 1)
+    series = materialize(without_gaps(selling_series(units)).where(F.size("days") >= WEEKLY_HISTORY + WEEK - 1))
     last_end = series.agg(F.max(F.element_at("days", -WEEK))).first()[0]
     test_start = F.date_sub(F.lit(last_end).cast("date"), TEST_DAYS)
     first_end = F.element_at("days", WEEKLY_HISTORY)
@@ -82,7 +86,7 @@ def week_total(values: str, first: Column) -> Column:
 
 def horizon_series(units: DataFrame) -> DataFrame:
     """One row per selling series with enough recorded days for a history and the longest horizon."""
-    return _selling_series(daily_units(units), HORIZON_HISTORY + LONGEST_HORIZON)
+    return materialize(selling_series(units).where(F.size("values") >= HORIZON_HISTORY + LONGEST_HORIZON))
 
 
 def horizon_windows(series: DataFrame) -> DataFrame:
@@ -121,11 +125,6 @@ def demand_multi_horizon_windows(spark: SparkSession, data_dir: str) -> DataFram
     return windows.select("unique_id", "end_date", "history", *(f"y_{name}" for name in HORIZONS), "split_name")
 
 
-def _selling_series(daily: DataFrame, min_days: int) -> DataFrame:
-    series = as_arrays(daily, SERIES, "sale_date", "units")
-    return materialize(series.where((F.col("total") != 0) & (F.size("values") >= min_days)).drop("total"))
-
-
 def _share_out(series: DataFrame) -> DataFrame:
     """Windows are a hundred times the size of their series, so tasks sized by the series' bytes would be too few."""
     return series.repartition(shuffle_width(series.sparkSession), *SERIES)

@@ -1,5 +1,6 @@
 """Auditing, preparing, searching and classifying a folder of labelled grey pictures."""
 
+from millrace.plans.images.augmentation import image_augmented_set
 from millrace.plans.images.classifiers import image_dense_network, image_softmax_submission
 from millrace.plans.images.comparison import image_reduced_model_comparison
 from millrace.plans.images.fire import image_fire_detector
@@ -12,10 +13,11 @@ from millrace.plans.images.structure import (
     image_knn_cross_validation,
     image_principal_components,
 )
-from millrace.plans.images.transfer import image_augmented_transfer_training
+from millrace.plans.images.transfer import image_augmented_transfer_training, image_pretrained_transfer
 
 __all__ = [
     "image_approx_neighbours",
+    "image_augmented_set",
     "image_augmented_transfer_training",
     "image_classification_report",
     "image_dense_network",
@@ -26,6 +28,7 @@ __all__ = [
     "image_knn_classify",
     "image_knn_cross_validation",
     "image_naive_bayes",
+    "image_pretrained_transfer",
     "image_principal_components",
     "image_reduced_model_comparison",
     "image_softmax_submission",

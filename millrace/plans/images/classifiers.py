@@ -54,17 +54,25 @@ def image_dense_network(
     data_dir: str,
     output_dir: str | None = None,
     hidden: Sequence[int] = (32,),
+    tolerance: float = 1e-2,
+    max_iterations: int = 1000,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Train and save a fully connected network on the tiles, and report its precision and recall on the test tiles."""
+    """Train and save a fully connected network on the tiles, and report its precision and recall on the test tiles.
+
+    Training stops at the optimiser's ``tolerance``. The report says whether ``max_iterations`` came first.
+    """
     centred = vectors.scale("pixels", 1 / WHITE, -0.5)
     pictures = tiles(spark, data_dir).withColumn("features", array_to_vector(centred))
     training, labels = _with_classes(pictures.where(is_labelled("train")))
     if not labels:
         return classification_report(pictures.limit(0), "label", "label")
     layers = [TILE_SIDE**2, *hidden, len(labels)]
-    model = MultilayerPerceptronClassifier(labelCol="class", layers=layers, maxIter=30, seed=seed).fit(training)
-    Outputs(spark, output_dir).save_model("tile_network", model, labels=labels)
+    stopping = {"tol": tolerance, "maxIter": max_iterations}
+    model = MultilayerPerceptronClassifier(labelCol="class", layers=layers, seed=seed, **stopping).fit(training)
+    outputs, iterations = Outputs(spark, output_dir), model.summary().totalIterations
+    outputs.report("network_training", {"iterations": iterations, "hit_limit": iterations >= max_iterations})
+    outputs.save_model("tile_network", model, labels=labels)
     predicted = model.transform(pictures.where(is_labelled("test"))).select("label", _predicted_label(labels))
     return classification_report(predicted, "label", "predicted_label")
 

@@ -42,6 +42,39 @@ def sharpness(pictures: np.ndarray) -> np.ndarray:
     return (count * (laplacians**2).sum(axis=1) - laplacians.sum(axis=1) ** 2) / count**2
 
 
+def warped(
+    pictures: np.ndarray,
+    angle: np.ndarray,
+    shear: np.ndarray,
+    shift_x: np.ndarray,
+    shift_y: np.ndarray,
+    zoom_x: np.ndarray,
+    zoom_y: np.ndarray,
+) -> np.ndarray:
+    """Each picture zoomed, sheared, shifted and turned about its centre, by bilinear interpolation.
+
+    The settings are shaped (picture, 1, 1), with angles in degrees. Edges repeat into empty space.
+    """
+    count, height, width = pictures.shape
+    angle, shear = np.radians(angle), np.radians(shear)
+    x, y = np.arange(width) - (width - 1) / 2, np.arange(height)[:, None] - (height - 1) / 2
+    u = zoom_x * x - np.sin(shear) * zoom_y * y + shift_x * width
+    v = np.cos(shear) * zoom_y * y + shift_y * height
+
+    def between_pixels(position: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        held = np.clip(position + (length - 1) / 2, 0, length - 1)
+        lower = np.minimum(held.astype(int), length - 2)
+        return lower, held - lower
+
+    left, across = between_pixels(u * np.cos(angle) - v * np.sin(angle), width)
+    top, down = between_pixels(u * np.sin(angle) + v * np.cos(angle), height)
+    each = np.arange(count)[:, None, None]
+    upper, lower = (
+        (1 - across) * pictures[each, row, left] + across * pictures[each, row, left + 1] for row in (top, top + 1)
+    )
+    return (1 - down) * upper + down * lower
+
+
 def augmented(pictures: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Square pictures randomly turned, zoomed, shifted, lit and speckled; edges repeat into empty space."""
     count, side = pictures.shape[:2]

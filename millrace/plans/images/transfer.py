@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import flag
-from millrace.functions.randomness import DEFAULT_SEED, random_order
+from millrace.functions.randomness import DEFAULT_SEED
 from millrace.models.metrics import confusion, roc_auc
 from millrace.models.networks import Weights
 from millrace.models.networks.convolution import convolution_network, new_backbone, new_head
@@ -15,9 +15,10 @@ from millrace.models.networks.training import Trainer, chances
 from millrace.operators.batches import Blocks, with_arrays
 from millrace.operators.encoding import CategoryEncoder
 from millrace.operators.frames import small_frame
-from millrace.plans.images.folder import TILE_SIDE, fire_target, readable_pictures, with_tensor
+from millrace.plans.images.folder import TILE_SIDE, fire_target, is_readable, readable_pictures, with_tensor
 from millrace.plans.images.pixels import augmented
 from millrace.sources.outputs import Outputs
+from millrace.sources.tables import read_table
 from millrace.workspace import materialize
 
 _SCORES = ("accuracy", "precision", "recall", "f1")
@@ -39,16 +40,14 @@ def image_augmented_transfer_training(
     outputs, random = Outputs(spark, output_dir), np.random.default_rng(seed)
     labelled = readable_pictures(spark, data_dir).where(F.col("label").isNotNull()).withColumn("target", fire_target())
     tensors = with_tensor(labelled, TILE_SIDE, ["file_path", "split_name", "label", "target"])
-    # Files come sorted by label, and averaging needs every block to see all labels.
-    mixed = random_order(seed, "mix", "file_path")
-    pictures = materialize(tensors.repartition(mixed).sortWithinPartitions(mixed))
+    pictures = materialize(tensors)
     train, valid, test = (pictures.where(F.col("split_name") == split) for split in ("train", "valid", "test"))
-    trainer = Trainer(convolution_network, epochs, learning_rate=0.005, augment=augmented, seed=seed)
+    trainer = _trainer(epochs, seed)
 
     if backbone_dir:
         backbone = {name: np.array(values) for name, values in Outputs(spark, backbone_dir).load("backbone").items()}
     else:
-        backbone = _pretrain(train.where(F.col("target") == 0), trainer, random)
+        backbone = _pretrain(train.where(F.col("target") == 0), "file_path", trainer, random)
     outputs.save("backbone", backbone)
 
     models, history = {}, {}
@@ -70,9 +69,24 @@ def image_augmented_transfer_training(
     )
 
 
-def _pretrain(pictures: DataFrame, trainer: Trainer, random: np.random.Generator) -> Weights:
+def image_pretrained_transfer(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 12, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Pretrain a backbone on the pictures of other scenes, and compare fine-tuning it with training from scratch."""
+    outputs = Outputs(spark, output_dir)
+    scenes = read_table(spark, data_dir, "pretrain_pictures").where(is_readable() & F.col("label").isNotNull())
+    tensors = materialize(with_tensor(scenes, TILE_SIDE, ["picture_id", "label"]))
+    outputs.save("backbone", _pretrain(tensors, "picture_id", _trainer(epochs, seed), np.random.default_rng(seed)))
+    return image_augmented_transfer_training(spark, data_dir, outputs.folder, outputs.folder, epochs, seed)
+
+
+def _trainer(epochs: int, seed: int) -> Trainer:
+    return Trainer(convolution_network, epochs, learning_rate=0.005, augment=augmented, seed=seed)
+
+
+def _pretrain(pictures: DataFrame, key: str, trainer: Trainer, random: np.random.Generator) -> Weights:
     encoder, backbone = CategoryEncoder.fit(pictures, ["label"]), new_backbone(random)
-    with _blocks(pictures, encoder.code("label")) as blocks:
+    with _blocks(pictures, encoder.code("label"), key) as blocks:
         weights, _ = trainer.fit(backbone | new_head(random, TILE_SIDE, len(encoder.categories["label"])), blocks)
     return {name: weights[name] for name in backbone}
 
@@ -81,9 +95,9 @@ def _network_input(tensors: np.ndarray) -> np.ndarray:
     return (2 * tensors - 1).reshape(-1, TILE_SIDE, TILE_SIDE)
 
 
-def _blocks(pictures: DataFrame, label: Column) -> Blocks:
-    examples = pictures.select("tensor", label)
-    return Blocks(examples, lambda tensors, labels: (_network_input(tensors), labels), rows_per_task=1000)
+def _blocks(pictures: DataFrame, label: Column, key: str = "file_path") -> Blocks:
+    examples = pictures.select(key, "tensor", label.alias("label"))
+    return Blocks(examples, lambda tensors, labels: (_network_input(tensors), labels), rows_per_task=1000, key=key)
 
 
 def _test_scores(test: DataFrame, weights: Weights) -> tuple:

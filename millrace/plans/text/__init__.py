@@ -1,6 +1,6 @@
 """Jobs on free text and on character sequences."""
 
-from millrace.plans.text.classifiers import classify_messages, classify_sequences
+from millrace.plans.text.classifiers import classify_messages, classify_sequences, protein_type_classifier
 from millrace.plans.text.rewriting import text_structure_signals, text_word_masking, text_word_reorder
 from millrace.plans.text.sequences import encode_sequence_files
 
@@ -8,6 +8,7 @@ __all__ = [
     "classify_messages",
     "classify_sequences",
     "encode_sequence_files",
+    "protein_type_classifier",
     "text_structure_signals",
     "text_word_masking",
     "text_word_reorder",

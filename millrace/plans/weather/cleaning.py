@@ -27,9 +27,10 @@ def interpolate_zeros(reports: DataFrame, *columns: str) -> DataFrame:
     return interpolate(with_gaps, columns, ["station_nbr"], "obs_date")
 
 
-def clean_reports(reports: DataFrame) -> DataFrame:
+def clean_reports(reports: DataFrame, **bridged: Column) -> DataFrame:
+    """The readings as numbers. The temperatures, and any further columns made from the readings, are interpolated."""
     numbers = (F.coalesce(reading(name), F.lit(0.0)).alias(name) for name in NUMERIC_READINGS)
-    return interpolate_zeros(reports.select(*REPORT_KEY, *numbers), *TEMPERATURES)
+    return interpolate_zeros(reports.select(*REPORT_KEY, *numbers).withColumns(bridged), *TEMPERATURES, *bridged)
 
 
 def weather_clean(spark: SparkSession, data_dir: str) -> DataFrame:

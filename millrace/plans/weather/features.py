@@ -1,18 +1,17 @@
 """Features derived from weather reports."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.literals import array_literal
 from millrace.functions.numbers import flag
-from millrace.models.moments import pairwise_moments
+from millrace.operators.correlation import pairwise_correlations
 from millrace.operators.encoding import frequent_tokens, multi_hot
-from millrace.operators.frames import small_frame
+from millrace.operators.frames import spread
 from millrace.operators.series import trailing_mean
-from millrace.plans.weather.cleaning import NUMERIC_READINGS, REPORT_KEY, clean_reports, interpolate_zeros, reading
+from millrace.plans.weather.cleaning import NUMERIC_READINGS, REPORT_KEY, clean_reports, reading
 from millrace.sources.tables import read_table
 
 DERIVED_FEATURES = (
@@ -28,25 +27,24 @@ MIN_CODE_PERCENT = 1
 REDUNDANT_ABOVE = 0.9
 
 
-def with_derived_features(clean: DataFrame) -> DataFrame:
-    """Add ``DERIVED_FEATURES`` to cleaned reports."""
+def featured_reports(reports: DataFrame) -> DataFrame:
+    """The cleaned reports with ``DERIVED_FEATURES``."""
     temperature = F.col("tavg")
     dryness = 0.55 * (1 - F.col("dewpoint") / 100)
     # Both times are HHMM numbers, so the difference grows with the length of the day but isn't in minutes.
     daylight = F.col("sunset") - F.col("sunrise")
-    derived = clean.withColumns(
+    clean = clean_reports(reports, daylight_duration=daylight)
+    usual_daylight = clean.agg(F.avg(F.nullif(daylight, F.lit(0.0)))).scalar()
+    return clean.withColumns(
         {
             "temperature_diff": F.col("tmax") - F.col("tmin"),
             "heavy_precipitation": flag(F.col("preciptotal") > HEAVY_PRECIPITATION_INCHES),
             "comfort_index": temperature - dryness * (temperature - 58) - 0.35 * F.col("avgspeed"),
             "avg_temp_last_3_days": trailing_mean("tavg", 3, ["station_nbr"], "obs_date"),
             "avg_precip_last_3_days": trailing_mean("preciptotal", 3, ["station_nbr"], "obs_date"),
-            "daylight_duration": daylight,
+            "daylight_duration": F.coalesce("daylight_duration", usual_daylight),
         }
     )
-    usual_daylight = clean.agg(F.avg(F.nullif(daylight, F.lit(0.0)))).scalar()
-    bridged = interpolate_zeros(derived, "daylight_duration")
-    return bridged.withColumn("daylight_duration", F.coalesce("daylight_duration", usual_daylight))
 
 
 def common_codes(rows: DataFrame) -> list[str]:
@@ -61,8 +59,7 @@ def codes_among(kept: Sequence[str]) -> Column:
 
 def weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive comfort, heavy rain, trailing three-day means and daylight for every station and day."""
-    clean = clean_reports(read_table(spark, data_dir, "station_weather"))
-    return with_derived_features(clean).select(*REPORT_KEY, *DERIVED_FEATURES)
+    return featured_reports(read_table(spark, data_dir, "station_weather")).select(*REPORT_KEY, *DERIVED_FEATURES)
 
 
 def weather_code_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,18 +72,9 @@ def weather_code_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate each pair of weather measures over the reports that have both, and mark redundant pairs."""
     measures = sorted(set(NUMERIC_READINGS) - {"sunrise", "sunset"})
-    pairs = pairwise_moments(read_table(spark, data_dir, "station_weather"), [reading(name) for name in measures])
-    rows = []
-    for (i, first), (j, second) in combinations(enumerate(measures), 2):
-        correlation = pairs.correlation(i, j)
-        redundant = abs(correlation or 0) > REDUNDANT_ABOVE
-        rows.append((first, second, int(pairs.count[i, j]), pairs.covariance(i, j), correlation, redundant))
-    return small_frame(
-        spark,
-        rows,
-        "feature_a string, feature_b string, pair_count bigint, covariance double, correlation double, "
-        "redundant boolean",
-    )
+    readings = spread(read_table(spark, data_dir, "station_weather")).select(*map(reading, measures))
+    pairs = pairwise_correlations(readings, measures)
+    return pairs.withColumn("redundant", F.coalesce(F.abs("correlation") > REDUNDANT_ABOVE, F.lit(False)))
 
 
 def _reported_codes() -> Column:

@@ -1,6 +1,11 @@
 """Describing gas wells and predicting their production from rock measures."""
 
-from millrace.plans.wells.descent import wells_coordinate_descent, wells_gradient_descent, wells_minibatch_descent
+from millrace.plans.wells.descent import (
+    wells_coordinate_descent,
+    wells_descent_loss_history,
+    wells_gradient_descent,
+    wells_minibatch_descent,
+)
 from millrace.plans.wells.exploration import (
     synthetic_training_points,
     wells_convex_hull,
@@ -9,10 +14,14 @@ from millrace.plans.wells.exploration import (
     wells_numeric_profile,
     wells_outlier_cleaning,
     wells_productive_slice,
-    wells_ward_clusters,
 )
 from millrace.plans.wells.model_comparison import wells_model_comparison
-from millrace.plans.wells.nonlinear import wells_knn_regression, wells_tree_depth_sweep, wells_variance_split
+from millrace.plans.wells.nonlinear import (
+    wells_knn_regression,
+    wells_random_forest,
+    wells_tree_depth_sweep,
+    wells_variance_split,
+)
 from millrace.plans.wells.regression import wells_bagging_oob, wells_collinearity_report, wells_least_squares
 
 __all__ = [
@@ -23,6 +32,7 @@ __all__ = [
     "wells_coordinate_descent",
     "wells_density_clusters",
     "wells_density_estimates",
+    "wells_descent_loss_history",
     "wells_gradient_descent",
     "wells_knn_regression",
     "wells_least_squares",
@@ -31,7 +41,7 @@ __all__ = [
     "wells_numeric_profile",
     "wells_outlier_cleaning",
     "wells_productive_slice",
+    "wells_random_forest",
     "wells_tree_depth_sweep",
     "wells_variance_split",
-    "wells_ward_clusters",
 ]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import standardised
 from millrace.functions.randomness import DEFAULT_SEED, choice
-from millrace.models.descent import ClippedDescent, minibatch_descent
+from millrace.models.descent import ClippedDescent, minibatch_descent, squared_error_path
 from millrace.models.linear import coordinate_descent
 from millrace.models.moments import moments
 from millrace.operators.frames import small_frame
@@ -13,9 +13,6 @@ from millrace.plans.wells.inputs import REDUCED_FEATURES, complete_wells
 from millrace.sources.outputs import Outputs
 from millrace.sources.tables import WELL_FEATURES, WELL_MEASURES
 
-MIN_BATCH_SIZE = 32
-MAX_BATCHES = 1024
-
 
 def wells_gradient_descent(spark: SparkSession, data_dir: str, steps: int = 100) -> DataFrame:
     """Fit standardised production by clipped full-batch descent: squared and absolute loss; no, L1 or L2 penalty."""
@@ -30,21 +27,35 @@ def wells_gradient_descent(spark: SparkSession, data_dir: str, steps: int = 100)
     return small_frame(spark, rows, schema)
 
 
+def wells_descent_loss_history(
+    spark: SparkSession, data_dir: str, step_size: float = 0.01, steps: int = 1000
+) -> DataFrame:
+    """Trace plain gradient descent on production: the weights and the mean squared error after every step."""
+    overall = moments(complete_wells(spark, data_dir), *WELL_MEASURES)
+    path = squared_error_path(overall, step_size, steps) if overall else ()
+    rows = ((step, *reached) for step, reached in enumerate(path, start=1))
+    return small_frame(spark, rows, "step_nbr int, weights array<double>, mse double")
+
+
 def wells_minibatch_descent(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     step_size: float = 0.001,
+    batches: int = 256,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Fit production by stochastic gradient descent on random batches, and compare it with predicting the mean."""
+    """Fit production by stochastic gradient descent on random batches, and compare it with predicting the mean.
+
+    The wells are dealt into so many ``batches`` once, and each step takes one of those at random.
+    """
     schema, terms = "term string, weight double, mse double, naive_mse double", ("intercept", *REDUCED_FEATURES)
     wells = complete_wells(spark, data_dir)
     overall = moments(wells, *REDUCED_FEATURES, "prod")
     if overall is None:
         return small_frame(spark, ((term, 0.0, None, None) for term in terms), schema)
     features = list(map(standardised, REDUCED_FEATURES, overall.mean.tolist(), overall.deviation.tolist()))
-    batch = choice(min(max(overall.count // MIN_BATCH_SIZE, 1), MAX_BATCHES), seed, "batch", "well_id")
+    batch = choice(batches, seed, "batch", "well_id")
     fit = minibatch_descent(
         wells, features, F.col("prod"), batch, step_size=step_size, tolerance=1e-6, max_steps=100_000, seed=seed
     )

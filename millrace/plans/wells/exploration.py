@@ -11,8 +11,6 @@ from millrace.functions.numbers import all_finite, finite_or_null, flag, is_fini
 from millrace.functions.randomness import DEFAULT_SEED, choice, normal
 from millrace.models.density_clusters import density_clusters
 from millrace.models.distributions import fit_laplace, kernel_density, laplace_log_density
-from millrace.models.hierarchy import ward_clusters
-from millrace.operators.encoding import Standardiser
 from millrace.operators.frames import small_frame, stack_frames
 from millrace.operators.hull import convex_hull
 from millrace.operators.ordering import numbered
@@ -103,15 +101,6 @@ def wells_density_clusters(
     return clustered.select(F.col("id").alias("well_id"), "point_kind", "cluster_id")
 
 
-def wells_ward_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
-    """Merge the wells bottom-up into a given number of compact zones in standardised porosity and brittleness."""
-    measures = ["por", "brittle"]
-    wells = read_table(spark, data_dir, "wells").where(all_finite(measures))
-    scaler = Standardiser.fit(wells, measures)
-    points = wells.select("well_id", *map(scaler.z_score, measures)).toDF("well_id", "x", "y")
-    return points.select("well_id", ward_clusters(points, "x", "y", clusters).alias("cluster_nbr"))
-
-
 def synthetic_training_points(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Generate a point on a noisy line and one in a labelled blob for every well id, to try models at full size."""
 

@@ -6,19 +6,22 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.randomness import DEFAULT_SEED
 from millrace.models.moments import moments
 from millrace.models.neighbour_votes import mean_by_k
 from millrace.models.thresholds import best_thresholds, remaining_variance
 from millrace.models.trees import grow_forest
-from millrace.operators.batches import total
+from millrace.operators.batches import total, with_arrays
 from millrace.operators.encoding import Standardiser
-from millrace.operators.frames import small_frame
+from millrace.operators.frames import small_frame, spread
 from millrace.operators.neighbours import NeighbourIndex
 from millrace.operators.splits import hold_out
 from millrace.plans.wells.inputs import REDUCED_FEATURES, complete_wells
 from millrace.sources.tables import WELL_FEATURES
 from millrace.workspace import materialize
 
+TREE_BINS = 64
+
 
 def wells_variance_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every feature the threshold that leaves the least variance in production."""
@@ -42,11 +45,14 @@ def wells_tree_depth_sweep(spark: SparkSession, data_dir: str, max_depth: int =
     wells = materialize(split.select(F.array(*WELL_FEATURES), "prod", is_train).toDF("features", "label", "is_train"))
     if wells.where("is_train").isEmpty():
         return small_frame(spark, [], schema)
-    tree = grow_forest(wells.where("is_train"), classes=None, depth=max_depth, maxBins=64)
+    tree = grow_forest(wells.where("is_train"), classes=None, depth=max_depth, bins=TREE_BINS)
+    # The depth bounds the number of nodes.
+    shared = spark.sparkContext.broadcast(tree)
 
     def summarise(features: np.ndarray, target: np.ndarray, is_train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sides = np.column_stack([is_train, ~is_train])
-        return np.array([(values[:, 0] - target) ** 2 @ sides for values in tree.by_depth(features)]), sides.sum(axis=0)
+        squared_errors = [(values[:, 0] - target) ** 2 @ sides for values in shared.value.by_depth(features)]
+        return np.array(squared_errors), sides.sum(axis=0)
 
     errors = np.divide(*total(wells, summarise))
     importances = tree.importances_by_depth(len(WELL_FEATURES))
@@ -55,6 +61,27 @@ def wells_tree_depth_sweep(spark: SparkSession, data_dir: str, max_depth: int =
     return small_frame(spark, rows, schema)
 
 
+def wells_random_forest(
+    spark: SparkSession, data_dir: str, trees: int = 100, depth: int = 5, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Predict each well's production by a random forest, with its mean absolute error on a held-out fifth."""
+    split = hold_out(complete_wells(spark, data_dir), ["well_id"], Fraction(1, 5), round_up=True, seed=seed)
+    keep = ["well_id", "prod", "split_name"]
+    wells = materialize(split.select(*keep, F.array(*WELL_FEATURES).alias("features")))
+    train = wells.where(F.col("split_name") == "train").withColumnRenamed("prod", "label")
+    lowest, highest = train.agg(F.min("label"), F.max("label")).first()
+    forest = grow_forest(train, classes=None, depth=depth, trees=trees, bins=TREE_BINS, seed=seed)
+
+    def predict(features: np.ndarray) -> np.ndarray:
+        # With very few wells a tree's sample may be empty, and its value of 0 is no production.
+        return forest.predict(features)[:, 0].clip(lowest, highest)
+
+    scored = spread(wells.where(F.lit(lowest is not None)))
+    predicted = materialize(with_arrays(scored, predict, ["features"], "prediction double", keep))
+    error = F.abs(F.col("prediction") - F.col("prod"))
+    return predicted.withColumn("test_mae", predicted.where(F.col("split_name") == "test").agg(F.avg(error)).scalar())
+
+
 def wells_knn_regression(spark: SparkSession, data_dir: str, max_neighbours: int = 19) -> DataFrame:
     """Predict every fifth well's production from the nearest other wells, and find the best number of them."""
     wells = complete_wells(spark, data_dir)

@@ -82,6 +82,8 @@ SCHEMAS = {
     ),
     "wells": f"well_id bigint, {_columns(WELL_MEASURES, 'double')}",
     "image_files": "file_path string, width int, height int, pixels array<smallint>",
+    "pretrain_pictures": "picture_id bigint, label string, width int, height int, pixels array<smallint>",
+    "protein_sequences": "accession bigint, species string, type_name string, residues string",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",

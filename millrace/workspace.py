@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
-from pyspark import SparkFiles
+from pyspark import RDD, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.sources.filesystem import OwnedFolder
@@ -73,12 +73,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` in the shared folder and keep their partitions as they are."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_new_folder(rows.sparkSession, "checkpoints").uri())
-    return rows.checkpoint()
+def checkpoint(blocks: RDD) -> None:
+    """Cut the lineage of ``blocks`` in the shared folder when they are next computed."""
+    if blocks.context.getCheckpointDir() is None:
+        blocks.context.setCheckpointDir(_new_folder(SparkSession.active(), "checkpoints").uri())
+    blocks.checkpoint()
 
 
 def ship_library(spark: SparkSession) -> None:

@@ -1,13 +1,23 @@
+from fractions import Fraction
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.plans import churn
-from millrace.plans.churn.features import NUMBERS, encode_new_subscribers, labelled_subscribers
+from millrace.plans.churn.features import (
+    NUMBERS,
+    ModelInput,
+    encode_new_subscribers,
+    labelled_subscribers,
+    split_subscribers,
+)
+from millrace.plans.churn.logistic import predict_churn
+from millrace.plans.churn.saved_models import MODEL_NAMES, score_subscribers
 from millrace.sources.outputs import Outputs
 from millrace.sources.tables import read_table
-from tests.support import pairwise_auc
+from tests.support import pairwise_auc, write_tables
 
 
 def assert_predicts_churn(rows: pd.DataFrame, test_share: float) -> None:
@@ -79,9 +89,9 @@ def test_every_learning_curve_grows_by_tenths_and_ends_well(spark, medium_dir):
     assert (curves[curves.slice_count == 10].macro_f1 >= 0.62).all()
 
 
-def test_linear_and_radial_kernels_both_recall_both_labels(spark, medium_dir):
+def test_all_kernels_recall_both_labels(spark, medium_dir):
     recalls = dict(churn.churn_kernel_svm(spark, medium_dir).select("kernel", "test_recall").collect())
-    assert set(recalls) == {"linear", "rbf", "poly"} and min(recalls["linear"], recalls["rbf"]) >= 0.65
+    assert set(recalls) == {"linear", "rbf", "poly"} and min(recalls.values()) >= 0.65
 
 
 def test_the_neighbour_vote_equals_comparing_all_pairs(spark, small_dir):
@@ -95,3 +105,82 @@ def test_the_neighbour_vote_equals_comparing_all_pairs(spark, small_dir):
     shares = train.label.to_numpy()[np.argsort(distances, kind="stable")[:, :10]].mean(axis=1)
     assert abs(len(found) - len(table) / 5) <= 1
     assert np.allclose(found.churned_share, shares) and (found.prediction == shares.round()).all()
+
+
+def test_every_value_of_a_wide_category_gets_an_indicator(spark, tmp_path):
+    rows = [{"subscriber_id": f"s{number}", "payment_method": f"way {number % 40}"} for number in range(400)]
+    data = ModelInput.of(split_subscribers(spark, write_tables(tmp_path, subscribers=rows), Fraction(1, 5)))
+    indicators = data.one_hot(np.stack(data.rows.toPandas().features))[:, : -len(NUMBERS)]
+    assert indicators.sum(axis=0).tolist() == [10] * 40
+
+
+def test_saved_models_score_subscribers_without_a_label(spark, medium_dir, tmp_path):
+    def worst_accuracy(matrix):
+        return -matrix.accuracy
+
+    rows = churn.churn_saved_model_scoring(spark, medium_dir, str(tmp_path), worst_accuracy).toPandas()
+    tests = {name: rows[(rows.model_name == name) & (rows.split_name == "test")] for name in MODEL_NAMES}
+    assert all(len(test) == 1050 and pairwise_auc(zip(test.score, test.label)) >= 0.8 for test in tests.values())
+    assert (rows.prediction == (rows.score > np.where(rows.model_name == "svm", 0, 0.5))).all()
+    chosen = min(tests, key=lambda name: (tests[name].label == tests[name].prediction).mean())
+    assert set(rows[rows.is_best].model_name) == {chosen}
+
+    known = rows[rows.model_name == "forest"].iloc[0]
+    unlabelled = read_table(spark, medium_dir, "subscribers").drop("churn")
+    same = unlabelled.where(F.col("subscriber_id") == known.subscriber_id)
+    strange = same.withColumns({"subscriber_id": F.lit("new"), "gender": F.lit("unseen"), "total_charges": F.lit("_")})
+    scored = score_subscribers(same.union(strange), str(tmp_path), ["forest"])
+    scores = dict(scored.select("subscriber_id", "score").collect())
+    assert scores[known.subscriber_id] == known.score and 0 <= scores["new"] <= 1
+
+
+def test_the_tree_sweep_overfits_and_explains_its_best_tree(spark, medium_dir, tmp_path):
+    sweep = churn.churn_tree_depth_sweep(spark, medium_dir, str(tmp_path)).toPandas()
+    assert (sweep.test_count == 600).all() and (np.diff(sweep.train_accuracy) >= 0).all()
+    assert sweep.train_accuracy.max() > 0.99 and np.stack(sweep.importances).sum(axis=1) == pytest.approx(1)
+    assert list(np.flatnonzero(sweep.is_best)) == [sweep.test_accuracy.argmax()] and sweep.test_accuracy.max() >= 0.8
+
+    split = split_subscribers(spark, medium_dir, Fraction(1, 5), round_up=True).replace("?", None)
+    means = split.where("split_name = 'train'").agg(*(F.avg(name).alias(name) for name in NUMBERS)).first().asDict()
+
+    def follow(rule, row):
+        if "value" in rule:
+            return np.argmax(rule["value"])
+        value = row[rule["feature"]]
+        holds = value in rule["is_one_of"] if "is_one_of" in rule else value <= rule["is_at_most"] + 1e-9
+        return follow(rule["then" if holds else "otherwise"], row)
+
+    rules, test = Outputs(spark, str(tmp_path)).load("best_tree"), split.where("split_name = 'test'").fillna(means)
+    assert np.mean([follow(rules, row) == row.label for row in test.collect()]) == sweep.test_accuracy.max()
+
+
+def test_mixed_naive_bayes_equals_its_three_densities(spark, awkward_dir):
+    table = labelled_subscribers(spark, awkward_dir).toPandas().dropna(subset=list(NUMBERS)).set_index("subscriber_id")
+
+    def score(own):
+        tenure = np.exp(-0.5 * (table.tenure.to_numpy()[:, None] - own.tenure.to_numpy()) ** 2).mean(axis=1)
+        deviation, median = own.monthly_charges.std(ddof=0), own.total_charges.median()
+        monthly = np.exp(-0.5 * ((table.monthly_charges - own.monthly_charges.mean()) / deviation) ** 2) / deviation
+        scale = (own.total_charges - median).abs().mean()
+        return len(own) * tenure * monthly * np.exp(-(table.total_charges - median).abs() / scale) / scale
+
+    stays, leaves = (score(table[table.label == label]) for label in (0, 1))
+    found = churn.churn_mixed_naive_bayes(spark, awkward_dir).toPandas().set_index("subscriber_id")
+    assert found.probability.to_dict() == pytest.approx((leaves / (stays + leaves)).to_dict())
+    with pytest.raises(ValueError, match="don't match"):
+        churn.churn_mixed_naive_bayes(spark, awkward_dir, ["gaussian", "laplace"])
+
+
+def test_stochastic_descent_steps_by_one_subscriber_and_predicts_from_its_end(spark, medium_dir, tmp_path):
+    table = pd.read_parquet(f"{medium_dir}/subscribers.parquet").dropna(subset=["tenure", "monthly_charges"])
+    numbers, labels = table[["tenure", "monthly_charges"]].to_numpy(), (table.churn == "Yes").to_numpy()
+    design = np.column_stack([np.ones(len(table)), (numbers - numbers.mean(axis=0)) / numbers.std(axis=0)])
+    found = churn.churn_stochastic_descent(spark, medium_dir, str(tmp_path)).toPandas()
+    path = np.stack(found.weights)
+    chances = 1 / (1 + np.exp(-path @ design.T))
+    assert len(path) == 1001 and not path[0].any()
+    assert np.allclose(found.log_loss, -np.log(np.where(labels, chances, 1 - chances)).mean(axis=1))
+    for move, before in zip(np.diff(path, axis=0), chances):
+        assert np.abs(move + 0.01 * (before - labels)[:, None] * design).max(axis=1).min() < 1e-12
+    predicted = predict_churn(read_table(spark, medium_dir, "subscribers").drop("churn"), str(tmp_path)).toPandas()
+    assert np.allclose(predicted.probability.dropna(), chances[-1])

@@ -65,3 +65,17 @@ def test_every_horizon_beats_repeating_the_last_value_on_unseen_series(spark, me
     for horizon, days in (("week", 7), ("month", 30), ("season", 90)):
         mse = ((np.stack(rows[f"pred_{horizon}"]) - actual[:, :days]) ** 2).mean()
         assert mse == pytest.approx(reported[horizon]) and mse < ((last - actual[:, :days]) ** 2).mean()
+
+
+def test_the_coming_week_is_forecast_for_every_long_enough_series(spark, medium_dir):
+    daily = demand.demand_dense_calendar(spark, medium_dir).toPandas().sort_values("sale_date").groupby("unique_id")
+    expected = [
+        (name, days.sale_date.iloc[-1], len(days), float(days.units[-28:].sum() / 4) if len(days) >= 60 else None)
+        for name, days in daily
+        if days.units.sum()
+    ]
+    forecasts = demand.demand_next_week_forecast(spark, medium_dir)
+    assert_same_rows(tuples(forecasts.drop("y_pred")), expected)
+    rows = forecasts.toPandas()
+    assert (rows.y_pred.isna() == rows.recent_week.isna()).all()
+    assert (rows.y_pred - rows.recent_week).abs().sum() <= 0.3 * rows.recent_week.sum()

@@ -1,4 +1,5 @@
 import struct
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -6,6 +7,7 @@ import pytest
 
 from millrace.functions.randomness import DEFAULT_SEED, choice
 from millrace.plans import images
+from millrace.plans.images.augmentation import DISTORTIONS
 from millrace.plans.images.fire import detect_fire
 from millrace.plans.images.pixels import augmented
 from millrace.plans.images.structure import NEIGHBOUR_COUNTS
@@ -99,11 +101,27 @@ def test_all_five_reduced_models_classify_test_tiles(spark, medium_dir, tmp_path
     assert set(Outputs(spark, str(tmp_path)).load("chosen_settings")) == set(rows.model_name)
 
 
+def test_both_networks_detect_fire_after_pretraining_on_other_scenes(spark, medium_dir):
+    rows = images.image_pretrained_transfer(spark, medium_dir).collect()
+    assert [row.model_name for row in rows] == ["baseline", "transfer"] and all(row.roc_auc >= 0.85 for row in rows)
+
+
 def test_both_networks_detect_fire(spark, medium_dir, tmp_path):
     rows = images.image_augmented_transfer_training(spark, medium_dir, str(tmp_path)).collect()
     assert [row.model_name for row in rows] == ["baseline", "transfer"] and all(row.roc_auc >= 0.85 for row in rows)
 
 
+def test_the_networks_depend_on_neither_partitions_nor_batches(spark, configure, awkward_dir, tmp_path):
+    def heads():
+        images.image_augmented_transfer_training(spark, awkward_dir, str(tmp_path), epochs=2)
+        return [weights["head"] for weights in Outputs(spark, str(tmp_path)).load("networks").values()]
+
+    first = heads()
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    configure("spark.sql.shuffle.partitions", "3")
+    assert np.allclose(first, heads())
+
+
 def test_augmentation_varies_a_picture_but_keeps_it_recognisable():
     gradient = np.linspace(-0.8, 0.8, 144).reshape(1, 12, 12)
     copies = augmented(gradient.repeat(50, axis=0), np.random.default_rng(0)).reshape(50, -1)
@@ -144,8 +162,10 @@ def test_neighbour_cross_validation_equals_comparing_all_pairs(spark, awkward_di
     assert np.allclose(found.std_accuracy, np.std(accuracies, axis=0))
 
 
-def test_the_dense_network_classifies_test_tiles(spark, medium_dir):
-    assert images.image_dense_network(spark, medium_dir).where("average_kind = 'micro'").first().f1 >= 0.8
+def test_the_dense_network_converges_and_classifies_test_tiles(spark, medium_dir, tmp_path):
+    report = images.image_dense_network(spark, medium_dir, str(tmp_path))
+    assert report.where("average_kind = 'micro'").first().f1 >= 0.8
+    assert not Outputs(spark, str(tmp_path)).load("network_training")["hit_limit"]
 
 
 def test_a_picture_folder_is_decoded_to_grey(spark, tmp_path):
@@ -154,9 +174,30 @@ def test_a_picture_folder_is_decoded_to_grey(spark, tmp_path):
     bitmap = struct.pack("<2sIIIIiiHH24x", b"BM", 70, 0, 54, 40, 2, 2, 1, 24) + colours
     folder = tmp_path / "my pictures" / "train" / "forest"
     folder.mkdir(parents=True)
-    (folder / "a+b 100%,c.bmp").write_bytes(bitmap)
-    (folder / "notes.txt").write_text("not a picture")
+    (folder / "_other").mkdir()
+    pictures = dict.fromkeys(["a+b 100%,c.bmp", "_DSC0001.bmp", ".hidden.bmp", "_other/b.bmp"], bitmap)
+    others = {"notes.txt": b"not a picture", "empty.png": b""}
+    for name, content in (pictures | others).items():
+        (folder / name).write_bytes(content)
     assert_same_rows(
         tuples(images.load_picture_folder(spark, str(tmp_path / "my pictures"))),
-        [("train/forest/a+b 100%,c.bmp", 2, 2, [76, 150, 29, 255]), ("train/forest/notes.txt", None, None, None)],
+        [
+            *((f"train/forest/{name}", 2, 2, [76, 150, 29, 255]) for name in pictures),
+            *((f"train/forest/{name}", None, None, None) for name in others),
+        ],
     )
+
+
+def test_augmented_copies_follow_their_own_draws(spark, awkward_dir):
+    files = {path: pixels for path, _, _, pixels in awkward.image_files()}
+    rows = images.image_augmented_set(spark, awkward_dir, epochs=2).collect()
+    assert len({row.angle for row in rows}) == len(rows) == 2 * len({row.file_path for row in rows})
+    assert all(low <= row[name] <= high for row in rows for name, (low, high) in DISTORTIONS.items())
+    for row in [*rows[:6], *(row for row in rows if row.width != row.height)]:
+        source, angle, shear = np.reshape(files[row.file_path], (row.height, -1)), *np.radians([row.angle, row.shear])
+        ys, xs = (np.arange(side) - (side - 1) / 2 for side in source.shape)
+        for found, (y, x) in zip(row.tensor, product(ys, xs), strict=True):
+            u = row.zoom_x * x - np.sin(shear) * row.zoom_y * y + row.shift_x * row.width
+            place = complex(u, np.cos(shear) * row.zoom_y * y + row.shift_y * row.height) * np.exp(1j * angle)
+            grey = np.interp(place.imag, ys, [np.interp(place.real, xs, line) for line in source])
+            assert found == pytest.approx(min(grey * row.brightness, 255) / 127.5 - 1, abs=1e-6)

@@ -8,13 +8,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from millrace.models.sparse_logistic import INTERCEPT, with_probability, word_counts
 from millrace.operators.frames import small_frame
 from millrace.plans import text
 from millrace.plans.text import classifiers
 from millrace.sources.formats import HEADERLESS_TSV
 from millrace.sources.outputs import Outputs
 from tests import awkward
-from tests.support import pairwise_auc
 
 
 def test_masking_removes_just_enough_whole_words(spark, awkward_dir):
@@ -41,7 +41,7 @@ def messages(spark, tmp_path):
     for doc_id in range(2, 201):
         label = int(draw.random() < 0.3)
         chosen = draw.choices(words + ["PRIZE", "prize"] * (1 + 12 * label), k=draw.randint(5, 60))
-        rows.append((doc_id, label, " ".join(chosen)))
+        rows.append((doc_id, label, " ".join([*chosen, f"only{doc_id}"])))
     unusable = [(900, None, "no label"), (901, 1, None)]
     HEADERLESS_TSV.write(small_frame(spark, rows + unusable, classifiers.MESSAGES_SCHEMA), str(tmp_path / "messages"))
     return str(tmp_path / "messages"), [message for _, _, message in rows]
@@ -63,10 +63,12 @@ def test_the_word_model_is_the_penalised_optimum(spark, messages):
     assert rows.probability.to_numpy() == pytest.approx(chances, abs=1e-3)
 
 
-def test_too_many_words_are_hashed_instead_of_dropped(spark, messages, monkeypatch):
-    monkeypatch.setattr(classifiers, "MAX_VOCABULARY", 64)
-    test = text.classify_messages(spark, messages[0]).where("split_name = 'test'")
-    assert pairwise_auc(test.select("probability", "label").collect()) > 0.9
+def test_words_without_a_weight_change_no_probability(spark):
+    words = [(1, ["win", "win", "now"]), (2, ["unseen", "win", "now", "win"]), (3, [])]
+    counts = word_counts(small_frame(spark, words, "doc_id bigint, words array<string>"), ["doc_id"])
+    weights = small_frame(spark, [(INTERCEPT, -1.0), ("win", 0.75), ("now", -0.5)], "word string, weight double")
+    found = dict(with_probability(counts, weights, ["doc_id"]).collect())
+    assert found == {1: 0.5, 2: 0.5, 3: pytest.approx(1 / (1 + np.e))}
 
 
 def test_encoded_sequences_decode_by_the_saved_vocabulary(spark, tmp_path):
@@ -76,7 +78,7 @@ def test_encoded_sequences_decode_by_the_saved_vocabulary(spark, tmp_path):
     assert [(row.accession, row.encoded, row.target) for row in rows] == [("1", [2, 1, 5, 5, 1], 3), ("2", [], 4)]
 
 
-def test_the_attention_network_learns_the_order_of_a_motif(spark, tmp_path):
+def test_the_attention_network_learns_the_order_of_a_motif(spark, configure, tmp_path):
     draw, records = random.Random(1), [">u|empty|XY|v\n"]
     for accession in range(600):
         motif = draw.choice(["XY", "YX"])
@@ -86,3 +88,15 @@ def test_the_attention_network_learns_the_order_of_a_motif(spark, tmp_path):
     rows = text.classify_sequences(spark, str(tmp_path / "records.txt")).toPandas()
     test = rows[rows.split_name == "test"]
     assert len(rows) == 601 and (test.predicted_type == test.type_name).mean() > 0.9
+
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    configure("spark.sql.shuffle.partitions", "3")
+    again = text.classify_sequences(spark, str(tmp_path / "records.txt")).toPandas()
+    assert np.allclose(*(found.sort_values("accession").probability for found in (rows, again)))
+
+
+def test_protein_types_are_learned_from_their_motifs(spark, medium_dir):
+    rows = text.protein_type_classifier(spark, medium_dir).toPandas()
+    test = rows[(rows.split_name == "test") & rows.type_name.notna()]
+    assert rows.predicted_type.notna().all()
+    assert (test.predicted_type == test.type_name).mean() > test.type_name.value_counts(normalize=True).max() + 0.1

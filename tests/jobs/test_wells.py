@@ -216,9 +216,18 @@ def test_synthetic_draws_are_standard_normal_and_independent(spark, medium_dir):
     assert np.bincount(rows.blob_nbr) / len(rows) == pytest.approx(0.25, abs=limit / 2)
 
 
-def test_ward_clustering_recovers_separate_zones(spark, tmp_path):
-    zones = np.arange(600) % 3
-    points = np.array([[5, 20], [12, 70], [20, 30]])[zones] + np.random.default_rng(0).normal(0, 0.7, (600, 2))
-    rows = [{"well_id": well_id, "por": x, "brittle": y} for well_id, (x, y) in enumerate(points)]
-    found = wells.wells_ward_clusters(spark, write_tables(tmp_path, wells=[*rows, {"well_id": -1}]), clusters=3)
-    assert_same_rows(tuples(found), enumerate(zones.tolist()))
+def test_the_loss_history_follows_the_plain_iteration(spark, awkward_dir):
+    table, weights, expected = usable(awkward_dir), np.zeros(7), []
+    x, y = np.column_stack([np.ones(len(table)), standardised(table[list(WELL_FEATURES)])]), table["prod"].to_numpy()
+    for step in range(1, 1001):
+        weights = weights - 0.01 * 2 * (x @ weights - y) @ x / len(y)
+        expected.append((step, weights.tolist(), float(((x @ weights - y) ** 2).mean())))
+    assert_same_rows(tuples(wells.wells_descent_loss_history(spark, awkward_dir)), expected)
+
+
+def test_the_forest_is_far_better_than_the_mean_on_held_out_wells(spark, medium_dir):
+    rows = wells.wells_random_forest(spark, medium_dir).toPandas()
+    train, test = (rows[rows.split_name == name] for name in ("train", "test"))
+    assert len(rows) == len(usable(medium_dir)) and len(test) == np.ceil(len(rows) / 5)
+    assert rows.test_mae[0] == pytest.approx((test.prediction - test["prod"]).abs().mean())
+    assert rows.test_mae[0] <= 0.3 * (test["prod"] - train["prod"].mean()).abs().mean()

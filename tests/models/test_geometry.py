@@ -1,28 +1,9 @@
-from itertools import combinations
-
 import numpy as np
 import pytest
 
-from millrace.models.hierarchy import merge_groups
 from millrace.models.kernels import LandmarkFeatures, cubic_kernel, radial_kernel
 
 
-def test_chained_merging_equals_greedy_merging():
-    random = np.random.default_rng(0)
-    sizes, means = random.integers(1, 9, size=30), random.normal(size=(30, 2))
-
-    def scatter(members):
-        points = means[members].repeat(sizes[members], axis=0)
-        return ((points - points.mean(axis=0)) ** 2).sum()
-
-    clusters = [[index] for index in range(30)]
-    while len(clusters) > 4:
-        a, b = min(combinations(clusters, 2), key=lambda pair: scatter(pair[0] + pair[1]) - sum(map(scatter, pair)))
-        clusters = [cluster for cluster in clusters if cluster not in (a, b)] + [sorted(a + b)]
-    labels = merge_groups(sizes, means, 4)
-    assert [np.flatnonzero(labels == label).tolist() for label in range(4)] == sorted(clusters)
-
-
 @pytest.mark.parametrize("kernel", [radial_kernel, cubic_kernel])
 def test_landmark_features_reproduce_the_kernel_despite_repeated_landmarks(kernel):
     points = np.random.default_rng(1).normal(size=(40, 3))

@@ -2,10 +2,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.models import NotConverged
 from millrace.models.descent import logistic_descent
 from millrace.models.linear import elastic_net_path, has_unique_fit, least_squares, ridge_path, variance_inflation
 from millrace.models.linear_classifiers import Hinge, Logistic, Problem, Softmax, fit_all, margins
-from millrace.models.moments import Moments, PairwiseMoments
+from millrace.models.moments import Moments
 from millrace.operators.frames import small_frame
 
 
@@ -28,12 +29,9 @@ def test_weights_count_like_repeated_rows(values):
     assert Moments.of(values, times).scatter == pytest.approx(Moments.of(values.repeat(times, axis=0)).scatter)
 
 
-def test_pairwise_moments_use_the_rows_where_both_are_known(values):
-    values[::3, 0], values[:150, 1] = np.nan, np.nan
-    merged = PairwiseMoments.of(values[:100]) + PairwiseMoments.of(values[100:250]) + PairwiseMoments.of(values[250:])
-    both = values[~np.isnan(values).any(axis=1), :2].T
-    assert merged.covariance(0, 1) == pytest.approx(np.cov(both)[0, 1])
-    assert merged.correlation(0, 1) == pytest.approx(np.corrcoef(both)[0, 1])
+def test_a_solver_that_runs_out_of_steps_says_so(values):
+    with pytest.raises(NotConverged):
+        elastic_net_path(Moments.of(values), np.array([0.001]), np.array([1.0]), max_steps=2)
 
 
 def test_a_repeated_feature_has_no_unique_fit_but_still_predicts(values):
@@ -56,8 +54,11 @@ def test_penalised_fits_meet_their_optimality_conditions(values):
     assert not net.weights[:, -1].any()
 
 
-@pytest.mark.parametrize(("width", "steps", "noise"), [(1, 1000, 1.0), (2, 1000, 0.0), (3, 8, 1.0)])
-def test_logistic_descent_follows_the_plain_iteration(spark, width, steps, noise):
+@pytest.mark.parametrize(
+    ("method", "width", "steps", "noise"),
+    [("quadrature", 1, 1000, 1.0), ("quadrature", 2, 1000, 0.0), ("passes", 3, 8, 1.0)],
+)
+def test_logistic_descent_follows_the_plain_iteration(spark, method, width, steps, noise):
     random = np.random.default_rng(width)
     features = random.normal(size=(300, width))
     features[0] = 25
@@ -68,7 +69,7 @@ def test_logistic_descent_follows_the_plain_iteration(spark, width, steps, noise
 
     rows = small_frame(spark, zip(features, labels), "x array<double>, label bigint")
     columns = [F.col("x")[index] for index in range(width)]
-    fit = logistic_descent(rows, columns, F.col("label"), step_size=0.1, tolerance=1e-6, max_steps=steps)
+    fit = logistic_descent(rows, columns, F.col("label"), method=method, step_size=0.1, tolerance=1e-6, max_steps=steps)
     assert fit.weights == pytest.approx(weights, abs=1e-9)
     assert list(fit.losses) == list(range(steps + 1)) and fit.losses[0] == pytest.approx(np.log(2))
 

@@ -6,7 +6,7 @@ from millrace.operators import neighbours
 from millrace.operators.components import grid_components
 from millrace.operators.frames import small_frame
 from millrace.operators.hull import Hull, convex_hull
-from millrace.operators.matrices import gram, multiply, transpose
+from millrace.operators.matrices import gram
 from millrace.operators.neighbours import NeighbourIndex
 from tests.support import assert_same_rows, tuples
 
@@ -81,5 +81,5 @@ def test_sparse_products_equal_numpy(spark):
     matrix = np.maximum(np.random.default_rng(3).integers(-9, 4, size=(30, 20)), 0)
     matrix[0] = 3_000_000_000 * (np.arange(20) % 2) + 1
     frame = small_frame(spark, cells(matrix), "row int, column int, value bigint")
-    for product in (gram(frame), gram(frame, columns_per_block=4), multiply(transpose(frame), frame)):
+    for product in (gram(frame), gram(frame, columns_per_block=4)):
         assert_same_rows(tuples(product), cells(matrix.T @ matrix))

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators.frames import small_frame
-from millrace.operators.joins import join_null_safe, skew_join, split_by_parent, with_group_values
+from millrace.operators.joins import join_null_safe, skew_join, split_by_parent, tiled_join, with_group_values
 from millrace.workspace import materialize
 from tests.support import assert_same_rows, physical_plan, tuples
 
@@ -39,13 +39,21 @@ def test_a_filter_on_a_salted_join_reaches_the_scan(no_broadcast, facts, lookup)
 
 def test_group_values_equal_a_window_but_share_a_hot_key(no_broadcast, configure, facts):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    keyed = facts.dropna()
+    keyed = facts.dropna().repartition("key")
     beside = with_group_values(keyed, "key", "id", lowest=F.min("id"))
     assert beside.exceptAll(keyed.selectExpr("*", "min(id) OVER (PARTITION BY key)")).isEmpty()
     assert beside.count() == keyed.count()
     assert beside.withColumn("task", F.spark_partition_id()).where("key = 7").select("task").distinct().count() >= 4
 
 
+def test_a_tiled_join_has_every_pair_once_and_shares_a_key_between_tasks(spark, no_broadcast, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    left, right = (spark.range(90).selectExpr("least(id, 2) AS key", f"id AS {name}") for name in "ab")
+    pairs = tuples(tiled_join(left, right, ["key"], 20).withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:3] for row in pairs], tuples(left.join(right, "key")))
+    assert len({task for key, *_, task in pairs if key == 2}) >= 4
+
+
 def test_null_matches_null_on_request(no_broadcast, facts, lookup):
     assert join_null_safe(facts, lookup, ["key"]).where("name = 'nobody'").count() == 10_000
     assert skew_join(facts, lookup, ["key"], null_safe=True).where("name = 'nobody'").count() == 10_000

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators import batches
+from millrace.operators.correlation import pairwise_correlations
 from millrace.operators.encoding import CategoryEncoder, Standardiser
 from millrace.operators.frames import collect_at_most, small_frame
 from millrace.operators.profiling import columns_outside
@@ -37,11 +38,11 @@ def test_hold_out_has_exact_sizes_whatever_the_input_order(spark, round_up, test
     assert_same_rows(tuples(first), tuples(second))
 
 
-def test_rare_and_unseen_categories_are_all_zeros(spark):
-    rows = small_frame(spark, zip(["b", "b", "a", "a", "rare", None]), "kind string")
-    encoder = CategoryEncoder.fit(rows, ["kind"], most_frequent=2)
-    encoded = rows.distinct().select("kind", encoder.code("kind"), encoder.one_hot())
-    assert_same_rows(tuples(encoded), [("a", 0, [1, 0]), ("b", 1, [0, 1]), ("rare", -1, [0, 0]), (None, -1, [0, 0])])
+def test_every_seen_category_has_an_indicator_and_unseen_ones_are_all_zeros(spark):
+    rows = small_frame(spark, zip(["b", "b", "a", "a", "rare", None, "new"]), "kind string")
+    encoder = CategoryEncoder.fit(rows.limit(6), ["kind"])
+    encoded = tuples(rows.select(encoder.code("kind"), encoder.one_hot()))
+    assert encoded[1:] == [(1, [0, 1, 0]), (0, [1, 0, 0]), (0, [1, 0, 0]), (2, [0, 0, 1]), *[(-1, [0, 0, 0])] * 2]
 
 
 def test_a_constant_column_standardises_to_zero(spark):
@@ -65,10 +66,34 @@ def test_sums_merged_on_the_executors_are_the_same(spark, monkeypatch):
     assert summed == (100, {False: 55, True: 4895})
 
 
-def test_lost_blocks_are_rebuilt_from_their_source_and_their_checkpoint(spark):
+def test_lost_blocks_are_rebuilt_from_their_source_and_their_checkpoint(spark, monkeypatch):
+    def lose_cached_blocks():
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+
+    monkeypatch.setattr(batches, "_UPDATES_PER_CHECKPOINT", 2)
     with batches.Blocks(spark.range(100)) as blocks:
-        assert blocks.total(np.sum) == 4950
-        spark.catalog.clearCache()
-        blocks.update(lambda ids: (ids + 1,))
-        spark.catalog.clearCache()
-        assert blocks.total(np.sum) == 5050
+        for expected in (4950, 5050, 5150, 5250):
+            assert blocks.total(np.sum) == expected
+            lose_cached_blocks()
+            blocks.update(lambda ids: (ids + 1,))
+
+
+def test_keyed_blocks_depend_on_neither_partitions_nor_batches(spark, configure):
+    def contents(rows):
+        with batches.Blocks(rows.selectExpr("id", "id * 2 AS double"), rows_per_task=100, key="id") as blocks:
+            return blocks.total(lambda doubles: {tuple(doubles): 1})
+
+    first = contents(spark.range(0, 450, 1, 1))
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    assert len(first) == 5 and first == contents(spark.range(450).repartition(6))
+
+
+def test_correlations_use_the_rows_where_both_values_are_known(spark):
+    values = np.random.default_rng(0).normal(size=(400, 2)) @ [[1, 1], [0, 1]]
+    values[::3, 0], values[:150, 1] = np.nan, np.nan
+    rows = small_frame(spark, ((a, b, 0.1, None) for a, b in values), "a double, b double, flat double, none double")
+    found = {row[:2]: row[2:] for row in tuples(pairwise_correlations(rows, rows.columns))}
+    both = values[~np.isnan(values).any(axis=1)].T
+    assert found["a", "b"] == pytest.approx((both.shape[1], np.cov(both)[0, 1], np.corrcoef(both)[0, 1]))
+    assert found["b", "flat"] == (250, pytest.approx(0), None) and found["a", "none"] == (0, None, None)
