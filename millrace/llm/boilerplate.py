@@ -42,7 +42,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, keep_first:
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """From rows of ``line``, ``site`` and ``doc_id``: each ``line`` of at least ``min_sites``, with its ``first_id``."""
+    """From rows of ``line``, ``site`` and ``doc_id``: each ``line`` of enough sites, with its ``first_id``."""
     margin = math.ceil(min_sites * _DOUBT)
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS))
     spread = lines.groupBy("line").agg(estimate.alias("sites"), F.min("doc_id").alias("first_id"))
@@ -57,7 +57,7 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 
 def _clean(docs: DataFrame, min_sites: int, keep_first: bool) -> DataFrame:
-    """Each ``document`` beside its ``doc_id``, ``n_removed`` and remaining ``text``. Texts are shuffled once at most."""
+    """Each ``document`` beside its ``doc_id``, ``n_removed`` and remaining ``text``. Texts move at most once."""
     lines = materialize(_hashed_lines(docs))
     found = skew_join(lines, materialize(widespread_lines(lines, min_sites)), ["line"], spread_by=["doc_id", "place"])
     if keep_first:

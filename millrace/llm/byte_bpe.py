@@ -55,7 +55,7 @@ def decode(encoded: DataFrame, ranks_path: str, keep: Sequence[str] = ("doc_id",
 
 
 def tokens_covering(start: Column, end: Column) -> Column:
-    """Of a row of ``encode``, the fewest ``token_ids`` that decode to at least the bytes from ``start`` up to ``end``."""
+    """Of a row of ``encode``, the fewest ``token_ids`` that cover the bytes from ``start`` up to ``end``."""
     first = F.size(F.filter("token_ends", lambda offset: offset <= start))
     last = F.size(F.filter("token_ends", lambda offset: offset < end))
     return F.slice("token_ids", first + 1, F.when(start < end, last - first + 1).otherwise(0))

@@ -70,8 +70,8 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, model: Ngra
         return _scores(block, answers, model, vocabulary_size)
 
     # A row without a text marks its id as a target, and lands in the block of that document.
-    rows = texts.union(target_ids.select(F.col("doc_id").cast("bigint"), F.lit(None)).dropna(subset="doc_id").distinct())
-    dealt = rows.withColumn("block", _block(blocks))
+    marks = target_ids.select(F.col("doc_id").cast("bigint")).dropna().distinct().withColumn("text", F.lit(None))
+    dealt = texts.union(marks).withColumn("block", _block(blocks))
     answers = (
         dealt.groupBy("block")
         .applyInArrow(ask, "asker int, length int, shard int, ngrams binary, counts binary")
@@ -92,10 +92,12 @@ def _vocabulary(texts: DataFrame) -> tuple[int, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_slices(batch, sizes(batch["text"])):
-                yield pa.record_batch(list(np.unique(word_hashes(part["text"]).values.view(np.int64), return_counts=True)), names=["word", "n"])
+                words, counts = np.unique(word_hashes(part["text"]).values, return_counts=True)
+                yield pa.record_batch({"word": words.view(np.int64), "n": counts})
 
     with releasing_shuffles(texts.sparkSession):
-        words = texts.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+        per_batch = texts.select("text").mapInArrow(count, "word bigint, n bigint")
+        words = per_batch.groupBy("word").agg(F.sum("n").alias("n"))
         [(distinct, total)] = words.select(F.count("*"), F.sum("n")).collect()
     return distinct, total or 0
 

@@ -50,7 +50,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_inner_products(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
-    """For every fiftieth id, find the embeddings with the highest inner product, in fixed point with 8 binary places."""
+    """For every fiftieth id, find the embeddings with the highest inner product, in steps of 1/256."""
     fixed_point = F.transform("embedding", lambda value: F.floor(256 * finite_or_null(value.cast("double"))))
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", fixed_point.alias("vector"))
     return top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
@@ -59,7 +59,8 @@ def top_inner_products(spark: SparkSession, data_dir: str, k: int = 5, query_eve
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document by the multilingual ranks and decode it again, with digests of the ids and of the bytes."""
     ranks = vocabulary_path(MULTILINGUAL_RANKS, tokenizer_dir)
-    summary = {"n_tokens": F.size("token_ids").cast("bigint"), "ids_sha256": F.sha2(_comma_separated(F.col("token_ids")), 256)}
+    ids = F.col("token_ids")
+    summary = {"n_tokens": F.size(ids).cast("bigint"), "ids_sha256": F.sha2(_comma_separated(ids), 256)}
     encoded = byte_bpe.encode(documents(spark, data_dir), ranks).withColumns(summary)
     decoded = byte_bpe.decode(encoded, ranks, keep=["doc_id", *summary])
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")

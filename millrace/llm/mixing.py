@@ -78,7 +78,8 @@ def source_targets(sizes: DataFrame, mix: Mix) -> DataFrame:
     open_weight = F.sum(weight).over(everything) - _sum_before(weight, by_room)
     level = F.when(weight > 0, F.try_divide(F.col("budget") - _sum_before("cap", by_room), open_weight))
     levelled = weighted.withColumn("budget", budget).withColumn("level", level)
-    return levelled.select(*sizes.columns, F.least("cap", weight * F.max("level").over(everything)).alias("target"), "budget")
+    target = F.least("cap", weight * F.max("level").over(everything))
+    return levelled.select(*sizes.columns, target.alias("target"), "budget")
 
 
 def shard_quotas(targets: DataFrame, mix: Mix) -> DataFrame:
@@ -104,7 +105,8 @@ def shard_quotas(targets: DataFrame, mix: Mix) -> DataFrame:
     contested = (
         houses.withColumn("sure", rounded_share(F.col("house") - F.col("sources")))
         .withColumn("vacant", F.col("house") - F.sum("sure").over(in_house))
-        .withColumn("seat", F.explode(F.sequence(F.col("sure") + 1, rounded_share(F.col("house") + F.col("sources")) + 1)))
+        .withColumn("most", rounded_share(F.col("house") + F.col("sources")) + 1)
+        .withColumn("seat", F.explode(F.sequence(F.col("sure") + 1, "most")))
         .withColumn("is_won", F.row_number().over(by_quotient) <= F.col("vacant"))
     )
     seats = contested.groupBy(*targets.columns, "shard").agg((F.max("sure") + F.count_if("is_won")).alias("seats"))
@@ -159,7 +161,7 @@ def _place(rows: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _runs(quotas: DataFrame, mix: Mix) -> DataFrame:
-    """Per ring, the words that each shard takes: one run per shard, and one more wherever a run passes the ring's end."""
+    """Per ring, the words that the shards take: one run each, and one more wherever a run passes the ring's end."""
     length = F.col("source_size")
     first_block = F.pmod(random_order(mix.seed, "first block", "ring"), F.ceil(length / mix.block_words))
 

@@ -133,7 +133,8 @@ def _hub_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> D
 
 def _in_mixed_buckets(members: DataFrame, **aggregates: Column) -> DataFrame:
     is_mixed = F.min("component") != F.max("component")
-    return with_group_values(members, "bucket", "id", is_mixed=is_mixed, **aggregates).where("is_mixed").drop("is_mixed")
+    marked = with_group_values(members, "bucket", "id", is_mixed=is_mixed, **aggregates)
+    return marked.where("is_mixed").drop("is_mixed")
 
 
 def _able_to_link(unsettled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

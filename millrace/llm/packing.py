@@ -10,7 +10,7 @@ _VARINT_LIMITS = 1 << np.arange(7, 63, 7)
 
 
 def pack_counts(counts: np.ndarray) -> Ragged:
-    """A row of bytes per non-negative count: seven bits each, lowest first, with the top bit set in all but the last."""
+    """A row of bytes per non-negative count: seven bits each, lowest first, the top bit set in all but the last."""
     widths = np.searchsorted(_VARINT_LIMITS, counts, side="right") + 1
     packed = Ragged.from_lengths(np.empty(widths.sum(), np.uint8), widths)
     places = packed.offsets[:-1]

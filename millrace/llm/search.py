@@ -30,9 +30,13 @@ _SLACK = 1e-9
 
 
 def top_k(
-    queries: DataFrame, candidates: DataFrame, k: int, metric: Metric = "inner_product", block_values: int = BLOCK_VALUES
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    metric: Metric = "inner_product",
+    block_values: int = BLOCK_VALUES,
 ) -> DataFrame:
-    """The ``k`` best candidates of each query, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` best candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both inputs have a ``vec_id`` and a ``vector``. The score is the inner product or the negated squared distance;
     it is an exact bigint if both have whole numbers. Ties go to the smaller id, and no query finds its own id.
@@ -43,7 +47,8 @@ def top_k(
         raise ValueError(f"can't search for {k} neighbours by {metric}")
     spark = candidates.sparkSession
     ship_library(spark)
-    is_whole = all(isinstance(side.schema["vector"].dataType.elementType, IntegralType) for side in (queries, candidates))
+    element_types = (side.schema["vector"].dataType.elementType for side in (queries, candidates))
+    is_whole = all(isinstance(element, IntegralType) for element in element_types)
     score_type, dtype = ("bigint", np.int64) if is_whole else ("double", np.float64)
     queries, candidates = materialize(_usable(queries)), materialize(_usable(candidates))
 
@@ -106,9 +111,10 @@ class _Block:
 
 
 def _search_block(asked: pa.Table, offered: pa.Table, k: int, metric: Metric, dtype: type) -> pa.Table:
-    sides = [(side["vec_id"].to_numpy(), Ragged.from_arrow(side["vector"].combine_chunks())) for side in (asked, offered)]
-    width = max(vectors.lengths.max(initial=0) for _, vectors in sides)
-    queries, candidates = (_Block(ids, vectors, width, dtype) for ids, vectors in sides)
+    ids = [side["vec_id"].to_numpy() for side in (asked, offered)]
+    vectors = [Ragged.from_arrow(side["vector"].combine_chunks()) for side in (asked, offered)]
+    width = max(side.lengths.max(initial=0) for side in vectors)
+    queries, candidates = (_Block(*side, width, dtype) for side in zip(ids, vectors))
     found = [_best(queries, row, candidates, k, metric) for row in range(len(queries.ids))]
     return pa.table(
         {

@@ -75,7 +75,8 @@ class MergeTable:
         self._word_end = word_end
         self._ranks = {(left, right): rank for rank, (left, right) in enumerate(merges)}
         self._origins = {left + right: (rank, right) for rank, (left, right) in enumerate(merges)}
-        is_ordered = all(self._origins.get(part, (-1,))[0] < rank for pair, rank in self._ranks.items() for part in pair)
+        uses = ((part, rank) for pair, rank in self._ranks.items() for part in pair if part in self._origins)
+        is_ordered = all(self._origins[part][0] < rank for part, rank in uses)
         if len(self._origins) < len(merges) or not is_ordered:
             raise ValueError("each token must come from exactly one merge of earlier tokens")
         self._grow = lru_cache(_REMEMBERED_PAIRS)(self._first_merge_across)
@@ -119,7 +120,8 @@ class PrefixCounter:
         tokenizer = load_tokenizer(definition)
         settings = json.loads(tokenizer.to_str())
         model, added = settings["model"], settings["added_tokens"]
-        is_plain = model["type"] == "BPE" and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
+        variants = map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))
+        is_plain = model["type"] == "BPE" and not any(variants)
         has_options = any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
         if not is_plain or has_options or "ByteLevel" not in json.dumps(settings["pre_tokenizer"]):
             raise ValueError("prefix counts need a plain byte-level BPE")

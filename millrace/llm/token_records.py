@@ -18,11 +18,9 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, pairwise
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +31,7 @@ from millrace.llm.columns import text_or_empty
 from millrace.llm.splitting import chunk_starts
 from millrace.llm.vocabularies import PieceCache, load_tokenizer, share_vocabulary
 from millrace.operators.frames import shuffle_width
-from millrace.sources.filesystem import SharedPath
+from millrace.sources.filesystem import SharedPath, on_executor
 from millrace.workspace import materialize, ship_library
 
 _LENGTH, _CHECKSUM, _PREAMBLE = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<q?B")
@@ -77,7 +75,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Per record: ``doc_id``, its file's ``part``, its ``offset`` and ``length`` in bytes, ``n_tokens`` and ``start``."""
+    """Per record: ``doc_id``, its file's ``part``, ``offset`` and ``length`` in bytes, ``n_tokens`` and ``start``."""
     return spark.read.parquet(f"{folder}/index")
 
 
@@ -139,7 +137,8 @@ class SequenceEncoder:
         return Ragged.from_lengths(np.insert(ids.values, ids.offsets[1:], self._end_id), ids.lengths + 1)
 
     def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        encoded = self._tokenizer.encode(list(map(bytes.decode, chunks)), is_pretokenized=True, add_special_tokens=False)
+        words = [chunk.decode() for chunk in chunks]
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(chunks))
         return python_values(Ragged.from_lengths(np.array(encoded.ids, self._dtype), lengths).to_binary())
 
@@ -150,10 +149,6 @@ def _encoder(definition: bytes, end_id: int) -> SequenceEncoder:
     return SequenceEncoder(definition, end_id)
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(f"{uri}/records", safe=":/@"))
-
-
 def _file_name(part: int) -> str:
     return f"part-{part:06d}.rec"
 
@@ -161,7 +156,7 @@ def _file_name(part: int) -> str:
 def _write_file(batches: Iterator[pa.RecordBatch], uri: str, encoder: SequenceEncoder) -> Iterator[pa.RecordBatch]:
     """Write this task's file, and yield its index entries with ``start`` counted from the file's beginning."""
     part = TaskContext.get().partitionId()
-    system, folder = _locate(uri)
+    system, folder = on_executor(f"{uri}/records")
     system.create_dir(folder)
     draft, tokens = f"{folder}/.{uuid.uuid4().hex}.unfinished", 0
     with system.open_output_stream(draft) as stream:
@@ -185,7 +180,7 @@ def _write_file(batches: Iterator[pa.RecordBatch], uri: str, encoder: SequenceEn
 
 def _fetch(entries: pa.RecordBatch, uri: str) -> Iterator[bytes]:
     """The bytes of each entry's record. Records that follow each other in a file come in one read."""
-    system, folder = _locate(uri)
+    system, folder = on_executor(f"{uri}/records")
     parts, offsets, lengths = (entries[name].to_numpy() for name in ("part", "offset", "length"))
     ends = offsets + lengths
     jumps = np.flatnonzero((parts[1:] != parts[:-1]) | (offsets[1:] != ends[:-1])) + 1

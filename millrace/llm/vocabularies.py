@@ -1,6 +1,6 @@
 """What the tokenizing operators share: getting a vocabulary to the workers, and remembering the pieces seen there."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -49,7 +49,7 @@ class PieceCache:
     ``compute`` gets the distinct pieces that are new, and returns the bytes of an array of ``dtype`` for each.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], Sequence[bytes]], dtype: np.dtype, capacity: int = CACHED_PIECES):
+    def __init__(self, compute: Callable[[list[bytes]], list[bytes]], dtype: np.dtype, capacity: int = CACHED_PIECES):
         self._compute, self._dtype, self._capacity = compute, np.dtype(dtype), capacity
         self._known: dict[bytes, bytes] = {}
 

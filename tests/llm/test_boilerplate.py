@@ -44,7 +44,8 @@ def test_the_first_document_may_keep_a_line_and_emptied_ones_go(spark):
 def test_the_threshold_is_exact_where_sketches_only_estimate(spark, no_broadcast):
     spreads = [10, 1500, *range(1990, 2010), 3000]
     lines = spark.range(1).select(F.explode(F.lit(spreads)).alias("line"))
-    lines = lines.withColumn("doc_id", F.explode(F.sequence(F.lit(1), "line"))).withColumn("site", F.xxhash64("line", "doc_id"))
+    lines = lines.withColumn("doc_id", F.explode(F.sequence(F.lit(1), "line")))
+    lines = lines.withColumn("site", F.xxhash64("line", "doc_id"))
     assert_same_rows(tuples(widespread_lines(lines.union(lines), 2000)), [(n, 1) for n in spreads if n >= 2000])
 
 

@@ -18,7 +18,7 @@ from millrace.llm.jobs import MULTILINGUAL_RANKS, vocabulary_path
 from millrace.llm.splitting import piece_starts
 from millrace.llm.vocabularies import PieceCache
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import assert_same_rows, tuples
+from tests.support import tuples
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = vocabulary_path(MULTILINGUAL_RANKS)
@@ -65,7 +65,7 @@ def test_odd_rows_encode_and_decode(spark):
     ids = [(doc_id, library().encode_ordinary(text or "")) for doc_id, text in rows]
     ends = [list(accumulate(map(len, library().decode_tokens_bytes(tokens)))) for _, tokens in ids]
     assert tuples(encoded) == [(*row, offsets) for row, offsets in zip(ids, ends)]
-    assert_same_rows(tuples(byte_bpe.decode(encoded, RANKS)), [(doc_id, (text or "").encode()) for doc_id, text in rows])
+    assert tuples(byte_bpe.decode(encoded, RANKS)) == [(doc_id, (text or "").encode()) for doc_id, text in rows]
 
 
 def test_offsets_decode_a_stretch_of_a_text(spark):

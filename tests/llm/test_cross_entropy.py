@@ -18,7 +18,7 @@ from tests.support import assert_same_rows, pairwise_auc, tuples
 def scored_directly(rows: list[tuple], target_ids: set[int], model: NgramModel) -> list[tuple]:
     texts = [re.findall(rb"\S+", (text or "").encode().lower()) for _, text in rows]
     own = [
-        Counter(tuple(words[end - n : end]) for end in range(1, len(words) + 1) for n in range(min(model.order, end) + 1))
+        Counter(tuple(words[i - n : i]) for i in range(1, len(words) + 1) for n in range(min(model.order, i) + 1))
         for words in texts
     ]
     background = sum(own, Counter())
@@ -30,7 +30,8 @@ def scored_directly(rows: list[tuple], target_ids: set[int], model: NgramModel)
         for end in range(1, len(words) + 1):
             chance = 1 / vocabulary
             for n in range(1, min(model.order, end) + 1):
-                ngram, prior = tuple(words[end - n : end]), model.pseudo_count * vocabulary if n == 1 else model.prior_weight
+                ngram = tuple(words[end - n : end])
+                prior = model.pseudo_count * vocabulary if n == 1 else model.prior_weight
                 chance = (scale * counts[ngram] + prior * chance) / (scale * counts[ngram[:-1]] + prior)
             total -= math.log2(chance)
         return total / len(words)

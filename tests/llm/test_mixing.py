@@ -49,8 +49,10 @@ def test_quotas_are_those_of_the_highest_quotients(spark):
     budget = sum(targets.values())
     house = int(budget / MIX.block_words + 0.5)
     seats = sorted((-target / (2 * seat + 1), source) for source, target in targets.items() for seat in range(house))
-    won = Counter((shard, source) for shard in range(3) for _, source in seats[house * shard // 3 : house * (shard + 1) // 3])
-    table = small_frame(spark, [(*item, budget) for item in targets.items()], "source string, target double, budget double")
+    by_shard = [seats[house * shard // 3 : house * (shard + 1) // 3] for shard in range(3)]
+    won = Counter((shard, source) for shard, own in enumerate(by_shard) for _, source in own)
+    schema = "source string, target double, budget double"
+    table = small_frame(spark, [(*item, budget) for item in targets.items()], schema)
     expected = [(shard, source, won[shard, source]) for shard in range(3) for source in targets]
     assert_same_rows(tuples(shard_quotas(table, MIX).select("shard", "source", "quota")), expected)
 
@@ -80,7 +82,8 @@ def test_only_the_seed_changes_the_selection(spark, configure, rows):
 
 def test_resampling_repeats_whole_documents_as_planned(spark, rows):
     docs = documents(spark, rows)
-    planned = [row.doc_id for row in plan_mix(docs, MIX).collect() if row.size for _ in range(int(row.taken / row.size + 0.5))]
+    with_words = plan_mix(docs, MIX).where("size > 0").collect()
+    planned = [row.doc_id for row in with_words for _ in range(int(row.taken / row.size + 0.5))]
     mixed = resample(docs, MIX)
     assert mixed.columns == docs.columns
     result = mixed.collect()

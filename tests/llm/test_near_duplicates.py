@@ -83,8 +83,9 @@ def test_groups_equal_those_of_all_pairs(spark, no_broadcast):
 
 def test_null_and_repeated_ids(spark):
     first, second = prose(1, 60), prose(2, 60)
-    docs = documents(spark, [(1, first), (1, first), (2, edited(first, [59], 0)), (None, first), (None, first), (3, second), (4, None)])
-    expected = [(1, 1, True), (1, 1, True), (2, 1, False), (None, None, True), (None, None, True), (3, 3, True), (4, 4, True)]
+    rows = [*[(1, first), (None, first)] * 2, (2, edited(first, [59], 0)), (3, second), (4, None)]
+    docs = documents(spark, rows)
+    expected = [*[(1, 1, True), (None, None, True)] * 2, (2, 1, False), (3, 3, True), (4, 4, True)]
     assert_same_rows(tuples(find_near_duplicates(docs).drop("n_shingles")), expected)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -36,7 +36,8 @@ def test_every_stage_takes_effect(spark, no_broadcast):
     assert all(row.n_chars == len(row.text) for row in after["line_dedup"])
     assert ids["near_dedup"] == ids["line_dedup"] - Counter([60, 61])
     assert set(after["source_mix"]) <= set(after["near_dedup"]) and max(ids["source_mix"].values()) == 2
-    assert Counter(library().decode(row.token_ids) for row in after["byte_bpe"]) == Counter(row.text for row in after["source_mix"])
+    decoded = [library().decode(row.token_ids) for row in after["byte_bpe"]]
+    assert sorted(decoded) == sorted(row.text for row in after["source_mix"])
 
 
 def test_no_documents(spark, tmp_path):

@@ -24,7 +24,8 @@ def test_results_equal_a_full_scan(spark, metric, element):
     vectors = draw.integers(-9, 10, (400, 37)) + draw.integers(-20, 20, (400, 1))
     vectors[::3], vectors[10] = vectors[0], 0
     vectors = vectors / 4 if element == "double" else vectors
-    rows = small_frame(spark, [(i, v, "extra") for i, v in enumerate(vectors.tolist())], f"vec_id bigint, vector array<{element}>, score string")
+    schema = f"vec_id bigint, vector array<{element}>, score string"
+    rows = small_frame(spark, [(*row, "extra") for row in enumerate(vectors.tolist())], schema)
     scores = vectors @ vectors.T if metric == "inner_product" else -np.square(vectors[:, None] - vectors).sum(axis=2)
     expected = [
         (query, rank, other, scores[query, other].item())
@@ -42,5 +43,6 @@ def test_odd_rows(spark):
 
 
 def test_embeddings_with_non_finite_values_take_no_part(spark, tmp_path):
-    rows = [(0, [1.0, -0.001], 0), (1, [math.nan, 1.0], 0), (2, [math.inf, 1.0], 0), (3, [0.5, 0.5], None), (50, None, 0)]
+    vectors = {0: [1.0, -0.001], 1: [math.nan, 1.0], 2: [math.inf, 1.0], 3: [0.5, 0.5], 50: None}
+    rows = [(*row, None) for row in vectors.items()]
     assert tuples(top_inner_products(spark, write_tables(tmp_path, embeddings=rows))) == [(0, 1, 3, 256 * 128 - 128)]

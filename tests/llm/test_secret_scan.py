@@ -38,7 +38,8 @@ def checked_token(prefix: str) -> str:
 
 def wallet_key() -> str:
     data = bytes.fromhex("0488ade4") + bytes(range(74))
-    return spelled(int.from_bytes(data + hashlib.sha256(hashlib.sha256(data).digest()).digest()[:4]), checksums.BASE58, 111)
+    check = hashlib.sha256(hashlib.sha256(data).digest()).digest()[:4]
+    return spelled(int.from_bytes(data + check), checksums.BASE58, 111)
 
 
 @settings(max_examples=600, deadline=None)

@@ -12,7 +12,11 @@ from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import tuples
 
 TOKENIZER = vocabulary_path("byte_bpe_50k.json")
-ROWS = [*((1000 - 7 * seed, prose(seed, seed)) for seed in range(80)), *odd_rows(prose(1, 100_000)), (-4, "x  <|endoftext|>")]
+ROWS = [
+    *((1000 - 7 * seed, prose(seed, seed)) for seed in range(80)),
+    *odd_rows(prose(1, 100_000)),
+    (-4, "x  <|endoftext|>"),
+]
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +42,8 @@ def test_files_can_be_read_without_the_index(spark, folder):
         size = struct.unpack_from("<Q", data)[0] + 16
         doc_ids.append(unframe(data[:size])[0])
         data = data[size:]
-    assert len(files) > 1 and doc_ids == [row.doc_id for row in read_index(spark, str(folder)).orderBy("start").collect()]
+    index = read_index(spark, str(folder)).orderBy("start")
+    assert len(files) > 1 and doc_ids == [row.doc_id for row in index.collect()]
 
 
 def test_a_seed_shuffles_the_chosen_records(spark, folder):
