@@ -25,24 +25,26 @@ def job_packages() -> list[ModuleType]:
     return [*(import_module(domain.name) for domain in domains), streaming]
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    return {name: getattr(package, name) for package in job_packages() for name in package.__all__}
+def jobs(packages: Sequence[ModuleType] = ()) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that some packages list in ``__all__``; by default those of ``job_packages``."""
+    return {name: getattr(package, name) for package in packages or job_packages() for name in package.__all__}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, packages: Sequence[ModuleType] = ()) -> None:
+    arguments = _parser(jobs(packages)).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
     arguments.command(arguments)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(available: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace")
+    parser.set_defaults(jobs=available)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="show all jobs").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run a job once")
-    run.add_argument("job", choices=sorted(jobs()), metavar="JOB")
+    run.add_argument("job", choices=sorted(available), metavar="JOB")
     run.add_argument("input", help="the folder of Parquet tables, or the files that a loading job reads")
     run.add_argument("--output", help="where to keep the result and the job's tables, models and reports")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
@@ -62,12 +64,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list(arguments: argparse.Namespace) -> None:
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(arguments.jobs.items()):
         print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    job = jobs()[arguments.job]
+    job = arguments.jobs[arguments.job]
     assignments = (setting.partition("=") for setting in arguments.set)
     settings = {name: _parse_value(value) for name, _, value in assignments}
     if "output_dir" in inspect.signature(job).parameters:

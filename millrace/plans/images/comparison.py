@@ -25,7 +25,7 @@ MODELS = ("softmax", "one_vs_rest", "tree", "bagged_trees", "forest")
 C_VALUES = (0.01, 0.1, 1.0, 10.0)
 TREE_DEPTHS = (2, 4, 6, 8, 10)
 FOREST_SIZES = (10, 50, 100, 200)
-FOREST_SETTINGS = {"depth": 6, "feature_subset": "sqrt", "maxBins": 16}
+FOREST_SETTINGS = {"depth": 6, "feature_subset": "sqrt", "bins": 16}
 BAGGED_SIZES = range(2, 21, 2)
 
 

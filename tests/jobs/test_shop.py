@@ -1,9 +1,12 @@
 from datetime import date
 
+import pytest
+
+from millrace.operators.integrity import IntegrityError
 from millrace.plans import shop
 from millrace.plans.shop.ledger import ledger_slice
 from millrace.sources.outputs import Outputs
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, tuples, write_tables
 
 EXTRACT = """\
 transaction_id,product_id,customer_id,transaction_date,online_order,order_status,brand,product_line,product_class,\
@@ -40,6 +43,20 @@ def test_normalising_again_replaces_the_three_tables(spark, small_dir, awkward_d
     assert not set(sales.columns) & set(table("products").read().columns) - {"custom_product_id"}
 
 
+def test_nothing_is_published_if_a_constraint_fails(spark, tmp_path):
+    twins = [{"customer_id": 1, "first_name": name, "last_name": name} for name in "AB"]
+    data_dir = write_tables(tmp_path / "data", shop_customers=twins, shop_transactions=[])
+    with pytest.raises(IntegrityError):
+        shop.shop_normalize(spark, data_dir, str(tmp_path / "output"))
+    assert not (tmp_path / "output").exists()
+
+
+def test_spending_shares_agree_with_the_customer_totals(spark, awkward_dir):
+    beside = shop.shop_spending_shares(spark, awkward_dir).select("customer_id", "customer_total", "customer_count")
+    totals = shop.shop_customer_totals(spark, awkward_dir).select("customer_id", "total_sum", "transaction_count")
+    assert_same_rows(tuples(beside.distinct()), tuples(totals.dropna(subset="customer_id")))
+
+
 def test_the_ledger_can_be_previewed_and_sliced(spark, small_dir, tmp_path):
     ids = [
         row.transaction_id

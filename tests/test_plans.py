@@ -38,3 +38,12 @@ def test_scans_are_filtered_and_pruned(spark, small_dir, job, pushed, unread):
 )
 def test_shuffle_counts(spark, small_dir, job, shuffles):
     assert len(re.findall(r"\(\d+\) Exchange", physical_plan(jobs()[job](spark, small_dir)))) == shuffles
+
+
+def test_a_filter_reaches_the_scan_through_a_salted_join(spark, no_broadcast, medium_dir):
+    plan = physical_plan(jobs()["bot_actions_detailed"](spark, medium_dir).where("action_id = 5"))
+    assert "EqualTo(action_id,5)" in plan
+
+
+def test_pairing_questions_scans_the_log_once_after_storing_its_events(spark, no_broadcast, small_dir):
+    assert physical_plan(jobs()["bot_question_latency"](spark, small_dir)).count("user_actions.parquet") == 1
