@@ -22,9 +22,24 @@ from millrace.llm.secret_scan import BASE_DETECTORS, find_secrets
 from millrace.llm.token_counts import longest_prefix_within, prefix_token_counts, total_tokens
 from millrace.llm.token_records import read_index, read_records, write_records
 from millrace.operators.frames import spread
+from millrace.sources.outputs import Outputs
 from millrace.sources.tables import read_table
 from millrace.workspace import scratch_folder
 
+__all__ = [
+    "bpe_round_trip",
+    "cross_site_lines",
+    "near_duplicates",
+    "quality_ablations",
+    "quality_verdicts",
+    "secret_spans",
+    "source_mix",
+    "target_likeness",
+    "token_budget",
+    "token_record_files",
+    "top_inner_products",
+]
+
 TRAINING_MIX = Mix(weights=(5, 2, 1), share=1.5, max_repeats=2)
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -84,9 +99,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each document, and judge it by the base policy and by the full policy for prose."""
-    ledger = quality.rule_ledger(documents(spark, data_dir))
+def quality_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the quality ledger with its ablations, and judge each document by the base and the prose policy."""
+    outputs = Outputs(spark, output_dir)
+    ledger = outputs.publish("quality_ledger", quality.rule_ledger(documents(spark, data_dir)))
+    outputs.publish("quality_ablations", quality.rule_ablations(ledger))
     judged = quality.apply_policy(ledger.withColumn("base_failed", quality.BASE_POLICY.rejects()))
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     ordered = judged.select(*leading, *(name for name in judged.columns if name not in leading))

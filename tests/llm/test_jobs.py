@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from millrace import llm
+from millrace import cli, llm
 from millrace.llm import jobs
 from millrace.plans import equivalent_sql
 from millrace.sources.tables import read_table
@@ -50,3 +50,8 @@ def test_token_totals(spark, small_dir, texts):
     counts = map(len, library_ids("word_bpe_49k.json", texts))
     expected = [(doc_id, len(text.encode()), n, n > 2048) for (doc_id, text), n in zip(texts.items(), counts)]
     assert_same_rows(tuples(jobs.token_budget(spark, small_dir).drop("fitting_chars")), expected)
+
+
+def test_the_command_line_runs_a_corpus_job(spark, small_dir, capsys):
+    cli.main(["run", "quality_ablations", small_dir], [jobs])
+    assert "many_symbols" in capsys.readouterr().out
