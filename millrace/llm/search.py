@@ -105,8 +105,6 @@ class _Block:
         self.vectors = np.zeros((len(ids), width), dtype)
         self.vectors[np.arange(width) < vectors.lengths[:, None]] = vectors.values
         self.squares = np.square(self.vectors, dtype=np.float64).sum(axis=1)
-        if dtype is np.int64 and self.squares.max(initial=0) >= 2.0**61:
-            raise OverflowError("the scores of these vectors may not fit 64 bits; cast them to double")
         self.summaries = segment_summaries(self.vectors)
 
 
@@ -115,6 +113,9 @@ def _search_block(asked: pa.Table, offered: pa.Table, k: int, metric: Metric, dt
     vectors = [Ragged.from_arrow(side["vector"].combine_chunks()) for side in (asked, offered)]
     width = max(side.lengths.max(initial=0) for side in vectors)
     queries, candidates = (_Block(*side, width, dtype) for side in zip(ids, vectors))
+    a, b = (math.sqrt(side.squares.max(initial=0)) for side in (queries, candidates))
+    if dtype is np.int64 and (a * b if metric == "inner_product" else (a + b) ** 2) >= 2.0**63:
+        raise OverflowError("the scores of these vectors may not fit 64 bits; cast them to double")
     found = [_best(queries, row, candidates, k, metric) for row in range(len(queries.ids))]
     return pa.table(
         {
