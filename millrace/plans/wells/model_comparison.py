@@ -36,7 +36,10 @@ SETTINGS = {
     "ridge": [(alpha, None) for alpha in np.logspace(-4, 4, 50)],
     "elastic_net": list(product(np.logspace(-4, 1, 10), np.arange(1, 10) / 10)),
 }
-TUNED_BY = dict.fromkeys(SETTINGS, "mae") | {"elastic_net": "mape"}
+TUNED_BY = dict.fromkeys(SETTINGS, "mae") | {"elastic_net": "score"}
+
+# From actual and predicted values to each prediction's error; the lower its mean, the better.
+Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _SCHEMA = (
     "model_name string, alpha double, l1_ratio double, train_mae double, validation_mae double, "
@@ -58,10 +61,16 @@ class _Fold:
         return cls(train, parts[fold], {name: _fit(name, train, settings) for name, settings in SETTINGS.items()})
 
 
-def wells_model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def percentage_error(actual: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+    return 100 * np.abs(predicted - actual) / np.maximum(np.abs(actual), np.finfo(float).eps)
+
+
+def wells_model_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scorer: Scorer = percentage_error
+) -> DataFrame:
     """Compare linear, cubic, lasso, ridge and elastic-net models by five-fold validation, tuning the penalties.
 
-    The elastic net is tuned by percentage error and the others by absolute error. It is then refitted on all
+    The elastic net is tuned by ``scorer`` and the others by absolute error. It is then refitted on all
     wells, and its non-zero coefficients are reported.
     """
     wells = complete_wells(spark, data_dir)
@@ -71,7 +80,7 @@ def wells_model_comparison(spark: SparkSession, data_dir: str, output_dir: str |
     if len(parts) < 2:
         return small_frame(spark, ((name, *[None] * 6) for name in SETTINGS), _SCHEMA)
     folds = {fold: _Fold.holding_out(fold, parts) for fold in parts}
-    scores = _validation_errors(rows, folds)
+    scores = _validation_errors(rows, folds, scorer)
     winners = {name: int(scores[name][error].argmin()) for name, error in TUNED_BY.items()}
 
     outputs = Outputs(spark, output_dir)
@@ -111,17 +120,20 @@ def _sum_per_fold(rows: DataFrame, summarise: Callable[[int, np.ndarray, np.ndar
     return total(rows, per_fold) or {}
 
 
-def _validation_errors(rows: DataFrame, folds: dict[int, _Fold]) -> dict[str, dict[str, np.ndarray]]:
-    """Per model, every setting's mean absolute and mean absolute percentage error, averaged over the folds."""
+def _validation_errors(rows: DataFrame, folds: dict[int, _Fold], scorer: Scorer) -> dict[str, dict[str, np.ndarray]]:
+    """Per model, every setting's mean absolute error and mean score, averaged over the folds."""
 
     def summarise(number: int, terms: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
-        fold = folds[number]
-        weights = np.array([np.ones(len(target)), 100 / np.maximum(np.abs(target), np.finfo(float).eps)])
-        weights /= fold.validation.count * len(folds)
-        return {name: weights @ np.abs(model.predict(terms) - target[:, None]) for name, model in fold.models.items()}
+        fold, actual = folds[number], target[:, None]
+
+        def shares(predicted: np.ndarray) -> np.ndarray:
+            errors = np.abs(predicted - actual), scorer(actual, predicted)
+            return np.array([error.sum(axis=0) for error in errors]) / (fold.validation.count * len(folds))
+
+        return {name: shares(model.predict(terms)) for name, model in fold.models.items()}
 
     sums = _sum_per_fold(rows, summarise).values()
-    return {name: dict(zip(("mae", "mape"), sum(part[name] for part in sums))) for name in SETTINGS}
+    return {name: dict(zip(("mae", "score"), sum(part[name] for part in sums))) for name in SETTINGS}
 
 
 def _training_errors(rows: DataFrame, folds: dict[int, _Fold], winners: dict[str, int]) -> dict[str, float]:

@@ -231,3 +231,8 @@ def test_the_forest_is_far_better_than_the_mean_on_held_out_wells(spark, medium_
     assert len(rows) == len(usable(medium_dir)) and len(test) == np.ceil(len(rows) / 5)
     assert rows.test_mae[0] == pytest.approx((test.prediction - test["prod"]).abs().mean())
     assert rows.test_mae[0] <= 0.3 * (test["prod"] - train["prod"].mean()).abs().mean()
+
+
+def test_the_callers_scorer_tunes_the_elastic_net(spark, small_dir):
+    found = wells.wells_model_comparison(spark, small_dir, scorer=lambda actual, predicted: -abs(predicted - actual))
+    assert found.where("model_name = 'elastic_net'").first()[1:3] == pytest.approx((10, 0.1))
