@@ -101,12 +101,18 @@ def ridge_path(moments: Moments, alphas: np.ndarray) -> LinearModel:
 
 
 def elastic_net_path(
-    moments: Moments, alphas: np.ndarray, l1_ratios: np.ndarray, tolerance: float = 1e-10, max_steps: int = 10**6
+    moments: Moments,
+    alphas: np.ndarray,
+    l1_ratios: np.ndarray,
+    tolerance: float = 1e-10,
+    acceptable: float = 1e-6,
+    max_steps: int = 20_000,
 ) -> LinearModel:
     """For each pair, minimise half the mean squared error plus alpha * (r * sum|w| + (1 - r) * sum(w^2) / 2).
 
     All pairs are solved together by accelerated proximal gradient with restarts (O'Donoghue and Candes, 2015),
-    in standardised coordinates, where it converges fastest.
+    in standardised coordinates, where it converges fastest. Steps are measured against the target's deviation. They
+    should shrink to ``tolerance``, which can take very long with fewer rows than terms, and must reach ``acceptable``.
     """
     scale = moments.inverse_deviation[:-1, None]
     correlation = moments.correlation[:-1, :-1]
@@ -120,12 +126,14 @@ def elastic_net_path(
     for _ in range(max_steps):
         moved = ahead - step * (correlation @ ahead - covariances)
         updated = np.sign(moved) * np.maximum(np.abs(moved) - threshold, 0) / decay
-        converged = np.abs(updated - ahead).max() <= tolerance * moments.deviation[-1]
+        change = np.abs(updated - ahead).max()
         streak = np.where(((ahead - updated) * (updated - weights)).sum(axis=0) > 0, 0, streak + 1)
         weights, ahead = updated, updated + streak / (streak + 3) * (updated - weights)
-        if converged:
-            return _with_intercepts(moments, scale * weights)
-    raise NotConverged(f"the elastic net still moved after {max_steps} steps")
+        if change <= tolerance * moments.deviation[-1]:
+            break
+    if change > acceptable * moments.deviation[-1]:
+        raise NotConverged(f"the elastic net still moved by {change:.3g} after {max_steps} steps")
+    return _with_intercepts(moments, scale * weights)
 
 
 def coordinate_descent(moments: Moments, sweeps: int) -> tuple[np.ndarray, float]:
