@@ -4,15 +4,12 @@ Bulky results, such as token ids, are reported as digests; call the operators fo
 """
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import finite_or_null
 from millrace.llm import byte_bpe, quality
-from millrace.llm.batches import Ragged, map_column
 from millrace.llm.boilerplate import boilerplate_report
 from millrace.llm.cross_entropy import cross_entropy_difference
 from millrace.llm.mixing import Mix, plan_mix
@@ -125,16 +122,11 @@ def token_record_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the documents' token ids as record files, read those back, and give each record's position and CRC-32."""
-
-    def checksums(sequences: pa.Array) -> list[pa.Array]:
-        ids = Ragged.from_arrow(sequences)
-        return [pa.array(ids.lengths), pa.array([zlib.crc32(row.astype("<u4")) for row in ids], pa.int64())]
-
     folder = output_dir or scratch_folder(spark, "records")
     tokenizer = vocabulary_path("byte_bpe_50k.json", tokenizer_dir)
     write_records(read_table(spark, data_dir, "documents"), folder, tokenizer, end_id=0)
-    records = read_records(read_index(spark, folder), folder)
-    return map_column(records, ["doc_id", "start"], F.col("token_ids"), checksums, "n_tokens bigint, ids_crc32 bigint")
+    records = read_records(read_index(spark, folder), folder, packed=True)
+    return records.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
 
 
 def token_budget(spark: SparkSession, data_dir: str, limit: int = 2048, tokenizer_dir: str | None = None) -> DataFrame:

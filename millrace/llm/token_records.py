@@ -79,10 +79,11 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/index")
 
 
-def read_records(index: DataFrame, folder: str, shuffle_seed: int | None = None) -> DataFrame:
-    """The ``doc_id``, ``start`` and ``token_ids`` of the records that rows of the index point to, checksums verified.
+def read_records(index: DataFrame, folder: str, shuffle_seed: int | None = None, packed: bool = False) -> DataFrame:
+    """The ``doc_id``, ``start``, ``n_tokens`` and ``token_ids`` of the records that index rows point to, verified.
 
     ``start`` counts the ids of all earlier records. Rows come in file order, or in an order drawn from the seed.
+    ``packed`` ids are not an array but the bytes of little-endian 32-bit numbers, as a data loader wants them.
     """
     spark = index.sparkSession
     ship_library(spark)
@@ -92,13 +93,14 @@ def read_records(index: DataFrame, folder: str, shuffle_seed: int | None = None)
         for batch in batches:
             for entries in bounded_slices(batch, batch["length"].to_numpy()):
                 doc_ids, sequences = zip(*map(unframe, _fetch(entries, uri)))
-                ids = Ragged.from_lengths(np.concatenate(sequences).astype(np.int32), list(map(len, sequences)))
-                columns = [pa.array(doc_ids, pa.int64()), entries["start"], ids.to_lists()]
-                yield pa.record_batch(columns, names=["doc_id", "start", "token_ids"])
+                ids = Ragged.from_lengths(np.concatenate(sequences).astype("<i4"), list(map(len, sequences)))
+                found = {"doc_id": pa.array(doc_ids, pa.int64()), "start": entries["start"], "n_tokens": ids.lengths}
+                yield pa.record_batch({**found, "token_ids": ids.to_binary() if packed else ids.to_lists()})
 
     order = F.col("start") if shuffle_seed is None else random_order(shuffle_seed, "record order", "start")
     wanted = index.select("part", "offset", "length", "start").repartitionByRange(shuffle_width(spark), order)
-    return wanted.sortWithinPartitions(order).mapInArrow(read, "doc_id bigint, start bigint, token_ids array<int>")
+    schema = f"doc_id bigint, start bigint, n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}"
+    return wanted.sortWithinPartitions(order).mapInArrow(read, schema)
 
 
 def frame(doc_id: int | None, ids: np.ndarray) -> bytes:

@@ -29,10 +29,10 @@ def folder(spark, tmp_path_factory):
 def test_records_hold_the_ids_of_the_library_in_order_of_id(spark, folder):
     library = Tokenizer.from_file(TOKENIZER)
     expected = [(doc_id, [*library.encode(text or "", add_special_tokens=False).ids, 0]) for doc_id, text in ROWS]
-    doc_ids, starts, sequences = zip(*tuples(read_records(read_index(spark, str(folder)), str(folder))))
+    doc_ids, starts, lengths, sequences = zip(*tuples(read_records(read_index(spark, str(folder)), str(folder))))
     assert sorted(zip(doc_ids, sequences), key=repr) == sorted(expected, key=repr)
     assert doc_ids[0] is None and list(doc_ids[1:]) == sorted(doc_ids[1:])
-    assert list(starts) == list(accumulate(map(len, sequences[:-1]), initial=0))
+    assert lengths == tuple(map(len, sequences)) and starts == tuple(accumulate(lengths[:-1], initial=0))
 
 
 def test_files_can_be_read_without_the_index(spark, folder):
@@ -70,4 +70,4 @@ def test_existing_output_is_left_alone(spark, folder):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_wide_ids_and_no_documents(spark, tmp_path, rows):
     write_records(documents(spark, rows), str(tmp_path), TOKENIZER, end_id=70_000)
-    assert tuples(read_records(read_index(spark, str(tmp_path)), str(tmp_path))) == [(1, 0, [70_000])] * len(rows)
+    assert tuples(read_records(read_index(spark, str(tmp_path)), str(tmp_path))) == [(1, 0, 1, [70_000])] * len(rows)
