@@ -71,12 +71,14 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, model: Ngra
 
     # A row without a text marks its id as a target, and lands in the block of that document.
     marks = target_ids.select(F.col("doc_id").cast("bigint")).dropna().distinct().withColumn("text", F.lit(None))
-    dealt = texts.union(marks).withColumn("block", _block(blocks))
+    dealt = texts.union(marks).withColumn("block", _block(blocks)).repartitionById(blocks, "block")
     answers = (
         dealt.groupBy("block")
         .applyInArrow(ask, "asker int, length int, shard int, ngrams binary, counts binary")
+        .repartitionById(blocks, "shard")
         .groupBy("length", "shard")
         .applyInArrow(_answers, "asker int, length int, shard int, totals binary")
+        .repartitionById(blocks, "asker")
     )
     scored = dealt.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(score, _SCORES)
     return scored.withColumn("score", F.col("target_bits") - F.col("background_bits"))
