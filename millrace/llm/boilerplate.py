@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.columns import WORD, bind, boxed
+from millrace.llm.columns import LINE_PADDING, WORD, bind, boxed
 from millrace.operators.joins import join_null_safe, skew_join
 from millrace.workspace import materialize
 
@@ -81,7 +81,7 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
 
     def entries(version: Column) -> Column:
         def entry(line: Column, place: Column) -> Column:
-            content = F.btrim(line, F.lit(" \t\v\f\r"))
+            content = F.btrim(line, F.lit(LINE_PADDING))
             hashed = F.when(content != "", F.xxhash64(content))
             return F.struct(version.alias("version"), place.alias("place"), hashed.alias("line"))
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+# The ASCII white space that can stand inside a line.
+LINE_PADDING = " \t\v\f\r"
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
@@ -14,7 +16,7 @@ def text_or_empty(text: Column | str = "text") -> Column:
 
 
 def words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(text, r"\s"), "")
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

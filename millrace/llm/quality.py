@@ -4,13 +4,16 @@ Every text is measured once and every rule evaluated once. The ledger of measure
 enough to store; policies and their ablations are then bitwise operations on it that never read a text again.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from enum import IntFlag
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.columns import WORD, bind, boxed, text_or_empty, words
+from millrace.functions.numbers import whole_quotient
+from millrace.llm.columns import LINE_PADDING, WORD, bind, boxed, text_or_empty, words
 
 PHRASE_WORDS = 3
 
@@ -135,6 +138,10 @@ def _measurements(text: Column) -> Column:
     def matching(parts: Column, pattern: str) -> Column:
         return F.filter(parts, lambda part: part.rlike(pattern))
 
+    def is_cut_off(line: Column) -> Column:
+        content = F.rtrim(line, F.lit(LINE_PADDING))
+        return content.endswith("...") | content.endswith("…")
+
     def measure(all_words: Column, lines: Column) -> Column:
         counts = {
             "n_words": F.size(all_words),
@@ -143,12 +150,12 @@ def _measurements(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _words_in_repeated_phrases(all_words),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_letterless_words": F.regexp_count(text, F.lit(r"(?<!\S)[^\s\p{L}]++(?!\S)")),
+            "n_letterless_words": F.regexp_count(F.concat(F.lit(" "), text), F.lit(r"\s[^\s\p{L}]++(?!\S)")),
             "n_lines": F.size(lines),
             "line_chars": characters(lines),
             "dup_line_chars": characters(lines) - characters(F.array_distinct(lines)),
             "n_bullet_lines": F.size(matching(lines, r"\A\s*+[-*•◦▪]\s")),
-            "n_cut_off_lines": F.size(matching(lines, r"(?:\.\.\.|…)\s*+\z")),
+            "n_cut_off_lines": F.size(F.filter(lines, is_cut_off)),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
@@ -157,24 +164,39 @@ def _measurements(text: Column) -> Column:
 
 
 def _words_in_repeated_phrases(all_words: Column) -> Column:
-    """How many words lie in a phrase that the text has at least twice. Sorting brings equal phrases together."""
+    """How many words lie in a phrase that the text has at least twice. Sorting brings equal phrases together.
+
+    Numbers sort many times faster than strings, so only phrases whose hash repeats are compared as text.
+    """
+    count = F.size(all_words)
+
+    def phrase_words(start: Column) -> list[Column]:
+        return [all_words[start + step] for step in range(PHRASE_WORDS)]
 
-    def phrase_at(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(all_words[start + step] for step in range(PHRASE_WORDS)))
-        # The hash only speeds up the sort.
-        return F.struct(F.xxhash64(phrase).alias("hash"), phrase.alias("phrase"), start.alias("start"))
+    def hash_of(packed: Column) -> Column:
+        return whole_quotient(packed, count)
 
-    def repeated_starts(phrases: Column) -> Column:
-        def is_repeated(entry: Column, place: Column) -> Column:
-            before, after = (F.get(phrases, place + step)["phrase"] for step in (-1, 1))
-            return (entry["phrase"] == before) | (entry["phrase"] == after)
+    def hash_and_start(start: Column) -> Column:
+        return hash_of(F.shiftrightunsigned(F.xxhash64(*phrase_words(start)), 2)) * count + start
 
-        return F.sort_array(F.filter(phrases, is_repeated)["start"])
+    def spelled_out(packed: Column) -> Column:
+        start = (packed % count).cast("int")
+        phrase = F.concat_ws(" ", *phrase_words(start))
+        return F.struct(hash_of(packed).alias("hash"), phrase.alias("phrase"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         fresh = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(PHRASE_WORDS)))
-        return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
+        return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
+
+    suspects = _repeating(F.transform(F.sequence(F.lit(0), count - PHRASE_WORDS), hash_and_start), hash_of)
+    repeated = _repeating(F.transform(suspects, spelled_out), lambda entry: entry["phrase"])
+    return F.when(count > PHRASE_WORDS, bind(F.sort_array(repeated["start"]), covered)).otherwise(0)
+
+
+def _repeating(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that, once sorted, have the same key as a neighbour."""
+
+    def has_twin(in_order: Column, entry: Column, place: Column) -> Column:
+        return key(entry).isin(*(key(F.get(in_order, place + step)) for step in (-1, 1)))
 
-    last_start = F.size(all_words) - PHRASE_WORDS
-    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), last_start), phrase_at))
-    return F.when(last_start > 0, bind(bind(in_order, repeated_starts), covered)).otherwise(0)
+    return bind(F.sort_array(entries), lambda in_order: F.filter(in_order, partial(has_twin, in_order)))
