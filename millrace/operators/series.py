@@ -65,11 +65,8 @@ def as_arrays(rows: DataFrame, by: Sequence[str], day: str, value: str) -> DataF
 
 def without_gaps(series: DataFrame) -> DataFrame:
     """Give each row of ``as_arrays`` every day from its first to its last, with the value 0 on the added ones."""
-    days = F.col("days")
-
-    def after_gap(value: Column, place: Column) -> Column:
-        gap = F.coalesce(F.datediff(days[place], F.get(days, place - 1)) - 1, F.lit(0))
-        return F.array_append(F.array_repeat(value * 0, gap), value)
-
-    every_day = F.sequence(F.element_at(days, 1), F.element_at(days, -1))
-    return series.withColumn("values", F.flatten(F.transform("values", after_gap))).withColumn("days", every_day)
+    next_days = F.slice("days", 2, F.size("days"))
+    gaps = F.zip_with("days", next_days, lambda day, following: F.coalesce(F.datediff(following, day) - 1, F.lit(0)))
+    padded = F.zip_with("values", gaps, lambda value, gap: F.concat(F.array(value), F.array_repeat(value * 0, gap)))
+    every_day = F.sequence(F.element_at("days", 1), F.element_at("days", -1))
+    return series.withColumn("values", F.flatten(padded)).withColumn("days", every_day)

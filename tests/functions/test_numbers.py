@@ -34,8 +34,8 @@ def test_log_loss_stays_finite_for_certain_mistakes(spark):
 def test_vector_arithmetic_matches_numpy(spark):
     a, b = np.array([3.0, -4.0, 1.0]), np.array([0.5, 2.0, 2.0])
     measures = [vectors.norm("a", 3), vectors.dot("a", "b"), vectors.euclidean("a", "b"), vectors.manhattan("a", "b")]
-    everything = F.concat(F.array(*measures), vectors.add("a", "b"), vectors.scale("a", 1 / 255, -0.5))
-    expected = [np.linalg.norm(a, 3), a @ b, np.linalg.norm(a - b), np.abs(a - b).sum(), *(a + b), *(a / 255 - 0.5)]
+    everything = F.concat(F.array(*measures), vectors.subtract("a", "b"), vectors.scale("a", 1 / 255, -0.5))
+    expected = [np.linalg.norm(a, 3), a @ b, np.linalg.norm(a - b), np.abs(a - b).sum(), *(a - b), *(a / 255 - 0.5)]
     assert evaluate(spark, everything, "a array<double>, b array<double>", [(a, b)])[0] == pytest.approx(expected)
 
 
