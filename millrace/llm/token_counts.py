@@ -127,7 +127,7 @@ class PrefixCounter:
             raise ValueError("prefix counts need a plain byte-level BPE")
         self._piece_counts = MergeTable(model["merges"], model["end_of_word_suffix"] or "").prefix_counts
         self._normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        self._composes = len(self._normalise("é")) == 1
+        self._composes = len(self._normalise("e\u0301")) == 1
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         specials = sorted((token["content"] for token in added), key=len, reverse=True)
         self._split_specials = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})").split

@@ -20,8 +20,8 @@ ODD_TEXTS = [
     " \t\n",
     "one",
     "It's  they're\twe've\n\nI'll 'd ''s \x0b\x0c\r x\x1cy  ",
-    "Ünïcödé İstanbul ΟΔΟΣ 漢字かな 😀👍🏽 éạ́ ½ ٣  x　",
-    "a<|endoftext|>b !<|endoftext|≯  <|startoftext|> <|endof",
+    "Ünïcödé İstanbul ΟΔΟΣ 漢字かな 😀👍🏽 e\u0301a\u0323\u0301 ½ ٣\u00a0\u2003x\u3000",
+    "a<|endoftext|>b !<|endoftext|>\u0338  <|startoftext|> <|endof",
     "3.14, 1,000. a.b,c... \x00 end.",
 ]
 

@@ -32,7 +32,7 @@ def library() -> tiktoken.Encoding:
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.text("''  \n\tstrevlmdA1.é漢😀 　\x1c", max_size=12), max_size=6))
+@given(st.lists(st.text("''  \n\tstrevlmdA1.é漢😀\u00a0\u3000\x1c", max_size=12), max_size=6))
 def test_pieces_are_the_matches_of_the_pattern(texts):
     data = Ragged.from_arrow(pa.array(texts, pa.string()))
     pieces = [data.values[a:b].tobytes().decode() for a, b in pairwise([*piece_starts(data), len(data.values)])]
@@ -74,5 +74,11 @@ def test_offsets_decode_a_stretch_of_a_text(spark):
     assert tuples(byte_bpe.decode(stretch, RANKS)) == [(1, b" quick brown")]
 
 
+def test_malformed_bytes_become_replacement_characters(spark):
+    # The broken UTF-8 is made up for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, string(x'61E262F0') AS text")
+    assert byte_bpe.decode(byte_bpe.encode(docs, RANKS), RANKS).first().decoded.decode() == "a\ufffdb\ufffd"
+
+
 def test_no_documents(spark):
     assert byte_bpe.decode(byte_bpe.encode(documents(spark, []), RANKS), RANKS).isEmpty()

@@ -32,7 +32,7 @@ def rows() -> list[tuple]:
 
 
 def test_targets_are_capped_and_reshared(spark):
-    sizes = {"": 700, "B": 10, "a": 4000, "b": 0, "c": 900, "￿": 300, "\U00010000": 2500, None: 1200}
+    sizes = {"": 700, "B": 10, "a": 4000, "b": 0, "c": 900, "\uffff": 300, "\U00010000": 2500, None: 1200}
     expected = reshared(sizes, dict(zip(sizes, (5, 2, 1) * 3)), 1.5 * sum(sizes.values()), 2)
     found = source_targets(small_frame(spark, sizes.items(), "source string, source_size bigint"), MIX)
     assert_same_rows(tuples(found.select("source", "target")), expected.items())

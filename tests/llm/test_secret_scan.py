@@ -15,7 +15,10 @@ from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import tuples, write_tables
 
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-FRAGMENTS = "token|PassWord|passwd|API_KEY|apikey|ſecret|toKen|=|:| |\"|'|AKIA|akia|ABCDEF|0123456789abcdef|x|é|😀|İ|\n"
+FRAGMENTS = [
+    *["token", "PassWord", "passwd", "API_KEY", "apikey", "ſecret", "toKen", "AKIA", "akia"],
+    *["ABCDEF", "0123456789abcdef", *"=: \"'xé😀İ\n"],
+]
 
 
 def full_scan(text: str) -> list[tuple]:
@@ -43,7 +46,7 @@ def wallet_key() -> str:
 
 
 @settings(max_examples=600, deadline=None)
-@given(st.lists(st.sampled_from(FRAGMENTS.split("|")), max_size=30).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 def test_the_prefilter_loses_no_match(text):
     assert Scanner(BASE_DETECTORS).scan(text) == full_scan(text)
 

@@ -21,7 +21,10 @@ from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
 from tests.support import tuples
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
-FRAGMENTS = "'~'~re~ll~S~the~ing~aaa~ ~ ~\n~　~ ~.~,~!!~12~é~İ~Σ~́~ᄀ~ᅡ~漢~😀~<|endoftext|>~<|".split("~")
+FRAGMENTS = [
+    *["re", "ll", "the", "ing", "aaa", "!!", "12", "<|endoftext|>", "<|"],
+    *"''S  \n\u3000 .,éİΣ\u0301가漢😀",
+]
 
 
 @cache

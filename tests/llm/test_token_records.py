@@ -1,11 +1,15 @@
 import struct
 import zlib
 from itertools import accumulate
+from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from millrace.llm import token_records
 from millrace.llm.jobs import vocabulary_path
 from millrace.llm.token_records import CorruptRecord, frame, read_index, read_records, unframe, write_records
 from tests.llm.corpus import documents, odd_rows, prose
@@ -62,6 +66,25 @@ def test_damage_to_any_byte_is_noticed():
             unframe(damaged)
 
 
+def test_a_lost_task_leaves_no_file_and_every_retry_writes_the_same_one(tmp_path):
+    encoder = token_records.SequenceEncoder(Path(TOKENIZER).read_bytes(), end_id=0)
+    rows = pa.record_batch({"doc_id": [1, 2, 3], "text": ["one", "two", "three"]})
+
+    def attempt(*batches):
+        return token_records._write_file(iter(batches), tmp_path.as_uri(), encoder)
+
+    def files():
+        return {path.name: path.read_bytes() for path in tmp_path.glob("records/*.rec")}
+
+    with patch.object(token_records, "TaskContext") as context:
+        context.get().partitionId.return_value = 7
+        next(attempt(rows[:1], rows[1:]))
+        assert not files()
+        entries, written = pa.Table.from_batches(attempt(rows[:2], rows[2:])), files()
+        assert pa.Table.from_batches(attempt(rows)) == entries and files() == written
+    assert list(written) == ["part-000007.rec"]
+
+
 def test_existing_output_is_left_alone(spark, folder):
     with pytest.raises(FileExistsError):
         write_records(documents(spark, ROWS), str(folder), TOKENIZER, end_id=0)
