@@ -39,7 +39,8 @@ class ForeignStreamError(RuntimeError):
 class StoredTable:
     """A table under ``path`` with one writer at a time.
 
-    ``key`` is needed for upserts only. Partitions are known by their value of ``partition_by`` as text.
+    ``key`` is needed for upserts only. ``partition_by`` names a day or a bucket number, whose value as text is the
+    name of a partition.
     """
 
     spark: SparkSession
