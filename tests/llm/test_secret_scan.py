@@ -16,7 +16,7 @@ from tests.support import tuples, write_tables
 
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 FRAGMENTS = [
-    *["token", "PassWord", "passwd", "API_KEY", "apikey", "ſecret", "toKen", "AKIA", "akia"],
+    *["token", "PassWord", "passwd", "API_KEY", "apikey", "ſecret", "to\u212aen", "AKIA", "akia"],
     *["ABCDEF", "0123456789abcdef", *"=: \"'xé😀İ\n"],
 ]
 

@@ -23,7 +23,7 @@ from tests.support import tuples
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 FRAGMENTS = [
     *["re", "ll", "the", "ing", "aaa", "!!", "12", "<|endoftext|>", "<|"],
-    *"''S  \n\u3000 .,éİΣ\u0301가漢😀",
+    *"''S  \n\u3000\u2000.,éİΣ\u0301\u1100\u1161漢😀",
 ]
 
 
