@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark import RDD, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.sources.filesystem import OwnedFolder
 
 _scoped_folders: ContextVar[list[OwnedFolder] | None] = ContextVar("scoped_folders", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, OwnedFolder] = WeakKeyDictionary()
 _applications_with_library: set[str] = set()
 _shipping = threading.Lock()
 
@@ -28,11 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder that lasts as long as the application, or the enclosing ``scratch_scope``."""
-    folder = _new_folder(spark, purpose)
-    scope = _scoped_folders.get()
-    if scope is not None:
-        scope.append(folder)
-    return folder.uri()
+    return _scoped_folder(spark, purpose).uri()
 
 
 @contextmanager
@@ -67,10 +65,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table supports column pruning and tells the planner its true size.
     """
     spark = rows.sparkSession
-    location = f"{scratch_folder(spark, 'table')}/rows"
+    folder = _scoped_folder(spark, "table")
+    location = f"{folder.uri()}/rows"
     with releasing_shuffles(spark):
         rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    table = spark.read.schema(rows.schema).parquet(location)
+    _table_folders[table] = folder
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Release a result of ``materialize`` that nothing will read again, such as an iteration's previous state."""
+    _table_folders.pop(table).release()
 
 
 def checkpoint(blocks: RDD) -> None:
@@ -98,5 +104,12 @@ def ship_library(spark: SparkSession) -> None:
         _applications_with_library.add(application)
 
 
+def _scoped_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
+    folder, scope = _new_folder(spark, purpose), _scoped_folders.get()
+    if scope is not None:
+        scope.append(folder)
+    return folder
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
     return OwnedFolder(spark, f"{shared_folder(spark).rstrip('/')}/millrace-{purpose}-{uuid.uuid4().hex}")

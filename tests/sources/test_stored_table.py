@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from millrace.operators.frames import small_frame
 from millrace.sources.filesystem import OwnedFolder, SharedPath
 from millrace.sources.stored_table import Batch, ForeignStreamError, StoredTable
-from millrace.workspace import scratch_folder, scratch_scope, shared_folder
+from millrace.workspace import discard, materialize, scratch_folder, scratch_scope, shared_folder
 from tests.support import assert_same_rows, tuples
 
 
@@ -76,6 +76,15 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     assert not SharedPath(spark, folder).exists()
 
 
+def test_only_a_scratch_table_can_be_discarded(spark, table):
+    scratch = materialize(table.read())
+    files = scratch.inputFiles()
+    discard(scratch)
+    assert files and not any(SharedPath(spark, file).exists() for file in files)
+    with pytest.raises(KeyError):
+        discard(table.read())
+
+
 def test_an_existing_folder_can_never_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnedFolder(spark, str(tmp_path))
