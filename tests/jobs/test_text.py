@@ -8,7 +8,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from millrace.models.sparse_logistic import INTERCEPT, with_probability, word_counts
+from millrace.models import NotConverged
+from millrace.models.sparse_logistic import INTERCEPT, fit_word_weights, with_probability, word_counts
 from millrace.operators.frames import small_frame
 from millrace.plans import text
 from millrace.plans.text import classifiers
@@ -63,6 +64,25 @@ def test_the_word_model_is_the_penalised_optimum(spark, messages):
     assert rows.probability.to_numpy() == pytest.approx(chances, abs=1e-3)
 
 
+@pytest.fixture
+def labelled_counts(spark):
+    words = [(1, 1, ["win", "win", "now"]), (2, 0, ["now", "café"]), (3, 0, []), (None, 1, ["win", "漢字"])]
+    return word_counts(small_frame(spark, words, "doc_id bigint, label int, words array<string>"), ["doc_id", "label"])
+
+
+def test_the_word_weights_are_optimal_with_more_blocks_and_shards_than_documents(labelled_counts):
+    weights = pd.Series(dict(fit_word_weights(labelled_counts, 1e-9, counts_per_block=2).collect()))
+    counts = labelled_counts.fillna(0, "doc_id").toPandas()
+    design = counts.pivot(index=["doc_id", "label"], columns="word", values="count").fillna(0)
+    errors = 1 / (1 + np.exp(-design @ weights)) - design.index.get_level_values("label")
+    assert np.allclose(design.T @ errors + weights * (weights.index != INTERCEPT), 0, atol=1e-4)
+
+
+def test_the_word_model_fails_when_it_runs_out_of_passes(labelled_counts):
+    with pytest.raises(NotConverged):
+        fit_word_weights(labelled_counts, 1e-9, max_passes=1)
+
+
 def test_words_without_a_weight_change_no_probability(spark):
     words = [(1, ["win", "win", "now"]), (2, ["unseen", "win", "now", "win"]), (3, [])]
     counts = word_counts(small_frame(spark, words, "doc_id bigint, words array<string>"), ["doc_id"])
