@@ -14,7 +14,7 @@ import unicodedata
 from array import array
 from functools import lru_cache
 from itertools import accumulate
-from operator import sub
+from operator import eq, sub
 
 import numpy as np
 import pyarrow as pa
@@ -80,14 +80,19 @@ class MergeTable:
         if len(self._origins) < len(merges) or not is_ordered:
             raise ValueError("each token must come from exactly one merge of earlier tokens")
         self._grow = lru_cache(_REMEMBERED_PAIRS)(self._first_merge_across)
+        self._previous = "", [""], [0], []
 
     def prefix_counts(self, piece: str) -> list[int]:
-        """The tokens of each non-empty prefix as a word of its own."""
+        """The tokens of each non-empty prefix as a word of its own.
+
+        The program resumes where the piece departs from the one before, so pieces in sorted order cost least.
+        """
         grow, word_end = self._grow, self._word_end
         # By prefix length, for a word that goes on: the last token, and the number of tokens.
-        last, inner = [""], [0]
-        final = []
-        for end, symbol in enumerate(piece, start=1):
+        previous, last, inner, final = self._previous
+        shared = [*map(eq, piece, previous), False].index(False)
+        last, inner, final = last[: shared + 1], inner[: shared + 1], final[:shared]
+        for end, symbol in enumerate(piece[shared:], start=shared + 1):
             token, start = symbol, end - 1
             while start and (grown := grow(last[start], token)):
                 token, start = grown, end - len(grown)
@@ -97,6 +102,7 @@ class MergeTable:
             while start and (grown := grow(last[start], token)):
                 token, start = grown, end + len(word_end) - len(grown)
             final.append(inner[start] + 1)
+        self._previous = piece, last, inner, final
         return final
 
     def _first_merge_across(self, left: str, right: str) -> str:
@@ -146,8 +152,9 @@ class PrefixCounter:
 
     def _steps(self, chunks: list[bytes]) -> list[bytes]:
         """By how much each character changes the count, which doesn't depend on the chunks before."""
-        tables = (self._chunk_counts(chunk.decode()) for chunk in chunks)
-        return [array("h", list(map(sub, counts[1:], counts))).tobytes() for counts in tables]
+        tables = ((chunk, self._chunk_counts(chunk.decode())) for chunk in sorted(chunks))
+        steps = {chunk: array("h", list(map(sub, counts[1:], counts))).tobytes() for chunk, counts in tables}
+        return [steps[chunk] for chunk in chunks]
 
     def _chunk_counts(self, chunk: str) -> list[int]:
         """The counts by prefix length. A special string is ordinary text until its last character completes it."""
