@@ -27,6 +27,7 @@ def skew_join(
     null_safe: bool = False,
     sample_from: DataFrame | None = None,
     spread_by: Sequence[str] | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``facts``, whose keys may be very uneven, with ``lookup``.
 
@@ -37,6 +38,9 @@ def skew_join(
     A hash of the ``spread_by`` columns, by default all, picks a fact's task, so retries agree and filters still
     reach the scan. Name the facts' id to spare reading the rest. Exact copies of a row stay together; only
     Spark's adaptive skew join can part those.
+
+    Spark sizes a few columns of a wide table by their share of its compressed files, which can be a hundredth of
+    their size in memory. Turn ``may_broadcast`` off for such a lookup; then neither side is ever broadcast.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"copies of unmatched lookup rows would show in a {how} join")
@@ -44,7 +48,9 @@ def skew_join(
     def join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
         return join_null_safe(left, right, key, how) if null_safe else left.join(right, key, how)
 
-    if fits_broadcast(lookup):
+    if not may_broadcast:
+        lookup = lookup.hint("merge")
+    elif fits_broadcast(lookup):
         return join(facts, lookup, list(on))
     key_hash = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in on))
     hot = _tasks_per_hot_key(facts if sample_from is None else sample_from, key_hash)

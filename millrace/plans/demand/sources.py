@@ -18,7 +18,8 @@ def read_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def with_weather(rows: DataFrame, reports: DataFrame, how: str = "inner") -> DataFrame:
-    return skew_join(rows, reports.withColumnRenamed("obs_date", "sale_date"), STATION_DAY, how)
+    """Reports grow with stations times days and are far larger than their files suggest, so they are shuffled."""
+    return skew_join(rows, reports.withColumnRenamed("obs_date", "sale_date"), STATION_DAY, how, may_broadcast=False)
 
 
 def merge_sources(units: DataFrame, stations: DataFrame, reports: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ from millrace.plans import demand, equivalent_sql
 from millrace.plans.demand.forecasts import forecast_week
 from millrace.plans.demand.sources import SOURCE_FORMATS, merge_sources, read_sources
 from millrace.sources.outputs import Outputs
-from tests.support import assert_matches_sql, assert_same_rows, tuples
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, tuples
 
 
 def test_merging_csv_extracts_keeps_every_value_but_empty_text(spark, awkward_dir, tmp_path):
@@ -79,3 +80,8 @@ def test_the_coming_week_is_forecast_for_every_long_enough_series(spark, medium_
     rows = forecasts.toPandas()
     assert (rows.y_pred.isna() == rows.recent_week.isna()).all()
     assert (rows.y_pred - rows.recent_week).abs().sum() <= 0.3 * rows.recent_week.sum()
+
+
+def test_coverage_never_broadcasts_the_weather_reports(spark, small_dir):
+    plan = physical_plan(demand.demand_daily_coverage(spark, small_dir))
+    assert re.findall(r"\) (\w+Join)\nLeft keys .*sale_date", plan) == ["SortMergeJoin"]
