@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.randomness import DEFAULT_SEED
+from millrace.models.deep_trees import grow_deep_tree
 from millrace.models.moments import moments
 from millrace.models.neighbour_votes import mean_by_k
 from millrace.models.thresholds import best_thresholds, remaining_variance
 from millrace.models.trees import grow_forest
-from millrace.operators.batches import total, with_arrays
+from millrace.operators.batches import with_arrays
 from millrace.operators.encoding import Standardiser
 from millrace.operators.frames import small_frame, spread
 from millrace.operators.neighbours import NeighbourIndex
@@ -43,21 +44,16 @@ def wells_tree_depth_sweep(spark: SparkSession, data_dir: str, max_depth: int =
     split = hold_out(complete_wells(spark, data_dir), ["well_id"], Fraction(1, 5), round_up=True)
     is_train = F.col("split_name") == "train"
     wells = materialize(split.select(F.array(*WELL_FEATURES), "prod", is_train).toDF("features", "label", "is_train"))
-    if wells.where("is_train").isEmpty():
+    sizes = dict(wells.groupBy("is_train").count().collect())
+    if True not in sizes:
         return small_frame(spark, [], schema)
-    tree = grow_forest(wells.where("is_train"), classes=None, depth=max_depth, bins=TREE_BINS)
-    # The depth bounds the number of nodes.
-    shared = spark.sparkContext.broadcast(tree)
-
-    def summarise(features: np.ndarray, target: np.ndarray, is_train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sides = np.column_stack([is_train, ~is_train])
-        squared_errors = [(values[:, 0] - target) ** 2 @ sides for values in shared.value.by_depth(features)]
-        return np.array(squared_errors), sides.sum(axis=0)
-
-    errors = np.divide(*total(wells, summarise))
-    importances = tree.importances_by_depth(len(WELL_FEATURES))
-    best = int(errors[:, 1].argmin())
-    rows = ((index + 1, *errors[index], shares, index == best) for index, shares in enumerate(importances))
+    tree = grow_deep_tree(wells, is_classifier=False, depth=max_depth, width=len(WELL_FEATURES), bins=TREE_BINS)
+    sweep = list(tree.by_depth())
+    best = min(sweep, key=lambda cut: cut.test_error / sizes[False])
+    rows = (
+        (cut.depth, cut.train_error / sizes[True], cut.test_error / sizes[False], cut.importances, cut is best)
+        for cut in sweep
+    )
     return small_frame(spark, rows, schema)
 
 
