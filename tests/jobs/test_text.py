@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from millrace.models import NotConverged
+from millrace.models import NotConverged, sparse_logistic
 from millrace.models.sparse_logistic import INTERCEPT, fit_word_weights, with_probability, word_counts
 from millrace.operators.frames import small_frame
 from millrace.plans import text
@@ -83,6 +83,14 @@ def test_the_word_model_fails_when_it_runs_out_of_passes(labelled_counts):
         fit_word_weights(labelled_counts, 1e-9, max_passes=1)
 
 
+def test_a_pass_of_the_word_model_does_not_rewrite_its_history(labelled_counts, monkeypatch):
+    written, write = [], sparse_logistic.materialize
+    monkeypatch.setattr(sparse_logistic, "materialize", lambda rows: written.append(rows.columns) or write(rows))
+    with pytest.raises(NotConverged):
+        fit_word_weights(labelled_counts, 1e-12, max_passes=3)
+    assert sum("history" in columns for columns in written) == 1
+
+
 def test_words_without_a_weight_change_no_probability(spark):
     words = [(1, ["win", "win", "now"]), (2, ["unseen", "win", "now", "win"]), (3, [])]
     counts = word_counts(small_frame(spark, words, "doc_id bigint, words array<string>"), ["doc_id"])
