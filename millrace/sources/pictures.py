@@ -1,32 +1,50 @@
 """Decoding a folder of picture files into rows of grey pixels."""
 
 import shutil
+from collections import defaultdict
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from millrace.operators.batches import Batches, map_batches
-from millrace.operators.frames import small_frame, spread, stack_frames
+from millrace.operators.batches import Batches, map_batches, to_arrow
+from millrace.operators.frames import shuffle_width, small_frame, spread, stack_frames, struct_type
 from millrace.sources.filesystem import SharedPath, on_executor
+from millrace.sources.small_png import MAX_FILE_BYTES, filtered_lines, unfiltered
 from millrace.sources.tables import SCHEMAS
-from millrace.workspace import materialize, scratch_folder
+from millrace.workspace import materialize, scratch_folder, session_settings
 
 # The share of blue, green and red in perceived brightness (ITU-R BT.601), in the order Spark decodes them.
 LUMA = (0.114, 0.587, 0.299)
 
+# Spark keeps the status of every file of a scan in one process, so a scan takes no more than this.
+_FILES_PER_SCAN = 100_000
+_SMALL_FILES_AT_ONCE = 2000
+# What a file counts for when Spark fills a task. Its default of 4 MB would start one for every 32 small pictures.
+_OPEN_COST_BYTES = 16_384
+# Hadoop takes these characters for a pattern or a scheme.
+_UNSAFE_PATH = r"[*?\[\]{}\\:\n]"
+
 
 def read_pictures(spark: SparkSession, folder: str) -> DataFrame:
     """An ``image_files`` row for every file below ``folder``; one that can't be decoded has no size or pixels.
 
-    Spark's decoder passes over empty files and names that start with a dot or an underscore, as a camera's
-    ``_DSC0001.png`` does. So the executors list the folder themselves, and copy those files to plain names.
+    The executors list the folder and decode its small PNG files. All others go to Spark's decoder. That passes over
+    empty files and names that start with a dot or an underscore, as a camera's ``_DSC0001.png`` does, and takes some
+    names for patterns. So those files are copied to plain names first.
     """
     uri = SharedPath(spark, folder).uri()
-    seen = materialize(_decode(spark, uri))
-    passed_over = list_files(spark, uri).join(seen, "file_path", "anti").withColumn("copy", F.sha2("file_path", 256))
+    listed = list_files(spark, uri).repartition(shuffle_width(spark))
+    schema = struct_type(SCHEMAS["image_files"])
+    tried = materialize(map_batches(listed, partial(_decode_small, uri, to_arrow_schema(schema)), schema))
+    files = tried.where(F.isnull("width")).select("file_path")
+    seen = _decode(uri, files.where(~F.col("file_path").rlike(_UNSAFE_PATH)))
+    passed_over = files.join(seen.hint("merge"), "file_path", "anti").withColumn("copy", F.sha2("file_path", 256))
     copies = scratch_folder(spark, "pictures")
 
     def copy(batches: Batches) -> Batches:
@@ -41,8 +59,8 @@ def read_pictures(spark: SparkSession, folder: str) -> DataFrame:
             yield batch
 
     copied = materialize(map_batches(passed_over, copy, passed_over.schema))
-    recovered = copied.join(_decode(spark, copies).withColumnRenamed("file_path", "copy"), "copy", "left")
-    return seen.unionByName(recovered.drop("copy"))
+    recovered = _decode(copies, copied.select("copy")).withColumnRenamed("file_path", "copy")
+    return stack_frames([tried.dropna(subset="width"), seen, copied.join(recovered, "copy", "left").drop("copy")])
 
 
 def list_files(spark: SparkSession, uri: str) -> DataFrame:
@@ -63,9 +81,43 @@ def list_files(spark: SparkSession, uri: str) -> DataFrame:
     return stack_frames(levels).where(~is_folder)
 
 
-def _decode(spark: SparkSession, folder: str) -> DataFrame:
+def _decode_small(uri: str, schema: pa.Schema, batches: Batches) -> Batches:
+    """A row for every listed file, without size or pixels unless it is a small PNG."""
+    system, root = on_executor(uri)
+    waiting = (path for batch in batches for path in batch[0].to_pylist())
+    while paths := list(islice(waiting, _SMALL_FILES_AT_ONCE)):
+        by_shape = defaultdict(dict)
+        for path in paths:
+            with system.open_input_stream(f"{root}/{path}", compression=None) as stream:
+                shape, lines = filtered_lines(stream.read(MAX_FILE_BYTES)) or (None, None)
+            by_shape[shape][path] = lines
+        if others := by_shape.pop(None, None):
+            yield pa.RecordBatch.from_pylist([{"file_path": path} for path in others], schema)
+        for (height, width, channels), own in by_shape.items():
+            colours = unfiltered(list(own.values()), height, width, channels).reshape(-1, channels)
+            pixels = to_arrow(_grey(colours[:, 2::-1]).reshape(len(own), -1), schema.field("pixels").type)
+            yield pa.record_batch([list(own), [width] * len(own), [height] * len(own), pixels], schema=schema)
+
+
+def _decode(folder: str, names: DataFrame) -> DataFrame:
+    """Those of the named files in a folder that Spark's decoder reads, scan after scan."""
+    spark = names.sparkSession
+    settings = {
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_width(spark),
+    }
+    waiting, decoded = names.toLocalIterator(), [small_frame(spark, [], SCHEMAS["image_files"])]
+    with session_settings(spark, settings):
+        while paths := [f"{folder}/{name}" for (name,) in islice(waiting, _FILES_PER_SCAN)]:
+            decoded.append(materialize(_scan(spark, folder, paths)))
+    return stack_frames(decoded)
+
+
+def _scan(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
     root = SharedPath(spark, folder).path_part()
-    decoded = spark.read.format("image").option("recursiveFileLookup", "true").load(folder).select("image.*")
+    # A list would cross to the JVM by one call per path.
+    listed = spark._jvm.java.util.regex.Pattern.compile("\n").split("\n".join(paths))
+    decoded = DataFrame(spark._jsparkSession.read().format("image").load(listed), spark).select("image.*")
     # The origin is a URL in which, unlike in a form, a plus sign stands for itself.
     path = F.url_decode(F.replace(F.parse_url("origin", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
     sizes = (F.nullif(F.col(name), F.lit(-1)) for name in ("width", "height", "nChannels"))
@@ -73,12 +125,15 @@ def _decode(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(decoded.select(relative_path, *sizes, "data"), _to_grey, SCHEMAS["image_files"])
 
 
+def _grey(colours: np.ndarray) -> np.ndarray:
+    """The brightness of rows of one level, or of blue, green, red and perhaps opacity."""
+    levels = colours[:, 0] if colours.shape[1] == 1 else np.rint(np.ascontiguousarray(colours[:, :3]) @ LUMA)
+    return levels.astype(np.int16)
+
+
 def _to_grey(batches: Batches) -> Batches:
     def grey(channels: int | None, data: bytes) -> np.ndarray | None:
-        if channels is None:
-            return None
-        colours = np.frombuffer(data, np.uint8).reshape(-1, channels)
-        return (colours[:, 0] if channels == 1 else np.rint(colours[:, :3] @ LUMA)).astype(np.int16)
+        return None if channels is None else _grey(np.frombuffer(data, np.uint8).reshape(-1, channels))
 
     for batch in batches:
         *described, channels, data = batch.columns

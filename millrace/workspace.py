@@ -3,7 +3,7 @@
 import threading
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -59,6 +59,19 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for the queries that run inside the block."""
+    originals = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in originals.items():
+            spark.conf.set(name, value)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read it back.
 
