@@ -154,6 +154,11 @@ def test_the_tree_sweep_overfits_and_explains_its_best_tree(spark, medium_dir, t
     assert np.mean([follow(rules, row) == row.label for row in test.collect()]) == sweep.test_accuracy.max()
 
 
+def test_the_tree_sweep_never_gathers_the_whole_tree(spark, small_dir, monkeypatch):
+    monkeypatch.delattr("millrace.models.trees._read_nodes")
+    assert churn.churn_tree_depth_sweep(spark, small_dir).count() == 25
+
+
 def test_mixed_naive_bayes_equals_its_three_densities(spark, awkward_dir):
     table = labelled_subscribers(spark, awkward_dir).toPandas().dropna(subset=list(NUMBERS)).set_index("subscriber_id")
 
