@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +36,24 @@ def test_search_is_exact_with_ties_copies_and_outliers(spark, monkeypatch, dimen
     assert_same_rows(tuples(found.select("query_id", "rank", "id", "distance")), brute_force(queries, points, 7))
 
 
+def test_a_single_precision_shortlist_loses_no_neighbour():
+    random = np.random.default_rng(4)
+    # Two tight clusters far apart: rounding exceeds every distance within one of them.
+    vectors = (random.integers(3, size=(1500, 40)) + random.choice([-30_000, 30_000], (1500, 1))).astype(np.int16)
+    points = pa.table({"id": np.arange(1500), "vector": list(vectors)})
+    asked = {"query_id": np.arange(300), "vector": list(vectors[:300]), "limit": [60.0] * 300, "reach": [0.0] * 300}
+    _, rough, _ = next(neighbours._rough_distances(pa.table(asked), points, []))
+    assert (rough.dtype, rough.shape) == (np.float32, (256, 1500))
+    found = neighbours._nearest(5, ["id"], [], pa.table(asked), points)
+    assert found["id"].to_pylist() == [point for _, _, point, _ in brute_force(1.0 * vectors[:300], vectors, 5)]
+
+
+def test_the_same_points_get_the_same_cells(spark):
+    points = spark.range(20_000).selectExpr("id", "array(sin(id), cos(3 * id)) AS vector")
+    first, second = (neighbours._fit_tree(points, None).thresholds.tolist() for _ in range(2))
+    assert first == second
+
+
 def test_calibrated_reach_meets_the_recall_with_a_shorter_search(spark):
     points = np.random.default_rng(1).normal(size=(2000, 10))
     index = NeighbourIndex(vector_frame(spark, points, "id"), 6, points_per_cell=32)
