@@ -20,30 +20,39 @@ def new_head(random: np.random.Generator, side: int, classes: int) -> Weights:
 
 
 def convolution_network(weights: Weights, pictures: np.ndarray) -> tuple[np.ndarray, Backward]:
-    first_patches = _patches(pictures[..., None])
-    first = np.maximum(first_patches @ weights["first"] + weights["first_bias"], 0)
+    # Maps are shaped (channel, row, column, picture), so that every operation runs over long stretches of memory.
     count, side = len(pictures), pictures.shape[1] // 2 - 1
-    squares = first.reshape(count, side, 2, side, 2, -1)
-    pooled = squares.max(axis=(2, 4))
-    second_patches = _patches(pooled)
-    second = np.maximum(second_patches @ weights["second"] + weights["second_bias"], 0)
-    flat = second.reshape(count, -1)
+    by_position = _patches(np.ascontiguousarray(pictures.transpose(1, 2, 0), dtype=float)[None])
+    first_patches = by_position.reshape(3, 3, side, 2, side, 2, count).transpose(0, 1, 3, 5, 2, 4, 6).reshape(9, -1)
+    corners = (weights["first"].T @ first_patches).reshape(-1, 4, side, side, count)
+    # Bias and rectifier keep the order of values, so they can follow the pooling.
+    largest = corners.max(axis=1)
+    pooled = np.maximum(largest + weights["first_bias"][:, None, None, None], 0)
+    second_patches = _patches(pooled).reshape(9 * len(pooled), -1)
+    second = np.maximum(weights["second"].T @ second_patches + weights["second_bias"][:, None], 0)
+    flat = second.reshape(len(second), -1, count).T.reshape(count, -1)
 
     def backward(by_scores: np.ndarray) -> Weights:
-        by_second = (by_scores @ weights["head"].T).reshape(second.shape) * (second > 0)
-        by_patches = (by_second @ weights["second"].T).reshape(count, side - 2, side - 2, -1, 3, 3)
+        by_flat = (by_scores @ weights["head"].T).reshape(count, -1, len(second))
+        by_second = by_flat.T.reshape(second.shape) * (second > 0)
+        by_patches = (weights["second"] @ by_second).reshape(-1, 3, 3, side - 2, side - 2, count)
         by_pooled = np.zeros_like(pooled)
         for down, across in product(range(3), repeat=2):
-            by_pooled[:, down : down + side - 2, across : across + side - 2] += by_patches[..., down, across]
-        is_largest = squares == pooled[:, :, None, :, None]
-        by_first = (is_largest * by_pooled[:, :, None, :, None]).reshape(first.shape) * (first > 0)
-        layers = {"head": (flat, by_scores), "second": (second_patches, by_second), "first": (first_patches, by_first)}
-        gradients = {name: inputs.T @ by_outputs for name, (inputs, by_outputs) in layers.items()}
-        return gradients | {f"{name}_bias": by_outputs.sum(axis=0) for name, (_, by_outputs) in layers.items()}
+            by_pooled[:, down : down + side - 2, across : across + side - 2] += by_patches[:, down, across]
+        by_pooled *= pooled > 0
+        by_corners = (corners == largest[:, None]) * by_pooled[:, None]
+        return {
+            "head": flat.T @ by_scores,
+            "head_bias": by_scores.sum(axis=0),
+            "second": second_patches @ by_second.T,
+            "second_bias": by_second.sum(axis=1),
+            "first": first_patches @ by_corners.reshape(len(corners), -1).T,
+            "first_bias": by_corners.sum(axis=(1, 2, 3, 4)),
+        }
 
     return flat @ weights["head"] + weights["head_bias"], backward
 
 
 def _patches(maps: np.ndarray) -> np.ndarray:
-    """A row of all channels' 3 by 3 neighbourhood for each picture and inner position."""
-    return sliding_window_view(maps, (3, 3), axis=(1, 2)).reshape(-1, 9 * maps.shape[-1])
+    """A view of each inner position's 3 by 3 neighbourhood, shaped (channel, down, across, row, column, picture)."""
+    return sliding_window_view(maps, (3, 3), axis=(1, 2)).transpose(0, 4, 5, 1, 2, 3)

@@ -90,6 +90,6 @@ def augmented(pictures: np.ndarray, random: np.random.Generator) -> np.ndarray:
         np.rint(axis + middle + side * up_to(MAX_SHIFT)).clip(0, side - 1).astype(int)
         for axis in (sources.real, sources.imag)
     )
-    moved = pictures[np.arange(count)[:, None, None], rows, columns]
+    moved = pictures.take((np.arange(count)[:, None, None] * side + rows) * side + columns)
     lit = (moved + 1) * random.uniform(*BRIGHTNESS_RANGE, (count, 1, 1)) - 1
     return np.clip(lit + random.normal(0, NOISE_DEVIATION, lit.shape), -1, 1)

@@ -1,3 +1,6 @@
+from itertools import product
+from unittest import mock
+
 import numpy as np
 import pytest
 
@@ -31,3 +34,21 @@ def test_a_sequence_scores_the_same_alone_as_in_a_batch():
     weights = new_weights(RANDOM, 6, 3)
     alone = [attention_network(weights, SEQUENCES[index : index + 1])[0] for index in range(len(SEQUENCES))]
     assert np.vstack(alone) == pytest.approx(attention_network(weights, SEQUENCES)[0])
+
+
+def test_the_network_is_the_textbook_one_but_rectifies_only_after_pooling():
+    random = np.random.default_rng(1)
+    start = new_backbone(random) | new_head(random, 12, 3)
+    weights = {name: random.normal(size=values.shape) for name, values in start.items()}
+    pictures = random.normal(size=(500, 12, 12))
+
+    def convolved(maps, name):
+        side, kernel = maps.shape[1] - 2, weights[name].reshape(maps.shape[-1], 3, 3, -1)
+        shifted = (maps[:, y : y + side, x : x + side] @ kernel[:, y, x] for y, x in product(range(3), repeat=2))
+        return np.maximum(sum(shifted) + weights[f"{name}_bias"], 0)
+
+    pooled = convolved(pictures[..., None], "first").reshape(500, 5, 2, 5, 2, -1).max(axis=(2, 4))
+    expected = convolved(pooled, "second").reshape(500, -1) @ weights["head"] + weights["head_bias"]
+    with mock.patch("numpy.maximum", wraps=np.maximum) as rectifier:
+        assert convolution_network(weights, pictures)[0] == pytest.approx(expected)
+    assert max(call.args[0].size for call in rectifier.call_args_list) == pooled.size
