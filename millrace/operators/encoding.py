@@ -59,7 +59,9 @@ class CategoryEncoder:
         return F.concat(*map(self._indicators, self.categories))
 
     def _indicators(self, name: str) -> Column:
-        return F.transform(array_literal(self.categories[name], "string"), lambda value: flag(value == F.col(name)))
+        """A window on zeros around a single 1. Unlike a function of each category, Spark can compile this."""
+        count = len(self.categories[name])
+        return F.slice(array_literal([0] * count + [1] + [0] * count, "int"), count + 1 - self.code(name), count)
 
 
 def min_max_scaled(value: Column | str, smallest: float | None, largest: float | None) -> Column:

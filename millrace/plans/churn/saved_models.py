@@ -81,7 +81,9 @@ def churn_saved_model_scoring(
     scores = materialize(score_subscribers(unlabelled, outputs.folder))
     _require_same_scores(scores, stack_frames(_scores(name, model, unlabelled) for name, model in models.items()))
 
-    scored = scores.join(split.select("subscriber_id", "label", "split_name"), "subscriber_id")
+    # The planner underrates three columns of this wide table, and would broadcast them however many rows they have.
+    known = split.select("subscriber_id", "label", "split_name").hint("merge")
+    scored = materialize(scores.join(known, "subscriber_id"))
     test = scored.where(F.col("split_name") == "test")
     matrices = {
         name: confusion(test.where(F.col("model_name") == name), "label", "prediction", [0, 1])[1] for name in models

@@ -11,7 +11,7 @@ from millrace.operators.frames import collect_at_most, small_frame
 from millrace.operators.profiling import columns_outside
 from millrace.operators.quantiles import quantiles, value_counts
 from millrace.operators.splits import hold_out
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, physical_plan, tuples
 
 
 def test_quantiles_equal_numpy(spark):
@@ -97,3 +97,10 @@ def test_correlations_use_the_rows_where_both_values_are_known(spark):
     both = values[~np.isnan(values).any(axis=1)].T
     assert found["a", "b"] == pytest.approx((both.shape[1], np.cov(both)[0, 1], np.corrcoef(both)[0, 1]))
     assert found["b", "flat"] == (250, pytest.approx(0), None) and found["a", "none"] == (0, None, None)
+
+
+def test_one_hot_encoding_runs_as_compiled_code(spark):
+    rows = spark.range(4).selectExpr("array('b', 'a', 'unseen', NULL)[id] AS kind", "'x' AS other")
+    encoded = rows.select(CategoryEncoder({"kind": ["a", "b"], "other": []}).one_hot().alias("one_hot"))
+    assert "* Project" in physical_plan(encoded)
+    assert [row.one_hot for row in encoded.collect()] == [[0, 1], [1, 0], [0, 0], [0, 0]]
