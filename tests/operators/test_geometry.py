@@ -48,6 +48,35 @@ def test_a_single_precision_shortlist_loses_no_neighbour():
     assert found["id"].to_pylist() == [point for _, _, point, _ in brute_force(1.0 * vectors[:300], vectors, 5)]
 
 
+def test_long_vectors_are_not_shuffled_once_per_cell_or_match(spark, monkeypatch):
+    def refuse(*arguments, **settings):
+        raise AssertionError("single queries were sent to the cells")
+
+    monkeypatch.setattr(neighbours, "_meet", refuse)
+    monkeypatch.setattr(neighbours, "_ROWS_PER_BLOCK", 120, raising=False)
+    vectors = np.random.default_rng(5).integers(3, size=(500, 24))
+    vectors[::2] = vectors[0]
+    rows = zip(range(500), vectors, np.arange(500) % 3)
+    points = small_frame(spark, rows, "id bigint, vector array<smallint>, fold int")
+    found = NeighbourIndex(points, 40, 128, apart_by="fold").search(points.withColumnRenamed("id", "query_id"))
+    expected = []
+    for query, vector in enumerate(vectors):
+        order = np.argsort(((vectors - vector) ** 2).sum(axis=1), kind="stable")
+        expected += [(query, *ranked) for ranked in enumerate(order[order % 3 != query % 3][:40].tolist(), start=1)]
+    assert sorted(tuples(found.select("query_id", "rank", "id"))) == expected
+
+
+@pytest.mark.parametrize("spanned", [3, 120])
+def test_large_blocks_are_searched_exactly_whether_outlines_tell_much_or_little(spark, spanned):
+    random = np.random.default_rng(spanned)
+    vectors = random.normal(size=(5300, spanned)) @ random.normal(size=(spanned, 120))
+    points, queries = vectors[:5000], vectors[5000:]
+    index = NeighbourIndex(vector_frame(spark, points, "id"), 9, points_per_cell=5000)
+    found = index.search(vector_frame(spark, queries, "query_id")).orderBy("query_id", "rank")
+    expected = [np.argsort(((points - query) ** 2).sum(axis=1))[:9] for query in queries]
+    assert [row.id for row in found.collect()] == np.ravel(expected).tolist()
+
+
 def test_the_same_points_get_the_same_cells(spark):
     points = spark.range(20_000).selectExpr("id", "array(sin(id), cos(3 * id)) AS vector")
     first, second = (neighbours._fit_tree(points, None).thresholds.tolist() for _ in range(2))
