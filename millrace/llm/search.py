top_inner_products: prune candidates for a tile of queries at once

Symptom: The exact top-k search took 1006 CPU seconds a GB, 854 of them in Python.
Evidence: One stage took 18 task seconds. Each query copied the candidates' summaries at every resolution, and 89% of the pairs in a profiled block were still scored and sorted.
Fix: Bound a tile of queries against a tile of candidates with one matrix product per resolution, down to segments of one value, and prune against the k-th best score so far. Survivors are scored by the same arithmetic as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 176 -> 135 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 9081 -> 610 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 461 -> 33 s, peak JVM execution memory of a task 104 -> 104 MB; with hot keys, at 0.6 GB of input CPU 167 -> 126 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -3,10 +3,12 @@
 A vector is cut into segments, each summarised by its mean and deviation. Scaled by the root of the segment's
 length, the summary has the vector's own norm, and the distance of two summaries is a lower bound on the distance of
 their vectors. Since ``2 q·x = |q|² + |x|² - |q - x|²``, that also bounds the inner product from above. A query
-discards candidates from the coarsest summary to the finest, and only the survivors are scored exactly.
+discards candidates from the coarsest summary to the finest, whose segments are single values, and only the survivors
+are scored exactly.
 
 Queries and candidates are dealt into blocks of bounded size, and each task searches pairs of blocks. Nothing is
-broadcast, so both sides may be large.
+broadcast, so both sides may be large. A task cuts its blocks into tiles, and bounds all that is left of a pair of
+tiles with one matrix product per resolution.
 """
 
 import math
@@ -19,12 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from millrace.functions.numbers import is_finite
-from millrace.llm.batches import Ragged
+from millrace.llm.batches import Ragged, sizes
 from millrace.workspace import materialize, ship_library
 
 Metric = Literal["inner_product", "euclidean"]
 
 BLOCK_VALUES = 1 << 21
+# The bounds for a pair of tiles take 1 MB, and so stay in a core's cache. Tiles of long vectors have fewer rows.
+_QUERIES_PER_TILE = 128
+_CANDIDATES_PER_TILE = 1024
+_TILE_VALUES = 1 << 18
 # Bounds are widened by this share of the squared norms, far more than rounding can take from them.
 _SLACK = 1e-9
 
@@ -97,52 +103,91 @@ def _dealt(rows: DataFrame, own_blocks: int, other_blocks: int, own_name: str, o
     return rows.select("vec_id", "vector", own.alias(own_name), other.alias(other_name))
 
 
-class _Block:
-    """The vectors of one side of a task, with their squared norms and summaries."""
+class _Tile:
+    """Some vectors of one side of a task, with their squared norms and summaries."""
 
-    def __init__(self, ids: np.ndarray, vectors: Ragged, width: int, dtype: type):
-        self.ids = ids
-        self.vectors = np.zeros((len(ids), width), dtype)
+    def __init__(self, rows: pa.Table, width: int, dtype: type):
+        vectors = Ragged.from_arrow(rows["vector"].combine_chunks())
+        self.ids = rows["vec_id"].to_numpy()
+        self.vectors = np.zeros((len(rows), width), dtype)
         self.vectors[np.arange(width) < vectors.lengths[:, None]] = vectors.values
         self.squares = np.square(self.vectors, dtype=np.float64).sum(axis=1)
-        self.summaries = segment_summaries(self.vectors)
+        self.summaries = [*segment_summaries(self.vectors), self.vectors]
 
 
 def _search_block(asked: pa.Table, offered: pa.Table, k: int, metric: Metric, dtype: type) -> pa.Table:
-    ids = [side["vec_id"].to_numpy() for side in (asked, offered)]
-    vectors = [Ragged.from_arrow(side["vector"].combine_chunks()) for side in (asked, offered)]
-    width = max(side.lengths.max(initial=0) for side in vectors)
-    queries, candidates = (_Block(*side, width, dtype) for side in zip(ids, vectors))
-    a, b = (math.sqrt(side.squares.max(initial=0)) for side in (queries, candidates))
+    width = max(sizes(side["vector"]).max(initial=0) for side in (asked, offered))
+    most_rows = max(_TILE_VALUES // max(width, 1), 1)
+
+    def tiles(side: pa.Table, size: int) -> list[_Tile]:
+        return [_Tile(side.slice(start, size), width, dtype) for start in range(0, len(side), size)]
+
+    # In random order the first tile of candidates sets a high bar for the rest, however the table was sorted.
+    offered = offered.take(np.random.default_rng(0).permutation(len(offered)))
+    queries = tiles(asked, min(_QUERIES_PER_TILE, most_rows))
+    candidates = tiles(offered, min(_CANDIDATES_PER_TILE, most_rows))
+    a, b = (math.sqrt(max((tile.squares.max() for tile in side), default=0)) for side in (queries, candidates))
     if dtype is np.int64 and (a * b if metric == "inner_product" else (a + b) ** 2) >= 2.0**63:
         raise OverflowError("the scores of these vectors may not fit 64 bits; cast them to double")
-    found = [_best(queries, row, candidates, k, metric) for row in range(len(queries.ids))]
-    return pa.table(
-        {
-            "query_id": np.repeat(queries.ids, [len(ids) for ids, _ in found]),
-            "vec_id": np.concatenate([np.empty(0, np.int64), *(ids for ids, _ in found)]),
-            "score": np.concatenate([np.empty(0, dtype), *(scores for _, scores in found)]),
-        }
-    )
+    found = [_no_matches(dtype), *(_best(tile, candidates, k, metric) for tile in queries)]
+    return pa.table([np.concatenate(parts) for parts in zip(*found)], names=["query_id", "vec_id", "score"])
+
+
+def _no_matches(dtype: type) -> tuple[np.ndarray, ...]:
+    return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, dtype)
 
 
-def _best(queries: _Block, row: int, candidates: _Block, k: int, metric: Metric) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and scores of one query's best candidates."""
+def _best(queries: _Tile, candidates: list[_Tile], k: int, metric: Metric) -> tuple[np.ndarray, ...]:
+    """The query ids, candidate ids and scores of the best matches. Each tile has to beat the k-th best so far."""
+    rows, ids, scores = _no_matches(queries.vectors.dtype)
+    to_beat = np.full(len(queries.ids), -math.inf)
+    for tile in candidates:
+        new_rows, columns = _survivors(queries, tile, to_beat, k, metric)
+        rows, ids = np.append(rows, new_rows), np.append(ids, tile.ids[columns])
+        scores = np.append(scores, _exact(queries, new_rows, tile, columns, metric))
+        order = np.lexsort((ids, -scores, rows))
+        ranks = Ragged.from_lengths(order, np.bincount(rows)).positions() + 1
+        best, last = order[ranks <= k], order[ranks == k]
+        to_beat[rows[last]] = scores[last]
+        rows, ids, scores = rows[best], ids[best], scores[best]
+    return queries.ids[rows], ids, scores
+
+
+def _survivors(
+    queries: _Tile, candidates: _Tile, to_beat: np.ndarray, k: int, metric: Metric
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places in the two tiles of the pairs that no resolution rules out.
+
+    Bounds only get tighter, so a candidate goes on to the next resolution as long as any query has a use for it.
+    """
+    # A score is at most scale * (product of the summaries) + share * (sum of the squared norms).
+    scale, share = (1.0, _SLACK / 2) if metric == "inner_product" else (2.0, _SLACK - 1)
 
-    def exact(chosen: np.ndarray) -> np.ndarray:
-        if metric == "inner_product":
-            return (candidates.vectors[chosen] * queries.vectors[row]).sum(axis=1)
-        return -np.square(candidates.vectors[chosen] - queries.vectors[row]).sum(axis=1)
+    def falls_short(ceiling: np.ndarray, bar: np.ndarray) -> np.ndarray:
+        return ceiling < (bar - share * queries.squares)[:, None]
 
-    alive, to_beat = np.flatnonzero(candidates.ids != queries.ids[row]), -math.inf
+    alive = np.arange(len(candidates.ids))
     for query_summaries, summaries in zip(queries.summaries, candidates.summaries):
-        if len(alive) <= k:
-            break
-        squares = candidates.squares[alive] + queries.squares[row]
-        least_distance = (1 - _SLACK) * squares - 2 * (summaries.take(alive, axis=0) @ query_summaries[row])
-        ceiling = (squares - least_distance) / 2 if metric == "inner_product" else -least_distance
-        to_beat = max(to_beat, exact(alive[np.argpartition(ceiling, -k)[-k:]]).min())
-        alive = alive[ceiling >= to_beat]
-    ids, scores = candidates.ids[alive], exact(alive)
-    best = np.lexsort((ids, -scores))[:k]
-    return ids[best], scores[best]
+        columns = alive
+        ceiling = (scale * query_summaries) @ summaries[columns].astype(np.float64, copy=False).T
+        ceiling += share * candidates.squares[columns]
+        hopeful = ~falls_short(ceiling, to_beat)
+        alive = columns[hopeful.any(axis=0)]
+    if np.count_nonzero(hopeful) > 2 * (k + 1) * len(queries.ids):
+        # The bar is still low, so the tile's own leaders raise it. One of them may be the query itself.
+        leaders = columns[np.argpartition(ceiling, -k - 1)[:, -k - 1 :]]
+        scores = _exact(queries, np.arange(len(leaders)).repeat(k + 1), candidates, leaders.ravel(), metric)
+        hopeful &= ~falls_short(ceiling, scores.reshape(leaders.shape).min(axis=1))
+    rows, places = np.unravel_index(np.flatnonzero(hopeful), hopeful.shape)
+    is_other = queries.ids[rows] != candidates.ids[columns[places]]
+    return rows[is_other], columns[places[is_other]]
+
+
+def _exact(queries: _Tile, rows: np.ndarray, candidates: _Tile, columns: np.ndarray, metric: Metric) -> np.ndarray:
+    """The scores of pairs, a tile's worth at a time, since ties can leave every pair to be scored."""
+    scores = np.empty(len(rows), queries.vectors.dtype)
+    for start in range(0, len(rows), _QUERIES_PER_TILE):
+        part = slice(start, start + _QUERIES_PER_TILE)
+        q, x = queries.vectors[rows[part]], candidates.vectors[columns[part]]
+        scores[part] = (x * q).sum(axis=1) if metric == "inner_product" else -np.square(x - q).sum(axis=1)
+    return scores

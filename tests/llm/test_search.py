@@ -1,8 +1,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from millrace.llm import search
 from millrace.llm.jobs import top_inner_products
 from millrace.llm.search import segment_summaries, top_k
 from millrace.operators.frames import small_frame
@@ -11,6 +13,10 @@ from tests.support import assert_same_rows, tuples, write_tables
 WHOLE = "vec_id bigint, vector array<bigint>"
 
 
+def block(vectors: np.ndarray) -> pa.Table:
+    return pa.table({"vec_id": np.arange(len(vectors)), "vector": list(vectors)})
+
+
 def test_summaries_bound_the_distance_from_below_ever_more_tightly():
     vectors = np.random.default_rng(0).normal(size=(200, 64))
     bounds = [np.square(level - level[0]).sum(axis=1) for level in [*segment_summaries(vectors), vectors]]
@@ -35,6 +41,34 @@ def test_results_equal_a_full_scan(spark, metric, element):
     assert_same_rows(tuples(top_k(rows.where("vec_id % 5 = 0"), rows, 4, metric, block_values=37 * 50)), expected)
 
 
+@pytest.mark.parametrize("metric", ["inner_product", "euclidean"])
+@pytest.mark.parametrize("k", [1, 5, 1500, 3000])
+@pytest.mark.parametrize("kind", ["fractions", "beyond_double_precision", "one_value"])
+def test_a_block_of_several_tiles_equals_a_full_scan_to_the_last_bit(metric, k, kind):
+    draw = np.random.default_rng(2)
+    vectors = {
+        "fractions": draw.normal(size=(2500, 20)) + 3 * draw.normal(size=(2500, 1)),
+        "beyond_double_precision": draw.integers(-3, 4, (2500, 9)) + 2**27,
+        "one_value": draw.integers(-50, 50, (2500, 1)),
+    }[kind]
+    vectors[::5], vectors[7] = vectors[0], 0
+    found = search._search_block(block(vectors[:140]), block(vectors), k, metric, vectors.dtype.type)
+    for query, vector in enumerate(vectors[:140]):
+        scores = (vectors * vector if metric == "inner_product" else -np.square(vectors - vector)).sum(axis=1)
+        order = np.argsort(-scores, kind="stable")
+        best, own = order[order != query][:k], found.filter(found["query_id"].to_numpy() == query)
+        assert np.array_equal(own["vec_id"], best) and np.array_equal(own["score"], scores[best])
+
+
+@pytest.mark.parametrize("metric", ["inner_product", "euclidean"])
+def test_few_pairs_are_left_to_rank_even_among_unstructured_vectors(monkeypatch, metric):
+    vectors = np.random.default_rng(3).integers(-99, 100, (4000, 64))
+    ranked, lexsort = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: ranked.append(len(keys[0])) or lexsort(keys))
+    search._search_block(block(vectors[:200]), block(vectors), 5, metric, np.int64)
+    assert 200 * 5 <= sum(ranked) < 0.02 * 200 * 4000
+
+
 def test_odd_rows(spark):
     rows = [(1, [1, 2, 3]), (1, [1, 2, 3]), (2, [5]), (2, [7]), (3, []), (4, None), (5, [1, None]), (None, [9, 9, 9])]
     vectors = small_frame(spark, rows, WHOLE)
