@@ -1,12 +1,16 @@
 """Bringing together units sold, each store's weather station and the stations' reports."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.frames import fits_broadcast
 from millrace.operators.joins import skew_join
 from millrace.sources.formats import LANDED_CSV, SINGLE_LINE_CSV
 from millrace.sources.outputs import Outputs
 from millrace.sources.tables import SCHEMAS, WEATHER_READINGS, read_table
+from millrace.workspace import disk_cache
 
 SOURCE_FORMATS = {"store_units": SINGLE_LINE_CSV, "store_stations": SINGLE_LINE_CSV, "station_weather": LANDED_CSV}
 STATION_DAY = ("station_nbr", "sale_date")
@@ -22,16 +26,28 @@ def with_weather(rows: DataFrame, reports: DataFrame, how: str = "inner") -> Dat
     return skew_join(rows, reports.withColumnRenamed("obs_date", "sale_date"), STATION_DAY, how, may_broadcast=False)
 
 
-def merge_sources(units: DataFrame, stations: DataFrame, reports: DataFrame) -> DataFrame:
-    """The units rows whose store has a station with a report for that day, each with the report's text."""
-    merged = with_weather(skew_join(units, stations, ["store_nbr"]), reports)
+def merge_sources(
+    units: DataFrame,
+    stations: DataFrame,
+    reports: DataFrame,
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """The units rows whose store has a station with a report for that day, each with the report's text.
+
+    A shuffled join reads its facts twice, first in search of hot keys. ``keep`` is given those facts to cache.
+    """
+    # The joins drop these rows anyway, but their filters can't reach the scan through a cache.
+    units = units.where(F.isnotnull("sale_date") & F.isnotnull("store_nbr"))
+    located = skew_join(units if fits_broadcast(stations) else keep(units), stations, ["store_nbr"])
+    merged = with_weather(keep(located), reports)
     return merged.select(*units.columns, "station_nbr", *WEATHER_READINGS)
 
 
 def merge_csv_sources(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the units, station and weather extracts, each ``NAME.csv`` in ``csv_dir``, into one CSV table."""
     sources = [layout.read(spark, f"{csv_dir}/{name}.csv", SCHEMAS[name]) for name, layout in SOURCE_FORMATS.items()]
-    return Outputs(spark, output_dir).publish("merged_csv", merge_sources(*sources), file_format=LANDED_CSV)
+    with disk_cache() as keep:
+        return Outputs(spark, output_dir).publish("merged_csv", merge_sources(*sources, keep), file_format=LANDED_CSV)
 
 
 def demand_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

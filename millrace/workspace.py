@@ -3,13 +3,13 @@
 import threading
 import uuid
 import zipfile
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
-from pyspark import RDD, SparkFiles
+from pyspark import RDD, SparkFiles, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.sources.filesystem import OwnedFolder
@@ -20,6 +20,12 @@ _applications_with_library: set[str] = set()
 _shipping = threading.Lock()
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_DISK_CACHE_SETTINGS = {
+    # Encoding the columns would cost about as much as reading their source again.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Without this, Spark doesn't split the skewed partitions of a join whose result is cached.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -92,6 +98,24 @@ def discard(table: DataFrame) -> None:
     _table_folders.pop(table).release()
 
 
+@contextmanager
+def disk_cache() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that keeps rows on the executors' own disks, from their first use to the end of the block.
+
+    It suits narrow rows that one step reads several times. Unlike ``materialize`` it sends nothing through the shared
+    folder. The rows keep their lineage, so a lost executor's share is computed again.
+    """
+    with ExitStack() as cleanup:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            with session_settings(rows.sparkSession, _DISK_CACHE_SETTINGS):
+                rows.persist(StorageLevel.DISK_ONLY)
+            cleanup.callback(rows.unpersist)
+            return rows
+
+        yield keep
+
+
 def checkpoint(blocks: RDD) -> None:
     """Cut the lineage of ``blocks`` in the shared folder when they are next computed."""
     if blocks.context.getCheckpointDir() is None:

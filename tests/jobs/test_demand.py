@@ -1,5 +1,7 @@
 import math
 import re
+from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -7,8 +9,26 @@ import pytest
 from millrace.plans import demand, equivalent_sql
 from millrace.plans.demand.forecasts import forecast_week
 from millrace.plans.demand.sources import SOURCE_FORMATS, merge_sources, read_sources
+from millrace.sources.formats import FileFormat
 from millrace.sources.outputs import Outputs
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan, tuples
+from millrace.sources.tables import WEATHER_READINGS
+from tests.support import assert_matches_sql, assert_same_rows, cached_ids, physical_plan, tallied, tuples
+
+
+def write_extracts(folder: Path, units: list[str]) -> str:
+    """Stores 1 and 2 share station 7, which reports once. Store 3 has no station, and one link has no store."""
+    marks = ",M" * len(WEATHER_READINGS)
+    extracts = {
+        "store_units": ["sale_date,store_nbr,item_nbr,units", *units],
+        "store_stations": ["store_nbr,station_nbr", "1,7", "2,7", "3,", ",7"],
+        "station_weather": [
+            ",".join(["station_nbr", "obs_date", *WEATHER_READINGS]),
+            *(key + marks for key in ("7,2013-01-01", "7,", ",2013-01-01")),
+        ],
+    }
+    for name, lines in extracts.items():
+        (folder / f"{name}.csv").write_text("\n".join(lines))
+    return str(folder)
 
 
 def test_merging_csv_extracts_keeps_every_value_but_empty_text(spark, awkward_dir, tmp_path):
@@ -20,6 +40,34 @@ def test_merging_csv_extracts_keeps_every_value_but_empty_text(spark, awkward_di
     )
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_merging_parses_the_units_once_and_leaves_nothing_cached(
+    spark, configure, monkeypatch, tmp_path, broadcast_limit
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    parsed, read, cached = spark.sparkContext.accumulator(0), FileFormat.read, cached_ids(spark)
+
+    def read_and_tally(*arguments):
+        rows = read(*arguments)
+        return tallied(rows, parsed) if rows.columns[-1] == "units" else rows
+
+    monkeypatch.setattr(FileFormat, "read", read_and_tally)
+    extracts = write_extracts(tmp_path, [f"2013-01-01,1,{item},5" for item in range(2000)])
+    assert demand.merge_csv_sources(spark, extracts).count() == parsed.value == 2000
+    assert cached_ids(spark) <= cached
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_merging_drops_null_keys_but_keeps_repeats_and_other_nulls(spark, configure, tmp_path, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    kept = ["2013-01-01,1,4,5", "2013-01-01,1,4,5", "2013-01-01,2,,"]
+    dropped = [",1,4,5", "2013-01-01,,4,5", "2013-01-01,3,4,5", "2013-01-01,9,4,5", "2013-01-02,1,4,5"]
+    merged = demand.merge_csv_sources(spark, write_extracts(tmp_path, kept + dropped))
+    report = (7, *["M"] * len(WEATHER_READINGS))
+    sales = [(1, 4, 5), (1, 4, 5), (2, None, None)]
+    assert_same_rows(tuples(merged), [(date(2013, 1, 1), *sale, *report) for sale in sales])
+
+
 def test_the_stored_tables_carry_code_indicators_and_one_hot_stations(spark, awkward_dir, tmp_path):
     demand.demand_modelling_table(spark, awkward_dir, str(tmp_path))
     outputs = Outputs(spark, str(tmp_path))

@@ -2,7 +2,7 @@
 
 import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -52,6 +53,21 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def tallied(rows: DataFrame, tally: Accumulator) -> DataFrame:
+    """The same rows, which add their number to ``tally`` every time they are read."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tally.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
+def cached_ids(spark: SparkSession) -> set[int]:
+    return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+
 def evaluate(spark: SparkSession, expression: Column, schema: str, rows: Iterable[Sequence]) -> list:
     """The value of an expression for each of a few rows, in their order."""
     return [value for (value,) in small_frame(spark, rows, schema).select(expression).collect()]
