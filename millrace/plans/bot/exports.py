@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from millrace.operators.frames import small_frame, stack_frames
 from millrace.operators.integrity import IntegrityError
 from millrace.plans.bot.mart import MART_COLUMNS, latest_time, recent_mart_rows
-from millrace.plans.bot.views import hourly_stats, question_latency, with_profile
+from millrace.plans.bot.views import action_events, hourly_stats, question_latency, with_profile
 from millrace.sources.filesystem import SharedPath
 from millrace.sources.formats import CSV
 from millrace.sources.outputs import Outputs
 from millrace.sources.tables import read_table
-from millrace.workspace import materialize
+from millrace.workspace import disk_cache, materialize
 
 EXPORT_FORMAT = CSV.with_options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
 
@@ -23,11 +23,16 @@ def bot_export_bundle(spark: SparkSession, data_dir: str, output_dir: str | None
     """Export the bot's tables, views and mart as one timestamped bundle, and verify its row counts."""
     tables = {name: read_table(spark, data_dir, name) for name in ("user_info", "user_actions", "qa_pairs")}
     actions = tables["user_actions"]
-    mart = recent_mart_rows(actions, tables["user_info"], latest_time(actions))
+    with disk_cache() as keep:
+        # Pairing questions with answers takes several passes, of which only one needs the log's texts.
+        events = keep(action_events(actions))
+        newest = latest_time(events)
+        latencies = materialize(question_latency(actions, events))
+    mart = recent_mart_rows(actions, tables["user_info"], newest)
     datasets = {
         **tables,
         "action_stats": materialize(hourly_stats(actions)),
-        "qa_stats": materialize(question_latency(actions)),
+        "qa_stats": latencies,
         "analytics": materialize(mart.select(*MART_COLUMNS)),
     }
     expected = _row_counts(datasets)

@@ -9,9 +9,11 @@ import pytest
 from millrace.operators.frames import small_frame
 from millrace.operators.integrity import IntegrityError
 from millrace.plans import bot
+from millrace.plans.bot import exports as export_jobs
 from millrace.plans.bot.logs import extract_replies, load_application_log
 from millrace.sources.outputs import Outputs
-from tests.support import assert_same_rows, tuples, write_tables
+from millrace.sources.tables import read_table
+from tests.support import assert_same_rows, cached_ids, tallied, tuples, write_tables
 
 NOON = datetime(2025, 3, 1, 12)
 ACTIONS = [
@@ -62,6 +64,47 @@ def test_a_second_bundle_leaves_the_first_untouched(spark, data_dir, tmp_path):
     assert [bool(re.fullmatch(r"\d{8}_\d{6}", bundle.name)) for bundle in exports.iterdir()] == [True, True]
 
 
+def test_a_bundle_shares_its_passes_over_the_log_and_leaves_nothing_cached(spark, no_broadcast, monkeypatch, small_dir):
+    read, cached = spark.sparkContext.accumulator(0), cached_ids(spark)
+
+    def read_and_tally(spark, data_dir, name):
+        rows = read_table(spark, data_dir, name)
+        return tallied(rows, read) if name == "user_actions" else rows
+
+    monkeypatch.setattr(export_jobs, "read_table", read_and_tally)
+    logged = dict(tuples(bot.bot_export_bundle(spark, small_dir)))["user_actions"]
+    # Once each for the events, the question texts, the mart, the hourly counts, the row count and the export.
+    assert logged <= read.value <= 6 * logged
+    assert cached_ids(spark) <= cached
+
+
+@pytest.mark.parametrize(
+    ("actions", "counts"),
+    [
+        (
+            [
+                *ACTIONS,
+                *ACTIONS[:2],
+                (4, None, NOON, "question: who?", None),
+                (5, None, NOON + timedelta(seconds=1), "answer", None),
+                (6, 5, None, "question: when?", ""),
+                (7, 6, NOON - timedelta(hours=2), "", None),
+                (8, 6, NOON + timedelta(hours=23), None, None),
+            ],
+            {"user_actions": 10, "action_stats": 6, "qa_stats": 4, "analytics": 5},
+        ),
+        ([(1, 5, None, "answer", None)], {"user_actions": 1, "action_stats": 1, "qa_stats": 0, "analytics": 0}),
+    ],
+    ids=["nulls_and_repeats", "no_times"],
+)
+def test_a_bundle_of_odd_rows_holds_what_the_views_return(spark, no_broadcast, tmp_path, actions, counts):
+    tables = write_tables(tmp_path / "data", user_actions=actions, user_info=[], qa_pairs=[])
+    found = bot.bot_export_bundle(spark, tables, str(tmp_path / "exports"))
+    assert dict(tuples(found)) == {"user_info": 0, "qa_pairs": 0, **counts}
+    latencies, (folder,) = bot.bot_question_latency(spark, tables), tmp_path.glob("exports/*/qa_stats")
+    assert_same_rows(tuples(export_jobs.EXPORT_FORMAT.read(spark, str(folder), latencies.schema)), tuples(latencies))
+
+
 def test_extracts_are_written_newest_first(spark, small_dir, tmp_path):
     bot.bot_stats_export(spark, small_dir, str(tmp_path))
     times = []
